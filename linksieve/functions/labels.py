@@ -18,7 +18,7 @@ OUTCOMES = {
 
 def is_class(column: str = "label") -> Column:
     """Whether the column names one of the two classes. Null and other values do not."""
-    return F.col(column).isin(*CLASSES)
+    return F.expr(f"{column} IN {CLASSES}")
 
 
 def is_malicious(column: str = "label") -> Column:
@@ -32,7 +32,7 @@ def is_benign(column: str = "label") -> Column:
 def has_outcome(outcome: str) -> Column:
     """Whether a row's ``label`` and ``prediction`` make the named outcome."""
     label, prediction = OUTCOMES[outcome]
-    return (F.col("label") == label) & (F.col("prediction") == prediction)
+    return F.expr(f"label = {label} AND prediction = {prediction}")
 
 
 def outcome_name() -> Column:

@@ -8,39 +8,39 @@ from pyspark.sql import functions as F
 
 
 def total() -> Column:
-    return F.col("tp") + F.col("tn") + F.col("fp") + F.col("fn")
+    return F.expr("tp + tn + fp + fn")
 
 
 def accuracy() -> Column:
     """The share of all rows that were predicted correctly."""
-    return F.try_divide(F.col("tp") + F.col("tn"), total())
+    return F.expr("try_divide(tp + tn, tp + tn + fp + fn)")
 
 
 def precision() -> Column:
     """The share of flagged rows that are malicious."""
-    return F.try_divide("tp", F.col("tp") + F.col("fp"))
+    return F.expr("try_divide(tp, tp + fp)")
 
 
 def recall() -> Column:
     """The share of malicious rows that were flagged."""
-    return F.try_divide("tp", F.col("tp") + F.col("fn"))
+    return F.expr("try_divide(tp, tp + fn)")
 
 
 def false_positive_rate() -> Column:
     """The share of benign rows that were flagged."""
-    return F.try_divide("fp", F.col("fp") + F.col("tn"))
+    return F.expr("try_divide(fp, fp + tn)")
 
 
 def f1() -> Column:
     """The harmonic mean of precision and recall, and 0 if there are errors but no hits."""
-    return F.try_divide(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn"))
+    return F.expr("try_divide(2 * tp, 2 * tp + fp + fn)")
 
 
 def hard_auc() -> Column:
     """The ROC area of 0/1 predictions, which is the mean of the two classes' recalls."""
-    return (recall() + F.try_divide("tn", F.col("tn") + F.col("fp"))) / 2
+    return F.expr("(try_divide(tp, tp + fn) + try_divide(tn, tn + fp)) / 2")
 
 
 def rmse() -> Column:
     """The root mean squared error of 0/1 predictions."""
-    return F.sqrt(F.try_divide(F.col("fp") + F.col("fn"), total()))
+    return F.expr("sqrt(try_divide(fp + fn, tp + tn + fp + fn))")

@@ -35,14 +35,11 @@ def with_outcome(scored: DataFrame) -> DataFrame:
     return judged(scored).withColumn("outcome", outcome_name())
 
 
-def outcome_counts() -> list[Column]:
-    """The aggregates ``tp, tn, fp, fn``."""
-    return [F.count_if(has_outcome(name)).alias(name) for name in OUTCOMES]
-
-
 def confusion_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``tp, tn, fp, fn`` from a single aggregation. It works on streams too."""
-    return judged(scored).groupBy(*by).agg(*outcome_counts())
+    """``tp, tn, fp, fn`` for each group with judged rows, in one pass. It works on streams too."""
+    # Filtering rows instead of groups would make Spark compute a model's predictions twice.
+    counts = scored.groupBy(*by).agg(*[F.count_if(has_outcome(o)).alias(o) for o in OUTCOMES])
+    return counts.where(metrics.total() > 0) if by else counts
 
 
 def with_metrics(counts: DataFrame) -> DataFrame:

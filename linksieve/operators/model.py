@@ -95,7 +95,9 @@ class LinearModel:
     def explain(self, rows: DataFrame, key: str, n_terms: int = 3) -> DataFrame:
         """For each flagged row, the terms that added most to its margin, strongest first."""
         scored = self.score_features(self.featurizer.with_features(rows))
-        flagged = scored.where(is_malicious("prediction"))
+        # Blanking the other rows drops them just the same, and a filter would score rows twice.
+        if_flagged = F.when(is_malicious("prediction"), F.col("features"))
+        flagged = scored.select(key, if_flagged.alias("features"))
         pushes = (
             vector_entries(flagged, [key], "features", "weight")
             .join(F.broadcast(self.table(rows.sparkSession)), "term_index")

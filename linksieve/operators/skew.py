@@ -24,14 +24,10 @@ def bucket_sizes(rows: DataFrame, keys: Sequence[str], n_buckets: int) -> dict[i
     return dict(zip(sizes["bucket"].to_pylist(), sizes["count"].to_pylist(), strict=True))
 
 
-def salted_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
-) -> DataFrame:
-    """Left-join rows to a lookup table that may be too large to broadcast.
+def _salts_needed(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many pieces a key's rows must be cut so that none fills more than half a task.
 
-    A first pass over the keys finds the hash buckets that would fill more than half a task. Their
-    rows are dealt out over several salts by the ``spread_by`` column, and only their lookup rows
-    are copied to each salt.
+    One pass measures hash buckets of the keys. All but the few hot buckets need a single piece.
     """
     width = shuffle_width(rows.sparkSession)
     n_buckets = _BUCKETS_PER_TASK * width
@@ -39,15 +35,48 @@ def salted_lookup(
     rows_per_salt = sum(sizes.values()) / (2 * width)
     hot = {bucket: math.ceil(n / rows_per_salt) for bucket, n in sizes.items() if n > rows_per_salt}
     if not hot:
-        return rows.join(lookup, list(keys), "left")
-
+        return F.lit(1)
     salts_by_bucket = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    n_salts = F.coalesce(F.try_element_at(salts_by_bucket, hash_bucket(keys, n_buckets)), F.lit(1))
+    # Equal numbers of different types hash differently, and the other side may have other types.
+    bucket = hash_bucket([F.col(key).try_cast(rows.schema[key].dataType) for key in keys], n_buckets)
+    return F.coalesce(F.try_element_at(salts_by_bucket, bucket), F.lit(1))
+
+
+def _every_salt(n_salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n_salts - 1))
+
+
+def salted_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
+    """Left-join rows to a lookup table that may be too large to broadcast.
+
+    The rows of a hot key are dealt out over several salts by the ``spread_by`` column, and only
+    the lookup rows of such keys are copied to each salt.
+    """
+    n_salts = _salts_needed(rows, keys)
     salted = rows.withColumn("_salt", hash_bucket([spread_by], n_salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    copied = lookup.withColumn("_salt", _every_salt(n_salts))
     return salted.join(copied, [*keys, "_salt"], "left").drop("_salt")
 
 
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str
+) -> DataFrame:
+    """Inner-join two tables in which a key may be hot on either side, or on both.
+
+    Each side is cut into pieces as in :func:`salted_lookup`, and every piece of one side meets
+    every piece of the other in a task of its own.
+    """
+    n_left, n_right = _salts_needed(left, keys), _salts_needed(right, keys)
+    left = left.withColumn("_left_salt", hash_bucket([left_id], n_left))
+    right = right.withColumn("_right_salt", hash_bucket([right_id], n_right))
+    left = left.withColumn("_right_salt", _every_salt(n_right))
+    right = right.withColumn("_left_salt", _every_salt(n_left))
+    salts = ["_left_salt", "_right_salt"]
+    return left.join(right, [*keys, *salts]).drop(*salts)
+
+
 def sparse_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Left-join what are probably few rows to a large lookup table.
 

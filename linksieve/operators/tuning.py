@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linksieve.concurrency import map_concurrently
 from linksieve.functions.labels import is_benign, is_malicious
-from linksieve.operators import curves
+from linksieve.operators import curves, sampling
 from linksieve.operators.learners import Examples, Learner, LogisticRegression
 from linksieve.operators.model import LinearModel, score_with_each, with_probability
 from linksieve.sources import files
@@ -33,7 +33,7 @@ def penalty_grid(
     return tuple(LogisticRegression(*penalty) for penalty in product(reg_params, elastic_nets))
 
 
-def grid_table(
+def _grid_table(
     spark: SparkSession, grid: Sequence[LogisticRegression], schema: str, *columns: Sequence
 ) -> DataFrame:
     """``grid_index, reg_param, elastic_net`` for each candidate, followed by the given columns."""
@@ -53,7 +53,7 @@ def compare_penalties(
     """Fit each candidate, and give its ``objective``, ``n_nonzero`` terms and ``audit_auc``."""
     spark = examples.rows.sparkSession
     models = map_concurrently(spark, lambda candidate: candidate.fit(examples), grid)
-    fits = grid_table(
+    fits = _grid_table(
         spark,
         grid,
         "objective double, n_nonzero int",
@@ -141,3 +141,15 @@ def cross_validate(examples: Examples, candidates: Sequence[Learner], folder: st
     ]
     best_index = mean_aucs.index(max(mean_aucs)) if testable else 0
     return Search(candidates, mean_aucs, best_index, candidates[best_index].fit(examples))
+
+
+def search_penalties(labeled: DataFrame, key: str, folder: str) -> Search:
+    """Cross-validate the default penalty grid on labeled URLs, with folds drawn from ``key``."""
+    examples = Examples.from_urls(sampling.with_fold(labeled, key), ["fold"])
+    return cross_validate(examples, penalty_grid(), folder)
+
+
+def search_table(spark: SparkSession, search: Search) -> DataFrame:
+    """A search over penalties as a table: each candidate's ``mean_auc``, and ``is_best``."""
+    table = _grid_table(spark, search.candidates, "mean_auc double", search.mean_aucs)
+    return table.withColumn("is_best", F.col("grid_index") == search.best_index)

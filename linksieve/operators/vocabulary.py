@@ -6,8 +6,10 @@ That way a single pass yields all that IDF and naive Bayes need, and the statist
 rows add up to those of their union.
 """
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,12 +33,16 @@ class VocabularyRule:
         if self.min_doc_freq < 1:
             raise ValueError(f"min_doc_freq must be at least 1 row, got {self.min_doc_freq}")
 
+    def requiring_share(self, share: float, rows: DataFrame) -> Self:
+        """This rule, but with terms having to occur in at least a share of the given rows."""
+        return replace(self, min_doc_freq=max(1, math.ceil(share * rows.count())))
+
 
 DEFAULT_RULE = VocabularyRule()
 
 
 def is_totals_row() -> Column:
-    return F.col("term").isNull()
+    return F.expr("term IS NULL")
 
 
 def from_totals_row(column: str, by: Sequence[str] = ()) -> Column:

@@ -33,8 +33,7 @@ class NaiveBayesState:
         else:
             changed_rows = labels.difference(counted, current)
             change = naive_bayes.class_statistics(changed_rows, sign=F.col("sign"))
-        sums = [F.sum(name).alias(name) for name in naive_bayes.COUNT_COLUMNS]
-        self._statistics.accumulate(change, current, *sums)
+        self._statistics.accumulate(change, current)
 
     def estimates(self, rule: VocabularyRule = DEFAULT_RULE) -> DataFrame:
         """The current model, as ``naive_bayes.estimate`` gives it."""

@@ -8,48 +8,48 @@ from linksieve.operators import backtest, naive_bayes
 from linksieve.operators.evaluation import RATES
 from linksieve.operators.naive_bayes import NaiveBayesModel
 from linksieve.plans import holdout
-from linksieve.sources.tables import read_table
+from linksieve.sources.tables import read_urls
 
 
 def naive_bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's log prior and its log likelihood of every vocabulary term."""
-    statistics = naive_bayes.class_statistics(read_table(spark, data_dir, "labeled_urls"))
+    statistics = naive_bayes.class_statistics(read_urls(spark, data_dir, "labeled_urls"))
     return naive_bayes.by_label(naive_bayes.estimate(statistics))
 
 
 def naive_bayes_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class scores, probability and predicted class of each audited URL."""
-    model = NaiveBayesModel.fit(read_table(spark, data_dir, "labeled_urls"))
-    scored = model.score(read_table(spark, data_dir, "audit_urls"))
+    model = NaiveBayesModel.fit(read_urls(spark, data_dir, "labeled_urls"))
+    scored = model.score(read_urls(spark, data_dir, "audit_urls"))
     return scored.select("audit_id", "label", "score_0", "score_1", "probability", "prediction")
 
 
 def project_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each audited URL with just its label and predicted class, for a person to go through."""
-    model = NaiveBayesModel.fit(read_table(spark, data_dir, "labeled_urls")).as_linear()
-    scored = model.score(read_table(spark, data_dir, "audit_urls"))
+    model = NaiveBayesModel.fit(read_urls(spark, data_dir, "labeled_urls")).as_linear()
+    scored = model.score(read_urls(spark, data_dir, "audit_urls"))
     return scored.select("audit_id", "url", "label", "prediction")
 
 
 def explain_flagged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each flagged audit URL, the three terms that counted most against it."""
-    model = NaiveBayesModel.fit(read_table(spark, data_dir, "labeled_urls")).as_linear()
-    return model.explain(read_table(spark, data_dir, "audit_urls"), "audit_id")
+    model = NaiveBayesModel.fit(read_urls(spark, data_dir, "labeled_urls")).as_linear()
+    return model.explain(read_urls(spark, data_dir, "audit_urls"), "audit_id")
 
 
 def naive_bayes_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality on the test fifth of the undersampled labeled set."""
-    report = holdout.naive_bayes_holdout(read_table(spark, data_dir, "labeled_urls"))
+    report = holdout.naive_bayes_holdout(read_urls(spark, data_dir, "labeled_urls"))
     return report.select("n_train", "n_test", *OUTCOMES, *RATES, "hard_auc")
 
 
 def split_first_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality at the real class balance, on a test fifth that was set aside before sampling."""
-    report = holdout.split_first_holdout(read_table(spark, data_dir, "labeled_urls"))
+    report = holdout.split_first_holdout(read_urls(spark, data_dir, "labeled_urls"))
     return report.select("n_train", "n_test", *OUTCOMES, *RATES)
 
 
 def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a model that is retrained every Monday would have done in the week that followed."""
-    weeks = backtest.weekly_backtest(read_table(spark, data_dir, "labeled_urls"))
+    weeks = backtest.weekly_backtest(read_urls(spark, data_dir, "labeled_urls"))
     return weeks.select("week_start", "n_train", *OUTCOMES, metrics.f1().alias("f1"))

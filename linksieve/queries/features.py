@@ -7,7 +7,7 @@ from linksieve.functions.text import listed_terms, split_words, url_terms
 from linksieve.operators.features import Featurizer
 from linksieve.operators.vocabulary import VocabularyRule, learn_vocabulary
 from linksieve.sources.files import scratch_folder
-from linksieve.sources.tables import read_table
+from linksieve.sources.tables import read_table, read_urls
 
 WORD_BAG_RULE = VocabularyRule(size=3, min_doc_freq=2)
 
@@ -28,25 +28,25 @@ def word_arrays_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10,000 most frequent terms among those found in at least five labeled rows."""
-    terms = learn_vocabulary(read_table(spark, data_dir, "labeled_urls"), url_terms())
+    terms = learn_vocabulary(read_urls(spark, data_dir, "labeled_urls"), url_terms())
     return terms.select("term", "term_index", "term_count", "doc_freq")
 
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed inverse document frequency of each vocabulary term."""
-    terms = learn_vocabulary(read_table(spark, data_dir, "labeled_urls"), url_terms())
+    terms = learn_vocabulary(read_urls(spark, data_dir, "labeled_urls"), url_terms())
     return terms.select("term", "doc_freq", "n_rows", "idf")
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each vocabulary term occurs in each labeled URL."""
-    labeled = read_table(spark, data_dir, "labeled_urls")
+    labeled = read_urls(spark, data_dir, "labeled_urls")
     return Featurizer.fit(labeled).term_weights(labeled, "url_id").drop("weight")
 
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weight of each vocabulary term in each labeled URL."""
-    labeled = read_table(spark, data_dir, "labeled_urls")
+    labeled = read_urls(spark, data_dir, "labeled_urls")
     weights = Featurizer.fit(labeled).term_weights(labeled, "url_id")
     return weights.select("url_id", "term", "weight")
 
@@ -54,8 +54,8 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def frozen_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the features of the labeled set, and apply the saved copy to audited URLs."""
     path = f"{scratch_folder(spark, 'features')}/vocabulary"
-    Featurizer.fit(read_table(spark, data_dir, "labeled_urls")).save(spark, path)
-    audit = read_table(spark, data_dir, "audit_urls")
+    Featurizer.fit(read_urls(spark, data_dir, "labeled_urls")).save(spark, path)
+    audit = read_urls(spark, data_dir, "audit_urls")
     return Featurizer.load(spark, path).term_weights(audit, "audit_id").drop("occurrences")
 
 

@@ -4,18 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linksieve.functions.labels import OUTCOMES
-from linksieve.operators import curves, sampling, tuning
+from linksieve.operators import curves, tuning
 from linksieve.operators.evaluation import RATES
 from linksieve.operators.learners import Examples, Learner, LinearSvm, LogisticRegression
 from linksieve.operators.model import LinearModel, with_probability
 from linksieve.plans import holdout
 from linksieve.plans.training_set import TrainingSet
 from linksieve.sources.files import scratch_folder, stage
-from linksieve.sources.tables import read_table
+from linksieve.sources.tables import read_urls
 
 
 def _examples(spark: SparkSession, data_dir: str) -> Examples:
-    return Examples.from_urls(read_table(spark, data_dir, "labeled_urls"))
+    return Examples.from_urls(read_urls(spark, data_dir, "labeled_urls"))
 
 
 def _model_table(spark: SparkSession, model: LinearModel) -> DataFrame:
@@ -30,16 +30,15 @@ def _model_table(spark: SparkSession, model: LinearModel) -> DataFrame:
 
 def _run_holdout(spark: SparkSession, data_dir: str, learner: Learner, table: str) -> DataFrame:
     folder = scratch_folder(spark, "holdout")
-    labeled = read_table(spark, data_dir, "labeled_urls")
+    labeled = read_urls(spark, data_dir, "labeled_urls")
     data = TrainingSet.prepare(labeled, f"{folder}/training_set")
     holdout.run_holdout(data, learner, f"{folder}/results")
     return spark.read.parquet(f"{folder}/results/{table}")
 
 
 def _search_penalties(spark: SparkSession, data_dir: str) -> tuning.Search:
-    labeled = sampling.with_fold(read_table(spark, data_dir, "labeled_urls"), "url_id")
-    examples = Examples.from_urls(labeled, ["fold"])
-    return tuning.cross_validate(examples, tuning.penalty_grid(), scratch_folder(spark, "search"))
+    labeled = read_urls(spark, data_dir, "labeled_urls")
+    return tuning.search_penalties(labeled, "url_id", scratch_folder(spark, "search"))
 
 
 def logreg_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +49,7 @@ def logreg_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def logreg_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The margin, probability and predicted class of each audited URL."""
     model = LogisticRegression().fit(_examples(spark, data_dir))
-    scored = with_probability(model.score(read_table(spark, data_dir, "audit_urls")))
+    scored = with_probability(model.score(read_urls(spark, data_dir, "audit_urls")))
     return scored.select("audit_id", "label", "margin", "probability", "prediction")
 
 
@@ -62,7 +61,7 @@ def logreg_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of logistic regression on five different splits, and its mean."""
-    labeled = read_table(spark, data_dir, "labeled_urls")
+    labeled = read_urls(spark, data_dir, "labeled_urls")
     return holdout.repeated_holdout(labeled, LogisticRegression())
 
 
@@ -74,7 +73,7 @@ def linear_svm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_svm_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SVM's margin and predicted class of each audited URL."""
     model = LinearSvm().fit(_examples(spark, data_dir))
-    return model.score(read_table(spark, data_dir, "audit_urls")).drop("url")
+    return model.score(read_urls(spark, data_dir, "audit_urls")).drop("url")
 
 
 def linear_svm_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,21 +84,19 @@ def linear_svm_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def param_grid_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and audit quality of the model under each of the nine penalties."""
-    audit = read_table(spark, data_dir, "audit_urls")
+    audit = read_urls(spark, data_dir, "audit_urls")
     return tuning.compare_penalties(_examples(spark, data_dir), tuning.penalty_grid(), audit)
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each penalty's mean AUC over five folds, with the winner marked."""
-    search = _search_penalties(spark, data_dir)
-    table = tuning.grid_table(spark, search.candidates, "mean_auc double", search.mean_aucs)
-    return table.withColumn("is_best", F.col("grid_index") == search.best_index)
+    return tuning.search_table(spark, _search_penalties(spark, data_dir))
 
 
 def best_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audited URLs as scored by the cross-validation winner, refitted on all labeled rows."""
     search = _search_penalties(spark, data_dir)
-    return with_probability(search.model.score(read_table(spark, data_dir, "audit_urls"))).select(
+    return with_probability(search.model.score(read_urls(spark, data_dir, "audit_urls"))).select(
         "audit_id",
         "label",
         F.lit(search.best.reg_param).alias("reg_param"),
@@ -124,7 +121,7 @@ def training_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = _examples(spark, data_dir)
     model = LogisticRegression().fit(examples)
     seen = model.score_features(examples.rows).select("label", "margin", F.lit(True).alias("seen"))
-    audit = model.score(read_table(spark, data_dir, "audit_urls"))
+    audit = model.score(read_urls(spark, data_dir, "audit_urls"))
     scored = stage(seen.union(audit.select("label", "margin", F.lit(False))), "scores")
 
     def size_and_area(part: Column, size: str, area: str) -> list[Column]:
@@ -149,7 +146,7 @@ def tuned_threshold_score(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = _examples(spark, data_dir)
     model = LogisticRegression().fit(examples)
     threshold = tuning.tune_threshold(model, examples)
-    return with_probability(model.score(read_table(spark, data_dir, "audit_urls"))).select(
+    return with_probability(model.score(read_urls(spark, data_dir, "audit_urls"))).select(
         "audit_id",
         "label",
         "probability",

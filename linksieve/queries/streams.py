@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linksieve.operators.model import LinearModel
 from linksieve.operators.naive_bayes import NaiveBayesModel
 from linksieve.sources.files import scratch_folder
-from linksieve.sources.tables import read_table, stream_table
+from linksieve.sources.tables import read_urls, stream_table, stream_urls
 from linksieve.streaming.decisions import LatestDecisions
 from linksieve.streaming.online import OnlineTraining
 from linksieve.streaming.requests import Blocklist, HourlyFlagRate, RequestVerdicts
@@ -14,31 +14,31 @@ from linksieve.streaming.vocabulary import LiveVocabulary
 
 
 def _frozen_model(spark: SparkSession, data_dir: str) -> LinearModel:
-    return NaiveBayesModel.fit(read_table(spark, data_dir, "labeled_urls")).as_linear()
+    return NaiveBayesModel.fit(read_urls(spark, data_dir, "labeled_urls")).as_linear()
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The naive Bayes verdict on each live request."""
     job = RequestVerdicts(spark, scratch_folder(spark, "verdicts"), _frozen_model(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "url_requests"))
+    return job.catch_up(stream_urls(spark, data_dir, "url_requests"))
 
 
 def stream_flag_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each hour's requests that naive Bayes flags."""
     job = HourlyFlagRate(spark, scratch_folder(spark, "flag-rate"), _frozen_model(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "url_requests"))
+    return job.catch_up(stream_urls(spark, data_dir, "url_requests"))
 
 
 def stream_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested URLs that naive Bayes flags, with their reach and first and last sighting."""
     job = Blocklist(spark, scratch_folder(spark, "blocklist"), _frozen_model(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "url_requests"))
+    return job.catch_up(stream_urls(spark, data_dir, "url_requests"))
 
 
 def stream_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary and IDF of all labeled URLs that have arrived."""
     job = LiveVocabulary(spark, scratch_folder(spark, "vocabulary"))
-    return job.catch_up(stream_table(spark, data_dir, "labeled_urls"))
+    return job.catch_up(stream_urls(spark, data_dir, "labeled_urls"))
 
 
 def stream_label_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +65,4 @@ def stream_delayed_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_online_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learning curve of a logistic model that is tested on new URLs before it learns them."""
     job = OnlineTraining(spark, scratch_folder(spark, "online"))
-    return job.catch_up(stream_table(spark, data_dir, "labeled_urls"))
+    return job.catch_up(stream_urls(spark, data_dir, "labeled_urls"))

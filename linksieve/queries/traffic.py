@@ -8,17 +8,17 @@ from linksieve.operators.features import Featurizer
 from linksieve.operators.learners import LogisticRegression
 from linksieve.plans import request_scoring
 from linksieve.sources.files import scratch_folder
-from linksieve.sources.tables import read_table
+from linksieve.sources.tables import read_urls
 
 
 def _dated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = read_table(spark, data_dir, "url_requests")
+    requests = read_urls(spark, data_dir, "url_requests")
     return requests.withColumn("request_day", utc_day("requested_at"))
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's traffic the vocabulary knows. A falling share calls for a refit."""
-    featurizer = Featurizer.fit(read_table(spark, data_dir, "labeled_urls"))
+    featurizer = Featurizer.fit(read_urls(spark, data_dir, "labeled_urls"))
     coverage = featurizer.coverage(_dated_requests(spark, data_dir), "request_id", ["request_day"])
     return coverage.withColumnRenamed("n_rows", "n_requests")
 
@@ -30,14 +30,14 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that each make up at least 0.1% of all term occurrences in the traffic."""
-    return sketches.frequent_terms(read_table(spark, data_dir, "url_requests"))
+    return sketches.frequent_terms(read_urls(spark, data_dir, "url_requests"))
 
 
 def score_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save logistic regression, then score each request with the saved model."""
     folder = scratch_folder(spark, "request-log")
     model, scores = f"{folder}/model", f"{folder}/scores"
-    labeled = read_table(spark, data_dir, "labeled_urls")
+    labeled = read_urls(spark, data_dir, "labeled_urls")
     request_scoring.train_model(labeled, LogisticRegression(), model)
-    request_scoring.score_requests(read_table(spark, data_dir, "url_requests"), model, scores)
+    request_scoring.score_requests(read_urls(spark, data_dir, "url_requests"), model, scores)
     return request_scoring.read_scores(spark, scores)

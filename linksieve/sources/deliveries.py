@@ -11,23 +11,26 @@ from linksieve.functions.csv_fields import CSV_OPTIONS, RAW_FIELDS, parse_label
 from linksieve.sources.files import stage
 from linksieve.sources.tables import bytes_per_batch
 
-_DELIVERY_IN_PARTS = r"/file_name=([^/]*)/(.*)"
+_PARTITION_MARK = "/file_name="
 
 
 def _percent_decoded(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def _file_name(uri: Column) -> Column:
     """The delivery that a file belongs to. Partition values are escaped once more than URIs."""
-    partition_value = _percent_decoded(F.regexp_extract(uri, _DELIVERY_IN_PARTS, 1))
-    own_name = F.substring_index(uri, "/", -1)
-    name = F.when(uri.rlike(_DELIVERY_IN_PARTS), partition_value).otherwise(own_name)
-    return _percent_decoded(name).alias("file_name")
+    folder = F.substring_index(F.substring_index(uri, _PARTITION_MARK, -1), "/", 1)
+    value = _percent_decoded(folder)
+    return (
+        F.when(uri.contains(_PARTITION_MARK), F.coalesce(_percent_decoded(value), value))
+        .otherwise(_percent_decoded(F.substring_index(uri, "/", -1)))
+        .alias("file_name")
+    )
 
 
 def _part(uri: Column) -> Column:
-    return _percent_decoded(F.regexp_extract(uri, _DELIVERY_IN_PARTS, 2)).alias("part")
+    return _percent_decoded(F.regexp_extract(uri, f"{_PARTITION_MARK}[^/]*/(.*)", 1)).alias("part")
 
 
 def _read_fields(spark: SparkSession, folder: str, header: bool) -> DataFrame:

@@ -4,7 +4,7 @@ A batch is one immutable ``batch=<n>`` folder. Writing a number that already exi
 which turns a stream's replay of its last micro-batch into exactly-once output.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,14 +111,21 @@ class KeyedTable:
         if len(changes) >= self._snapshot_every:
             self._snapshots.append(self.read(batch), batch)
 
-    def accumulate(self, increments: DataFrame, batch: int, *combine: Column) -> None:
-        """Upsert each increment, one per key, after aggregating it with its key's stored row."""
+    def accumulate(
+        self, increments: DataFrame, batch: int, **aggregates: Callable[[str], Column]
+    ) -> None:
+        """Add increments, one per key, to the stored rows.
+
+        Each column is summed, unless ``aggregates`` names another function for it.
+        """
         if self.last_batch() < 0:
             self.upsert(increments, batch)
             return
+        values = [name for name in increments.columns if name not in self._key]
+        combined = [aggregates.get(name, F.sum)(name).alias(name) for name in values]
         with files.cached(increments):
             stored = self._match(self.read(), increments, "left_semi")
-            self.upsert(stored.unionByName(increments).groupBy(*self._key).agg(*combine), batch)
+            self.upsert(stored.unionByName(increments).groupBy(*self._key).agg(*combined), batch)
 
     def _layers(self, as_of: int) -> tuple[list[int], list[int]]:
         """The last snapshot up to a batch, if there is one, and the changes that follow it."""

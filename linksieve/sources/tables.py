@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from linksieve.sources.files import is_file
+from linksieve.sources import files
 
 SCHEMAS = {
     "labeled_urls": "url_id bigint, url string, label int, feed string, added_at timestamp",
@@ -30,6 +30,9 @@ SCHEMAS = {
 
 BYTES_PER_BATCH_SETTING = "spark.linksieve.bytesPerBatch"
 
+_MIN_BYTES_PER_TASK = 2**19
+_MAX_BYTES_TO_SPREAD = 2**24
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies: ``<data_dir>/<table>.parquet``, one file or a folder of them."""
@@ -40,16 +43,41 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
+def read_urls(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Like :func:`read_table`, for a table that is about to be tokenized."""
+    return _spread_if_small(read_table(spark, data_dir, table), table_path(data_dir, table))
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table as a stream, which picks up files as they are added to it."""
     path = table_path(data_dir, table)
-    if is_file(spark, path):
+    if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file goes by a pattern for itself.
         path = table_path(data_dir, f"{{{table}}}")
     reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch(spark))
     return reader.schema(SCHEMAS[table]).parquet(path)
 
 
+def stream_urls(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Like :func:`stream_table`, for a table that is about to be tokenized."""
+    stream, path = stream_table(spark, data_dir, table), table_path(data_dir, table)
+    can_grow = not files.is_file(spark, path)
+    return stream if can_grow else _spread_if_small(stream, path)
+
+
+def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Share a table of a few megabytes among the cores, by its id. Larger ones are not shuffled.
+
+    Spark would scan such a table with one or two tasks, and tokenizing costs far more than that.
+    """
+    spark = rows.sparkSession
+    n_bytes = files.size(spark, path)
+    n_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // _MIN_BYTES_PER_TASK)
+    if n_tasks < 2 or n_bytes > _MAX_BYTES_TO_SPREAD:
+        return rows
+    return rows.repartition(n_tasks, rows.columns[0])
+
+
 def bytes_per_batch(spark: SparkSession) -> int:
     """How much input a micro-batch takes, so that a backlog is worked off in resumable steps.
 

@@ -14,17 +14,11 @@ class LatestDecisions(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._table = KeyedTable(spark, f"{folder}/decisions", DECISION_SCHEMA, ["url_id"])
+        table = KeyedTable(spark, f"{folder}/decisions", DECISION_SCHEMA, ["url_id"])
+        super().__init__(spark, folder, table)
 
     def transform(self, updates: DataFrame) -> DataFrame:
         return latest_decisions(updates)
 
-    def is_stored(self, batch: int) -> bool:
-        return self._table.has(batch)
-
     def store(self, rows: DataFrame, batch: int) -> None:
         self._table.upsert(rows, batch)
-
-    def read(self) -> DataFrame:
-        return self._table.read()

@@ -10,7 +10,7 @@ from linksieve.sources.deliveries import number_lines
 from linksieve.sources.stores import KeyedTable
 from linksieve.streaming.job import StreamJob
 
-_COUNTS = ("n_malicious", "n_benign", "n_rejected")
+_SCHEMA = "file_name string, n_malicious bigint, n_benign bigint, n_rejected bigint"
 
 
 class DeliveryIntake(StreamJob):
@@ -22,18 +22,10 @@ class DeliveryIntake(StreamJob):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        table = KeyedTable(spark, f"{folder}/file_counts", _SCHEMA, ["file_name"])
+        super().__init__(spark, folder, table)
         self.records = DeliveryStore(spark, f"{folder}/records")
-        schema = ", ".join(["file_name string", *(f"{name} bigint" for name in _COUNTS)])
-        self._table = KeyedTable(spark, f"{folder}/file_counts", schema, ["file_name"])
-
-    def is_stored(self, batch: int) -> bool:
-        return self._table.has(batch)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.records.append(number_lines(rows).where(has_content(F.col("line"))), batch)
-        counts = counts_per_file(self.records.lines([batch]))
-        self._table.accumulate(counts, batch, *[F.sum(name).alias(name) for name in _COUNTS])
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+        self._table.accumulate(counts_per_file(self.records.lines([batch])), batch)

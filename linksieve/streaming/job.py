@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from linksieve.sources.stores import AppendTable, KeyedTable
+
 # State can outgrow the heap, so it lives in RocksDB, and each batch uploads only its changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,34 +33,31 @@ def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
 
 
 class StreamJob(ABC):
-    """A streaming job whose checkpoint and results live in one folder.
+    """A streaming job that keeps its checkpoint and its result table in one folder.
 
     Starting a job on a folder that it has used before resumes it. Spark then replays the last
-    micro-batch if it was not confirmed, and the job recognizes by its number whether it is stored.
+    micro-batch if it was not confirmed, and the table tells by its number whether it is stored.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, table: AppendTable | KeyedTable):
         self._spark = spark
-        self._folder = folder
+        self._checkpoint = f"{folder}/checkpoint"
+        self._table = table
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job. By default its one input goes straight to the store."""
         (stream,) = streams
         return stream
 
-    @abstractmethod
-    def is_stored(self, batch: int) -> bool:
-        """Whether :meth:`store` has finished for this micro-batch."""
-
     @abstractmethod
     def store(self, rows: DataFrame, batch: int) -> None:
-        """Publish what a micro-batch of :meth:`transform` yields, all or nothing."""
+        """Store what a micro-batch of :meth:`transform` yields, writing the result table last."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The job's result so far."""
+        return self._table.read()
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job. It runs at an interval like ``"1 minute"``, or else until caught up."""
@@ -66,7 +65,7 @@ class StreamJob(ABC):
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self._folder}/checkpoint")
+            .option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
             .foreachBatch(self._handle)
         )
@@ -79,7 +78,7 @@ class StreamJob(ABC):
         return self.read()
 
     def _handle(self, rows: DataFrame, batch: int) -> None:
-        if self.is_stored(batch):
+        if self._table.has(batch):
             # Spark saves a batch's state only while its rows are being read.
             rows.write.format("noop").mode("append").save()
         else:

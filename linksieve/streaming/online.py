@@ -45,14 +45,13 @@ class OnlineTraining(StreamJob):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, steps_per_batch: int = 8):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, AppendTable(spark, f"{folder}/steps", _STEP_SCHEMA))
         self._steps_per_batch = steps_per_batch
-        self._steps = AppendTable(spark, f"{folder}/steps", _STEP_SCHEMA)
         self._models = AppendTable(spark, f"{folder}/models", _MODEL_SCHEMA)
 
-    def model(self) -> OnlineModel:
-        """The last saved model."""
-        batches = self._models.batches()
+    def model(self, before: int | None = None) -> OnlineModel:
+        """The last saved model, or the last one from before a given micro-batch."""
+        batches = [batch for batch in self._models.batches() if before is None or batch < before]
         if not batches:
             return OnlineModel.untrained()
         weights, squared_gradients, n_trained = self._models.read(batches[-1:]).toArrow().columns
@@ -65,11 +64,8 @@ class OnlineTraining(StreamJob):
     def transform(self, labeled: DataFrame) -> DataFrame:
         return labeled.where(is_class()).select("url", "label", utc_day("added_at").alias("day"))
 
-    def is_stored(self, batch: int) -> bool:
-        return self._models.has(batch)
-
     def store(self, rows: DataFrame, batch: int) -> None:
-        model, steps = self.model(), []
+        model, steps = self.model(before=batch), []
         with cached(model.with_features(rows).drop("url")) as featurized:
             for step, days in enumerate(_periods(featurized, self._steps_per_batch)):
                 in_period = featurized.where(falls_on("day", days))
@@ -78,14 +74,14 @@ class OnlineTraining(StreamJob):
                 model = learned
         if not steps:
             return
-        log = literal_table(self._spark, _STEP_SCHEMA, *zip(*steps, strict=True))
-        self._steps.append(log.coalesce(1), batch)
         state = [model.weights], [model.squared_gradients], [model.n_trained]
         self._models.append(literal_table(self._spark, _MODEL_SCHEMA, *state), batch)
+        log = literal_table(self._spark, _STEP_SCHEMA, *zip(*steps, strict=True))
+        self._table.append(log.coalesce(1), batch)
 
     def read(self) -> DataFrame:
         """The learning curve: per step, the model's quality after ``n_trained`` earlier rows."""
-        steps = self._steps.read()
+        steps = self._table.read()
         return with_metrics(steps).select(
             *steps.drop("loss").columns,
             F.col("total").alias("n_tested"),

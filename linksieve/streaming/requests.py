@@ -16,13 +16,20 @@ from linksieve.operators.model import LinearModel
 from linksieve.sources.stores import AppendTable, KeyedTable
 from linksieve.streaming.job import StreamJob
 
+_VERDICT_SCHEMA = "request_id bigint, margin double, prediction int"
+_HOUR_SCHEMA = "hour_start timestamp, n_requests bigint, n_flagged bigint"
+_BLOCKLIST_SCHEMA = (
+    "url string, n_requests bigint, n_clients bigint, first_seen timestamp, last_seen timestamp"
+)
+
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Each key once, in the micro-batch where it first appears. Needs the ``update`` output mode.
 
-    A streaming ``dropDuplicates`` ships all copies of a key to one task. An aggregation merges
-    them before the shuffle. It tracks the earliest and the latest batch time of each key, and
-    these are equal only during the first batch.
+    A streaming ``dropDuplicates`` ships all copies of a key to one task, whereas an aggregation
+    merges them before the shuffle. This one tracks the earliest and the latest batch time of each
+    key, which are equal only during its first batch. Spark logs each batch's time in the
+    checkpoint, so a replayed batch decides the same way.
     """
     return (
         stream.withColumn("batch_time", F.current_timestamp())
@@ -51,25 +58,17 @@ class RequestVerdicts(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, model: LinearModel, copies_within: str | None = None
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, AppendTable(spark, f"{folder}/verdicts", _VERDICT_SCHEMA))
         self._model = model
         self._copies_within = copies_within
-        schema = "request_id bigint, margin double, prediction int"
-        self._table = AppendTable(spark, f"{folder}/verdicts", schema)
 
     def transform(self, requests: DataFrame) -> DataFrame:
         scored = self._model.score(requests)
         return _each_request_once(scored, ["margin", "prediction"], self._copies_within)
 
-    def is_stored(self, batch: int) -> bool:
-        return self._table.has(batch)
-
     def store(self, rows: DataFrame, batch: int) -> None:
         self._table.append(rows, batch)
 
-    def read(self) -> DataFrame:
-        return self._table.read()
-
 
 class HourlyFlagRate(StreamJob):
     """Keeps the share of flagged requests for each UTC hour of ``requested_at``."""
@@ -77,26 +76,21 @@ class HourlyFlagRate(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, model: LinearModel, copies_within: str | None = None
     ):
-        super().__init__(spark, folder)
+        table = KeyedTable(spark, f"{folder}/hours", _HOUR_SCHEMA, ["hour_start"])
+        super().__init__(spark, folder, table)
         self._model = model
         self._copies_within = copies_within
-        schema = "hour_start timestamp, n_requests bigint, n_flagged bigint"
-        self._table = KeyedTable(spark, f"{folder}/hours", schema, ["hour_start"])
 
     def transform(self, requests: DataFrame) -> DataFrame:
         scored = self._model.score(requests.where(F.col("requested_at").isNotNull()))
         return _each_request_once(scored, ["requested_at", "prediction"], self._copies_within)
 
-    def is_stored(self, batch: int) -> bool:
-        return self._table.has(batch)
-
     def store(self, rows: DataFrame, batch: int) -> None:
         hours = rows.groupBy(utc_hour("requested_at").alias("hour_start")).agg(
             F.count("*").alias("n_requests"),
             F.count_if(is_malicious("prediction")).alias("n_flagged"),
         )
-        sums = [F.sum(name).alias(name) for name in ("n_requests", "n_flagged")]
-        self._table.accumulate(hours, batch, *sums)
+        self._table.accumulate(hours, batch)
 
     def read(self) -> DataFrame:
         return self._table.read().withColumn("flag_rate", F.col("n_flagged") / F.col("n_requests"))
@@ -107,28 +101,21 @@ class Blocklist(StreamJob):
 
     A flagged request is two sightings of its URL, one by the request and one by the client. Each
     sighting is a state key of its own, so the clients of a popular URL are counted exactly and
-    never gathered in one place.
+    never gathered in one place. Requests that are not flagged leave no state.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: LinearModel):
-        super().__init__(spark, folder)
+        table = KeyedTable(spark, f"{folder}/blocklist", _BLOCKLIST_SCHEMA, ["url"])
+        super().__init__(spark, folder, table)
         self._model = model
-        schema = (
-            "url string, n_requests bigint, n_clients bigint, "
-            "first_seen timestamp, last_seen timestamp"
-        )
-        self._table = KeyedTable(spark, f"{folder}/blocklist", schema, ["url"])
 
     def transform(self, requests: DataFrame) -> DataFrame:
         both = F.create_map(F.lit("request"), "request_id", F.lit("client"), "client_id")
         if_flagged = F.explode(F.when(is_malicious("prediction"), both)).alias("kind", "id")
         scored = self._model.score(requests.where(F.col("url").isNotNull()))
-        sightings = scored.select("url", "requested_at", if_flagged).dropna(subset="id")
+        sightings = scored.select("url", "requested_at", if_flagged).where(F.col("id").isNotNull())
         return first_arrivals(sightings, ["url", "kind", "id"], ["requested_at"])
 
-    def is_stored(self, batch: int) -> bool:
-        return self._table.has(batch)
-
     def store(self, rows: DataFrame, batch: int) -> None:
         news = rows.groupBy("url").agg(
             F.count_if(F.col("kind") == "request").alias("n_requests"),
@@ -136,14 +123,4 @@ class Blocklist(StreamJob):
             F.min("requested_at").alias("first_seen"),
             F.max("requested_at").alias("last_seen"),
         )
-        self._table.accumulate(
-            news,
-            batch,
-            F.sum("n_requests").alias("n_requests"),
-            F.sum("n_clients").alias("n_clients"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+        self._table.accumulate(news, batch, first_seen=F.min, last_seen=F.max)

@@ -8,10 +8,20 @@ from linksieve.functions.labels import is_class
 from linksieve.functions.times import SECONDS_PER_HOUR, period_number, utc_day
 from linksieve.operators.decisions import sets_label
 from linksieve.operators.evaluation import confusion_counts
-from linksieve.operators.skew import hash_bucket
+from linksieve.operators.skew import salted_join
 from linksieve.sources.stores import AppendTable, KeyedTable
 from linksieve.streaming.job import StreamJob
 
+_DAY_KEY = ("detector", "scan_day")
+_DAY_SCHEMA = "detector string, scan_day date, tp bigint, tn bigint, fp bigint, fn bigint"
+_VERDICT_SCHEMA = (
+    "scan_id bigint, update_id bigint, detector string, prediction int, label int, correct boolean"
+)
+_HISTORY_SCHEMA = (
+    "url_id bigint, at timestamp, scan_id bigint, detector string, prediction int, "
+    "update_id bigint, label int, side string, period bigint"
+)
+
 
 class DailyConfusion(StreamJob):
     """Keeps each detector's confusion counts, precision and recall per UTC day of ``scored_at``.
@@ -19,19 +29,12 @@ class DailyConfusion(StreamJob):
     The state is one row per detector and day, small enough to let a scan be late by any amount.
     """
 
-    _KEY = ("detector", "scan_day")
-
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        schema = "detector string, scan_day date, tp bigint, tn bigint, fp bigint, fn bigint"
-        self._table = KeyedTable(spark, f"{folder}/days", schema, self._KEY)
+        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/days", _DAY_SCHEMA, _DAY_KEY))
 
     def transform(self, scans: DataFrame) -> DataFrame:
-        dated = scans.dropna(subset="scored_at").withColumn("scan_day", utc_day("scored_at"))
-        return confusion_counts(dated, self._KEY)
-
-    def is_stored(self, batch: int) -> bool:
-        return self._table.has(batch)
+        timed = scans.where(F.col("scored_at").isNotNull())
+        return confusion_counts(timed.withColumn("scan_day", utc_day("scored_at")), _DAY_KEY)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self._table.upsert(rows, batch)
@@ -42,51 +45,60 @@ class DailyConfusion(StreamJob):
 
 
 class DelayedVerdicts(StreamJob):
-    """Pairs each scan with the labels set for its URL in the ``hours`` after it, ends included."""
+    """Pairs each scan with the labels set for its URL in the ``hours`` after it, ends included.
+
+    Either side may be late by any amount, so a stream-stream join could never drop state. Instead
+    both sides go into a history table, partitioned into periods of ``hours``. A micro-batch reads
+    only the periods next to its own rows, and emits the pairs whose later half it brought.
+    """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, hours: int = 168, salts: int = 8):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, hours: int = 168):
+        super().__init__(spark, folder, AppendTable(spark, f"{folder}/verdicts", _VERDICT_SCHEMA))
+        self._history = AppendTable(spark, f"{folder}/history", _HISTORY_SCHEMA, ["side", "period"])
         self._seconds = hours * SECONDS_PER_HOUR
-        self._salts = salts
-        schema = (
-            "scan_id bigint, update_id bigint, detector string, prediction int, label int, "
-            "correct boolean"
-        )
-        self._table = AppendTable(spark, f"{folder}/verdicts", schema)
 
     def transform(self, scans: DataFrame, updates: DataFrame) -> DataFrame:
-        predictions = scans.where(is_class("prediction")).select(
-            "url_id",
-            period_number("scored_at", self._seconds).alias("period"),
-            hash_bucket(["scan_id"], self._salts).alias("salt"),
-            "scan_id",
-            "detector",
-            "prediction",
-            "scored_at",
+        predictions = scans.where(is_class("prediction")).selectExpr(
+            "'scan' AS side", "url_id", "scored_at AS at", "scan_id", "detector", "prediction"
+        )
+        labels = updates.where(sets_label()).selectExpr(
+            "'label' AS side", "url_id", "decided_at AS at", "update_id", "label"
+        )
+        return (
+            predictions.unionByName(labels, allowMissingColumns=True)
+            .dropna(subset=["url_id", "at"])
+            .withColumn("period", period_number("at", self._seconds))
         )
-        period = period_number("decided_at", self._seconds)
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        self._history.append(rows, batch)
+        batches = self._history.batches()
+        history, is_new = self._history.read_numbered(batches), F.col("batch") == batch
+        touched = history.where(is_new).select("period").distinct().collect()
+        nearby = {row.period + offset for row in touched for offset in (-1, 0, 1)}
+        events = history.where(F.col("period").isin(nearby))
+
+        scans = events.where(F.col("side") == "scan").drop("side", "update_id", "label")
         labels = (
-            updates.where(sets_label())
-            .select("url_id", "update_id", "label", "decided_at")
-            .dropDuplicates(["update_id"])
-            .withColumn("period", F.explode(F.array(period - 1, period)))
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
+            events.where(F.col("side") == "label")
+            .groupBy("url_id", "period", "at", "update_id", "label")
+            .agg(F.min("batch").alias("batch"))
         )
-        wait = F.unix_micros("decided_at") - F.unix_micros("scored_at")
+        verdicts = self._pairs(scans.where(is_new), labels)
+        if len(batches) > 1:
+            verdicts = verdicts.union(self._pairs(scans.where(~is_new), labels.where(is_new)))
+        self._table.append(verdicts, batch)
+
+    def _pairs(self, scans: DataFrame, labels: DataFrame) -> DataFrame:
+        """A label can answer the scans of its own period and of the one before."""
+        reach = F.explode(F.array(F.col("period") - 1, "period"))
+        answers = labels.withColumn("period", reach).withColumnRenamed("at", "decided_at")
+        wait = F.unix_micros("decided_at") - F.unix_micros("at")
         return (
-            predictions.join(labels, ["url_id", "period", "salt"])
+            salted_join(scans, answers, ["url_id", "period"], "scan_id", "update_id")
             .where(wait.between(0, self._seconds * 1_000_000))
             .select("scan_id", "update_id", "detector", "prediction", "label")
             .withColumn("correct", F.col("prediction") == F.col("label"))
         )
-
-    def is_stored(self, batch: int) -> bool:
-        return self._table.has(batch)
-
-    def store(self, rows: DataFrame, batch: int) -> None:
-        self._table.append(rows, batch)
-
-    def read(self) -> DataFrame:
-        return self._table.read()

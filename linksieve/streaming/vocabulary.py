@@ -26,16 +26,12 @@ class LiveVocabulary(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, rule: VocabularyRule = DEFAULT_RULE):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, AppendTable(spark, f"{folder}/vocabulary", _SCHEMA))
         self._rule = rule
-        self._table = AppendTable(spark, f"{folder}/vocabulary", _SCHEMA)
 
     def transform(self, labeled: DataFrame) -> DataFrame:
         return term_statistics(labeled, url_terms())
 
-    def is_stored(self, batch: int) -> bool:
-        return self._table.has(batch)
-
     def store(self, rows: DataFrame, batch: int) -> None:
         contenders = (
             rows.unionByName(self._latest().select(*rows.columns))
