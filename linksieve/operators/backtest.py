@@ -12,7 +12,7 @@ from linksieve.operators.skew import salted_lookup
 from linksieve.operators.vocabulary import DEFAULT_RULE, VocabularyRule, is_totals_row
 from linksieve.sources.files import stage
 
-MAX_BROADCAST_WEIGHTS = 2_000_000
+MAX_BROADCAST_ROWS = 2_000_000
 
 # No URL has the empty term, so it is free to stand for the prior, which every row adds once.
 _PRIOR_TERM = ""
@@ -40,7 +40,7 @@ def _statistics_before(rows: DataFrame, n_weeks: int, rule: VocabularyRule) -> D
         F.lead("week_no", default=n_weeks).over(so_far).alias("last_week"),
     )
     return (
-        running.where(is_totals_row() | (F.col("doc_freq") >= rule.min_doc_freq))
+        running.where(rule.admits())
         .withColumn("week_no", F.explode(F.sequence("first_week", "last_week")))
         .drop("first_week", "last_week")
     )
@@ -61,25 +61,27 @@ def _weekly_weights(rows: DataFrame, n_weeks: int, rule: VocabularyRule) -> Data
 def weekly_backtest(
     labeled: DataFrame,
     rule: VocabularyRule = DEFAULT_RULE,
-    max_broadcast_weights: int = MAX_BROADCAST_WEIGHTS,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Confusion counts for each week under a model fitted only on the ``n_train`` earlier rows.
 
     All weeks' models come from running sums of one weekly term count, so the number of passes
     does not grow with the number of weeks. The models are broadcast while weeks times vocabulary
-    size stays within ``max_broadcast_weights``, and joined with salted keys beyond that.
+    size stays within ``max_broadcast_rows``, and joined with salted keys beyond that.
     """
     dated = labeled.where(is_class() & F.col("added_at").isNotNull()).select(
         "url_id", "url", "label", utc_week("added_at").alias("week_start")
     )
     weeks = stage(_number_weeks(dated), "weeks")
     n_weeks = weeks.count()
+    if n_weeks <= max_broadcast_rows:
+        weeks = F.broadcast(weeks)
     rows = dated.join(weeks.select("week_start", "week_no"), "week_start")
 
     weights = _weekly_weights(rows, n_weeks, rule)
     term = F.explode(F.array_prepend(url_terms(), _PRIOR_TERM)).alias("term")
     occurrences = rows.where(F.col("week_no") > 1).select("week_no", "url_id", "label", term)
-    if n_weeks * (rule.size + 1) <= max_broadcast_weights:
+    if n_weeks * (rule.size + 1) <= max_broadcast_rows:
         weighted = occurrences.join(F.broadcast(weights), ["week_no", "term"])
     else:
         weighted = salted_lookup(occurrences, weights, ["week_no", "term"], spread_by="url_id")

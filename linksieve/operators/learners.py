@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Protocol
 
@@ -19,7 +19,7 @@ from linksieve.operators.model import LinearModel
 from linksieve.operators.naive_bayes import SMOOTHING
 from linksieve.operators.profiling import class_balance
 from linksieve.operators.vocabulary import DEFAULT_RULE, VocabularyRule
-from linksieve.sources.files import stage
+from linksieve.sources import files
 
 # A fit runs one task per partition and iteration. With fewer rows, starting a task costs more
 # than running it.
@@ -53,7 +53,7 @@ class Examples:
         usable = labeled.where(is_class())
         featurizer = Featurizer.fit(usable, rule)
         featurized = featurizer.with_features(usable).select(*keep, "label", "features")
-        return cls(stage(featurized, "examples"), featurizer)
+        return cls(files.stage(featurized, "examples"), featurizer)
 
     def where(self, condition: Column) -> Examples:
         return Examples(self.rows.where(condition), self.featurizer)
@@ -62,11 +62,19 @@ class Examples:
     def balance(self) -> Row:
         return class_balance(self.rows).first()
 
+    @contextmanager
+    def cached(self) -> Iterator[Examples]:
+        """These examples in executor storage, for a block that fits many models on them."""
+        with files.cached(self._in_full_tasks()) as rows:
+            yield Examples(rows, self.featurizer)
+
     def for_fitting(self) -> DataFrame:
-        """``label`` and ``features``, in no more partitions than the rows are worth."""
+        """``label`` and ``features``, after checking that there is something to learn."""
         require_both_classes(self.balance, "the training set")
-        n_tasks = math.ceil(self.balance.n_rows / _MIN_ROWS_PER_TASK)
-        return self.rows.select("label", "features").coalesce(n_tasks)
+        return self._in_full_tasks().select("label", "features")
+
+    def _in_full_tasks(self) -> DataFrame:
+        return self.rows.coalesce(1 + self.balance.n_rows // _MIN_ROWS_PER_TASK)
 
     def model(
         self, coefficients: np.ndarray, intercept: float, history: Sequence[float] = ()
@@ -115,9 +123,10 @@ class LinearSvm:
     def fit(self, examples: Examples) -> LinearModel:
         estimator = classification.LinearSVC(regParam=self.reg_param, maxIter=self.max_iterations)
         fitted = estimator.fit(examples.for_fitting())
-        return examples.model(
+        model = examples.model(
             fitted.coefficients.toArray(), fitted.intercept, fitted.summary().objectiveHistory
         )
+        return replace(model, gives_log_odds=False)
 
 
 @dataclass(frozen=True)

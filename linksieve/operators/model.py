@@ -31,51 +31,48 @@ def with_prediction(scored: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", (F.col("margin") > 0).cast("int"))
 
 
-def with_probability(scored: DataFrame) -> DataFrame:
-    """Add the ``probability`` of being malicious. Not for an SVM, whose margin is no log odds."""
-    return scored.withColumn("probability", sigmoid("margin"))
-
-
 @dataclass(frozen=True, eq=False)
 class LinearModel:
     """A coefficient for each vocabulary term, and an intercept.
 
     ``objective_history`` holds the training objective at the start and after each iteration. It
-    is empty for a model that was fitted in closed form.
+    is empty for a model that was fitted in closed form. ``gives_log_odds`` is false for an SVM,
+    whose margins rank URLs but stand for no probability.
     """
 
     featurizer: Featurizer
     coefficients: np.ndarray
     intercept: float
     objective_history: Sequence[float] = ()
+    gives_log_odds: bool = True
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LinearModel:
         summary = files.read_json(spark, f"{folder}/summary.json")
         reader = spark.read.schema(f"{VOCABULARY_SCHEMA}, coefficient double")
         terms = collect_by_index(reader.parquet(f"{folder}/terms"))
-        return cls(
-            Featurizer.from_arrow(terms),
-            terms["coefficient"].to_numpy(),
-            summary["intercept"],
-            summary["objective_history"],
-        )
+        return cls(Featurizer.from_arrow(terms), terms["coefficient"].to_numpy(), **summary)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store vocabulary, IDF and coefficients together, so they cannot get out of step."""
-        summary = {"intercept": self.intercept, "objective_history": list(self.objective_history)}
+        summary = {
+            "intercept": self.intercept,
+            "objective_history": list(self.objective_history),
+            "gives_log_odds": self.gives_log_odds,
+        }
         with files.publishing(spark, folder) as draft:
             self.table(spark).coalesce(1).write.parquet(f"{draft}/terms")
             files.write_json(spark, summary, f"{draft}/summary.json")
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``margin`` and ``prediction`` to rows with a ``url``. It works on streams too."""
+        """Add ``margin``, ``prediction`` and ``probability`` to a table or stream of ``url``s."""
         return self.score_features(self.featurizer.with_features(rows)).drop("features")
 
     def score_features(self, featurized: DataFrame) -> DataFrame:
         """Like :meth:`score`, for rows that already have this model's ``features``."""
         scored = with_linear_score(featurized, self.coefficients, self.intercept, "margin")
-        return with_prediction(scored)
+        probability = sigmoid("margin") if self.gives_log_odds else F.lit(None).cast("double")
+        return with_prediction(scored).withColumn("probability", probability)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """``term, term_index, doc_freq, idf, coefficient`` for each vocabulary term."""

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linksieve.functions.labels import BENIGN, CLASSES, MALICIOUS, is_class
+from linksieve.functions.numeric import sigmoid
 from linksieve.functions.text import url_terms
 from linksieve.operators.features import Featurizer, collect_by_index, with_linear_score
-from linksieve.operators.model import LinearModel, with_prediction, with_probability
+from linksieve.operators.model import LinearModel, with_prediction
 from linksieve.operators.vocabulary import (
     DEFAULT_RULE,
     VocabularyRule,
@@ -129,4 +130,4 @@ class NaiveBayesModel:
                 scored, self.log_thetas[label], self.log_priors[label], f"score_{label}"
             )
         scored = scored.withColumn("margin", F.col("score_1") - F.col("score_0")).drop("features")
-        return with_prediction(with_probability(scored))
+        return with_prediction(scored).withColumn("probability", sigmoid("margin"))

@@ -31,7 +31,7 @@ _INITIAL_SQUARED_GRADIENT = 0.1
 
 @dataclass(frozen=True, eq=False)
 class OnlineModel:
-    """Per hashed feature, a weight and the sum of its squared gradients after ``n_trained`` rows."""
+    """Each hashed feature's weight and sum of squared gradients, after ``n_trained`` rows."""
 
     weights: np.ndarray
     squared_gradients: np.ndarray

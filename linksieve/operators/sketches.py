@@ -1,4 +1,4 @@
-"""Estimates from small summaries that merge, for questions whose exact answer needs a big shuffle."""
+"""Answers from small summaries that merge, where counting everything would take a big shuffle."""
 
 import math
 from collections.abc import Sequence
@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linksieve.concurrency import shuffle_width
 from linksieve.functions.labels import is_benign, is_malicious
 from linksieve.functions.text import url_terms
 from linksieve.operators.curves import rankable
@@ -14,19 +15,25 @@ from linksieve.operators.skew import bucket_sizes, hash_bucket
 PERCENTILES = (1, 10, 50, 90, 99)
 
 # A quantile's rank is off by at most the number of rows divided by this.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 4_000
 # 2**15 HyperLogLog registers give a standard error of about 0.6%.
 _LOG2_REGISTERS = 15
 # Frequent terms can occupy at most one in this many hash buckets.
 _BUCKETS_PER_FREQUENT_TERM = 64
 _MAX_BUCKETS = 2**22
+_SKETCHES_PER_CORE = 4
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """A group's sketches, one per scanning task, merge in one task. This bounds their number."""
+    return rows.coalesce(_SKETCHES_PER_CORE * shuffle_width(rows.sparkSession))
 
 
 def _class_quantiles(scored: DataFrame, by: Sequence[str], score: str, shares: Column) -> DataFrame:
     """Per group and label, a row with ``n_rows``, ``place`` and ``score`` for each share."""
     quantiles = F.percentile_approx("score", shares, _QUANTILE_ACCURACY)
     return (
-        rankable(scored, by, score)
+        _in_few_tasks(rankable(scored, by, score))
         .groupBy(*by, "label")
         .agg(F.count("*").alias("n_rows"), quantiles.alias("quantiles"))
         .select(*by, "label", "n_rows", F.posexplode("quantiles").alias("place", "score"))
@@ -81,7 +88,7 @@ def distinct_urls_and_terms(rows: DataFrame, by: Sequence[str] = ()) -> DataFram
 
     # The sketch skips empty strings, but the empty URL counts, so URLs enter as their hashes.
     url_hash = F.when(F.col("url").isNotNull(), F.xxhash64("url"))
-    terms = rows.withColumn("url_hash", url_hash).select(
+    terms = _in_few_tasks(rows.withColumn("url_hash", url_hash)).select(
         *by, "url_hash", F.posexplode_outer(url_terms()).alias("place", "term")
     )
     once_per_row = F.zeroifnull("place") == 0

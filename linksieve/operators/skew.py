@@ -10,6 +10,7 @@ from linksieve.concurrency import shuffle_width
 from linksieve.sources.files import stage
 
 _BUCKETS_PER_TASK = 64
+_PIECES_PER_MERGE = 32
 _MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
@@ -38,7 +39,8 @@ def _salts_needed(rows: DataFrame, keys: Sequence[str]) -> Column:
         return F.lit(1)
     salts_by_bucket = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     # Equal numbers of different types hash differently, and the other side may have other types.
-    bucket = hash_bucket([F.col(key).try_cast(rows.schema[key].dataType) for key in keys], n_buckets)
+    as_measured = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    bucket = hash_bucket(as_measured, n_buckets)
     return F.coalesce(F.try_element_at(salts_by_bucket, bucket), F.lit(1))
 
 
@@ -91,8 +93,8 @@ def top_rows(rows: DataFrame, order: Sequence[Column], k: int, by: Sequence[str]
     """The first ``k`` rows of each group in the given order, numbered from 1 in ``row_no``.
 
     No task sorts a whole group. Spark cuts groups to ``k`` rows before the shuffle when there is
-    only one or ``k`` is small. Otherwise salted pieces of each group are ranked first, and only
-    their winners meet.
+    only one or ``k`` is small. Otherwise salted pieces of each group are ranked first, and their
+    winners meet in ever fewer pieces.
     """
 
     def keep_best(candidates: DataFrame, *groups: Column | str) -> DataFrame:
@@ -103,5 +105,8 @@ def top_rows(rows: DataFrame, order: Sequence[Column], k: int, by: Sequence[str]
     if not by:
         rows = rows.orderBy(*order).limit(k)
     elif k > int(spark.conf.get(_MAP_SIDE_LIMIT_SETTING)):
-        rows = keep_best(rows, *by, hash_bucket(rows.columns, shuffle_width(spark)))
+        columns, n_pieces = rows.columns, shuffle_width(spark)
+        while n_pieces > 1:
+            rows = keep_best(rows, *by, hash_bucket(columns, n_pieces))
+            n_pieces //= _PIECES_PER_MERGE
     return keep_best(rows, *by)

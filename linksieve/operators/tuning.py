@@ -15,7 +15,7 @@ from linksieve.concurrency import map_concurrently
 from linksieve.functions.labels import is_benign, is_malicious
 from linksieve.operators import curves, sampling
 from linksieve.operators.learners import Examples, Learner, LogisticRegression
-from linksieve.operators.model import LinearModel, score_with_each, with_probability
+from linksieve.operators.model import LinearModel, score_with_each
 from linksieve.sources import files
 from linksieve.sources.tables import literal_table
 
@@ -52,7 +52,8 @@ def compare_penalties(
 ) -> DataFrame:
     """Fit each candidate, and give its ``objective``, ``n_nonzero`` terms and ``audit_auc``."""
     spark = examples.rows.sparkSession
-    models = map_concurrently(spark, lambda candidate: candidate.fit(examples), grid)
+    with examples.cached() as cached:
+        models = map_concurrently(spark, lambda candidate: candidate.fit(cached), grid)
     fits = _grid_table(
         spark,
         grid,
@@ -70,7 +71,7 @@ def compare_penalties(
 
 def tune_threshold(model: LinearModel, examples: Examples) -> float:
     """The probability from which flagging gives the model its best F1 on the examples."""
-    scored = with_probability(model.score_features(examples.rows)).select("label", "probability")
+    scored = model.score_features(examples.rows).select("label", "probability")
     thresholds = curves.confusion_by_threshold(files.stage(scored, "scores"), score="probability")
     return curves.best_threshold(thresholds).first().threshold
 
@@ -145,8 +146,8 @@ def cross_validate(examples: Examples, candidates: Sequence[Learner], folder: st
 
 def search_penalties(labeled: DataFrame, key: str, folder: str) -> Search:
     """Cross-validate the default penalty grid on labeled URLs, with folds drawn from ``key``."""
-    examples = Examples.from_urls(sampling.with_fold(labeled, key), ["fold"])
-    return cross_validate(examples, penalty_grid(), folder)
+    with Examples.from_urls(sampling.with_fold(labeled, key), ["fold"]).cached() as examples:
+        return cross_validate(examples, penalty_grid(), folder)
 
 
 def search_table(spark: SparkSession, search: Search) -> DataFrame:

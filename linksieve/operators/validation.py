@@ -12,7 +12,7 @@ from linksieve.functions.labels import CLASSES, is_benign, is_malicious
 ACCEPTED = "ok"
 
 
-def _after_header() -> Column:
+def after_header() -> Column:
     return F.col("line_no") > 1
 
 
@@ -35,7 +35,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .otherwise("bad_label")
     )
     return (
-        lines.where(_after_header())
+        lines.where(after_header())
         .withColumn("fields", csv_fields.split_fields(line))
         .withColumn("status", status)
         .withColumn("url", F.when(is_accepted(), url))
@@ -58,7 +58,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
     Spark's own schema inference answers for all files together and cannot say which is dirty.
     """
-    is_record = _after_header() & csv_fields.has_content(F.col("line"))
+    is_record = after_header() & csv_fields.has_content(F.col("line"))
     fields = F.when(is_record, csv_fields.split_fields(F.col("line")))
 
     def widest_type(field: str) -> Column:

@@ -33,6 +33,10 @@ class VocabularyRule:
         if self.min_doc_freq < 1:
             raise ValueError(f"min_doc_freq must be at least 1 row, got {self.min_doc_freq}")
 
+    def admits(self) -> Column:
+        """Whether a row of statistics is the totals row or a term that is found often enough."""
+        return is_totals_row() | (F.col("doc_freq") >= self.min_doc_freq)
+
     def requiring_share(self, share: float, rows: DataFrame) -> Self:
         """This rule, but with terms having to occur in at least a share of the given rows."""
         return replace(self, min_doc_freq=max(1, math.ceil(share * rows.count())))
@@ -102,10 +106,9 @@ def choose_vocabulary(
     Terms are indexed from 0 by falling ``term_count``, ties in byte order, so the result does not
     depend on partitioning. The totals row gets index -1.
     """
-    eligible = statistics.where(is_totals_row() | (F.col("doc_freq") >= rule.min_doc_freq))
     order = [is_totals_row().desc(), F.desc("term_count"), F.asc("term")]
     return (
-        top_rows(eligible, order, rule.size + 1, by)
+        top_rows(statistics.where(rule.admits()), order, rule.size + 1, by)
         .withColumn("term_index", F.col("row_no") - 2)
         .withColumn("n_rows", from_totals_row("doc_freq", by))
         .withColumn("idf", F.log((F.col("n_rows") + 1) / (F.col("doc_freq") + 1)))

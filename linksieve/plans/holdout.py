@@ -1,6 +1,6 @@
 """Measure a classifier on URLs that it was not trained on."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,23 +62,23 @@ def repeated_holdout(
     n_runs: int = 5,
     preparation: Preparation = DEFAULT_PREPARATION,
 ) -> DataFrame:
-    """Test metrics on several splits of one sample, in runs ``1`` to ``n_runs``, and their ``mean``.
+    """Test metrics for each ``run`` from 1 to ``n_runs`` on one sample, and for their ``mean``.
 
     Each run splits with the next seed. The spread between runs shows how much of a difference
     between two models is only the luck of the split.
     """
-    key, seed = preparation.key, preparation.seed
+    spark, key, seed = labeled.sparkSession, preparation.key, preparation.seed
     kept = sampling.undersample(labeled, key, preparation.benign_rate, seed)
-    examples = Examples.from_urls(kept, [key], preparation.vocabulary)
     names = [str(run + 1) for run in range(n_runs)]
 
-    def score_test_rows(run: int) -> DataFrame:
+    def score_test_rows(examples: Examples, run: int) -> DataFrame:
         trains = sampling.is_training(key, preparation.train_share, seed + run)
         scored = learner.fit(examples.where(trains)).score_features(examples.rows.where(~trains))
         return scored.select(F.lit(names[run]).alias("run"), "label", "margin", "prediction")
 
-    runs = map_concurrently(labeled.sparkSession, score_test_rows, range(n_runs))
-    scored = files.stage(reduce(DataFrame.union, runs), "test-scores")
+    with Examples.from_urls(kept, [key], preparation.vocabulary).cached() as examples:
+        runs = map_concurrently(spark, partial(score_test_rows, examples), range(n_runs))
+        scored = files.stage(reduce(DataFrame.union, runs), "test-scores")
     return (
         holdout_report(scored, "run", names)
         .rollup("run")

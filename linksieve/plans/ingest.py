@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linksieve.operators.validation import check_lines, is_accepted
+from linksieve.operators.validation import after_header, check_lines, is_accepted
+from linksieve.sources.files import stage
 from linksieve.sources.stores import AppendTable
 
-PLACE = ("file_name", "part", "line_no")
-
+_FILE = ["file_name", "part"]
+_PLACE = [*_FILE, "line_no"]
 _SCHEMA = (
     "file_name string, part string, line_no bigint, url string, label int, line string, "
     "status string"
@@ -29,12 +30,19 @@ class DeliveryStore:
     def load(self, lines: DataFrame) -> None:
         """Check and store those of the ``file_name, line_no, line`` rows that are not stored yet.
 
-        A line is known by its place, so this can be run again after a stop or on a grown input.
+        A line is known by its place, so this can be run again after a stop, or when files have
+        been added or have grown.
         """
         if "part" not in lines.columns:
             lines = lines.withColumn("part", F.lit(""))
-        pending = lines.join(self.lines().select(*PLACE), list(PLACE), "left_anti")
-        self.append(pending, self._table.next_batch())
+        batch = self._table.next_batch()
+        if batch > 0:
+            unfinished = stage(self._unfinished_files(lines), "unfinished-files")
+            if unfinished.isEmpty():
+                return
+            loaded = self.lines().join(unfinished, _FILE, "left_semi")
+            lines = lines.join(unfinished, _FILE, "left_semi").join(loaded, _PLACE, "left_anti")
+        self.append(lines, batch)
 
     def append(self, lines: DataFrame, batch: int) -> None:
         """Check lines that are known to be new, and store them as the given batch."""
@@ -47,8 +55,16 @@ class DeliveryStore:
 
     def accepted(self) -> DataFrame:
         """The ``url`` and ``label`` of each valid record, with its place."""
-        return self.lines().where(is_accepted()).select(*PLACE, "url", "label")
+        return self.lines().where(is_accepted()).select(*_PLACE, "url", "label")
 
     def quarantine(self) -> DataFrame:
         """The raw ``line`` of each rejected record, with its place and its reason as ``status``."""
-        return self.lines().where(~is_accepted()).select(*PLACE, "status", "line")
+        return self.lines().where(~is_accepted()).select(*_PLACE, "status", "line")
+
+    def _unfinished_files(self, lines: DataFrame) -> DataFrame:
+        """The files whose extent differs from the stored one. Only these are compared by line."""
+
+        def extents(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*_FILE).agg(F.count("*"), F.min("line_no"), F.max("line_no"))
+
+        return extents(lines.where(after_header())).subtract(extents(self.lines())).select(*_FILE)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linksieve.operators import decisions
+from linksieve.operators.skew import sparse_lookup
 from linksieve.sources.files import cached
 from linksieve.sources.stores import AppendTable, KeyedTable
 from linksieve.sources.tables import SCHEMAS
@@ -74,8 +75,7 @@ class LabelStore:
         standing = F.when(F.col("update_id").isNotNull(), decisions.precedence())
         stored = self._rows.read().select("url_id", "feed", standing.alias("standing"))
         return (
-            decisions.latest_decisions(updates)
-            .join(stored, "url_id", "left")
+            sparse_lookup(decisions.latest_decisions(updates), stored, "url_id")
             .where(F.col("standing").isNull() | (decisions.precedence() > F.col("standing")))
             .drop("standing")
         )

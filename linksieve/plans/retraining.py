@@ -1,11 +1,11 @@
 """Scheduled retraining, which replaces the served model only when the audit shows a better one."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from linksieve.concurrency import map_concurrently
 from linksieve.operators import evaluation, profiling, sampling, tuning
 from linksieve.operators.learners import (
     Examples,
@@ -27,7 +27,6 @@ FAMILIES = {
     "linear_svm": [LinearSvm(reg_param) for reg_param in tuning.REG_PARAMS],
 }
 TUNING_FOLDS = 3
-MIN_AUC_GAIN = 0.001
 INCUMBENT = "incumbent"
 
 _MEASURES = ("auc", *evaluation.RATES)
@@ -38,6 +37,36 @@ _AUDIT_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class PromotionRule:
+    """What a challenger must show on the audit to replace the incumbent.
+
+    It has to rank URLs better, by more than ``min_auc_gain``. A model can rank well and still flag
+    too little or too much, so its F1 may also be at most ``max_f1_loss`` lower.
+    """
+
+    min_auc_gain: float = 0.001
+    max_f1_loss: float = 0.01
+
+    def choose(self, audited: Sequence[Row]) -> str:
+        """The ``model`` to serve, among rows with ``audit_auc`` and ``audit_f1``."""
+        challengers = {row.model: row for row in audited}
+        incumbent = challengers.pop(INCUMBENT, None)
+        better = [
+            (row.audit_auc, name)
+            for name, row in challengers.items()
+            if incumbent is None or self._beats(row, incumbent)
+        ]
+        return max(better)[1] if better else INCUMBENT
+
+    def _beats(self, challenger: Row, incumbent: Row) -> bool:
+        ranks_better = challenger.audit_auc > incumbent.audit_auc + self.min_auc_gain
+        return ranks_better and challenger.audit_f1 >= incumbent.audit_f1 - self.max_f1_loss
+
+
+DEFAULT_PROMOTION = PromotionRule()
+
+
 class ModelRegistry:
     """Models in ``version=<n>`` folders. The latest is served, and older ones stay for rollback."""
 
@@ -84,13 +113,12 @@ class Retraining:
         self,
         audit: DataFrame,
         families: Mapping[str, Sequence[Learner]] = FAMILIES,
-        min_gain: float = MIN_AUC_GAIN,
+        promotion: PromotionRule = DEFAULT_PROMOTION,
     ) -> DataFrame:
         """Tune each family, audit the winners beside the served model, and promote or keep.
 
-        The best challenger is promoted if its audit AUC beats the incumbent's by more than
-        ``min_gain``, or if no model is served yet. The audit has no part in fitting or tuning.
-        Returns this run's rows of the audit history, one per model.
+        If no model is served yet, the best challenger is promoted. The audit has no part in
+        fitting or tuning. Returns this run's rows of the audit history, one per model.
         """
         require_both_classes(profiling.class_balance(audit).first(), "the audit set")
         examples = self._examples()
@@ -98,14 +126,13 @@ class Retraining:
         challengers = {name: search.model for name, search in searches.items()}
 
         measured = self._audit(audit, examples, challengers)
-        aucs = dict(measured.select("model", "audit_auc").collect())
-        best = max(challengers, key=aucs.get)
-        promote = INCUMBENT not in aucs or aucs[best] > aucs[INCUMBENT] + min_gain
+        winner = promotion.choose(measured.collect())
+        promote = winner != INCUMBENT
         if promote:
-            self.registry.promote(challengers[best])
+            self.registry.promote(challengers[winner])
 
         run = self.audits.next_batch()
-        served = F.col("model") == (best if promote else INCUMBENT)
+        served = F.col("model") == winner
         outcome = {"served": served, "promoted": served & promote, "run": F.lit(run).cast("bigint")}
         described = measured.join(self._describe(searches, examples), "model", "left")
         self.audits.append(described.withColumns(outcome), run)
@@ -119,10 +146,11 @@ class Retraining:
     def _tune(
         self, examples: Examples, families: Mapping[str, Sequence[Learner]]
     ) -> dict[str, tuning.Search]:
-        def search(name: str) -> tuple[str, tuning.Search]:
-            return name, tuning.cross_validate(examples, families[name], self._search_folder)
-
-        return dict(map_concurrently(self._spark, search, families))
+        with examples.cached() as cached:
+            return {
+                name: tuning.cross_validate(cached, candidates, self._search_folder)
+                for name, candidates in families.items()
+            }
 
     def _audit(
         self, audit: DataFrame, examples: Examples, challengers: Mapping[str, LinearModel]
@@ -131,7 +159,8 @@ class Retraining:
         scored = score_with_each(challengers, examples.featurizer.with_features(urls))
         incumbent = self.registry.served()
         if incumbent:
-            scored = scored.unionByName(incumbent.score(urls).withColumn("model", F.lit(INCUMBENT)))
+            served = incumbent.score(urls).withColumn("model", F.lit(INCUMBENT))
+            scored = scored.union(served.select(*scored.columns))
         scored = files.stage(scored.drop("url"), "audit-scores")
         measured = evaluation.quality_report(scored, ["model"], "margin").select(
             "model",

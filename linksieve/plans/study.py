@@ -3,15 +3,16 @@
 The study writes these tables to ``<output>/results``:
 
 - ``report``: one row of test counts and metrics per model
-- ``confusion_matrices``: the four cells of each model
+- ``confusion_matrices`` and ``class_metrics``: each model's four cells and two classes
 - ``class_counts``: records per label among all, kept, training and test records
 - ``coefficients`` and ``loss_history`` of plain logistic regression
 - ``training_auc``, ``roc_curve``, ``pr_curve`` and ``f_measure_curve``: its fit to training rows
 - ``surest_benign``: the ten test URLs that it finds most surely benign
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from linksieve.operators.learners import (
     NaiveBayes,
     require_both_classes,
 )
-from linksieve.operators.model import LinearModel, score_with_each, with_probability
+from linksieve.operators.model import LinearModel, score_with_each
 from linksieve.plans.holdout import holdout_report, surest_benign, with_set_sizes
 from linksieve.plans.training_set import Preparation, TrainingSet
 from linksieve.sources import deliveries, files
@@ -46,30 +47,28 @@ BY_URL = Preparation(key="url")
 _TEST_RESULTS = ("n_train", "n_test", "test_positives", *OUTCOMES, *evaluation.RATES)
 
 
-def _fit(
-    train: Examples, candidates: Sequence[Learner], search_folder: str
-) -> tuple[Learner, LinearModel]:
-    if len(candidates) == 1:
-        return candidates[0], candidates[0].fit(train)
-    search = tuning.cross_validate(train, candidates, search_folder)
-    return search.best, search.model
+class _Fit(NamedTuple):
+    name: str
+    learner: Learner
+    model: LinearModel
+    tables: dict[str, DataFrame]
 
 
-def _settings(spark: SparkSession, learners: dict[str, Learner]) -> DataFrame:
-    """Each model's penalty strength and L1 share, null where it has none."""
-    return literal_table(
-        spark,
-        "model string, reg_param double, elastic_net double",
-        list(learners),
-        [getattr(learner, "reg_param", None) for learner in learners.values()],
-        [getattr(learner, "elastic_net", None) for learner in learners.values()],
-    )
+def _prepare(records: DataFrame, preparation: Preparation) -> TrainingSet:
+    folder = f"{files.scratch_folder(records.sparkSession, 'study')}/training_set"
+    data = TrainingSet.prepare(records, folder, preparation)
+    if not data.examples.featurizer.terms:
+        raise UnusableDataError(
+            "the vocabulary is empty: no term occurs in "
+            f"{preparation.vocabulary.min_doc_freq} of the kept records"
+        )
+    return data
 
 
-def diagnostics(model: LinearModel, train: Examples) -> dict[str, DataFrame]:
-    """Tables that show how a logistic model converged and how well it fits its training rows."""
-    spark = train.rows.sparkSession
-    scored = with_probability(model.score_features(train.rows)).select("label", "probability")
+def diagnostics(model: LinearModel, data: TrainingSet) -> dict[str, DataFrame]:
+    """Tables that show what a logistic model has learned, and how well it fits."""
+    spark = data.train.rows.sparkSession
+    scored = model.score_features(data.train.rows).select("label", "probability")
     scored = files.stage(scored, "training-scores")
     thresholds = curves.confusion_by_threshold(scored, score="probability")
     thresholds = files.stage(thresholds, "thresholds")
@@ -80,14 +79,52 @@ def diagnostics(model: LinearModel, train: Examples) -> dict[str, DataFrame]:
         "roc_curve": curves.roc_curve(thresholds),
         "pr_curve": curves.pr_curve(thresholds),
         "f_measure_curve": curves.f_measure_curve(thresholds),
+        "surest_benign": surest_benign(model.score_features(data.test.rows)),
     }
 
 
+def _fit_all(
+    data: TrainingSet,
+    models: Mapping[str, Sequence[Learner]],
+    preparation: Preparation,
+    search_folder: str,
+) -> list[_Fit]:
+    def fit(name: str, train: Examples) -> _Fit:
+        if len(models[name]) > 1:
+            search = tuning.cross_validate(train, models[name], search_folder)
+            return _Fit(name, search.best, search.model, {})
+        (learner,) = models[name]
+        model = learner.fit(train)
+        return _Fit(name, learner, model, diagnostics(model, data) if name == PLAIN_LOGREG else {})
+
+    fold = sampling.fold_of(preparation.key, seed=preparation.seed)
+    rows = data.train.rows.select("label", "features", fold.alias("fold"))
+    with replace(data.train, rows=rows).cached() as train:
+        return map_concurrently(rows.sparkSession, lambda name: fit(name, train), models)
+
+
+def _test_all(data: TrainingSet, fits: Sequence[_Fit]) -> DataFrame:
+    """Each model's test results, with its penalty strength and L1 share if it has them."""
+    names = [fit.name for fit in fits]
+    test = data.test.rows.select("label", "features")
+    models = {fit.name: fit.model for fit in fits}
+    scored = files.stage(score_with_each(models, test), "test-scores")
+    penalties = literal_table(
+        test.sparkSession,
+        "model string, reg_param double, elastic_net double",
+        names,
+        [getattr(fit.learner, "reg_param", None) for fit in fits],
+        [getattr(fit.learner, "elastic_net", None) for fit in fits],
+    )
+    report = with_set_sizes(holdout_report(scored, "model", names), data.train)
+    return files.stage(report.join(penalties, "model").coalesce(1), "report")
+
+
 def run_study(
     spark: SparkSession,
     input_folder: str,
     output_folder: str,
-    models: dict[str, Sequence[Learner]] = ALL_MODELS,
+    models: Mapping[str, Sequence[Learner]] = ALL_MODELS,
     preparation: Preparation = BY_URL,
 ) -> DataFrame:
     """Run the study and return its report, with accuracy, precision, recall and F1 in percent.
@@ -105,39 +142,17 @@ def run_study(
     if preparation.benign_rate is None:
         preparation = replace(preparation, benign_rate=balance.positive_ratio)
 
-    prepared = f"{files.scratch_folder(spark, 'study')}/training_set"
-    data = TrainingSet.prepare(records, prepared, preparation)
-    if not data.examples.featurizer.terms:
-        raise UnusableDataError(
-            f"the vocabulary is empty: no term occurs in {preparation.vocabulary.min_doc_freq} "
-            f"of the records kept from {input_folder}"
-        )
-
-    key, seed = preparation.key, preparation.seed
-    train = replace(data.train, rows=sampling.with_fold(data.train.rows, key, seed=seed))
-    train = replace(train, rows=files.stage(train.rows.drop("url"), "folds"))
-    fits = map_concurrently(
-        spark, lambda name: _fit(train, models[name], f"{output_folder}/search"), models
-    )
-    learners = {name: learner for name, (learner, _) in zip(models, fits, strict=True)}
-    fitted = {name: model for name, (_, model) in zip(models, fits, strict=True)}
-
-    scored = score_with_each(fitted, data.test.rows.select("label", "features"))
-    report = (
-        with_set_sizes(holdout_report(files.stage(scored, "test-scores"), "model", [*models]), train)
-        .join(_settings(spark, learners), "model")
-        .withColumn("sample_ratio", F.lit(preparation.benign_rate))
-    )
-    stages = sampling.sampling_stages(key, preparation.benign_rate, preparation.train_share, seed)
+    data = _prepare(records, preparation)
+    fits = _fit_all(data, models, preparation, f"{output_folder}/search")
+    report = _test_all(data, fits).withColumn("sample_ratio", F.lit(preparation.benign_rate))
     tables = {
-        "report": evaluation.in_percent(report).coalesce(1),
-        "confusion_matrices": evaluation.confusion_matrix(report, ["model"]).coalesce(1),
-        "class_counts": profiling.class_counts(records, stages),
+        "report": evaluation.in_percent(report),
+        "confusion_matrices": evaluation.confusion_matrix(report, ["model"]),
+        "class_metrics": evaluation.per_class_metrics(report, ["model"]),
+        "class_counts": preparation.class_counts(records),
     }
-    if PLAIN_LOGREG in fitted:
-        plain = fitted[PLAIN_LOGREG]
-        tables |= diagnostics(plain, train)
-        tables["surest_benign"] = surest_benign(plain.score_features(data.test.rows))
+    for fit in fits:
+        tables |= fit.tables
     files.write_tables(spark, results, **{name: table.write for name, table in tables.items()})
     return spark.read.parquet(f"{results}/report")
 

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linksieve.functions.draws import DEFAULT_SEED
-from linksieve.operators import sampling
+from linksieve.operators import profiling, sampling
 from linksieve.operators.features import Featurizer
 from linksieve.operators.learners import Examples
-from linksieve.operators.profiling import split_sizes
 from linksieve.operators.vocabulary import DEFAULT_RULE, VocabularyRule
 from linksieve.sources import files
 
@@ -35,6 +34,12 @@ class Preparation:
         kept = sampling.undersample(labeled, self.key, self.benign_rate, self.seed)
         return sampling.with_split(kept, self.key, self.train_share, self.seed)
 
+    def class_counts(self, labeled: DataFrame) -> DataFrame:
+        """Rows per label at the stages ``all``, ``kept``, ``train`` and ``test``."""
+        rate = sampling.malicious_share(labeled) if self.benign_rate is None else self.benign_rate
+        stages = sampling.sampling_stages(self.key, rate, self.train_share, self.seed)
+        return profiling.class_counts(labeled, stages)
+
 
 DEFAULT_PREPARATION = Preparation()
 
@@ -65,7 +70,7 @@ class TrainingSet:
             folder,
             examples=featurized.write.partitionBy("split"),
             vocabulary=featurizer.table(spark).coalesce(1).write,
-            counts=split_sizes(kept).write,
+            counts=profiling.split_sizes(kept).write,
         )
         rows = spark.read.schema(featurized.schema).parquet(f"{folder}/examples")
         return cls(Examples(rows, featurizer))

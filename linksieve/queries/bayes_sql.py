@@ -68,8 +68,10 @@ weights AS (
     SELECT week_start AS week, term,
         idf * (ln(s1 / sum(s1) OVER model) - ln(s0 / sum(s0) OVER model)) AS weight
     FROM vocabularies WINDOW model AS (PARTITION BY week_start)),
-evidence AS (SELECT id, sum(weight) AS evidence FROM terms JOIN weights USING (week, term) GROUP BY id),
+evidence AS (
+    SELECT id, sum(weight) AS evidence FROM terms JOIN weights USING (week, term) GROUP BY id),
 scored AS (
     SELECT week_start, n_train, label, (prior + coalesce(evidence, 0) > 0)::INT AS prediction
     FROM dated JOIN priors ON week = week_start LEFT JOIN evidence USING (id))
-SELECT week_start, n_train, {CONFUSION_COUNTS}, {F1} AS f1 FROM scored GROUP BY week_start, n_train"""
+SELECT week_start, n_train, {CONFUSION_COUNTS}, {F1} AS f1
+FROM scored GROUP BY week_start, n_train"""

@@ -24,7 +24,8 @@ running AS (
     SELECT *, row_number() OVER down AS point, sum(pos) OVER down AS tp, sum(neg) OVER down AS fp,
         sum(pos) OVER whole AS positives, sum(neg) OVER whole AS negatives
     FROM tied
-    WINDOW whole AS (PARTITION BY detector), down AS (PARTITION BY detector ORDER BY threshold DESC)),
+    WINDOW whole AS (PARTITION BY detector),
+        down AS (PARTITION BY detector ORDER BY threshold DESC)),
 curve AS (
     SELECT *, tp / nullif(positives, 0) AS recall, fp / nullif(negatives, 0) AS fpr,
         tp / (tp + fp) AS "precision", 2 * tp / (tp + fp + positives) AS f_measure
@@ -41,7 +42,8 @@ FROM detector_scores AS scan LEFT JOIN labeled_urls USING (url_id) WHERE predict
 
 SUREST_BENIGN = """
 SELECT detector, (row_number() OVER (PARTITION BY detector ORDER BY score, scan_id))::INT AS row_no,
-    scan_id, CASE WHEN length(url) > 80 THEN url[:77] || '...' ELSE url END AS url, scan.label, score
+    scan_id, CASE WHEN length(url) > 80 THEN url[:77] || '...' ELSE url END AS url,
+    scan.label, score
 FROM detector_scores AS scan LEFT JOIN labeled_urls USING (url_id)
 WHERE prediction = 0 AND isfinite(score) QUALIFY row_no <= 10"""
 

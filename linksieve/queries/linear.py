@@ -7,7 +7,7 @@ from linksieve.functions.labels import OUTCOMES
 from linksieve.operators import curves, tuning
 from linksieve.operators.evaluation import RATES
 from linksieve.operators.learners import Examples, Learner, LinearSvm, LogisticRegression
-from linksieve.operators.model import LinearModel, with_probability
+from linksieve.operators.model import LinearModel
 from linksieve.plans import holdout
 from linksieve.plans.training_set import TrainingSet
 from linksieve.sources.files import scratch_folder, stage
@@ -49,16 +49,27 @@ def logreg_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def logreg_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The margin, probability and predicted class of each audited URL."""
     model = LogisticRegression().fit(_examples(spark, data_dir))
-    scored = with_probability(model.score(read_urls(spark, data_dir, "audit_urls")))
+    scored = model.score(read_urls(spark, data_dir, "audit_urls"))
     return scored.select("audit_id", "label", "margin", "probability", "prediction")
 
 
 def logreg_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored test fifth of the undersampled labeled set."""
-    scored = with_probability(_run_holdout(spark, data_dir, LogisticRegression(), "predictions"))
+    scored = _run_holdout(spark, data_dir, LogisticRegression(), "predictions")
     return scored.select("url_id", "url", "label", "probability", "prediction")
 
 
+def logreg_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic model's quality on the test fifth of the undersampled labeled set."""
+    report = _run_holdout(spark, data_dir, LogisticRegression(), "report")
+    return report.select("n_train", "n_test", "test_positives", *OUTCOMES, *RATES, "auc")
+
+
+def logreg_surest_benign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten test URLs that the logistic model trusts most. A malicious one is a blind spot."""
+    return _run_holdout(spark, data_dir, LogisticRegression(), "surest_benign")
+
+
 def repeated_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of logistic regression on five different splits, and its mean."""
     labeled = read_urls(spark, data_dir, "labeled_urls")
@@ -73,7 +84,8 @@ def linear_svm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_svm_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SVM's margin and predicted class of each audited URL."""
     model = LinearSvm().fit(_examples(spark, data_dir))
-    return model.score(read_urls(spark, data_dir, "audit_urls")).drop("url")
+    scored = model.score(read_urls(spark, data_dir, "audit_urls"))
+    return scored.select("audit_id", "label", "margin", "prediction")
 
 
 def linear_svm_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +108,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audited URLs as scored by the cross-validation winner, refitted on all labeled rows."""
     search = _search_penalties(spark, data_dir)
-    return with_probability(search.model.score(read_urls(spark, data_dir, "audit_urls"))).select(
+    return search.model.score(read_urls(spark, data_dir, "audit_urls")).select(
         "audit_id",
         "label",
         F.lit(search.best.reg_param).alias("reg_param"),
@@ -138,7 +150,7 @@ def logreg_training_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC, precision-recall and F-measure curves on the training rows, at 1,001 thresholds."""
     examples = _examples(spark, data_dir)
     scored = LogisticRegression().fit(examples).score_features(examples.rows)
-    return curves.probability_grid_curves(with_probability(scored))
+    return curves.probability_grid_curves(scored)
 
 
 def tuned_threshold_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +158,7 @@ def tuned_threshold_score(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = _examples(spark, data_dir)
     model = LogisticRegression().fit(examples)
     threshold = tuning.tune_threshold(model, examples)
-    return with_probability(model.score(read_urls(spark, data_dir, "audit_urls"))).select(
+    return model.score(read_urls(spark, data_dir, "audit_urls")).select(
         "audit_id",
         "label",
         "probability",

@@ -38,9 +38,7 @@ def positive_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per label in the whole, the undersampled, the training and the test set."""
-    labeled = read_table(spark, data_dir, "labeled_urls")
-    stages = sampling.sampling_stages("url_id", sampling.malicious_share(labeled))
-    return profiling.class_counts(labeled, stages)
+    return DEFAULT_PREPARATION.class_counts(read_table(spark, data_dir, "labeled_urls"))
 
 
 def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:

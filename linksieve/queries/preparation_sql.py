@@ -44,7 +44,8 @@ WHERE label = 1 OR label = 0 AND {draw("sample", "url_id")} < (
     SELECT count(*) FILTER (label = 1) / count(*) FILTER (label = 0) FROM labeled_urls)"""
 
 SPLITS = f"""
-SELECT url_id, label, CASE WHEN {draw("split", "url_id")} < 0.8 THEN 'train' ELSE 'test' END AS split
+SELECT url_id, label,
+    CASE WHEN {draw("split", "url_id")} < 0.8 THEN 'train' ELSE 'test' END AS split
 FROM labeled_urls"""
 
 FOLDS = f"""

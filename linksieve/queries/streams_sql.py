@@ -18,7 +18,8 @@ SELECT id AS request_id, score_1 - score_0 AS margin, prediction FROM scored"""
 
 HOURLY_FLAG_RATE = f"""{with_naive_bayes(CLASSIFIED, REQUESTS)}
 SELECT to_timestamp(epoch(date_trunc('hour', {utc("requested_at")}))) AS hour_start,
-    count(*) AS n_requests, sum(prediction)::BIGINT AS n_flagged, n_flagged / n_requests AS flag_rate
+    count(*) AS n_requests, sum(prediction)::BIGINT AS n_flagged,
+    n_flagged / n_requests AS flag_rate
 FROM scored WHERE requested_at IS NOT NULL GROUP BY hour_start"""
 
 BLOCKLIST = f"""{with_naive_bayes(CLASSIFIED, REQUESTS)}

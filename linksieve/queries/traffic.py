@@ -40,4 +40,5 @@ def score_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     labeled = read_urls(spark, data_dir, "labeled_urls")
     request_scoring.train_model(labeled, LogisticRegression(), model)
     request_scoring.score_requests(read_urls(spark, data_dir, "url_requests"), model, scores)
-    return request_scoring.read_scores(spark, scores)
+    stored = request_scoring.read_scores(spark, scores)
+    return stored.select("request_id", "request_day", "probability", "prediction")

@@ -7,13 +7,15 @@ from linksieve.queries.common_sql import (
     with_naive_bayes,
 )
 
+_DECIMAL = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
+
 
 def _type_of(field: str) -> str:
     def all_values(condition: str) -> str:
         return f"bool_and({condition}) FILTER (is_record AND {field} IS NOT NULL)"
 
     integer = f"regexp_full_match({field}, '[+-]?[0-9]+')"
-    decimal = rf"regexp_full_match({field}, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')"
+    decimal = f"regexp_full_match({field}, '{_DECIMAL}')"
     return f"""CASE
         WHEN {all_values(f"{integer} AND try_cast({field} AS INT) IS NOT NULL")} THEN 'int'
         WHEN {all_values(f"{integer} AND try_cast({field} AS BIGINT) IS NOT NULL")} THEN 'bigint'

@@ -9,7 +9,8 @@ import json
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -19,6 +20,8 @@ from linksieve.concurrency import map_concurrently
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` for a path."""
@@ -141,14 +144,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder inside the shared one. It lasts until this application exits."""
+    """Make a new folder inside the shared one.
+
+    It lasts until the enclosing :func:`scratch_scope` ends, or else until the application exits.
+    """
     folder = f"{shared_folder(spark)}/linksieve-{purpose}-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if scope := _scratch_scope.get():
+        scope.callback(file_system.delete, location, True)
+    else:
+        file_system.deleteOnExit(location)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, as endless jobs must."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
+
+
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once, into a scratch table, and read them from there.
 
@@ -163,9 +180,13 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in executor storage for the length of a block."""
+    """Keep rows in executor storage for the length of a block. Lost pieces are recomputed.
+
+    The rows are loaded up front, so that plans made in the block know their true size.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from linksieve.sources.files import scratch_scope
 from linksieve.sources.stores import AppendTable, KeyedTable
 
 # State can outgrow the heap, so it lives in RocksDB, and each batch uploads only its changes.
@@ -81,5 +82,6 @@ class StreamJob(ABC):
         if self._table.has(batch):
             # Spark saves a batch's state only while its rows are being read.
             rows.write.format("noop").mode("append").save()
-        else:
+            return
+        with scratch_scope():
             self.store(rows, batch)

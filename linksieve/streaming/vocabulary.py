@@ -34,7 +34,8 @@ class LiveVocabulary(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         contenders = (
-            rows.unionByName(self._latest().select(*rows.columns))
+            rows.where(self._rule.admits())
+            .unionByName(self._latest().select(*rows.columns))
             .groupBy("term")
             .agg(F.max("term_count").alias("term_count"), F.max("doc_freq").alias("doc_freq"))
         )

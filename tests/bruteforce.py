@@ -150,9 +150,11 @@ def _minimize(features, rows, slope, curvature, reg_param, elastic_net, toleranc
 
 def logistic_regression(features, rows, reg_param=0.3, elastic_net=0.0):
     labels = labels_of(rows)
-    return _minimize(
-        features, rows, lambda margins: sigmoid(margins) - labels, 0.25, reg_param, elastic_net, 1e-9
-    )
+
+    def slope(margins):
+        return sigmoid(margins) - labels
+
+    return _minimize(features, rows, slope, 0.25, reg_param, elastic_net, 1e-9)
 
 
 def linear_svm(features, rows, reg_param=0.3, corner=1e-3):

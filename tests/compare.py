@@ -46,7 +46,8 @@ def _sort_key(row):
 
 
 def _sorted_rows(table):
-    return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=_sort_key)
+    columns = [column.to_pylist() for column in table.columns]
+    return sorted(zip(*columns, strict=True), key=_sort_key)
 
 
 def _close(left, right):

@@ -1,4 +1,4 @@
-"""Small input tables full of awkward rows, with one hot key each. All of it is made up for tests."""
+"""Small input tables full of awkward rows, with hot keys. All of it is made up for the tests."""
 
 import math
 import random

@@ -25,7 +25,8 @@ def test_train_then_score_in_batch_and_as_a_stream(spark, run, tiny_data, tmp_pa
     inputs = f"--data {tiny_data} --model {tmp_path}/model"
     run(f"score {inputs} --output {tmp_path}/scores")
     expected = run_sql(streams_sql.REQUEST_VERDICTS, tiny_data).drop("margin")
-    assert_same_rows(read_scores(spark, f"{tmp_path}/scores").select(expected.column_names), expected)
+    scores = read_scores(spark, f"{tmp_path}/scores")
+    assert_same_rows(scores.select(expected.column_names), expected)
 
     assert "n_clients" in run(f"follow-requests blocklist {inputs} --store {tmp_path}/live")
     blocklist = Blocklist(spark, f"{tmp_path}/live", LinearModel.load(spark, f"{tmp_path}/model"))

@@ -55,7 +55,8 @@ def test_labeled_scan_survives_dirty_lines(spark, inbox):
 
 def test_parts_of_a_delivery_share_its_name(spark, tmp_path):
     names = ["a b/c=50%+é.csv"] * 4 + ["007"]
-    written = literal_table(spark, "file_name string, url string, label int", names, "vwxyz", [1] * 5)
+    schema = "file_name string, url string, label int"
+    written = literal_table(spark, schema, names, list("vwxyz"), [1] * 5)
     folder = f"{tmp_path}/inbox"
     written.write.partitionBy("file_name").option("maxRecordsPerFile", 2).csv(folder, header=True)
     assert sorted(deliveries.read_labeled(spark, folder).collect()) == sorted(written.collect())

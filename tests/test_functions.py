@@ -108,9 +108,10 @@ def test_periods_are_in_utc(spark):
         datetime(1969, 12, 31, 23, 59, 59, 500_000, UTC),
     ]
     hours = [instant.replace(minute=0, second=0, microsecond=0) for instant in instants]
+    days = [instant.date() for instant in instants]
     mondays = [date(2024, 12, 30), date(2025, 1, 6), date(1969, 12, 29)]
     assert evaluate(spark, times.utc_hour("x"), instants, "timestamp") == hours
-    assert evaluate(spark, times.utc_day("x"), instants, "timestamp") == [i.date() for i in instants]
+    assert evaluate(spark, times.utc_day("x"), instants, "timestamp") == days
     assert evaluate(spark, times.utc_week("x"), instants, "timestamp") == mondays
 
 

@@ -35,7 +35,8 @@ def test_updates_may_come_in_any_order_and_more_than_once(store, updates, odd_da
     invalid = {
         row["update_id"]
         for row in load_rows(odd_data, "label_updates")
-        if row["change_type"] != "remove" and (row["change_type"] != "set" or row["label"] not in (0, 1))
+        if row["change_type"] != "remove"
+        and (row["change_type"], row["label"]) not in [("set", 0), ("set", 1)]
     }
     assert sorted(row.update_id for row in store.quarantine().collect()) == sorted(invalid)
 

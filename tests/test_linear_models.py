@@ -105,7 +105,8 @@ def test_training_curves(spark, data):
     curve = linear.logreg_training_curves(spark, data.folder).orderBy("point").toPandas()
     thresholds = np.arange(1001) / 1000
     assert np.array_equal(curve.threshold, thresholds)
-    probabilities, labels = data.logreg.probabilities(data.fitted), bruteforce.labels_of(data.fitted)
+    probabilities = data.logreg.probabilities(data.fitted)
+    labels = bruteforce.labels_of(data.fitted)
     for label, counts, rates in [(1, curve.tp, curve.recall), (0, curve.fp, curve.fpr)]:
         gaps = probabilities[labels == label, None] - thresholds
         assert all(counts.between((gaps >= 1e-4).sum(axis=0), (gaps >= -1e-4).sum(axis=0)))
@@ -117,7 +118,8 @@ def test_training_curves(spark, data):
 def test_tuned_threshold_has_the_best_training_f1(spark, data):
     scored = linear.tuned_threshold_score(spark, data.folder).orderBy("audit_id").toPandas()
     (threshold,) = scored.threshold.unique()
-    probabilities, labels = data.logreg.probabilities(data.fitted), bruteforce.labels_of(data.fitted)
+    probabilities = data.logreg.probabilities(data.fitted)
+    labels = bruteforce.labels_of(data.fitted)
 
     def f1(cut):
         flagged = probabilities >= cut
@@ -172,7 +174,8 @@ def test_logreg_holdout(spark, data, tmp_path):
     assert list(scored.url) == [row["url"] for row in test]
     assert_probabilities(scored, exact, test)
 
-    prepared = TrainingSet.prepare(read_table(spark, data.folder, "labeled_urls"), f"{tmp_path}/set")
+    labeled = read_table(spark, data.folder, "labeled_urls")
+    prepared = TrainingSet.prepare(labeled, f"{tmp_path}/set")
     run_holdout(prepared, LogisticRegression(), f"{tmp_path}/out")
     expected = bruteforce.report(exact, test)
     (report,) = spark.read.parquet(f"{tmp_path}/out/report").select(*expected).collect()
@@ -223,3 +226,4 @@ def test_a_saved_model_scores_exactly_the_same(spark, odd_data, tmp_path):
     audit = read_table(spark, odd_data, "audit_urls")
     assert loaded.score(audit).collect() == fitted.score(audit).collect()
     assert loaded.objective_history == fitted.objective_history
+    assert loaded.score(audit).where("probability IS NOT NULL").isEmpty()

@@ -37,7 +37,9 @@ def test_row_by_row_work_does_not_shuffle(plan_of, query):
     assert shuffles(plan_of(query)) == []
 
 
-@pytest.mark.parametrize("query", [features.vocabulary, features.idf_weights, bayes.naive_bayes_fit])
+@pytest.mark.parametrize(
+    "query", [features.vocabulary, features.idf_weights, bayes.naive_bayes_fit]
+)
 def test_vocabulary_and_naive_bayes_take_one_scan_and_one_shuffle(plan_of, query):
     plan = plan_of(query)
     assert plan.count("FileScan") == 1
@@ -62,15 +64,21 @@ def test_urls_are_tokenized_once_per_scan(plan_of, query):
     assert plan_of(query).count("regexp_extract_all") == 1
 
 
-def test_filters_and_columns_reach_the_scan(plan_of):
-    assert "PushedFilters: [IsNotNull(label), EqualTo(label,1)]" in plan_of(
-        preparation.filter_by_label
-    )
-    assert "ReadSchema: struct<label:int>" in plan_of(preparation.positive_ratio)
-    assert "ReadSchema: struct<detector:string,label:int,score:double>" in plan_of(detectors.roc_auc)
+@pytest.mark.parametrize(
+    ("query", "scan"),
+    [
+        (preparation.filter_by_label, "PushedFilters: [IsNotNull(label), EqualTo(label,1)]"),
+        (preparation.positive_ratio, "ReadSchema: struct<label:int>"),
+        (detectors.roc_auc, "ReadSchema: struct<detector:string,label:int,score:double>"),
+    ],
+)
+def test_filters_and_columns_reach_the_scan(plan_of, query, scan):
+    assert scan in plan_of(query)
 
 
-@pytest.mark.parametrize("query", [detectors.roc_auc, detectors.roc_curve, detectors.best_threshold])
+@pytest.mark.parametrize(
+    "query", [detectors.roc_auc, detectors.roc_curve, detectors.best_threshold]
+)
 def test_running_totals_over_scores_stay_within_score_ranges(plan_of, query):
     windows = re.findall(r"windowspecdefinition\(([^(]*), threshold#\d+ DESC", plan_of(query))
     assert windows

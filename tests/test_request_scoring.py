@@ -32,7 +32,7 @@ def test_a_stopped_run_keeps_its_days_and_adds_the_rest(
     spark, model, requests, expected, tmp_path, crash
 ):
     with crash(files, "publish", after=2):
-        score_requests(requests, model, str(tmp_path), rows_per_pass=1)
+        score_requests(requests, model, str(tmp_path), min_rows_per_pass=1)
     finished = set(tmp_path.rglob("*.parquet"))
     assert len(os.listdir(tmp_path)) == 2
 

@@ -2,11 +2,12 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from linksieve.errors import UnusableDataError
 from linksieve.operators.learners import NaiveBayes
 from linksieve.operators.naive_bayes import NaiveBayesModel
-from linksieve.plans.retraining import INCUMBENT, MIN_AUC_GAIN, Retraining
+from linksieve.plans.retraining import INCUMBENT, PromotionRule, Retraining
 from linksieve.queries import upkeep, upkeep_sql
 from linksieve.sources.tables import read_table
 from tests import bruteforce
@@ -66,4 +67,18 @@ def test_a_full_run_audits_every_family(spark, tiny_data):
     assert {row.model for row in rows} == {INCUMBENT, "logreg", "naive_bayes", "linear_svm"}
     assert all(row.audit_auc > 0.7 for row in rows)
     (served,) = [row for row in rows if row.served]
-    assert served.audit_auc >= max(row.audit_auc for row in rows) - MIN_AUC_GAIN
+    assert served.model == PromotionRule().choose(rows)
+
+
+@pytest.mark.parametrize(
+    ("challengers", "winner"),
+    [
+        ({"barely": (0.9005, 0.8)}, INCUMBENT),
+        ({"timid": (0.95, 0.5)}, INCUMBENT),
+        ({"timid": (0.95, 0.5), "good": (0.91, 0.7), "best": (0.92, 0.695)}, "best"),
+    ],
+)
+def test_a_challenger_must_rank_better_and_flag_as_well(challengers, winner):
+    audited = challengers | {INCUMBENT: (0.9, 0.7)}
+    rows = [Row(model=name, audit_auc=auc, audit_f1=f1) for name, (auc, f1) in audited.items()]
+    assert PromotionRule().choose(rows) == winner

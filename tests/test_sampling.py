@@ -11,8 +11,8 @@ N_ROWS = 20_000
 @pytest.fixture
 def labeled(spark):
     """A fifth malicious, seven tenths benign and a tenth without a class."""
-    label = F.expr("CASE WHEN id % 10 < 2 THEN 1 WHEN id % 10 < 9 THEN 0 WHEN id % 20 = 9 THEN 2 END")
-    return spark.range(N_ROWS).withColumn("label", label)
+    label = "CASE WHEN id % 10 < 2 THEN 1 WHEN id % 10 < 9 THEN 0 WHEN id % 20 = 9 THEN 2 END"
+    return spark.range(N_ROWS).withColumn("label", F.expr(label))
 
 
 def sizes(rows, column):
@@ -24,7 +24,8 @@ def binomial(n, p):
 
 
 def test_undersampling_keeps_benign_rows_at_the_malicious_share_of_all_rows(labeled):
-    assert sizes(sampling.undersample(labeled, "id"), "label") == {1: 4000, 0: binomial(14_000, 0.2)}
+    kept = sampling.undersample(labeled, "id")
+    assert sizes(kept, "label") == {1: 4000, 0: binomial(14_000, 0.2)}
 
 
 def test_balanced_undersampling_evens_out_the_classes(labeled):
@@ -39,7 +40,8 @@ def test_balancing_keeps_everything_when_benign_rows_are_scarce(labeled):
 
 def test_sample_split_and_fold_are_independent(labeled):
     sampled = sampling.with_split(sampling.bernoulli_sample(labeled, "id", 0.5), "id")
-    assert sizes(sampled, "split") == {"train": binomial(N_ROWS, 0.4), "test": binomial(N_ROWS, 0.1)}
+    splits = sizes(sampled, "split")
+    assert splits == {"train": binomial(N_ROWS, 0.4), "test": binomial(N_ROWS, 0.1)}
     folds = sizes(sampling.with_fold(sampled.where("split = 'test'"), "id"), "fold")
     assert folds == dict.fromkeys(range(5), binomial(N_ROWS, 0.02))
 

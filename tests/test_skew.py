@@ -29,7 +29,8 @@ def largest_task_share(rows):
 def test_salted_lookup_spreads_a_hot_key(spark, hot_key):
     rows = with_hot_key(spark, "id", hot_key)
     lookup = spark.range(3000).selectExpr("CAST(id AS INT) AS key", "-id AS value")
-    plain, salted = rows.join(lookup, "key", "left"), skew.salted_lookup(rows, lookup, ["key"], "id")
+    plain = rows.join(lookup, "key", "left")
+    salted = skew.salted_lookup(rows, lookup, ["key"], "id")
     assert_same_rows(salted, plain)
     assert largest_task_share(plain) > 1 / 3
     assert largest_task_share(salted) < 0.12
@@ -49,7 +50,8 @@ def test_salted_join_pairs_a_key_that_is_hot_on_both_sides_exactly_once(spark):
 
 
 @pytest.mark.parametrize("k", [3, 1500])
-def test_top_rows_per_group(spark, k):
+def test_top_rows_per_group(spark, settings, k):
+    settings("spark.sql.shuffle.partitions", "70")
     rows = spark.range(200_000).selectExpr("id", "IF(id < 2, 'small', NULL) AS name")
     top = skew.top_rows(rows, [F.desc("id")], k, ["name"])
     expected = {(200_000 - row_no, None, row_no) for row_no in range(1, k + 1)}
@@ -58,4 +60,4 @@ def test_top_rows_per_group(spark, k):
 
 def test_backtest_is_the_same_when_its_models_are_too_many_to_broadcast(spark, odd_data):
     labeled = read_table(spark, odd_data, "labeled_urls")
-    assert_same_rows(weekly_backtest(labeled, max_broadcast_weights=0), weekly_backtest(labeled))
+    assert_same_rows(weekly_backtest(labeled, max_broadcast_rows=0), weekly_backtest(labeled))

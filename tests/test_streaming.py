@@ -89,7 +89,9 @@ def run_with_crashes(new_job, data_dir, tables, arrivals, crash):
         pytest.param(Blocklist, streams_sql.BLOCKLIST, id="blocklist"),
     ],
 )
-def test_request_jobs_resume(spark, odd_data, tmp_path, arrivals, crash, model, job_class, statement):
+def test_request_jobs_resume(
+    spark, odd_data, tmp_path, arrivals, crash, model, job_class, statement
+):
     def new_job():
         return job_class(spark, f"{tmp_path}/job", model)
 
@@ -107,7 +109,9 @@ def test_request_jobs_resume(spark, odd_data, tmp_path, arrivals, crash, model,
     ],
     ids=["vocabulary", "decisions", "daily confusion", "delayed verdicts"],
 )
-def test_table_jobs_resume(spark, odd_data, tmp_path, arrivals, crash, job_class, tables, statement):
+def test_table_jobs_resume(
+    spark, odd_data, tmp_path, arrivals, crash, job_class, tables, statement
+):
     def new_job():
         return job_class(spark, f"{tmp_path}/job")
 

@@ -103,7 +103,7 @@ def test_finished_results_are_not_overwritten(spark, folder):
         study.four_model_study(spark, f"{folder}/in", f"{folder}/out")
 
 
-def test_a_stopped_tuning_study_resumes_its_search(spark, folder, exact, examples, crash, monkeypatch):
+def test_a_stopped_study_resumes_its_search(spark, folder, exact, examples, crash, monkeypatch):
     with crash(study, "diagnostics"):
         study.logreg_tuning_study(spark, f"{folder}/in", f"{folder}/tuned")
     assert os.listdir(f"{folder}/tuned") == ["search"]
