@@ -218,7 +218,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("linksieve").getOrCreate()
     try:
         summary = args.job(spark, args)
-    except (UnusableDataError, FileExistsError) as error:
+    except (UnusableDataError, FileExistsError, FileNotFoundError) as error:
         print(f"linksieve: {error}", file=sys.stderr)
         return 1
     if summary is not None:

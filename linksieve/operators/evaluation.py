@@ -109,21 +109,6 @@ def per_class_metrics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def counts_by_attribute(
-    scored: DataFrame, lookup: DataFrame, key: str, attribute: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """Confusion counts by an attribute that a lookup table holds for each key, null if absent.
-
-    Rows are counted per key before the join, so a key that was scored very often joins only once.
-    """
-    return (
-        confusion_counts(scored, [*by, key])
-        .join(lookup.select(key, attribute), key, "left")
-        .groupBy(*by, attribute)
-        .agg(*[F.sum(name).alias(name) for name in OUTCOMES])
-    )
-
-
 def most_confident(
     scored: DataFrame,
     tie_break: Sequence[str],

@@ -95,6 +95,7 @@ class NaiveBayesModel:
     featurizer: Featurizer
     log_priors: Sequence[float]
     log_thetas: Sequence[np.ndarray]
+    n_train: int
 
     @classmethod
     def fit(
@@ -105,14 +106,15 @@ class NaiveBayesModel:
 
     @classmethod
     def from_estimates(cls, estimates: DataFrame) -> NaiveBayesModel:
+        """Fetch the result of :func:`estimate`. Without any rows, both classes are as likely."""
         table = collect_by_index(estimates)
-        terms = table.filter(table["term"].is_valid())
-        log_priors = [
-            table[f"log_prior_{label}"][0].as_py() if len(table) else -math.log(len(CLASSES))
-            for label in CLASSES
-        ]
-        log_thetas = [terms[f"log_theta_{label}"].to_numpy() for label in CLASSES]
-        return cls(Featurizer.from_arrow(terms), log_priors, log_thetas)
+        totals, terms = next(iter(table[:1].to_pylist()), {}), table[1:]
+        return cls(
+            Featurizer.from_arrow(terms),
+            [totals.get(f"log_prior_{label}", -math.log(len(CLASSES))) for label in CLASSES],
+            [terms[f"log_theta_{label}"].to_numpy() for label in CLASSES],
+            sum(totals.get(f"count_{label}", 0) for label in CLASSES),
+        )
 
     def as_linear(self) -> LinearModel:
         """The same classifier, whose margin is the malicious score minus the benign one."""

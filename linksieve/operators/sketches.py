@@ -111,7 +111,7 @@ def frequent_terms(rows: DataFrame, min_share: float = 0.001) -> DataFrame:
     terms = rows.select(F.explode(url_terms()).alias("term"))
     sizes = bucket_sizes(terms, ["term"], n_buckets)
     total = sum(sizes.values())
-    frequent_buckets = [bucket for bucket, size in sizes.items() if size >= min_share * total]
+    frequent_buckets = [bucket for bucket, size in sizes.items() if size / total >= min_share]
     return (
         terms.where(hash_bucket(["term"], n_buckets).isin(frequent_buckets))
         .groupBy("term")

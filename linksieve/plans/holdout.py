@@ -87,9 +87,9 @@ def repeated_holdout(
     )
 
 
-def _test_naive_bayes(model: NaiveBayesModel, train: DataFrame, test: DataFrame) -> DataFrame:
+def _test_naive_bayes(model: NaiveBayesModel, test: DataFrame) -> DataFrame:
     report = evaluation.with_metrics(evaluation.confusion_counts(model.as_linear().score(test)))
-    n_train = train.agg(F.count("*")).scalar()
+    n_train = F.lit(model.n_train).cast("bigint")
     return report.withColumnRenamed("total", "n_test").withColumn("n_train", n_train)
 
 
@@ -103,7 +103,7 @@ def naive_bayes_holdout(
     kept = preparation.sample_and_split(labeled)
     trains = F.col("split") == "train"
     model = NaiveBayesModel.fit(kept, trains, preparation.vocabulary)
-    return _test_naive_bayes(model, kept.where(trains), kept.where(~trains))
+    return _test_naive_bayes(model, kept.where(~trains))
 
 
 def split_first_holdout(
@@ -119,4 +119,4 @@ def split_first_holdout(
     trains = sampling.is_training(key, preparation.train_share, seed)
     train = sampling.undersample(usable.where(trains), key, preparation.benign_rate, seed)
     model = NaiveBayesModel.fit(train, rule=preparation.vocabulary)
-    return _test_naive_bayes(model, train, usable.where(~trains))
+    return _test_naive_bayes(model, usable.where(~trains))

@@ -74,11 +74,10 @@ def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detector's quality on the URLs of each feed, to show where it fails."""
-    labeled = read_table(spark, data_dir, "labeled_urls")
-    counts = evaluation.counts_by_attribute(
-        _scans(spark, data_dir), labeled, "url_id", "feed", BY_DETECTOR
-    )
-    report = evaluation.with_metrics(counts)
+    feeds = read_table(spark, data_dir, "labeled_urls").select("url_id", "feed")
+    scans = evaluation.judged(_scans(spark, data_dir))
+    scans = salted_lookup(scans, feeds, ["url_id"], spread_by="scan_id")
+    report = evaluation.with_metrics(evaluation.confusion_counts(scans, ["detector", "feed"]))
     return report.select("detector", "feed", *OUTCOMES, "precision", "recall", "fpr")
 
 

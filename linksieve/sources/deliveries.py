@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linksieve.functions.csv_fields import CSV_OPTIONS, RAW_FIELDS, parse_label
 from linksieve.sources.files import stage
-from linksieve.sources.tables import bytes_per_batch
+from linksieve.sources.tables import file_stream
 
 _PARTITION_MARK = "/file_name="
 
@@ -66,8 +66,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of files as they arrive. Pass each micro-batch to :func:`number_lines`."""
-    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch(spark))
-    return _with_origin(reader.text(folder, recursiveFileLookup=True))
+    return _with_origin(file_stream(spark).text(folder, recursiveFileLookup=True))
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:

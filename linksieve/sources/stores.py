@@ -30,8 +30,12 @@ class AppendTable:
     def batches(self) -> list[int]:
         return files.numbered_children(self._spark, self._folder, "batch")
 
+    def last_batch(self) -> int:
+        """The number of the latest batch, or -1 before the first."""
+        return max(self.batches(), default=-1)
+
     def next_batch(self) -> int:
-        return max(self.batches(), default=-1) + 1
+        return self.last_batch() + 1
 
     def has(self, batch: int) -> bool:
         return files.exists(self._spark, self._path(batch))
@@ -76,7 +80,7 @@ class KeyedTable:
 
     def last_batch(self) -> int:
         """The number of the latest upsert, or -1 before the first."""
-        return max(self._snapshots.batches() + self._changes.batches(), default=-1)
+        return max(self._snapshots.last_batch(), self._changes.last_batch())
 
     def has(self, batch: int) -> bool:
         return batch <= self.last_batch()

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from linksieve.sources import files
@@ -54,8 +55,7 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file goes by a pattern for itself.
         path = table_path(data_dir, f"{{{table}}}")
-    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch(spark))
-    return reader.schema(SCHEMAS[table]).parquet(path)
+    return file_stream(spark).schema(SCHEMAS[table]).parquet(path)
 
 
 def stream_urls(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -78,13 +78,15 @@ def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     return rows.repartition(n_tasks, rows.columns[0])
 
 
-def bytes_per_batch(spark: SparkSession) -> int:
-    """How much input a micro-batch takes, so that a backlog is worked off in resumable steps.
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that works off a backlog in resumable steps, and takes files of any age.
 
-    The default is one full file split per core; ``spark.linksieve.bytesPerBatch`` overrides it.
+    A micro-batch is one full file split per core, unless ``spark.linksieve.bytesPerBatch`` says
+    otherwise. Left to itself, Spark would skip a file that is moved in with last week's date.
     """
     one_split_per_core = 128 * 2**20 * spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(BYTES_PER_BATCH_SETTING, str(one_split_per_core)))
+    n_bytes = spark.conf.get(BYTES_PER_BATCH_SETTING, str(one_split_per_core))
+    return spark.readStream.options(maxBytesPerTrigger=n_bytes, maxFileAge="36500d")
 
 
 def literal_table(spark: SparkSession, schema: str, *columns: Sequence) -> DataFrame:

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from linksieve.sources.files import scratch_scope
+from linksieve.sources import files
 from linksieve.sources.stores import AppendTable, KeyedTable
 
 # State can outgrow the heap, so it lives in RocksDB, and each batch uploads only its changes.
@@ -62,6 +62,10 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job. It runs at an interval like ``"1 minute"``, or else until caught up."""
+        if self._table.last_batch() >= 0 and not files.exists(self._spark, self._checkpoint):
+            raise FileNotFoundError(
+                f"{self._checkpoint} is missing, so new batches would be mistaken for stored ones"
+            )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(*streams)
@@ -83,5 +87,5 @@ class StreamJob(ABC):
             # Spark saves a batch's state only while its rows are being read.
             rows.write.format("noop").mode("append").save()
             return
-        with scratch_scope():
+        with files.scratch_scope():
             self.store(rows, batch)

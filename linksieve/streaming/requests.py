@@ -1,8 +1,9 @@
 """Score live requests with a frozen model: verdicts, hourly flag rates and a blocklist.
 
 Requests may be sent again or arrive late, by any amount. Each counts exactly once, which takes
-one small state entry per request. Where the log does promise a limit, ``copies_within`` (such as
-``"3 days"`` of ``received_at``) lets the state expire.
+one small state entry per request. Verdicts and flag rates can let that state expire if the log
+promises a limit: with ``copies_within="3 days"``, a row whose ``received_at`` lies that far behind
+the newest is taken for a copy and dropped.
 """
 
 from collections.abc import Sequence

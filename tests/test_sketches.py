@@ -69,6 +69,12 @@ def test_the_empty_url_counts_but_a_null_one_does_not(spark):
     assert sorted(counts.collect()) == [(1, 0, 0), (2, 1, 0), (3, 2, 1)]
 
 
+def test_a_term_exactly_at_the_share_is_reported(spark):
+    urls = [f"rare{n}" for n in range(93)] + ["edge"] * 7
+    frequent = sketches.frequent_terms(literal_table(spark, "url string", urls), min_share=0.07)
+    assert frequent.collect() == [("edge", 7, 100)]
+
+
 def test_a_term_can_be_frequent_through_a_single_url(spark):
     urls = [f"rare{n}" for n in range(5000)] + ["stuffed/" * 100]
     frequent = sketches.frequent_terms(literal_table(spark, "url string", urls), min_share=0.01)

@@ -1,5 +1,7 @@
 """Streaming jobs end with the right result across batches, crashes and replays."""
 
+import os
+import shutil
 from datetime import timedelta
 
 import numpy as np
@@ -134,6 +136,14 @@ def test_a_backlog_is_worked_off_in_several_batches(
     assert_same_rows(job.read(), run_sql(streams_sql.BLOCKLIST, odd_data))
 
 
+def test_results_without_their_checkpoint_are_not_continued(spark, odd_data, tmp_path):
+    scans = stream_table(spark, odd_data, "detector_scores")
+    DailyConfusion(spark, f"{tmp_path}/job").catch_up(scans)
+    shutil.copytree(tmp_path / "job" / "days", tmp_path / "copy" / "days")
+    with pytest.raises(FileNotFoundError, match="checkpoint is missing"):
+        DailyConfusion(spark, f"{tmp_path}/copy").start(scans)
+
+
 def test_a_promised_delay_lets_request_state_expire(spark, tmp_path, arrivals, model):
     job = RequestVerdicts(spark, f"{tmp_path}/job", model, copies_within="2 days")
     n_expired = 0
@@ -173,6 +183,8 @@ def test_files_are_loaded_once_as_they_arrive(spark, tmp_path, crash, settings):
     (inbox / "a.csv").write_text("url,label\n" + "a.example,1\n" * 300 + '\t\n"open,1\nurl,label\n')
     job().catch_up(stream_lines(spark, str(inbox)))
     (inbox / "b.csv").write_text("url,label\nb.example,0\n")
+    long_ago = odd_rows.START.replace(year=2001).timestamp()
+    os.utime(inbox / "b.csv", (long_ago, long_ago))
     with crash(files, "publish", after=1):
         job().catch_up(stream_lines(spark, str(inbox)))
     crash_after_storing(job(), stream_lines(spark, str(inbox)))
