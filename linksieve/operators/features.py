@@ -107,16 +107,19 @@ class Featurizer:
             spark, schema, self.terms, indexes, self.doc_freqs, self.idf, *values.values()
         )
 
-    def with_counts(self, rows: DataFrame, terms: Column | None = None) -> DataFrame:
-        """Add ``counts``, a sparse vector of term occurrences. Unknown terms are ignored."""
+    def with_counts(
+        self, rows: DataFrame, terms: Column | None = None, output: str = "counts"
+    ) -> DataFrame:
+        """Add a sparse vector of term occurrences. Unknown terms are ignored."""
         vectorizer = _count_vectorizer(rows.sparkSession, self.terms or [_PLACEHOLDER_TERM])
-        vectorizer.setInputCol("_terms").setOutputCol("counts")
+        vectorizer.setInputCol("_terms").setOutputCol(output)
         tokenized = rows.withColumn("_terms", url_terms() if terms is None else terms)
-        return vectorizer.transform(tokenized).withMetadata("counts", {}).drop("_terms")
+        return vectorizer.transform(tokenized).drop("_terms")
 
     def with_features(self, rows: DataFrame, terms: Column | None = None) -> DataFrame:
         """Add ``features``, a sparse vector of occurrences times IDF, not normalized."""
-        return _scaled(self.with_counts(rows, terms), "counts", self.idf, "features").drop("counts")
+        counted = self.with_counts(rows, terms, "_counts")
+        return _scaled(counted, "_counts", self.idf, "features").drop("_counts")
 
     def term_weights(self, rows: DataFrame, key: str, terms: Column | None = None) -> DataFrame:
         """The features in long form: ``key, term, term_index, occurrences, weight``."""

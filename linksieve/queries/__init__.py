@@ -1,6 +1,7 @@
 """Ready-made queries over the standard tables, each a function of ``(spark, data_dir)``.
 
-A query that stores something works in a new scratch folder; call the job behind it to choose the
-folder yourself. The ``*_sql`` modules state the same results in DuckDB SQL, and the tests compare
-the two.
+A query that stores something works in a new scratch folder. Those that can resume also take a
+``folder`` of your choice, and carry on where the last call with that folder stopped.
+
+The ``*_sql`` modules state the same results in DuckDB SQL, and the tests compare the two.
 """

@@ -36,9 +36,9 @@ def _run_holdout(spark: SparkSession, data_dir: str, learner: Learner, table: st
     return spark.read.parquet(f"{folder}/results/{table}")
 
 
-def _search_penalties(spark: SparkSession, data_dir: str) -> tuning.Search:
+def _search_penalties(spark: SparkSession, data_dir: str, folder: str) -> tuning.Search:
     labeled = read_urls(spark, data_dir, "labeled_urls")
-    return tuning.search_penalties(labeled, "url_id", scratch_folder(spark, "search"))
+    return tuning.search_penalties(labeled, "url_id", folder or scratch_folder(spark, "search"))
 
 
 def logreg_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,14 +100,14 @@ def param_grid_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.compare_penalties(_examples(spark, data_dir), tuning.penalty_grid(), audit)
 
 
-def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Each penalty's mean AUC over five folds, with the winner marked."""
-    return tuning.search_table(spark, _search_penalties(spark, data_dir))
+    return tuning.search_table(spark, _search_penalties(spark, data_dir, folder))
 
 
-def best_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_model_score(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The audited URLs as scored by the cross-validation winner, refitted on all labeled rows."""
-    search = _search_penalties(spark, data_dir)
+    search = _search_penalties(spark, data_dir, folder)
     return search.model.score(read_urls(spark, data_dir, "audit_urls")).select(
         "audit_id",
         "label",

@@ -1,10 +1,13 @@
-"""Run each streaming job until it has caught up with its tables, and return what it stored."""
+"""Run each streaming job until it has caught up with its tables, and return what it stored.
+
+Given the ``folder`` of an earlier call, a job resumes there and reads only the files that are new.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linksieve.operators.model import LinearModel
 from linksieve.operators.naive_bayes import NaiveBayesModel
-from linksieve.sources.files import scratch_folder
+from linksieve.sources.files import exists, scratch_folder
 from linksieve.sources.tables import read_urls, stream_table, stream_urls
 from linksieve.streaming.decisions import LatestDecisions
 from linksieve.streaming.online import OnlineTraining
@@ -13,56 +16,64 @@ from linksieve.streaming.scans import DailyConfusion, DelayedVerdicts
 from linksieve.streaming.vocabulary import LiveVocabulary
 
 
-def _frozen_model(spark: SparkSession, data_dir: str) -> LinearModel:
-    return NaiveBayesModel.fit(read_urls(spark, data_dir, "labeled_urls")).as_linear()
+def _frozen_model(spark: SparkSession, data_dir: str, folder: str) -> LinearModel:
+    """Naive Bayes as it was fitted when the job first started, so that a restart scores alike."""
+    if exists(spark, f"{folder}/model"):
+        return LinearModel.load(spark, f"{folder}/model")
+    model = NaiveBayesModel.fit(read_urls(spark, data_dir, "labeled_urls")).as_linear()
+    model.save(spark, f"{folder}/model")
+    return model
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_requests(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The naive Bayes verdict on each live request."""
-    job = RequestVerdicts(spark, scratch_folder(spark, "verdicts"), _frozen_model(spark, data_dir))
+    folder = folder or scratch_folder(spark, "verdicts")
+    job = RequestVerdicts(spark, folder, _frozen_model(spark, data_dir, folder))
     return job.catch_up(stream_urls(spark, data_dir, "url_requests"))
 
 
-def stream_flag_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_flag_rate_by_hour(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The share of each hour's requests that naive Bayes flags."""
-    job = HourlyFlagRate(spark, scratch_folder(spark, "flag-rate"), _frozen_model(spark, data_dir))
+    folder = folder or scratch_folder(spark, "flag-rate")
+    job = HourlyFlagRate(spark, folder, _frozen_model(spark, data_dir, folder))
     return job.catch_up(stream_urls(spark, data_dir, "url_requests"))
 
 
-def stream_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_blocklist(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The requested URLs that naive Bayes flags, with their reach and first and last sighting."""
-    job = Blocklist(spark, scratch_folder(spark, "blocklist"), _frozen_model(spark, data_dir))
+    folder = folder or scratch_folder(spark, "blocklist")
+    job = Blocklist(spark, folder, _frozen_model(spark, data_dir, folder))
     return job.catch_up(stream_urls(spark, data_dir, "url_requests"))
 
 
-def stream_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_vocabulary(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The vocabulary and IDF of all labeled URLs that have arrived."""
-    job = LiveVocabulary(spark, scratch_folder(spark, "vocabulary"))
+    job = LiveVocabulary(spark, folder or scratch_folder(spark, "vocabulary"))
     return job.catch_up(stream_urls(spark, data_dir, "labeled_urls"))
 
 
-def stream_label_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_label_upsert(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The latest decision on each URL."""
-    job = LatestDecisions(spark, scratch_folder(spark, "decisions"))
+    job = LatestDecisions(spark, folder or scratch_folder(spark, "decisions"))
     return job.catch_up(stream_table(spark, data_dir, "label_updates"))
 
 
-def stream_confusion_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_confusion_by_day(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Each detector's daily confusion counts, precision and recall."""
-    job = DailyConfusion(spark, scratch_folder(spark, "daily-confusion"))
+    job = DailyConfusion(spark, folder or scratch_folder(spark, "daily-confusion"))
     return job.catch_up(stream_table(spark, data_dir, "detector_scores"))
 
 
-def stream_delayed_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delayed_verdicts(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Whether each scan agreed with the labels set for its URL in the week after it."""
-    job = DelayedVerdicts(spark, scratch_folder(spark, "delayed-verdicts"))
+    job = DelayedVerdicts(spark, folder or scratch_folder(spark, "delayed-verdicts"))
     return job.catch_up(
         stream_table(spark, data_dir, "detector_scores"),
         stream_table(spark, data_dir, "label_updates"),
     )
 
 
-def stream_online_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_online_logreg(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The learning curve of a logistic model that is tested on new URLs before it learns them."""
-    job = OnlineTraining(spark, scratch_folder(spark, "online"))
+    job = OnlineTraining(spark, folder or scratch_folder(spark, "online"))
     return job.catch_up(stream_urls(spark, data_dir, "labeled_urls"))

@@ -7,7 +7,7 @@ from linksieve.operators import sketches
 from linksieve.operators.features import Featurizer
 from linksieve.operators.learners import LogisticRegression
 from linksieve.plans import request_scoring
-from linksieve.sources.files import scratch_folder
+from linksieve.sources.files import exists, scratch_folder
 from linksieve.sources.tables import read_urls
 
 
@@ -33,12 +33,13 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_terms(read_urls(spark, data_dir, "url_requests"))
 
 
-def score_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_request_log(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Train and save logistic regression, then score each request with the saved model."""
-    folder = scratch_folder(spark, "request-log")
+    folder = folder or scratch_folder(spark, "request-log")
     model, scores = f"{folder}/model", f"{folder}/scores"
-    labeled = read_urls(spark, data_dir, "labeled_urls")
-    request_scoring.train_model(labeled, LogisticRegression(), model)
+    if not exists(spark, model):
+        labeled = read_urls(spark, data_dir, "labeled_urls")
+        request_scoring.train_model(labeled, LogisticRegression(), model)
     request_scoring.score_requests(read_urls(spark, data_dir, "url_requests"), model, scores)
     stored = request_scoring.read_scores(spark, scores)
     return stored.select("request_id", "request_day", "probability", "prediction")

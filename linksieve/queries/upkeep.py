@@ -17,24 +17,24 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.infer_types(read_table(spark, data_dir, "url_csv_lines"))
 
 
-def ingest_labeled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_labeled_csv(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Load the delivered lines, and say of each whether it was accepted or why it was not."""
-    store = DeliveryStore(spark, scratch_folder(spark, "deliveries"))
+    store = DeliveryStore(spark, folder or scratch_folder(spark, "deliveries"))
     store.load(read_table(spark, data_dir, "url_csv_lines"))
     return store.lines().select("file_name", "line_no", "status", "url", "label")
 
 
-def merge_label_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_label_updates(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The stored labeled set after all corrections, additions and removals."""
-    store = LabelStore(spark, scratch_folder(spark, "labels"))
+    store = LabelStore(spark, folder or scratch_folder(spark, "labels"))
     store.initialize(read_table(spark, data_dir, "labeled_urls"))
     store.merge(read_table(spark, data_dir, "label_updates"))
     return store.read()
 
 
-def refresh_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_naive_bayes(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Save naive Bayes for the labeled set, then update the saved counts with the changes."""
-    folder = scratch_folder(spark, "refresh")
+    folder = folder or scratch_folder(spark, "refresh")
     labels = LabelStore(spark, f"{folder}/labels")
     state = NaiveBayesState(spark, f"{folder}/naive_bayes")
     labels.initialize(read_table(spark, data_dir, "labeled_urls"))
@@ -44,11 +44,12 @@ def refresh_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_label(state.estimates())
 
 
-def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One retraining run, against a served naive Bayes model of the uncorrected labeled set."""
-    job = Retraining(spark, scratch_folder(spark, "retraining"))
+def retrain_and_promote(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+    """One retraining run. The first has to beat naive Bayes on the uncorrected labeled set."""
+    job = Retraining(spark, folder or scratch_folder(spark, "retraining"))
     labeled = read_table(spark, data_dir, "labeled_urls")
-    job.registry.promote(NaiveBayesModel.fit(labeled).as_linear())
+    if not job.registry.versions():
+        job.registry.promote(NaiveBayesModel.fit(labeled).as_linear())
     job.take_in(
         labeled,
         read_table(spark, data_dir, "label_updates"),

@@ -107,6 +107,22 @@ def test_query_matches_sql_with_an_empty_vocabulary(spark, query, termless_data)
     assert_matches_sql(spark, query, termless_data)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        upkeep.ingest_labeled_csv,
+        upkeep.merge_label_updates,
+        upkeep.refresh_naive_bayes,
+        streams.stream_flag_rate_by_hour,
+    ],
+)
+def test_running_a_query_again_in_its_folder_writes_nothing(spark, query, odd_data, tmp_path):
+    query(spark, odd_data, str(tmp_path))
+    written = set(tmp_path.rglob("*.parquet"))
+    assert_same_rows(query(spark, odd_data, str(tmp_path)), run_sql(STATEMENTS[query], odd_data))
+    assert set(tmp_path.rglob("*.parquet")) == written
+
+
 @pytest.mark.parametrize(
     "query", [features.vocabulary, bayes.naive_bayes_score, detectors.thinned_curves]
 )
