@@ -17,6 +17,7 @@ from linksieve.plans.holdout import run_holdout
 from linksieve.plans.ingest import DeliveryStore
 from linksieve.plans.label_store import LabelStore
 from linksieve.plans.refresh import NaiveBayesState
+from linksieve.plans.registry import ModelRegistry
 from linksieve.plans.retraining import Retraining
 from linksieve.plans.training_set import TrainingSet
 from linksieve.queries import (
@@ -65,7 +66,7 @@ OPTIONS = {
     "--input": {"required": True, "help": "folder of url,label CSV files"},
     "--output": {"required": True, "help": "folder to write to"},
     "--store": {"required": True, "help": "folder that the job keeps up to date from run to run"},
-    "--model": {"required": True, "help": "folder of a saved model"},
+    "--model": {"required": True, "help": "a saved model, or the models folder of retrain"},
     "--training-set": {"required": True, "help": "folder written by the prepare job"},
     "--learner": {"choices": LEARNERS, "default": "logreg"},
     "--logreg-only": {"action": "store_true", "help": "leave out naive Bayes and the SVM"},
@@ -110,10 +111,14 @@ def _train(spark: SparkSession, args: Arguments) -> None:
     request_scoring.train_model(labeled, LEARNERS[args.learner], args.output)
 
 
+def _model_folder(spark: SparkSession, args: Arguments) -> str:
+    return ModelRegistry(spark, args.model).served_folder() or args.model
+
+
 def _score(spark: SparkSession, args: Arguments) -> None:
     """Score the request log with a saved model, into one folder per day."""
     requests = read_urls(spark, args.data, "url_requests")
-    request_scoring.score_requests(requests, args.model, args.output)
+    request_scoring.score_requests(requests, _model_folder(spark, args), args.output)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -159,9 +164,8 @@ def _follow_files(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _follow_requests(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score requests with a saved model as they arrive."""
-    job = REQUEST_STREAMS[args.request_stream](
-        spark, args.store, LinearModel.load(spark, args.model)
-    )
+    model = LinearModel.load(spark, _model_folder(spark, args))
+    job = REQUEST_STREAMS[args.request_stream](spark, args.store, model)
     job.start(stream_table(spark, args.data, "url_requests"), every=args.every).awaitTermination()
     return job.read()
 

@@ -13,7 +13,6 @@ CSV_OPTIONS = {
     "charToEscapeQuoteEscaping": "\0",
     "mode": "PERMISSIVE",
 }
-RAW_FIELDS = "_c0 string, _c1 string"
 
 # From narrowest to widest: each type can hold all values of the ones before it.
 FIELD_TYPES = ("int", "bigint", "double", "string")
@@ -35,7 +34,7 @@ def has_content(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The first two fields as a struct of ``_c0`` and ``_c1``; empty or missing ones are null."""
-    return F.from_csv(line, RAW_FIELDS, CSV_OPTIONS)
+    return F.from_csv(line, "_c0 string, _c1 string", CSV_OPTIONS)
 
 
 def is_well_formed(line: Column) -> Column:

@@ -1,8 +1,5 @@
 """UTC hours, days and weeks, whatever time zone the session is set to."""
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,9 +25,3 @@ def utc_day(instant: Column | str) -> Column:
 def utc_week(instant: Column | str) -> Column:
     """The date of the Monday that starts the instant's week."""
     return F.trunc(utc_day(instant), "week")
-
-
-def falls_on(column: str, days: Sequence[date | None]) -> Column:
-    """Whether a date column is one of the days, where ``None`` stands for a null date."""
-    listed = F.col(column).isin([day for day in days if day is not None])
-    return listed | F.col(column).isNull() if None in days else listed

@@ -37,7 +37,8 @@ class LinearModel:
 
     ``objective_history`` holds the training objective at the start and after each iteration. It
     is empty for a model that was fitted in closed form. ``gives_log_odds`` is false for an SVM,
-    whose margins rank URLs but stand for no probability.
+    whose margins rank URLs but stand for no probability. A URL is flagged if its margin is
+    positive or, where a ``threshold`` is set, if its probability is at least that.
     """
 
     featurizer: Featurizer
@@ -45,6 +46,7 @@ class LinearModel:
     intercept: float
     objective_history: Sequence[float] = ()
     gives_log_odds: bool = True
+    threshold: float | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LinearModel:
@@ -59,6 +61,7 @@ class LinearModel:
             "intercept": self.intercept,
             "objective_history": list(self.objective_history),
             "gives_log_odds": self.gives_log_odds,
+            "threshold": self.threshold,
         }
         with files.publishing(spark, folder) as draft:
             self.table(spark).coalesce(1).write.parquet(f"{draft}/terms")
@@ -71,8 +74,13 @@ class LinearModel:
     def score_features(self, featurized: DataFrame) -> DataFrame:
         """Like :meth:`score`, for rows that already have this model's ``features``."""
         scored = with_linear_score(featurized, self.coefficients, self.intercept, "margin")
-        probability = sigmoid("margin") if self.gives_log_odds else F.lit(None).cast("double")
-        return with_prediction(scored).withColumn("probability", probability)
+        return scored.withColumns(self.verdict("margin"))
+
+    def verdict(self, margin: str) -> dict[str, Column]:
+        """The ``prediction`` and ``probability`` that follow from a column of margins."""
+        probability = sigmoid(margin) if self.gives_log_odds else F.lit(None).cast("double")
+        flagged = F.col(margin) > 0 if self.threshold is None else probability >= self.threshold
+        return {"prediction": flagged.cast("int"), "probability": probability}
 
     def table(self, spark: SparkSession) -> DataFrame:
         """``term, term_index, doc_freq, idf, coefficient`` for each vocabulary term."""
@@ -111,9 +119,14 @@ def score_with_each(models: Mapping[str, LinearModel], featurized: DataFrame) ->
     Each row appears once per model, with the columns ``model``, ``margin`` and ``prediction``.
     """
     kept = [name for name in featurized.columns if name != "features"]
-    margins = []
+    results = []
     for place, (name, model) in enumerate(models.items()):
         margin = f"_margin_{place}"
         featurized = with_linear_score(featurized, model.coefficients, model.intercept, margin)
-        margins.append(F.struct(F.lit(name).alias("model"), F.col(margin).alias("margin")))
-    return with_prediction(featurized.select(*kept, F.inline(F.array(*margins))))
+        result = F.struct(
+            F.lit(name).alias("model"),
+            F.col(margin).alias("margin"),
+            model.verdict(margin)["prediction"].alias("prediction"),
+        )
+        results.append(result)
+    return featurized.select(*kept, F.inline(F.array(*results)))

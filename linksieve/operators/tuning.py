@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 from statistics import fmean
 
@@ -69,11 +69,13 @@ def compare_penalties(
     return fits.join(areas, "grid_index", "left")
 
 
-def tune_threshold(model: LinearModel, examples: Examples) -> float:
-    """The probability from which flagging gives the model its best F1 on the examples."""
+def tune_threshold(model: LinearModel, examples: Examples) -> LinearModel:
+    """The model, set to flag from the probability that gives its best F1 on the examples."""
+    if not model.gives_log_odds:
+        raise ValueError("a model without probabilities has no threshold to tune")
     scored = model.score_features(examples.rows).select("label", "probability")
     thresholds = curves.confusion_by_threshold(files.stage(scored, "scores"), score="probability")
-    return curves.best_threshold(thresholds).first().threshold
+    return replace(model, threshold=curves.best_threshold(thresholds).first().threshold)
 
 
 @dataclass(frozen=True)

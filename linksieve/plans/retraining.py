@@ -1,9 +1,8 @@
 """Scheduled retraining, which replaces the served model only when the audit shows a better one."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linksieve.operators import evaluation, profiling, sampling, tuning
@@ -17,6 +16,7 @@ from linksieve.operators.learners import (
 from linksieve.operators.model import LinearModel, score_with_each
 from linksieve.plans.ingest import DeliveryStore
 from linksieve.plans.label_store import LabelStore
+from linksieve.plans.registry import DEFAULT_PROMOTION, INCUMBENT, ModelRegistry, PromotionRule
 from linksieve.sources import files
 from linksieve.sources.stores import AppendTable
 from linksieve.sources.tables import literal_table
@@ -27,72 +27,19 @@ FAMILIES = {
     "linear_svm": [LinearSvm(reg_param) for reg_param in tuning.REG_PARAMS],
 }
 TUNING_FOLDS = 3
-INCUMBENT = "incumbent"
 
 _MEASURES = ("auc", *evaluation.RATES)
 _AUDIT_SCHEMA = (
     "model string, settings string, validation_auc double, n_train bigint, n_audit bigint, "
-    + "".join(f"audit_{name} double, " for name in _MEASURES)
-    + "served boolean, promoted boolean, run bigint"
+    "audit_auc double, audit_accuracy double, audit_precision double, audit_recall double, "
+    "audit_f1 double, served boolean, promoted boolean, run bigint"
 )
 
 
-@dataclass(frozen=True)
-class PromotionRule:
-    """What a challenger must show on the audit to replace the incumbent.
-
-    It has to rank URLs better, by more than ``min_auc_gain``. A model can rank well and still flag
-    too little or too much, so its F1 may also be at most ``max_f1_loss`` lower.
-    """
-
-    min_auc_gain: float = 0.001
-    max_f1_loss: float = 0.01
-
-    def choose(self, audited: Sequence[Row]) -> str:
-        """The ``model`` to serve, among rows with ``audit_auc`` and ``audit_f1``."""
-        challengers = {row.model: row for row in audited}
-        incumbent = challengers.pop(INCUMBENT, None)
-        better = [
-            (row.audit_auc, name)
-            for name, row in challengers.items()
-            if incumbent is None or self._beats(row, incumbent)
-        ]
-        return max(better)[1] if better else INCUMBENT
-
-    def _beats(self, challenger: Row, incumbent: Row) -> bool:
-        ranks_better = challenger.audit_auc > incumbent.audit_auc + self.min_auc_gain
-        return ranks_better and challenger.audit_f1 >= incumbent.audit_f1 - self.max_f1_loss
-
-
-DEFAULT_PROMOTION = PromotionRule()
-
-
-class ModelRegistry:
-    """Models in ``version=<n>`` folders. The latest is served, and older ones stay for rollback."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
-
-    def versions(self) -> list[int]:
-        return files.numbered_children(self._spark, self._folder, "version")
-
-    def load(self, version: int) -> LinearModel:
-        return LinearModel.load(self._spark, f"{self._folder}/version={version}")
-
-    def served(self) -> LinearModel | None:
-        versions = self.versions()
-        return self.load(versions[-1]) if versions else None
-
-    def promote(self, model: LinearModel) -> None:
-        version = max(self.versions(), default=0) + 1
-        model.save(self._spark, f"{self._folder}/version={version}")
-
-
 class Retraining:
     """The deliveries, labels, models and audit history that retraining keeps between runs.
 
-    Every step skips what an earlier run has finished, so a stopped run is simply started again.
+    Loaded data and finished fits are kept, so a stopped run is simply started again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from linksieve.concurrency import map_concurrently
 from linksieve.errors import UnusableDataError
 from linksieve.functions.labels import OUTCOMES
-from linksieve.operators import curves, evaluation, profiling, sampling, tuning
+from linksieve.operators import evaluation, profiling, sampling, tuning
 from linksieve.operators.learners import (
     Examples,
     Learner,
@@ -30,7 +30,8 @@ from linksieve.operators.learners import (
     require_both_classes,
 )
 from linksieve.operators.model import LinearModel, score_with_each
-from linksieve.plans.holdout import holdout_report, surest_benign, with_set_sizes
+from linksieve.plans.diagnostics import diagnostics
+from linksieve.plans.holdout import holdout_report, with_set_sizes
 from linksieve.plans.training_set import Preparation, TrainingSet
 from linksieve.sources import deliveries, files
 from linksieve.sources.tables import literal_table
@@ -65,24 +66,6 @@ def _prepare(records: DataFrame, preparation: Preparation) -> TrainingSet:
     return data
 
 
-def diagnostics(model: LinearModel, data: TrainingSet) -> dict[str, DataFrame]:
-    """Tables that show what a logistic model has learned, and how well it fits."""
-    spark = data.train.rows.sparkSession
-    scored = model.score_features(data.train.rows).select("label", "probability")
-    scored = files.stage(scored, "training-scores")
-    thresholds = curves.confusion_by_threshold(scored, score="probability")
-    thresholds = files.stage(thresholds, "thresholds")
-    return {
-        "coefficients": model.sorted_coefficients(spark),
-        "loss_history": model.history(spark).coalesce(1),
-        "training_auc": curves.roc_auc(scored, score="probability"),
-        "roc_curve": curves.roc_curve(thresholds),
-        "pr_curve": curves.pr_curve(thresholds),
-        "f_measure_curve": curves.f_measure_curve(thresholds),
-        "surest_benign": surest_benign(model.score_features(data.test.rows)),
-    }
-
-
 def _fit_all(
     data: TrainingSet,
     models: Mapping[str, Sequence[Learner]],

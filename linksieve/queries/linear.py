@@ -1,6 +1,6 @@
 """Fit, tune, apply and inspect logistic regression and the linear SVM."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linksieve.functions.labels import OUTCOMES
@@ -9,8 +9,9 @@ from linksieve.operators.evaluation import RATES
 from linksieve.operators.learners import Examples, Learner, LinearSvm, LogisticRegression
 from linksieve.operators.model import LinearModel
 from linksieve.plans import holdout
+from linksieve.plans.diagnostics import training_and_audit_auc
 from linksieve.plans.training_set import TrainingSet
-from linksieve.sources.files import scratch_folder, stage
+from linksieve.sources.files import scratch_folder
 from linksieve.sources.tables import read_urls
 
 
@@ -132,18 +133,7 @@ def training_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model's AUC on its training rows and on the audit. A gap means overfitting."""
     examples = _examples(spark, data_dir)
     model = LogisticRegression().fit(examples)
-    seen = model.score_features(examples.rows).select("label", "margin", F.lit(True).alias("seen"))
-    audit = model.score(read_urls(spark, data_dir, "audit_urls"))
-    scored = stage(seen.union(audit.select("label", "margin", F.lit(False))), "scores")
-
-    def size_and_area(part: Column, size: str, area: str) -> list[Column]:
-        n_rows = F.when(part, F.col("n_positive") + F.col("n_negative")).otherwise(0)
-        return [F.sum(n_rows).alias(size), F.max(F.when(part, F.col("auc"))).alias(area)]
-
-    return curves.roc_auc(scored, ["seen"], "margin").agg(
-        *size_and_area(F.col("seen"), "n_train", "training_auc"),
-        *size_and_area(~F.col("seen"), "n_audit", "audit_auc"),
-    )
+    return training_and_audit_auc(model, examples, read_urls(spark, data_dir, "audit_urls"))
 
 
 def logreg_training_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,12 +146,7 @@ def logreg_training_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def tuned_threshold_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audited URLs, classified at the threshold with the best F1 on the training rows."""
     examples = _examples(spark, data_dir)
-    model = LogisticRegression().fit(examples)
-    threshold = tuning.tune_threshold(model, examples)
+    model = tuning.tune_threshold(LogisticRegression().fit(examples), examples)
     return model.score(read_urls(spark, data_dir, "audit_urls")).select(
-        "audit_id",
-        "label",
-        "probability",
-        F.lit(threshold).alias("threshold"),
-        (F.col("probability") >= threshold).cast("int").alias("prediction"),
+        "audit_id", "label", "probability", F.lit(model.threshold).alias("threshold"), "prediction"
     )

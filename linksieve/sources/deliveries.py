@@ -7,7 +7,7 @@ as Spark writes a partitioned table. Large files are read in parallel splits.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linksieve.functions.csv_fields import CSV_OPTIONS, RAW_FIELDS, parse_label
+from linksieve.functions.csv_fields import CSV_OPTIONS, parse_label
 from linksieve.sources.files import stage
 from linksieve.sources.tables import file_stream
 
@@ -33,21 +33,36 @@ def _part(uri: Column) -> Column:
     return _percent_decoded(F.regexp_extract(uri, f"{_PARTITION_MARK}[^/]*/(.*)", 1)).alias("part")
 
 
-def _read_fields(spark: SparkSession, folder: str, header: bool) -> DataFrame:
+def _read_fields(spark: SparkSession, path: str, n_fields: int, header: bool) -> DataFrame:
     reader = spark.read.options(**CSV_OPTIONS, header=header, recursiveFileLookup=True)
-    fields = reader.schema(RAW_FIELDS).csv(folder)
-    return fields.select(_file_name(F.col("_metadata.file_path")), "_c0", "_c1")
+    fields = reader.schema(", ".join(f"_c{place} string" for place in range(n_fields))).csv(path)
+    return fields.select(_file_name(F.col("_metadata.file_path")), *fields.columns)
 
 
-def read_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name, _c0, _c1``: the first two fields of every non-blank line, headers included."""
-    return _read_fields(spark, folder, header=False)
+def _url_and_label_places(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Where the header of one of the files puts the two columns. By default they come first."""
+    header = spark.read.text(path, recursiveFileLookup=True).first()
+    names = [name.strip(' "').lower() for name in header.value.split(",")] if header else []
+    if "url" in names and "label" in names:
+        return names.index("url"), names.index("label")
+    return 0, 1
 
 
-def read_labeled(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name, url, label`` for every record. A label that is not an integer becomes null."""
-    return _read_fields(spark, folder, header=True).select(
-        "file_name", F.col("_c0").alias("url"), parse_label(F.col("_c1")).alias("label")
+def read_raw(spark: SparkSession, path: str, n_fields: int = 2) -> DataFrame:
+    """``file_name, _c0, _c1, ...``: the first fields of every non-blank line, headers included."""
+    return _read_fields(spark, path, n_fields, header=False)
+
+
+def read_labeled(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, url, label`` for every record. A label that is not an integer becomes null.
+
+    The files may have more columns or another order, as long as they all have the same header.
+    """
+    url, label = _url_and_label_places(spark, path)
+    return _read_fields(spark, path, max(url, label) + 1, header=True).select(
+        "file_name",
+        F.col(f"_c{url}").alias("url"),
+        parse_label(F.col(f"_c{label}")).alias("label"),
     )
 
 

@@ -1,14 +1,15 @@
 """Keep training a logistic model as labeled URLs arrive, testing it on them first."""
 
-from collections.abc import Sequence
-from datetime import date
-from itertools import accumulate, groupby
+import math
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linksieve.functions.labels import is_class
-from linksieve.functions.times import falls_on, utc_day
+from linksieve.functions.draws import draw
+from linksieve.functions.labels import OUTCOMES, is_class
+from linksieve.functions.times import SECONDS_PER_DAY, period_number
 from linksieve.operators.evaluation import RATES, with_metrics
 from linksieve.operators.online import OnlineModel
 from linksieve.sources.files import cached
@@ -18,28 +19,37 @@ from linksieve.streaming.job import StreamJob
 
 _MODEL_SCHEMA = "weights array<double>, squared_gradients array<double>, n_trained bigint"
 _STEP_SCHEMA = (
-    "micro_batch bigint, step int, first_day date, n_trained bigint, "
+    "micro_batch bigint, step int, start double, n_trained bigint, "
     "tp bigint, tn bigint, fp bigint, fn bigint, loss double"
 )
 
+# The day number of rows without an ``added_at``. It is later than that of any timestamp.
+_UNDATED = 2**27
 
-def _periods(dated: DataFrame, max_periods: int) -> list[Sequence[date | None]]:
-    """The rows' days in order, undated last, cut into periods with about as many rows each."""
-    days = dated.groupBy("day").agg(F.count("*").alias("n_rows")).collect()
-    days.sort(key=lambda row: row.day or date.max)
-    *rows_before, n_rows = accumulate((row.n_rows for row in days), initial=0)
-    period_of = {
-        row.day: before * max_periods // n_rows
-        for row, before in zip(days, rows_before, strict=True)
-    }
-    return [list(period) for _, period in groupby(period_of, period_of.get)]
+
+def _moment() -> Column:
+    """A row's place in time: its UTC day number, plus a fraction that shuffles the day's rows."""
+    day = F.coalesce(period_number("added_at", SECONDS_PER_DAY), F.lit(_UNDATED))
+    return day + draw("order", "url_id")
+
+
+def _equal_spans(rows: DataFrame, n_spans: int) -> list[tuple[float, float]]:
+    """Consecutive ranges of ``moment`` that hold about as many rows each, from counts per day."""
+    counts = rows.groupBy(F.floor("moment").alias("day")).count().toArrow().sort_by("day")
+    if not len(counts):
+        return []
+    days, sizes = counts["day"].to_numpy(), counts["count"].to_numpy()
+    rows_before = sizes.cumsum() - sizes
+    first_rows = np.arange(n_spans) * sizes.sum() / n_spans
+    on_day = np.searchsorted(rows_before, first_rows, side="right") - 1
+    starts = days[on_day] + (first_rows - rows_before[on_day]) / sizes[on_day]
+    return list(pairwise([*starts.tolist(), math.inf]))
 
 
 class OnlineTraining(StreamJob):
     """Saves the model after each micro-batch, and logs how it did on rows it had not yet seen.
 
-    A micro-batch that spans several days of ``added_at``, such as a backlog, is replayed in time
-    order in up to ``steps_per_batch`` steps.
+    A micro-batch is learned in ``steps_per_batch`` steps of equal size, earlier days first.
     """
 
     output_mode = "append"
@@ -49,9 +59,9 @@ class OnlineTraining(StreamJob):
         self._steps_per_batch = steps_per_batch
         self._models = AppendTable(spark, f"{folder}/models", _MODEL_SCHEMA)
 
-    def model(self, before: int | None = None) -> OnlineModel:
+    def model(self, before: float = math.inf) -> OnlineModel:
         """The last saved model, or the last one from before a given micro-batch."""
-        batches = [batch for batch in self._models.batches() if before is None or batch < before]
+        batches = [batch for batch in self._models.batches() if batch < before]
         if not batches:
             return OnlineModel.untrained()
         weights, squared_gradients, n_trained = self._models.read(batches[-1:]).toArrow().columns
@@ -62,15 +72,16 @@ class OnlineTraining(StreamJob):
         )
 
     def transform(self, labeled: DataFrame) -> DataFrame:
-        return labeled.where(is_class()).select("url", "label", utc_day("added_at").alias("day"))
+        return labeled.where(is_class()).select("url", "label", _moment().alias("moment"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         model, steps = self.model(before=batch), []
         with cached(model.with_features(rows).drop("url")) as featurized:
-            for step, days in enumerate(_periods(featurized, self._steps_per_batch)):
-                in_period = featurized.where(falls_on("day", days))
-                results, learned = model.test_then_learn(in_period)
-                steps.append((batch, step, days[0], model.n_trained, *results.values()))
+            for start, end in _equal_spans(featurized, self._steps_per_batch):
+                in_span = featurized.where((F.col("moment") >= start) & (F.col("moment") < end))
+                results, learned = model.test_then_learn(in_span)
+                if learned.n_trained > model.n_trained:
+                    steps.append((batch, len(steps), start, model.n_trained, *results.values()))
                 model = learned
         if not steps:
             return
@@ -81,10 +92,14 @@ class OnlineTraining(StreamJob):
 
     def read(self) -> DataFrame:
         """The learning curve: per step, the model's quality after ``n_trained`` earlier rows."""
-        steps = self._table.read()
-        return with_metrics(steps).select(
-            *steps.drop("loss").columns,
+        day = F.when(F.col("start") < _UNDATED, F.floor("start").cast("int"))
+        return with_metrics(self._table.read()).select(
+            "micro_batch",
+            "step",
+            F.date_from_unix_date(day).alias("first_day"),
+            "n_trained",
             F.col("total").alias("n_tested"),
+            *OUTCOMES,
             (F.col("loss") / F.col("total")).alias("log_loss"),
             *RATES,
         )

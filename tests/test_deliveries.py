@@ -53,6 +53,13 @@ def test_labeled_scan_survives_dirty_lines(spark, inbox):
     ]
 
 
+def test_columns_are_found_by_their_header(spark, tmp_path):
+    export = tmp_path / "export.csv"
+    export.write_text('Label,source, URL\n1,mail,"a.example/x,y"\n', encoding="utf-8-sig")
+    records = deliveries.read_labeled(spark, str(export))
+    assert records.collect() == [("export.csv", "a.example/x,y", 1)]
+
+
 def test_parts_of_a_delivery_share_its_name(spark, tmp_path):
     names = ["a b/c=50%+é.csv"] * 4 + ["007"]
     schema = "file_name string, url string, label int"
@@ -122,3 +129,12 @@ def test_loading_resumes_without_losing_or_repeating_lines(spark, inbox, tmp_pat
     quarantined = store.quarantine().collect()
     assert len(quarantined) == 8
     assert ("later.csv", "", 4, "malformed", "oops") in quarantined
+
+
+def test_a_file_that_has_grown_adds_only_its_new_lines(spark, inbox, tmp_path):
+    store = DeliveryStore(spark, f"{tmp_path}/store")
+    for text in ("url,label\na.example,1\n", "url,label\na.example,1\nb.example,0\n"):
+        (inbox / "growing.csv").write_text(text)
+        store.load(deliveries.read_lines(spark, str(inbox)))
+    added = store.lines([1]).select("file_name", "line_no", "url")
+    assert added.collect() == [("growing.csv", 3, "b.example")]

@@ -7,7 +7,8 @@ from pyspark.sql import Row
 from linksieve.errors import UnusableDataError
 from linksieve.operators.learners import NaiveBayes
 from linksieve.operators.naive_bayes import NaiveBayesModel
-from linksieve.plans.retraining import INCUMBENT, PromotionRule, Retraining
+from linksieve.plans.registry import INCUMBENT, PromotionRule
+from linksieve.plans.retraining import Retraining
 from linksieve.queries import upkeep, upkeep_sql
 from linksieve.sources.tables import read_table
 from tests import bruteforce

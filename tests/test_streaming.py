@@ -7,6 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from linksieve.operators.naive_bayes import NaiveBayesModel
 from linksieve.operators.vocabulary import VocabularyRule
@@ -210,6 +211,15 @@ def test_online_training_is_tested_before_it_learns(spark, small_data):
     assert steps.accuracy.iloc[-1] > 1 - labels.mean() + 0.05
 
 
+def test_online_training_takes_full_steps_without_any_dates(spark, odd_data, tmp_path):
+    labeled = stream_table(spark, odd_data, "labeled_urls")
+    undated = labeled.withColumn("added_at", F.lit(None).cast("timestamp"))
+    steps = OnlineTraining(spark, str(tmp_path), 4).catch_up(undated).orderBy("step").toPandas()
+    assert list(steps.first_day) == [None] * 4
+    assert list(steps.n_tested) == pytest.approx([steps.n_tested.mean()] * 4, rel=0.3)
+    assert steps.accuracy.iloc[-1] > 0.7
+
+
 def test_online_training_resumes_from_its_saved_model(spark, odd_data, tmp_path, arrivals, crash):
     def new_job(name="crashing"):
         return OnlineTraining(spark, f"{tmp_path}/{name}", steps_per_batch=2)

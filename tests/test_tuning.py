@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from linksieve.concurrency import CONCURRENT_JOBS_SETTING
 from linksieve.operators import sampling, tuning
-from linksieve.operators.learners import Examples
+from linksieve.operators.learners import Examples, LogisticRegression
+from linksieve.operators.model import LinearModel
 from linksieve.queries import linear
 from linksieve.sources.tables import read_table
 from tests import bruteforce
@@ -49,6 +50,14 @@ def test_cross_validation_finds_and_refits_the_exact_winner(spark, odd_data):
     assert scored.probability.to_numpy() == pytest.approx(expected, rel=1e-3)
 
 
+def test_a_tuned_threshold_is_saved_with_its_model(spark, examples, tmp_path):
+    tuned = tuning.tune_threshold(LogisticRegression().fit(examples), examples)
+    tuned.save(spark, f"{tmp_path}/model")
+    scored = LinearModel.load(spark, f"{tmp_path}/model").score_features(examples.rows)
+    assert scored.where("prediction = 1").agg(F.min("probability")).first()[0] == tuned.threshold
+    assert scored.where("prediction = 0").agg(F.max("probability")).first()[0] < tuned.threshold
+
+
 def test_a_stopped_search_does_not_repeat_finished_fits(examples, tmp_path, settings, crash):
     fits = []
     candidates = [FlagsTerm("wiki", fits), FlagsTerm("prize", fits)]
