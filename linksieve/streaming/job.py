@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder, a checkpoint, state on disk and exactly-once output."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -19,6 +20,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A query copies the session's settings as it starts, so jobs take turns at changing them.
+_STARTING = threading.Lock()
+
 
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -74,7 +78,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._handle)
         )
-        with _default_settings(self._spark, STATE_SETTINGS):
+        with _STARTING, _default_settings(self._spark, STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
@@ -60,6 +61,20 @@ def termless_data(tmp_path_factory):
     return odd_rows.write_tables(tmp_path_factory.mktemp("termless"), tables)
 
 
+@pytest.fixture(scope="session")
+def run_queries(spark):
+    """Run queries side by side, which saves minutes. Each one's future has its rows or error."""
+
+    def run(queries, folder):
+        with ThreadPoolExecutor(6) as pool:
+            return {
+                query: pool.submit(lambda each: each(spark, folder).toArrow(), query)
+                for query in queries
+            }
+
+    return run
+
+
 @pytest.fixture
 def data_dir(request):
     """The data fixture that an indirect parameter names."""

@@ -17,6 +17,23 @@ from linksieve.sources.tables import read_table
 from tests import bruteforce
 from tests.compare import load_rows
 
+QUERIES = [
+    linear.logreg_fit,
+    linear.logreg_score,
+    traffic.score_request_log,
+    linear.sorted_coefficients,
+    linear.objective_history,
+    linear.training_auc,
+    linear.logreg_training_curves,
+    linear.tuned_threshold_score,
+    linear.param_grid_fits,
+    linear.linear_svm_fit,
+    linear.linear_svm_score,
+    linear.linear_svm_holdout,
+    linear.logreg_holdout,
+    linear.repeated_holdout,
+]
+
 
 @pytest.fixture(scope="module", params=["small_data", "odd_data"])
 def data(request):
@@ -35,6 +52,12 @@ def data(request):
     )
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, run_queries, data):
+    results = run_queries(QUERIES, data.folder)
+    return lambda query: spark.createDataFrame(results[query].result())
+
+
 def as_model(table, features):
     rows = table.toPandas().set_index("term")
     assert sorted(rows.index) == sorted(features.terms)
@@ -48,41 +71,41 @@ def assert_probabilities(scored, model, rows):
     assert scored.probability.to_numpy() == pytest.approx(model.probabilities(rows), rel=1e-3)
 
 
-def test_logreg_fit_reaches_the_minimum(spark, data):
-    model, objective = as_model(linear.logreg_fit(spark, data.folder), data.features)
+def test_logreg_fit_reaches_the_minimum(result_of, data):
+    model, objective = as_model(result_of(linear.logreg_fit), data.features)
     reached = bruteforce.objective(model, data.fitted, bruteforce.log_loss)
     minimum = bruteforce.objective(data.logreg, data.fitted, bruteforce.log_loss)
     assert objective == pytest.approx(reached, rel=1e-10)
     assert objective == pytest.approx(minimum, rel=1e-8)
 
 
-def test_logreg_score(spark, data):
-    scored = linear.logreg_score(spark, data.folder).orderBy("audit_id").toPandas()
+def test_logreg_score(result_of, data):
+    scored = result_of(linear.logreg_score).orderBy("audit_id").toPandas()
     assert_probabilities(scored, data.logreg, data.audit)
     assert scored.probability.to_numpy() == pytest.approx(bruteforce.sigmoid(scored.margin))
     assert all(scored.prediction == (scored.margin > 0))
 
 
-def test_score_request_log(spark, data):
+def test_score_request_log(result_of, data):
     distinct = {row["request_id"]: row for row in load_rows(data.folder, "url_requests")}
     requests = [distinct[request_id] for request_id in sorted(distinct)]
-    scored = traffic.score_request_log(spark, data.folder).orderBy("request_id").toPandas()
+    scored = result_of(traffic.score_request_log).orderBy("request_id").toPandas()
     assert list(scored.request_id) == sorted(distinct)
     days = [row["requested_at"] and row["requested_at"].date() for row in requests]
     assert list(scored.request_day) == days
     assert_probabilities(scored, data.logreg, requests)
 
 
-def test_sorted_coefficients(spark, data):
-    rows = linear.sorted_coefficients(spark, data.folder).orderBy("coefficient", "term").collect()
+def test_sorted_coefficients(result_of, data):
+    rows = result_of(linear.sorted_coefficients).orderBy("coefficient", "term").collect()
     assert [row.row_no for row in rows] == list(range(1, len(data.features.terms) + 1))
     exact = dict(zip(data.features.terms, data.logreg.coefficients, strict=True))
     assert {row.term: row.coefficient for row in rows} == pytest.approx(exact, abs=1e-4)
     assert all(row.doc_freq == data.features.doc_freq[row.term] for row in rows)
 
 
-def test_objective_history_falls_from_the_label_entropy_to_the_minimum(spark, data):
-    history = linear.objective_history(spark, data.folder).orderBy("iteration").toPandas()
+def test_objective_history_falls_from_the_label_entropy_to_the_minimum(result_of, data):
+    history = result_of(linear.objective_history).orderBy("iteration").toPandas()
     share = bruteforce.labels_of(data.fitted).mean()
     entropy = -share * math.log(share) - (1 - share) * math.log(1 - share)
     minimum = bruteforce.objective(data.logreg, data.fitted, bruteforce.log_loss)
@@ -91,9 +114,9 @@ def test_objective_history_falls_from_the_label_entropy_to_the_minimum(spark, da
     assert list(history.objective.iloc[[0, -1]]) == pytest.approx([entropy, minimum], rel=1e-8)
 
 
-def test_training_auc(spark, data):
+def test_training_auc(result_of, data):
     audit = bruteforce.with_class(data.audit)
-    assert linear.training_auc(spark, data.folder).first().asDict() == {
+    assert result_of(linear.training_auc).first().asDict() == {
         "n_train": len(data.fitted),
         "training_auc": pytest.approx(bruteforce.report(data.logreg, data.fitted)["auc"], abs=1e-5),
         "n_audit": len(audit),
@@ -101,8 +124,8 @@ def test_training_auc(spark, data):
     }
 
 
-def test_training_curves(spark, data):
-    curve = linear.logreg_training_curves(spark, data.folder).orderBy("point").toPandas()
+def test_training_curves(result_of, data):
+    curve = result_of(linear.logreg_training_curves).orderBy("point").toPandas()
     thresholds = np.arange(1001) / 1000
     assert np.array_equal(curve.threshold, thresholds)
     probabilities = data.logreg.probabilities(data.fitted)
@@ -115,8 +138,8 @@ def test_training_curves(spark, data):
     assert np.allclose(curve.f_measure, 2 * curve.tp / (curve.tp + curve.fp + labels.sum()))
 
 
-def test_tuned_threshold_has_the_best_training_f1(spark, data):
-    scored = linear.tuned_threshold_score(spark, data.folder).orderBy("audit_id").toPandas()
+def test_tuned_threshold_has_the_best_training_f1(result_of, data):
+    scored = result_of(linear.tuned_threshold_score).orderBy("audit_id").toPandas()
     (threshold,) = scored.threshold.unique()
     probabilities = data.logreg.probabilities(data.fitted)
     labels = bruteforce.labels_of(data.fitted)
@@ -131,8 +154,8 @@ def test_tuned_threshold_has_the_best_training_f1(spark, data):
     assert all(scored.prediction == (scored.probability >= threshold))
 
 
-def test_param_grid_fits(spark, data):
-    rows = linear.param_grid_fits(spark, data.folder).orderBy("grid_index").collect()
+def test_param_grid_fits(result_of, data):
+    rows = result_of(linear.param_grid_fits).orderBy("grid_index").collect()
     for row, penalty in zip(rows, bruteforce.PENALTIES, strict=True):
         exact = bruteforce.logistic_regression(data.features, data.fitted, *penalty)
         minimum = bruteforce.objective(exact, data.fitted, bruteforce.log_loss, *penalty)
@@ -143,22 +166,22 @@ def test_param_grid_fits(spark, data):
         assert row.audit_auc == pytest.approx(auc, abs=1e-3)
 
 
-def test_ten_svm_iterations_come_close_to_the_minimum(spark, data):
+def test_ten_svm_iterations_come_close_to_the_minimum(result_of, data):
     exact = bruteforce.linear_svm(data.features, data.fitted)
-    model, objective = as_model(linear.linear_svm_fit(spark, data.folder), data.features)
+    model, objective = as_model(result_of(linear.linear_svm_fit), data.features)
     reached = bruteforce.objective(model, data.fitted, bruteforce.hinge_loss)
     assert objective == pytest.approx(reached, rel=1e-10)
     assert objective <= 1.1 * bruteforce.objective(exact, data.fitted, bruteforce.hinge_loss)
 
-    scored = linear.linear_svm_score(spark, data.folder).orderBy("audit_id").toPandas()
+    scored = result_of(linear.linear_svm_score).orderBy("audit_id").toPandas()
     assert scored.margin.to_numpy() == pytest.approx(model.margins(data.audit))
     assert all(scored.prediction == (scored.margin > 0))
 
 
-def test_svm_holdout(spark, data):
+def test_svm_holdout(result_of, data):
     train, test = bruteforce.split(data.kept, "url_id")
     exact = bruteforce.report(bruteforce.linear_svm(bruteforce.TfIdf(data.kept), train), test)
-    (report,) = linear.linear_svm_holdout(spark, data.folder).collect()
+    (report,) = result_of(linear.linear_svm_holdout).collect()
     assert (report.n_train, report.n_test) == (len(train), len(test))
     assert report.test_positives == exact["tp"] + exact["fn"]
     for cell in ("tp", "tn", "fp", "fn"):
@@ -167,10 +190,10 @@ def test_svm_holdout(spark, data):
     assert report.rmse**2 == pytest.approx(1 - report.accuracy)
 
 
-def test_logreg_holdout(spark, data, tmp_path):
+def test_logreg_holdout(spark, result_of, data, tmp_path):
     train, test = bruteforce.split(data.kept, "url_id")
     exact = bruteforce.logistic_regression(bruteforce.TfIdf(data.kept), train)
-    scored = linear.logreg_holdout(spark, data.folder).orderBy("url_id").toPandas()
+    scored = result_of(linear.logreg_holdout).orderBy("url_id").toPandas()
     assert list(scored.url) == [row["url"] for row in test]
     assert_probabilities(scored, exact, test)
 
@@ -185,9 +208,9 @@ def test_logreg_holdout(spark, data, tmp_path):
     assert [row.margin for row in listed] == pytest.approx(predicted_benign[:10], abs=1e-4)
 
 
-def test_repeated_holdout(spark, data):
+def test_repeated_holdout(result_of, data):
     features = bruteforce.TfIdf(data.kept)
-    runs = linear.repeated_holdout(spark, data.folder).toPandas().set_index("run")
+    runs = result_of(linear.repeated_holdout).toPandas().set_index("run")
     for run in range(1, 6):
         train, test = bruteforce.split(data.kept, "url_id", seed=99 + run)
         exact = bruteforce.report(bruteforce.logistic_regression(features, train), test)

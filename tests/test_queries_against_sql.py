@@ -84,10 +84,19 @@ def assert_matches_sql(spark, query, data_dir):
     assert_same_rows(query(spark, data_dir), run_sql(STATEMENTS[query], data_dir))
 
 
-@pytest.mark.parametrize("data_dir", ["tiny_data", "odd_data", "empty_data"], indirect=True)
+@pytest.fixture(scope="module", params=["small_data", "odd_data", "empty_data"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(run_queries, folder):
+    return run_queries(STATEMENTS, folder)
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_sql(spark, query, data_dir):
-    assert_matches_sql(spark, query, data_dir)
+def test_query_matches_sql(results, query, folder):
+    assert_same_rows(results[query].result(), run_sql(STATEMENTS[query], folder))
 
 
 @pytest.mark.parametrize(

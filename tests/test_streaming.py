@@ -47,6 +47,11 @@ class Arrivals:
         return [stream_table(self._spark, str(self._folder), table) for table in tables]
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(settings):
+    settings("spark.sql.shuffle.partitions", "3")
+
+
 @pytest.fixture
 def arrivals(spark, tmp_path):
     return Arrivals(spark, tmp_path / "data")
