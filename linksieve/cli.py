@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from linksieve.errors import UnusableDataError
@@ -12,6 +13,7 @@ from linksieve.operators import tuning
 from linksieve.operators.learners import LinearSvm, LogisticRegression, NaiveBayes
 from linksieve.operators.model import LinearModel
 from linksieve.operators.naive_bayes import NaiveBayesModel
+from linksieve.operators.vocabulary import DEFAULT_RULE, VocabularyRule
 from linksieve.plans import request_scoring, study
 from linksieve.plans.holdout import run_holdout
 from linksieve.plans.ingest import DeliveryStore
@@ -19,7 +21,7 @@ from linksieve.plans.label_store import LabelStore
 from linksieve.plans.refresh import NaiveBayesState
 from linksieve.plans.registry import ModelRegistry
 from linksieve.plans.retraining import Retraining
-from linksieve.plans.training_set import TrainingSet
+from linksieve.plans.training_set import DEFAULT_PREPARATION, Preparation, TrainingSet
 from linksieve.queries import (
     bayes,
     detectors,
@@ -70,6 +72,14 @@ OPTIONS = {
     "--training-set": {"required": True, "help": "folder written by the prepare job"},
     "--learner": {"choices": LEARNERS, "default": "logreg"},
     "--logreg-only": {"action": "store_true", "help": "leave out naive Bayes and the SVM"},
+    "--benign-rate": {
+        "type": float,
+        "help": "share of benign rows to keep; by default the malicious share of all rows",
+    },
+    "--train-share": {"type": float, "default": DEFAULT_PREPARATION.train_share},
+    "--seed": {"type": int, "default": DEFAULT_PREPARATION.seed},
+    "--vocabulary-size": {"type": int, "default": DEFAULT_RULE.size},
+    "--min-doc-freq": {"type": int, "default": DEFAULT_RULE.min_doc_freq},
     "--every": {"help": "keep running at this interval, like '1 minute'; else stop when caught up"},
     "--save-to": {"help": "write the whole result here as Parquet"},
     "table_stream": {"choices": TABLE_STREAMS},
@@ -78,15 +88,21 @@ OPTIONS = {
 }
 
 
+def _preparation(args: Arguments, key: str) -> Preparation:
+    rule = VocabularyRule(args.vocabulary_size, args.min_doc_freq)
+    return Preparation(key, args.benign_rate, args.train_share, args.seed, rule)
+
+
 def _study(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compare classifiers on a folder of labeled CSV files."""
     run = study.logreg_tuning_study if args.logreg_only else study.four_model_study
-    return run(spark, args.input, args.output)
+    return run(spark, args.input, args.output, _preparation(args, key="url"))
 
 
 def _prepare(spark: SparkSession, args: Arguments) -> DataFrame:
     """Undersample, featurize and split the labeled URLs."""
-    TrainingSet.prepare(read_urls(spark, args.data, "labeled_urls"), args.output)
+    labeled = read_urls(spark, args.data, "labeled_urls")
+    TrainingSet.prepare(labeled, args.output, _preparation(args, key="url_id"))
     return spark.read.parquet(f"{args.output}/counts")
 
 
@@ -198,8 +214,9 @@ def build_parser() -> argparse.ArgumentParser:
         for option in options:
             command.add_argument(option, **OPTIONS[option])
 
-    add("study", _study, "--input", "--output", "--logreg-only")
-    add("prepare", _prepare, "--data", "--output")
+    preparing = ("--benign-rate", "--train-share", "--seed", "--vocabulary-size", "--min-doc-freq")
+    add("study", _study, "--input", "--output", "--logreg-only", *preparing)
+    add("prepare", _prepare, "--data", "--output", *preparing)
     add("holdout", _holdout, "--training-set", "--learner", "--output")
     add("tune", _tune, "--data", "--output")
     add("train", _train, "--data", "--learner", "--output")
@@ -222,7 +239,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("linksieve").getOrCreate()
     try:
         summary = args.job(spark, args)
-    except (UnusableDataError, FileExistsError, FileNotFoundError) as error:
+    except (UnusableDataError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         print(f"linksieve: {error}", file=sys.stderr)
         return 1
     if summary is not None:

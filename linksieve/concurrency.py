@@ -13,6 +13,11 @@ Result = TypeVar("Result")
 CONCURRENT_JOBS_SETTING = "spark.linksieve.concurrentJobs"
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle should be able to feed."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

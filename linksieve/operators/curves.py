@@ -48,7 +48,7 @@ def _score_counts(scored: DataFrame, by: Sequence[str], score: str) -> DataFrame
     )
     splits = [-math.inf, *cuts, math.inf]
     ranges = Bucketizer(splits=splits, inputCol="threshold", outputCol="score_range")
-    return ranges.transform(counts)
+    return ranges.transform(counts).withColumn("score_range", F.col("score_range").cast("int"))
 
 
 def _from_the_top(groups: Sequence[str], order: str) -> WindowSpec:

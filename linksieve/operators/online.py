@@ -66,14 +66,15 @@ class OnlineModel:
         Both come from one aggregation by feature, in which a row's own results are booked on its
         first feature.
         """
-        scored = self.score_features(featurized).withColumn("parts", F.unwrap_udt("features"))
-        entries = scored.select(
+        scored = self.score_features(featurized).select(
             "label",
             "prediction",
             (sigmoid("margin") - F.col("label")).alias("error"),
             log_loss("margin", "label").alias("loss"),
-            F.posexplode(F.arrays_zip("parts.indices", "parts.values")).alias("place", "entry"),
+            F.unwrap_udt("features").alias("parts"),
         )
+        pairs = F.arrays_zip("parts.indices", "parts.values")
+        entries = scored.select("*", F.posexplode(pairs).alias("place", "entry"))
         once = F.col("place") == 0
         sums = (
             entries.groupBy(F.col("entry.indices").alias("feature"))

@@ -77,23 +77,25 @@ def term_statistics(
         F.array_prepend(terms, F.lit(None).cast("string")).alias("terms"),
         F.lit(sign).alias("sign"),
         *[condition.alias(name) for name, condition in subsets.items()],
-    )
-    # A row lists its terms twice: first every occurrence, then each distinct term once.
-    listed = tokenized.select(
-        *by,
-        "sign",
-        *subsets,
+    ).withColumn("unique_terms", F.array_distinct("terms"))
+    # A row lists every occurrence and then each distinct term once. Most rows repeat no term, and
+    # there the first list serves as both.
+    has_repeats = F.expr("size(terms) > size(unique_terms)")
+    listing = F.when(has_repeats, F.concat("terms", "unique_terms")).otherwise(F.col("terms"))
+    measured = tokenized.select(
+        "*",
         F.size("terms").alias("n_occurrences"),
-        F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("place", "term"),
+        F.when(has_repeats, F.size("terms")).otherwise(0).alias("first_unique"),
     )
-    is_occurrence = F.col("place") < F.col("n_occurrences")
+    listed = measured.select("*", F.posexplode(listing).alias("place", "term"))
+    is_occurrence = F.expr("place < n_occurrences")
 
     def count(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("sign")).otherwise(0))
 
     return listed.groupBy(*by, "term").agg(
         count(is_occurrence).alias("term_count"),
-        count(~is_occurrence).alias("doc_freq"),
+        count(F.expr("place >= first_unique")).alias("doc_freq"),
         *[count(is_occurrence & F.col(name)).alias(name) for name in subsets],
     )
 

@@ -140,13 +140,17 @@ def run_study(
     return spark.read.parquet(f"{results}/report")
 
 
-def four_model_study(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+def four_model_study(
+    spark: SparkSession, input_folder: str, output_folder: str, preparation: Preparation = BY_URL
+) -> DataFrame:
     """Compare plain and tuned logistic regression, naive Bayes and the linear SVM."""
-    report = run_study(spark, input_folder, output_folder, ALL_MODELS)
+    report = run_study(spark, input_folder, output_folder, ALL_MODELS, preparation)
     return report.select("model", *_TEST_RESULTS, "rmse", "hard_auc", "auc")
 
 
-def logreg_tuning_study(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+def logreg_tuning_study(
+    spark: SparkSession, input_folder: str, output_folder: str, preparation: Preparation = BY_URL
+) -> DataFrame:
     """Compare plain logistic regression with the cross-validation winner, and show its penalty."""
-    report = run_study(spark, input_folder, output_folder, LOGREG_MODELS)
+    report = run_study(spark, input_folder, output_folder, LOGREG_MODELS, preparation)
     return report.select("model", "sample_ratio", "reg_param", "elastic_net", *_TEST_RESULTS, "auc")

@@ -30,6 +30,12 @@ class Preparation:
     seed: int = DEFAULT_SEED
     vocabulary: VocabularyRule = DEFAULT_RULE
 
+    def __post_init__(self) -> None:
+        if not 0 < self.train_share < 1:
+            raise ValueError(f"train_share must be between 0 and 1, got {self.train_share}")
+        if self.benign_rate is not None and not 0 < self.benign_rate <= 1:
+            raise ValueError(f"benign_rate must be above 0 and at most 1, got {self.benign_rate}")
+
     def sample_and_split(self, labeled: DataFrame) -> DataFrame:
         kept = sampling.undersample(labeled, self.key, self.benign_rate, self.seed)
         return sampling.with_split(kept, self.key, self.train_share, self.seed)

@@ -33,10 +33,10 @@ def _part(uri: Column) -> Column:
     return _percent_decoded(F.regexp_extract(uri, f"{_PARTITION_MARK}[^/]*/(.*)", 1)).alias("part")
 
 
-def _read_fields(spark: SparkSession, path: str, n_fields: int, header: bool) -> DataFrame:
+def _read_fields(spark: SparkSession, path: str, names: list[str], header: bool) -> DataFrame:
     reader = spark.read.options(**CSV_OPTIONS, header=header, recursiveFileLookup=True)
-    fields = reader.schema(", ".join(f"_c{place} string" for place in range(n_fields))).csv(path)
-    return fields.select(_file_name(F.col("_metadata.file_path")), *fields.columns)
+    fields = reader.schema(", ".join(f"{name} string" for name in names)).csv(path)
+    return fields.select(_file_name(F.col("_metadata.file_path")), *names)
 
 
 def _url_and_label_places(spark: SparkSession, path: str) -> tuple[int, int]:
@@ -50,7 +50,7 @@ def _url_and_label_places(spark: SparkSession, path: str) -> tuple[int, int]:
 
 def read_raw(spark: SparkSession, path: str, n_fields: int = 2) -> DataFrame:
     """``file_name, _c0, _c1, ...``: the first fields of every non-blank line, headers included."""
-    return _read_fields(spark, path, n_fields, header=False)
+    return _read_fields(spark, path, [f"_c{place}" for place in range(n_fields)], header=False)
 
 
 def read_labeled(spark: SparkSession, path: str) -> DataFrame:
@@ -59,11 +59,10 @@ def read_labeled(spark: SparkSession, path: str) -> DataFrame:
     The files may have more columns or another order, as long as they all have the same header.
     """
     url, label = _url_and_label_places(spark, path)
-    return _read_fields(spark, path, max(url, label) + 1, header=True).select(
-        "file_name",
-        F.col(f"_c{url}").alias("url"),
-        parse_label(F.col(f"_c{label}")).alias("label"),
-    )
+    names = [f"_c{place}" for place in range(max(url, label) + 1)]
+    names[url], names[label] = "url", "label"
+    records = _read_fields(spark, path, names, header=True)
+    return records.select("file_name", "url", parse_label(F.col("label")).alias("label"))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from linksieve.concurrency import map_concurrently
+from linksieve.concurrency import map_concurrently, runs_locally
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
@@ -50,7 +50,10 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    # The listing crosses over as one string, since a long-lived table has many thousands of names.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    names = (path.rpartition("/")[2] for path in listing.splitlines())
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
@@ -124,6 +127,8 @@ def write_json(spark: SparkSession, value: Any, path: str) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"{path} does not exist")
     with closing(file_system.open(location)) as stream:
         return json.loads(stream.readAllBytes())
 
@@ -137,7 +142,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not runs_locally(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="linksieve-"))
     return context.getCheckpointDir()

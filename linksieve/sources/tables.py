@@ -66,16 +66,16 @@ def stream_urls(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Share a table of a few megabytes among the cores, by its id. Larger ones are not shuffled.
+    """Share a table of a few megabytes among the cores. Larger ones are not shuffled.
 
-    Spark would scan such a table with one or two tasks, and tokenizing costs far more than that.
+    Spark scans such a table with very few tasks, and tokenizing costs far more than the shuffle.
     """
     spark = rows.sparkSession
     n_bytes = files.size(spark, path)
     n_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // _MIN_BYTES_PER_TASK)
     if n_tasks < 2 or n_bytes > _MAX_BYTES_TO_SPREAD:
         return rows
-    return rows.repartition(n_tasks, rows.columns[0])
+    return rows.repartition(n_tasks)
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:

@@ -2,12 +2,13 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from linksieve.concurrency import runs_locally
 from linksieve.sources import files
 from linksieve.sources.stores import AppendTable, KeyedTable
 
@@ -25,8 +26,12 @@ _STARTING = threading.Lock()
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those settings that the user has not chosen."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply, for the length of a block, those state settings that the user has not chosen."""
+    settings = dict(STATE_SETTINGS)
+    if runs_locally(spark):
+        # Each shuffle partition opens a database, and Spark's default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
@@ -78,7 +83,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._handle)
         )
-        with _STARTING, _default_settings(self._spark, STATE_SETTINGS):
+        with _STARTING, _state_defaults(self._spark):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

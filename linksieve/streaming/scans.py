@@ -50,6 +50,7 @@ class DelayedVerdicts(StreamJob):
     Either side may be late by any amount, so a stream-stream join could never drop state. Instead
     both sides go into a history table, partitioned into periods of ``hours``. A micro-batch reads
     only the periods next to its own rows, and emits the pairs whose later half it brought.
+    That suits batches of an hour or a day better than very frequent ones.
     """
 
     output_mode = "append"

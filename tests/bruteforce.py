@@ -21,6 +21,28 @@ def terms_of(url):
     return re.findall("[a-z0-9_]+", (url or "").lower())
 
 
+def split_line(line):
+    """A CSV line's fields, and its quoting: ``sound``, ``unclosed`` or ``trailing`` text."""
+    fields, state, place = [""], "start", 0
+    while place < len(line):
+        char = line[place]
+        if state == "quoted" and line.startswith('\\"', place):
+            fields[-1] += '"'
+            place += 1
+        elif char == '"' and state in ("start", "quoted"):
+            state = "quoted" if state == "start" else "closed"
+        elif char == "," and state != "quoted":
+            fields.append("")
+            state = "start"
+        elif state == "closed":
+            return fields, "trailing"
+        else:
+            fields[-1] += char
+            state = "quoted" if state == "quoted" else "plain"
+        place += 1
+    return fields, "unclosed" if state == "quoted" else "sound"
+
+
 def with_class(rows):
     return [row for row in rows if row["label"] in (0, 1)]
 

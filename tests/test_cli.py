@@ -4,9 +4,11 @@ from linksieve import cli
 from linksieve.operators.model import LinearModel
 from linksieve.plans.label_store import LabelStore
 from linksieve.plans.request_scoring import read_scores
+from linksieve.plans.training_set import TrainingSet
 from linksieve.queries import detectors_sql, streams_sql, upkeep_sql
 from linksieve.streaming.requests import Blocklist
-from tests.compare import assert_same_rows, run_sql
+from tests.bruteforce import with_class
+from tests.compare import assert_same_rows, load_rows, run_sql
 
 
 @pytest.fixture
@@ -33,8 +35,12 @@ def test_train_then_score_in_batch_and_as_a_stream(spark, run, tiny_data, tmp_pa
     assert_same_rows(blocklist.read(), run_sql(streams_sql.BLOCKLIST, tiny_data))
 
 
-def test_prepare_then_hold_out(run, tiny_data, tmp_path):
-    assert "n_total" in run(f"prepare --data {tiny_data} --output {tmp_path}/set")
+def test_prepare_then_hold_out(spark, run, tiny_data, tmp_path):
+    options = "--benign-rate 1 --vocabulary-size 20"
+    assert "n_total" in run(f"prepare --data {tiny_data} --output {tmp_path}/set {options}")
+    examples = TrainingSet.load(spark, f"{tmp_path}/set").examples
+    assert examples.rows.count() == len(with_class(load_rows(tiny_data, "labeled_urls")))
+    assert len(examples.featurizer.terms) == 20
     holdout = f"holdout --training-set {tmp_path}/set --learner linear_svm --output {tmp_path}/svm"
     assert "accuracy" in run(holdout)
 

@@ -1,5 +1,6 @@
 import math
 from datetime import UTC, date, datetime
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -86,6 +87,17 @@ def test_well_formed_lines(spark):
     assert_maps(spark, csv_fields.is_well_formed(F.col("x")), cases)
 
 
+def test_every_short_line_is_split_like_a_plain_parser_does(spark):
+    lines = ["".join(chars) for n in range(2, 7) for chars in product('a," \\', repeat=n)]
+    well_formed = evaluate(spark, csv_fields.is_well_formed(F.col("x")), lines)
+    split = evaluate(spark, csv_fields.split_fields(F.col("x")), lines)
+    for line, accepted, fields in zip(lines, well_formed, split, strict=True):
+        expected, quoting = bruteforce.split_line(line)
+        assert accepted == (quoting == "sound" and len(expected) == 2), line
+        if accepted:
+            assert [field or "" for field in fields.values()] == expected, line
+
+
 def test_field_types(spark):
     cases = {
         "-7": "int",
