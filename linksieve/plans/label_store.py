@@ -10,6 +10,10 @@ from linksieve.sources.stores import AppendTable, KeyedTable
 from linksieve.sources.tables import SCHEMAS
 
 
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("removed")).select("url_id", "url", "label", "feed", "update_id")
+
+
 class LabelStore:
     """Labeled URLs by ``url_id``. The import is version 0, and each merge with news adds one.
 
@@ -53,8 +57,7 @@ class LabelStore:
 
     def read(self, version: int | None = None) -> DataFrame:
         """``url_id, url, label, feed, update_id``; the last is null for an untouched row."""
-        present = self._rows.read(version).where(~F.col("removed"))
-        return present.select("url_id", "url", "label", "feed", "update_id")
+        return _present(self._rows.read(version))
 
     def quarantine(self) -> DataFrame:
         """Each invalid update, once."""
@@ -62,10 +65,9 @@ class LabelStore:
 
     def difference(self, old: int, new: int) -> DataFrame:
         """The rows that changed between two versions: ``sign`` -1 as they were, 1 as they are."""
-        touched = self._rows.changed_keys(old, new)
-        before = self.read(old).withColumn("sign", F.lit(-1))
-        after = self.read(new).withColumn("sign", F.lit(1))
-        return before.union(after).join(touched, "url_id", "left_semi")
+        changes = self._rows.changes(old, new)
+        before = self.read(old).join(changes, "url_id", "left_semi").withColumn("sign", F.lit(-1))
+        return before.union(_present(changes).withColumn("sign", F.lit(1)))
 
     def _new_invalid(self, updates: DataFrame) -> DataFrame:
         invalid = updates.where(~decisions.is_valid()).distinct()

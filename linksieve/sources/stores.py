@@ -92,15 +92,12 @@ class KeyedTable:
         if not changes:
             return base
         changed = self._changes.read_numbered(changes)
-        values = [name for name in base.columns if name not in self._key]
-        latest = changed.groupBy(*self._key).agg(F.max_by(F.struct(*values), "batch").alias("row"))
-        untouched = self._match(base, changed, "left_anti")
-        return untouched.unionByName(latest.select(*self._key, "row.*"))
+        return self._match(base, changed, "left_anti").unionByName(self._latest(changed))
 
-    def changed_keys(self, after: int, through: int) -> DataFrame:
-        """The keys written by the batches in ``(after, through]``, once for each write."""
+    def changes(self, after: int, through: int) -> DataFrame:
+        """The rows written since an existing batch, as they were after batch ``through``."""
         batches = [batch for batch in self._changes.batches() if after < batch <= through]
-        return self._changes.read(batches).select(*self._key)
+        return self._latest(self._changes.read_numbered(batches))
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace rows, which must not hold a key twice."""
@@ -137,6 +134,11 @@ class KeyedTable:
         start = max(snapshot, default=-1)
         return snapshot, [batch for batch in self._changes.batches() if start < batch <= as_of]
 
+    def _latest(self, changed: DataFrame) -> DataFrame:
+        values = F.struct(*changed.drop("batch", *self._key).columns)
+        latest = changed.groupBy(*self._key).agg(F.max_by(values, "batch").alias("row"))
+        return latest.select(*self._key, "row.*")
+
     def _match(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         same_key = [F.col(f"rows.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in self._key]
         return rows.alias("rows").join(others.select(*self._key).alias("keys"), same_key, how)
