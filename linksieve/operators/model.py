@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linksieve.functions.labels import is_malicious
@@ -68,7 +68,7 @@ class LinearModel:
             files.write_json(spark, summary, f"{draft}/summary.json")
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``margin``, ``prediction`` and ``probability`` to a table or stream of ``url``s."""
+        """Add ``margin``, ``prediction`` and ``probability`` to a table or stream of URLs."""
         return self.score_features(self.featurizer.with_features(rows)).drop("features")
 
     def score_features(self, featurized: DataFrame) -> DataFrame:

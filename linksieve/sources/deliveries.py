@@ -1,42 +1,49 @@
-"""Read a folder of delivered ``url,label`` CSV files.
+"""Read a folder of delivered ``url,label`` CSV files, large ones in parallel splits.
 
-A delivery is one file, or a ``file_name=<name>`` folder of part files that each have a header,
-as Spark writes a partitioned table. Large files are read in parallel splits.
+A delivery is usually one file, and its ``file_name`` is its path inside the folder. It may also be
+a ``file_name=<name>`` subfolder of parts with a header each, as Spark writes a partitioned table.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linksieve.functions.csv_fields import CSV_OPTIONS, parse_label
-from linksieve.sources.files import stage
+from linksieve.sources import files
 from linksieve.sources.tables import file_stream
 
 _PARTITION_MARK = "/file_name="
 
 
-def _percent_decoded(text: Column) -> Column:
-    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _relative_uri(spark: SparkSession, path: str) -> Column:
+    """Where a scanned row's file lies below the folder, percent-encoded and after a slash."""
+    folder = files.parent(spark, path) if files.is_file(spark, path) else path
+    uri = F.col("_metadata.file_path")
+    prefix = F.substring_index(uri, "/", files.qualified(spark, folder).count("/") + 1)
+    return F.substr(uri, F.length(prefix) + 1)
 
 
-def _file_name(uri: Column) -> Column:
-    """The delivery that a file belongs to. Partition values are escaped once more than URIs."""
-    folder = F.substring_index(F.substring_index(uri, _PARTITION_MARK, -1), "/", 1)
-    value = _percent_decoded(folder)
-    return (
-        F.when(uri.contains(_PARTITION_MARK), F.coalesce(_percent_decoded(value), value))
-        .otherwise(_percent_decoded(F.substring_index(uri, "/", -1)))
-        .alias("file_name")
-    )
+def _percent_decoded(text: Column) -> Column:
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _part(uri: Column) -> Column:
-    return _percent_decoded(F.regexp_extract(uri, f"{_PARTITION_MARK}[^/]*/(.*)", 1)).alias("part")
+def _names(relative_uri: Column) -> dict[str, Column]:
+    """A file's ``file_name``, and its ``part``, which is empty unless the delivery has parts."""
+    in_parts = relative_uri.contains(_PARTITION_MARK)
+    path = _percent_decoded(F.substr(relative_uri, F.lit(2)))
+    after_mark = F.substring_index(relative_uri, _PARTITION_MARK, -1)
+    escaped_value = _percent_decoded(F.substring_index(after_mark, "/", 1))
+    partition_value = F.coalesce(_percent_decoded(escaped_value), escaped_value)
+    return {
+        "file_name": F.when(in_parts, partition_value).otherwise(path),
+        "part": F.when(in_parts, path).otherwise(""),
+    }
 
 
 def _read_fields(spark: SparkSession, path: str, names: list[str], header: bool) -> DataFrame:
     reader = spark.read.options(**CSV_OPTIONS, header=header, recursiveFileLookup=True)
     fields = reader.schema(", ".join(f"{name} string" for name in names)).csv(path)
-    return fields.select(_file_name(F.col("_metadata.file_path")), *names)
+    located = fields.withColumn("uri", _relative_uri(spark, path))
+    return located.withColumns(_names(F.col("uri"))).select("file_name", *names)
 
 
 def _url_and_label_places(spark: SparkSession, path: str) -> tuple[int, int]:
@@ -65,9 +72,9 @@ def read_labeled(spark: SparkSession, path: str) -> DataFrame:
     return records.select("file_name", "url", parse_label(F.col("label")).alias("label"))
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def _with_origin(text: DataFrame, folder: str) -> DataFrame:
     return text.select(
-        F.col("_metadata.file_path").alias("uri"),
+        _relative_uri(text.sparkSession, folder).alias("uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )
@@ -75,33 +82,27 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file with its place, as :func:`number_lines` gives it."""
-    return number_lines(_with_origin(spark.read.text(folder, recursiveFileLookup=True)))
+    return number_lines(_with_origin(spark.read.text(folder, recursiveFileLookup=True), folder))
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of files as they arrive. Pass each micro-batch to :func:`number_lines`."""
-    return _with_origin(file_stream(spark).text(folder, recursiveFileLookup=True))
+    return _with_origin(file_stream(spark).text(folder, recursiveFileLookup=True), folder)
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
     """``file_name, part, line_no, line`` for lines that come straight from a file scan.
 
-    ``line_no`` counts from 1 in each file, and ``part`` is empty unless the delivery came in
-    parts. A task reads a split in order, so the lines of a split get consecutive ids, and the
-    sizes of the earlier splits turn these into line numbers. No task has to see a whole file.
+    ``line_no`` counts from 1 in each file. A task reads a split in order, also when it is retried,
+    so the lines of a split get consecutive ids, and the sizes of the earlier splits turn these
+    into line numbers. No task has to see a whole file.
     """
     lines = scanned.withColumn("id", F.monotonically_increasing_id())
     splits = lines.groupBy("uri", "split_start").agg(
         F.max("id").alias("last_id"), F.count("*").alias("n_lines")
     )
     last_line_no = F.sum("n_lines").over(Window.partitionBy("uri").orderBy("split_start"))
-    shifts = splits.select(
-        "uri",
-        "split_start",
-        _file_name(F.col("uri")),
-        _part(F.col("uri")),
-        (last_line_no - F.col("last_id")).alias("shift"),
-    )
-    return lines.join(stage(shifts, "file-splits"), ["uri", "split_start"], "left").select(
+    shifts = splits.withColumns(_names(F.col("uri")) | {"shift": last_line_no - F.col("last_id")})
+    return lines.join(files.stage(shifts, "file-splits"), ["uri", "split_start"], "left").select(
         "file_name", "part", (F.col("id") + F.col("shift")).alias("line_no"), "line"
     )

@@ -39,6 +39,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in absolute form, with its scheme and without a trailing slash."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
+
+
+def parent(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).getParent().toString()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
     file_system, location = _locate(spark, path)
@@ -99,8 +110,7 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """A draft to write to, which becomes ``path`` if the block ends without an error."""
     require_absent(spark, path)
-    file_system, location = _locate(spark, path)
-    with draft_in(spark, file_system.makeQualified(location).getParent().toString()) as draft:
+    with draft_in(spark, parent(spark, path)) as draft:
         yield draft
         publish(spark, draft, path)
 

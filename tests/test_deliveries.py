@@ -131,6 +131,17 @@ def test_loading_resumes_without_losing_or_repeating_lines(spark, inbox, tmp_pat
     assert ("later.csv", "", 4, "malformed", "oops") in quarantined
 
 
+def test_files_of_one_name_in_different_folders_are_different_deliveries(spark, tmp_path):
+    store = DeliveryStore(spark, f"{tmp_path}/store")
+    for month in ("2025 01", "2025 02"):
+        folder = tmp_path / "in box" / month
+        folder.mkdir(parents=True)
+        (folder / "urls.csv").write_text("url,label\na.example,1\n")
+        store.load(deliveries.read_lines(spark, f"{tmp_path}/in box/"))
+    names = sorted(row.file_name for row in store.accepted().collect())
+    assert names == ["2025 01/urls.csv", "2025 02/urls.csv"]
+
+
 def test_a_file_that_has_grown_adds_only_its_new_lines(spark, inbox, tmp_path):
     store = DeliveryStore(spark, f"{tmp_path}/store")
     for text in ("url,label\na.example,1\n", "url,label\na.example,1\nb.example,0\n"):
