@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,7 +37,10 @@ def map_concurrently(
     """
     pool = ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_JOBS_SETTING, "8")))
     try:
-        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        calls = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [call.result() for call in calls]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -69,6 +69,7 @@ def compare_penalties(
     return fits.join(areas, "grid_index", "left")
 
 
+@files.scratch_scope()
 def tune_threshold(model: LinearModel, examples: Examples) -> LinearModel:
     """The model, set to flag from the probability that gives its best F1 on the examples."""
     if not model.gives_log_odds:
@@ -146,6 +147,7 @@ def cross_validate(examples: Examples, candidates: Sequence[Learner], folder: st
     return Search(candidates, mean_aucs, best_index, candidates[best_index].fit(examples))
 
 
+@files.scratch_scope()
 def search_penalties(labeled: DataFrame, key: str, folder: str) -> Search:
     """Cross-validate the default penalty grid on labeled URLs, with folds drawn from ``key``."""
     with Examples.from_urls(sampling.with_fold(labeled, key), ["fold"]).cached() as examples:

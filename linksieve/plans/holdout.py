@@ -40,6 +40,7 @@ def surest_benign(scored: DataFrame) -> DataFrame:
     return listed.select("row_no", url, "label", "prediction", "margin")
 
 
+@files.scratch_scope()
 def run_holdout(data: TrainingSet, learner: Learner, folder: str) -> None:
     """Train on a prepared set and write ``predictions``, ``report`` and ``surest_benign``."""
     spark = data.examples.rows.sparkSession

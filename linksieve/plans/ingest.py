@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linksieve.operators.validation import after_header, check_lines, is_accepted
-from linksieve.sources.files import stage
+from linksieve.sources.files import scratch_scope, stage
 from linksieve.sources.stores import AppendTable
 
 _FILE = ["file_name", "part"]
@@ -27,6 +27,7 @@ class DeliveryStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._table = AppendTable(spark, folder, _SCHEMA, partition_by=["status"])
 
+    @scratch_scope()
     def load(self, lines: DataFrame) -> None:
         """Check and store those of the ``file_name, line_no, line`` rows that are not stored yet.
 

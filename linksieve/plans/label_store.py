@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linksieve.operators import decisions
 from linksieve.operators.skew import sparse_lookup
-from linksieve.sources.files import cached
+from linksieve.sources.files import cached, scratch_scope
 from linksieve.sources.stores import AppendTable, KeyedTable
 from linksieve.sources.tables import SCHEMAS
 
@@ -43,6 +43,7 @@ class LabelStore:
         )
         self._rows.upsert(undecided, 0)
 
+    @scratch_scope()
     def merge(self, updates: DataFrame) -> None:
         """Apply the valid updates that beat the stored decision, and quarantine invalid ones."""
         version = self.version()

@@ -39,6 +39,7 @@ class _LoggedDay(NamedTuple):
         return f"{self.partition}/logged={self.n_rows}"
 
 
+@files.scratch_scope()
 def train_model(labeled: DataFrame, learner: Learner, model_folder: str) -> None:
     """Fit features and a model on all rows labeled 0 or 1, and save both."""
     files.require_absent(labeled.sparkSession, model_folder)

@@ -56,6 +56,7 @@ class Retraining:
         self.labels.merge(updates)
         self.deliveries.load(lines)
 
+    @files.scratch_scope()
     def retrain(
         self,
         audit: DataFrame,

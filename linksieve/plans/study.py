@@ -103,6 +103,7 @@ def _test_all(data: TrainingSet, fits: Sequence[_Fit]) -> DataFrame:
     return files.stage(report.join(penalties, "model").coalesce(1), "report")
 
 
+@files.scratch_scope()
 def run_study(
     spark: SparkSession,
     input_folder: str,

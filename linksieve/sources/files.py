@@ -175,7 +175,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that a block makes when it ends, as endless jobs must."""
+    """Remove the scratch folders that a block or a decorated function makes, when it ends."""
     with ExitStack() as scope:
         scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
         yield

@@ -182,6 +182,22 @@ def _scans(rng):
     return [*rows, (-1, FIRST_URL_ID, "scoreless", 1, None, 1, START)]
 
 
+def with_instants(tables, instants):
+    """The tables with their event times taken from ``instants``. Copies of a row stay copies."""
+    columns = {
+        "labeled_urls": "added_at",
+        "url_requests": "requested_at",
+        "detector_scores": "scored_at",
+    }
+    changed = {}
+    for name, column in columns.items():
+        rows = tables[name]
+        times = [instants[key % len(instants)] for key in rows[0].to_pylist()]
+        place = rows.schema.get_field_index(column)
+        changed[name] = rows.set_column(place, column, pa.array(times, _ARROW_TYPES["timestamp"]))
+    return tables | changed
+
+
 def build_tables():
     rng = random.Random(0)
     bags = [None, [], [None], ["", "", " "], ["", "a", "A", None], ["ａ", "\U0001f381"]] * 2

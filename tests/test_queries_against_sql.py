@@ -18,6 +18,7 @@ from linksieve.queries import (
     upkeep,
     upkeep_sql,
 )
+from tests import odd_rows
 from tests.compare import assert_same_rows, run_sql
 
 STATEMENTS = {
@@ -116,6 +117,23 @@ def test_query_matches_sql_with_an_empty_vocabulary(spark, query, termless_data)
     assert_matches_sql(spark, query, termless_data)
 
 
+@pytest.mark.parametrize("years", [[None], [1, 1582, 1969, 2025, 9999]], ids=["none", "distant"])
+def test_queries_match_sql_with_unusual_times(run_queries, tmp_path, years):
+    instants = [year and odd_rows.START.replace(year=year) for year in years]
+    tables = odd_rows.with_instants(odd_rows.build_tables(), instants)
+    folder = odd_rows.write_tables(tmp_path, tables)
+    by_time = [
+        bayes.weekly_backtest,
+        traffic.vocabulary_coverage,
+        streams.stream_flag_rate_by_hour,
+        streams.stream_blocklist,
+        streams.stream_confusion_by_day,
+        streams.stream_delayed_verdicts,
+    ]
+    for query, result in run_queries(by_time, folder).items():
+        assert_same_rows(result.result(), run_sql(STATEMENTS[query], folder))
+
+
 @pytest.mark.parametrize(
     "query",
     [
