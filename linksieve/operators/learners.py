@@ -85,7 +85,7 @@ class Examples:
 
 
 class Learner(Protocol):
-    """A way to fit a model. Its ``repr`` names all of its settings."""
+    """A way to fit a model. It is hashable, and its ``repr`` names all of its settings."""
 
     def fit(self, examples: Examples) -> LinearModel: ...
 

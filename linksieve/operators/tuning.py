@@ -1,9 +1,9 @@
 """Choose a model's penalty and threshold, in searches that can be stopped and resumed."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import chain, product
 from statistics import fmean
 
 import numpy as np
@@ -113,13 +113,14 @@ def _exact_auc(model: LinearModel, held_out: DataFrame) -> float:
     return evaluator.evaluate(model.score_features(held_out))
 
 
-def cross_validate(examples: Examples, candidates: Sequence[Learner], folder: str) -> Search:
-    """Find the candidate with the best mean held-out AUC over the examples' ``fold`` column.
+def mean_fold_aucs(
+    examples: Examples, candidates: Sequence[Learner], folder: str
+) -> dict[Learner, float | None]:
+    """Each candidate's mean held-out AUC over the examples' ``fold`` column.
 
-    A fold that lacks a class has no AUC and is left out of the mean. Ties go to the earlier
-    candidate. Each finished fit leaves its AUC in ``folder`` under a name derived from the
-    examples and the settings, so a repeated search skips what is done and never takes over a
-    result that belongs to other data.
+    A fold that lacks a class has no AUC and is left out of the mean. Each finished fit leaves its
+    AUC in ``folder`` under a name derived from the examples and the settings, so a repeated search
+    skips what is done and never takes over a result that belongs to other data.
     """
     spark = examples.rows.sparkSession
     folds = _describe_folds(examples)
@@ -139,14 +140,37 @@ def cross_validate(examples: Examples, candidates: Sequence[Learner], folder: st
 
     trials = list(product(candidates, testable))
     aucs = dict(zip(trials, map_concurrently(spark, held_out_auc, trials), strict=True))
-    mean_aucs = [
-        fmean(aucs[candidate, fold] for fold in testable) if testable else None
+    return {
+        candidate: fmean(aucs[candidate, fold] for fold in testable) if testable else None
         for candidate in candidates
-    ]
-    best_index = mean_aucs.index(max(mean_aucs)) if testable else 0
+    }
+
+
+def _refit_best(
+    examples: Examples, candidates: Sequence[Learner], aucs: Mapping[Learner, float | None]
+) -> Search:
+    mean_aucs = [aucs[candidate] for candidate in candidates]
+    best_index = 0 if None in mean_aucs else mean_aucs.index(max(mean_aucs))
     return Search(candidates, mean_aucs, best_index, candidates[best_index].fit(examples))
 
 
+def cross_validate(examples: Examples, candidates: Sequence[Learner], folder: str) -> Search:
+    """Refit the candidate that does best in :func:`mean_fold_aucs`; the earlier one on a tie."""
+    return _refit_best(examples, candidates, mean_fold_aucs(examples, candidates, folder))
+
+
+def cross_validate_each(
+    examples: Examples, families: Mapping[str, Sequence[Learner]], folder: str
+) -> dict[str, Search]:
+    """:func:`cross_validate` for each family of candidates, with all fits sharing one queue."""
+    aucs = mean_fold_aucs(examples, list(dict.fromkeys(chain(*families.values()))), folder)
+
+    def finish(name: str) -> tuple[str, Search]:
+        return name, _refit_best(examples, families[name], aucs)
+
+    return dict(map_concurrently(examples.rows.sparkSession, finish, families))
+
+
 @files.scratch_scope()
 def search_penalties(labeled: DataFrame, key: str, folder: str) -> Search:
     """Cross-validate the default penalty grid on labeled URLs, with folds drawn from ``key``."""

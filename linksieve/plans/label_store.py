@@ -15,7 +15,7 @@ def _present(rows: DataFrame) -> DataFrame:
 
 
 class LabelStore:
-    """Labeled URLs by ``url_id``. The import is version 0, and each merge with news adds one.
+    """Labeled URLs by ``url_id``. The import is version 0; a merge that changes rows adds one.
 
     A row remembers the decision that wrote it, and a removed row stays as a tombstone. Updates can
     therefore be merged in any order, in any number of runs and any number of times.

@@ -21,10 +21,11 @@ from linksieve.sources import files
 from linksieve.sources.stores import AppendTable
 from linksieve.sources.tables import literal_table
 
+# The candidates of each classifier. The slowest to fit come first, so that they do not run last.
 FAMILIES = {
+    "linear_svm": [LinearSvm(reg_param) for reg_param in tuning.REG_PARAMS],
     "logreg": tuning.penalty_grid(),
     "naive_bayes": [NaiveBayes(smoothing) for smoothing in (0.1, 1.0, 10.0)],
-    "linear_svm": [LinearSvm(reg_param) for reg_param in tuning.REG_PARAMS],
 }
 TUNING_FOLDS = 3
 
@@ -70,7 +71,8 @@ class Retraining:
         """
         require_both_classes(profiling.class_balance(audit).first(), "the audit set")
         examples = self._examples()
-        searches = self._tune(examples, families)
+        with examples.cached() as cached:
+            searches = tuning.cross_validate_each(cached, families, self._search_folder)
         challengers = {name: search.model for name, search in searches.items()}
 
         measured = self._audit(audit, examples, challengers)
@@ -91,15 +93,6 @@ class Retraining:
         labeled = profiling.stack(self.labels.read(), self.deliveries.accepted())
         return Examples.from_urls(sampling.with_fold(labeled, "url", TUNING_FOLDS), ["fold"])
 
-    def _tune(
-        self, examples: Examples, families: Mapping[str, Sequence[Learner]]
-    ) -> dict[str, tuning.Search]:
-        with examples.cached() as cached:
-            return {
-                name: tuning.cross_validate(cached, candidates, self._search_folder)
-                for name, candidates in families.items()
-            }
-
     def _audit(
         self, audit: DataFrame, examples: Examples, challengers: Mapping[str, LinearModel]
     ) -> DataFrame:
