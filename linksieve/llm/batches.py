@@ -98,22 +98,3 @@ def mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
-
-
-class WordMemo(dict):
-    """The results of a function of a word, remembered within a bounded amount of memory."""
-
-    MAX_WORDS = 650_000
-    MAX_WORD_BYTES = 48
-
-    def __init__(self, compute: Callable[[str], Any]):
-        super().__init__()
-        self._compute = compute
-
-    def __missing__(self, word: bytes) -> Any:
-        result = self._compute(word.decode(errors="replace"))
-        if len(word) <= self.MAX_WORD_BYTES:
-            if len(self) >= self.MAX_WORDS:
-                self.clear()
-            self[word] = result
-        return result

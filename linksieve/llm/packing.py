@@ -5,20 +5,20 @@ which has one entry per possible length however large the corpus is, and each pi
 place from its rank among the pieces of its length. The result is that of one global best fit.
 """
 
-from array import array
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from linksieve.llm.batches import Columns, WordMemo, map_batches, ramps, text_slices, utf8
+from linksieve.llm.batches import Columns, map_batches, ramps, text_slices
 from linksieve.llm.bins import Pattern, plan_bins
 from linksieve.llm.corpus import keyed_texts
+from linksieve.llm.encoding import text_encoder
 from linksieve.llm.running import RunningTotals
 from linksieve.sources.files import stage
 from linksieve.sources.tables import literal_table
@@ -26,7 +26,6 @@ from linksieve.sources.tables import literal_table
 SEQUENCE_LENGTH = 2048
 
 _BYTES_PER_ID = 4
-_SPACING_PROBE = " Some words,\tspaced  in 7\r\n\n8 ways .\v. 'em\fall "
 
 
 def cut_pieces(
@@ -41,10 +40,11 @@ def cut_pieces(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encode, end = _encoder(Tokenizer.from_str(definition)), array("I", [end_id]).tobytes()
+        encode, end = text_encoder(definition), np.uint32(end_id).tobytes()
         step = _BYTES_PER_ID * capacity
         for batch in text_slices(batches):
-            encoded = [encode(text) + end for text in utf8(batch["text"])]
+            all_ids, offsets = encode(batch["text"])
+            encoded = [all_ids[start:stop].tobytes() + end for start, stop in pairwise(offsets)]
             pieces = [ids[at : at + step] for ids in encoded for at in range(0, len(ids), step)]
             n_pieces = np.array([(len(ids) + step - 1) // step for ids in encoded])
             yield {
@@ -94,20 +94,6 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
-def _encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
-    """Text to ids. A tokenizer that drops white space is asked only once for each word."""
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(text: str) -> bytes:
-        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    if encode(_SPACING_PROBE) != b"".join(map(encode, _SPACING_PROBE.split())):
-        return lambda text: encode(text.decode(errors="replace"))
-    known = WordMemo(encode)
-    return lambda text: b"".join(map(known.__getitem__, text.split()))
-
-
 def _slots(spark: SparkSession, patterns: Sequence[Pattern]) -> DataFrame:
     """A row for each run of each pattern, with the ranks of the pieces that fill it."""
     rows, n_placed, n_sequences = [], Counter(), 0

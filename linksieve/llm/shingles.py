@@ -5,6 +5,7 @@ compared by hash, so two different ones pass for equal with a chance of about 2^
 """
 
 from fractions import Fraction
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -49,20 +50,19 @@ class ShingleSets(NamedTuple):
 class Words:
     """The words of some texts, numbered through. Text ``i`` has those from ``offsets[i]`` on."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, fold_case: bool = True):
         encoded = utf8(texts)
-        self._data = np.frombuffer(b"\n".join([b"", *encoded, b" " * 8]).lower(), np.uint8)
+        self._joined = b"\n".join([b"", *encoded, b" " * 8])
+        self._data = np.frombuffer(self._joined.lower() if fold_case else self._joined, np.uint8)
         blank = (self._data == 0x20) | ((self._data >= 0x09) & (self._data <= 0x0D))
         edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
         self._starts, self._ends = edges[::2].copy(), edges[1::2].copy()
         self._text_starts = offsets_of(np.array([len(text) + 1 for text in encoded])) + 1
         self.offsets = np.searchsorted(self._starts, self._text_starts)
 
-        n_words = len(self._starts)
-        self._sums = _running_sums(self._word_hashes() * _powers(_BASE, n_words))
-        self._inverse_powers = _powers(_INVERSE_BASE, n_words)
-
-    def _word_hashes(self) -> np.ndarray:
+    @cached_property
+    def word_hashes(self) -> np.ndarray:
+        """A hash of each word, summed up from its cells of eight bytes."""
         n_cells = (self._ends - self._starts + 7) // 8
         skipped = 8 * ramps(n_cells)
         places = np.repeat(self._starts, n_cells) + skipped
@@ -72,6 +72,11 @@ class Words:
         placed = mix(mix(cells) + (skipped + n_bytes).view(np.uint64))
         return np.diff(_running_sums(placed)[offsets_of(n_cells)])
 
+    def spell(self, numbers: np.ndarray) -> list[str]:
+        """The words that have the given numbers."""
+        spans = zip(self._starts[numbers].tolist(), self._ends[numbers].tolist(), strict=True)
+        return [self._joined[start:end].decode(errors="replace") for start, end in spans]
+
     def line_offsets(self) -> np.ndarray:
         """Like ``offsets``, for the lines of all texts."""
         return np.searchsorted(self._starts, np.flatnonzero(self._data == 0x0A))
@@ -84,7 +89,9 @@ class Words:
 
     def hashes(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A polynomial hash of each non-empty range of words."""
-        return mix((self._sums[ends] - self._sums[firsts]) * self._inverse_powers[firsts])
+        n_words = len(self._starts)
+        sums = _running_sums(self.word_hashes * _powers(_BASE, n_words))
+        return mix((sums[ends] - sums[firsts]) * _powers(_INVERSE_BASE, n_words)[firsts])
 
     def shingles(self, firsts: np.ndarray, ends: np.ndarray, width: int) -> ShingleSets:
         """The shingle set of each range of words. A range shorter than ``width`` is one shingle."""

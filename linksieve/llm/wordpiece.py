@@ -15,15 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from linksieve.llm.batches import Columns, WordMemo, map_batches, text_slices, utf8
+from linksieve.llm.batches import Columns, map_batches, offsets_of, text_slices
 from linksieve.llm.corpus import keyed_texts
+from linksieve.llm.word_cache import WordCache
 
 CONTINUATION = "##"
 
 _WORD_START, _INSIDE_WORD = 0, 1
 _LETTERS_OR_ONE_SIGN = re.compile(r"[^\W_]+|\S")
-# A word's two counts share one integer, so that one sum adds up both.
-_ONE_UNKNOWN = 2**32
 
 
 class LongestMatchAutomaton:
@@ -98,21 +97,20 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     """
     automaton = LongestMatchAutomaton(vocabulary)
 
-    def count_word(word: str) -> int:
-        parts = _LETTERS_OR_ONE_SIGN.findall(word)
-        return sum(automaton.count(part) or _ONE_UNKNOWN + 1 for part in parts)
+    def tokens_and_unknowns(word: str) -> tuple[int, int]:
+        counts = [automaton.count(part) for part in _LETTERS_OR_ONE_SIGN.findall(word)]
+        return sum(n_pieces or 1 for n_pieces in counts), counts.count(None)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        known = WordMemo(count_word)
+        count_words = WordCache(tokens_and_unknowns)
         for batch in text_slices(batches):
-            texts = [text.split() for text in utf8(batch["text"])]
-            sums = [sum(map(known.__getitem__, words)) for words in texts]
-            n_unknown, n_tokens = np.divmod(sums, _ONE_UNKNOWN)
+            pairs, offsets = count_words(batch["text"])
+            word_offsets = offsets // 2
             yield {
                 "doc_id": batch["doc_id"],
-                "n_words": list(map(len, texts)),
-                "n_tokens": n_tokens,
-                "n_unknown": n_unknown,
+                "n_words": np.diff(word_offsets),
+                "n_tokens": np.diff(offsets_of(pairs[0::2])[word_offsets]),
+                "n_unknown": np.diff(offsets_of(pairs[1::2])[word_offsets]),
             }
 
     schema = "doc_id long, n_words long, n_tokens long, n_unknown long"
