@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linksieve.llm.corpus import join_summary
 from linksieve.sources.files import stage
 
 
@@ -29,13 +30,13 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link down to that end's own lowest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    moved = links.join(onward, "root", "left")
+    moved = join_summary(links, onward, "root", "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node and all its lower neighbours on the lowest of them."""
-    joined = links.join(_lowest_neighbours(links), "node")
+    joined = join_summary(links, _lowest_neighbours(links), "node")
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return joined.select(node.alias("node"), F.col("lowest").alias("root")).distinct()
 

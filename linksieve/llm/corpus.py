@@ -53,6 +53,16 @@ def join_rows(rows: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame
     return rows.join(facts, same_row, how).drop("fact_id", "fact_hash")
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by the same integer key, so that a hot key can be split.
+
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle.
+    Joining on the key's complement keeps the aggregate from reusing its own.
+    """
+    same_key = F.bitwise_not(key) == F.bitwise_not("summary_key")
+    return rows.join(summary.withColumnRenamed(key, "summary_key"), same_key, how).drop("summary_key")
+
+
 def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
     """Join facts to documents. These sit in the struct ``doc``, so no column name can clash."""
     return join_rows(docs.select(*row_key(), F.struct("*").alias("doc")), facts, how)

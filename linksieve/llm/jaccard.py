@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linksieve.llm.batches import Columns, map_texts, mix, run_bounds
-from linksieve.llm.corpus import ROW_KEY, attach, join_rows, keyed_texts, workspace
+from linksieve.llm.corpus import ROW_KEY, attach, join_rows, join_summary, keyed_texts, workspace
 from linksieve.llm.linking import link_buckets
 from linksieve.llm.postings import shared_postings
 from linksieve.llm.shingles import ShingleSets, Similarity, text_shingles
@@ -55,7 +55,7 @@ def near_copy_components(docs: DataFrame, similarity: Similarity = Similarity())
         groups = labeled.groupBy("component").agg(
             F.min("first").alias("first"), F.sum("n_rows").alias("component_size")
         )
-        by_set = labeled.select("set_id", "component").join(groups, "component")
+        by_set = join_summary(labeled.select("set_id", "component"), groups, "component")
         has_first_id = F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
         return keep(
             salted_lookup(rows, by_set, ["set_id"], spread_by="row_hash").select(
@@ -102,7 +102,7 @@ def _rarest_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
     suspects = stage(suspects.where(F.size("keys") > F.col("n_spare")), "suspects")
 
     postings = suspects.select(*by_set, F.explode("keys").alias("key"))
-    counted = postings.join(postings.groupBy("key").count(), "key")
+    counted = join_summary(postings, postings.groupBy("key").count(), "key")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "key")))
     rarest = F.slice(by_rarity, 1, F.size(by_rarity) - F.col("n_spare"))
     keys = F.filter(rarest, lambda block: block["count"] > 1)["key"]

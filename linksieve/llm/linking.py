@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from linksieve.llm.batches import Columns, map_batches, map_texts, run_bounds, whole_groups
 from linksieve.llm.components import connected_components
+from linksieve.llm.corpus import join_summary
 from linksieve.llm.shingles import ShingleSets, Similarity, text_shingles
 from linksieve.sources.files import stage
 
@@ -41,7 +42,7 @@ def link_buckets(
     members = stage(_neighbourhoods(stage(buckets, "buckets")), "neighbourhoods")
     texts = texts_of(members.select("set_id").distinct()).dropDuplicates(["set_id"])
     sets = stage(_shingle_sets(texts, similarity.width), "sets")
-    members = members.join(members.groupBy("pivot").agg(_chunks(F.sum("load"))), "pivot")
+    members = join_summary(members, members.groupBy("pivot").agg(_chunks(F.sum("load"))), "pivot")
 
     links = connected_components(_check_tiles(_chunk_tiles(members), sets, similarity))
     stray_tiles = stage(_stray_tiles(members.where(F.col("n_chunks") > 1), links), "strays")
@@ -60,7 +61,7 @@ def _neighbourhoods(buckets: DataFrame) -> DataFrame:
     pivots = postings.groupBy("key").agg(
         F.max_by("set_id", "standing").alias("pivot"), F.count("*").alias("n_sets")
     )
-    met = postings.join(pivots.where(F.col("n_sets") > 1), "key")
+    met = join_summary(postings, pivots.where(F.col("n_sets") > 1), "key")
     return met.select("pivot", "set_id", "load").distinct()
 
 
@@ -106,7 +107,7 @@ def _stray_tiles(members: DataFrame, links: DataFrame) -> DataFrame:
         F.max(F.struct("load", "component"))["component"].alias("largest"),
         _chunks(F.sum("load") - F.max("load"), "n_stray_chunks"),
     )
-    members = members.join(divided.where(F.col("n_stray_chunks") > 0), "pivot")
+    members = join_summary(members, divided.where(F.col("n_stray_chunks") > 0), "pivot")
     strays = members.where(F.col("component") != F.col("largest"))
 
     def place(sets: DataFrame, rows: Column, columns: Column, as_probes: bool) -> DataFrame:
