@@ -33,7 +33,7 @@ from linksieve.queries import (
     upkeep,
 )
 from linksieve.sources import deliveries, files
-from linksieve.sources.tables import read_table, read_urls, stream_table
+from linksieve.sources.tables import read_table, stream_table
 from linksieve.streaming.decisions import LatestDecisions
 from linksieve.streaming.deliveries import DeliveryIntake
 from linksieve.streaming.online import OnlineTraining
@@ -101,7 +101,7 @@ def _study(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _prepare(spark: SparkSession, args: Arguments) -> DataFrame:
     """Undersample, featurize and split the labeled URLs."""
-    labeled = read_urls(spark, args.data, "labeled_urls")
+    labeled = read_table(spark, args.data, "labeled_urls")
     TrainingSet.prepare(labeled, args.output, _preparation(args, key="url_id"))
     return spark.read.parquet(f"{args.output}/counts")
 
@@ -114,7 +114,7 @@ def _holdout(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _tune(spark: SparkSession, args: Arguments) -> DataFrame:
     """Cross-validate logistic regression and save the winner to <output>/model."""
-    labeled = read_urls(spark, args.data, "labeled_urls")
+    labeled = read_table(spark, args.data, "labeled_urls")
     files.require_absent(spark, f"{args.output}/model")
     search = tuning.search_penalties(labeled, "url_id", f"{args.output}/search")
     search.model.save(spark, f"{args.output}/model")
@@ -123,7 +123,7 @@ def _tune(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Fit a classifier on all labeled URLs and save it."""
-    labeled = read_urls(spark, args.data, "labeled_urls")
+    labeled = read_table(spark, args.data, "labeled_urls")
     request_scoring.train_model(labeled, LEARNERS[args.learner], args.output)
 
 
@@ -133,7 +133,7 @@ def _model_folder(spark: SparkSession, args: Arguments) -> str:
 
 def _score(spark: SparkSession, args: Arguments) -> None:
     """Score the request log with a saved model, into one folder per day."""
-    requests = read_urls(spark, args.data, "url_requests")
+    requests = read_table(spark, args.data, "url_requests")
     request_scoring.score_requests(requests, _model_folder(spark, args), args.output)
 
 
@@ -168,7 +168,7 @@ def _retrain(spark: SparkSession, args: Arguments) -> DataFrame:
     job = Retraining(spark, args.store)
     tables = ("labeled_urls", "label_updates", "url_csv_lines")
     job.take_in(*[read_table(spark, args.data, table) for table in tables])
-    return job.retrain(read_urls(spark, args.data, "audit_urls"))
+    return job.retrain(read_table(spark, args.data, "audit_urls"))
 
 
 def _follow_files(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -12,11 +12,11 @@ from linksieve.plans import holdout
 from linksieve.plans.diagnostics import training_and_audit_auc
 from linksieve.plans.training_set import TrainingSet
 from linksieve.sources.files import scratch_folder
-from linksieve.sources.tables import read_urls
+from linksieve.sources.tables import read_table
 
 
 def _examples(spark: SparkSession, data_dir: str) -> Examples:
-    return Examples.from_urls(read_urls(spark, data_dir, "labeled_urls"))
+    return Examples.from_urls(read_table(spark, data_dir, "labeled_urls"))
 
 
 def _model_table(spark: SparkSession, model: LinearModel) -> DataFrame:
@@ -31,14 +31,14 @@ def _model_table(spark: SparkSession, model: LinearModel) -> DataFrame:
 
 def _run_holdout(spark: SparkSession, data_dir: str, learner: Learner, table: str) -> DataFrame:
     folder = scratch_folder(spark, "holdout")
-    labeled = read_urls(spark, data_dir, "labeled_urls")
+    labeled = read_table(spark, data_dir, "labeled_urls")
     data = TrainingSet.prepare(labeled, f"{folder}/training_set")
     holdout.run_holdout(data, learner, f"{folder}/results")
     return spark.read.parquet(f"{folder}/results/{table}")
 
 
 def _search_penalties(spark: SparkSession, data_dir: str, folder: str) -> tuning.Search:
-    labeled = read_urls(spark, data_dir, "labeled_urls")
+    labeled = read_table(spark, data_dir, "labeled_urls")
     return tuning.search_penalties(labeled, "url_id", folder or scratch_folder(spark, "search"))
 
 
@@ -50,7 +50,7 @@ def logreg_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def logreg_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The margin, probability and predicted class of each audited URL."""
     model = LogisticRegression().fit(_examples(spark, data_dir))
-    scored = model.score(read_urls(spark, data_dir, "audit_urls"))
+    scored = model.score(read_table(spark, data_dir, "audit_urls"))
     return scored.select("audit_id", "label", "margin", "probability", "prediction")
 
 
@@ -73,7 +73,7 @@ def logreg_surest_benign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of logistic regression on five different splits, and its mean."""
-    labeled = read_urls(spark, data_dir, "labeled_urls")
+    labeled = read_table(spark, data_dir, "labeled_urls")
     return holdout.repeated_holdout(labeled, LogisticRegression())
 
 
@@ -85,7 +85,7 @@ def linear_svm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_svm_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SVM's margin and predicted class of each audited URL."""
     model = LinearSvm().fit(_examples(spark, data_dir))
-    scored = model.score(read_urls(spark, data_dir, "audit_urls"))
+    scored = model.score(read_table(spark, data_dir, "audit_urls"))
     return scored.select("audit_id", "label", "margin", "prediction")
 
 
@@ -97,7 +97,7 @@ def linear_svm_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def param_grid_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and audit quality of the model under each of the nine penalties."""
-    audit = read_urls(spark, data_dir, "audit_urls")
+    audit = read_table(spark, data_dir, "audit_urls")
     return tuning.compare_penalties(_examples(spark, data_dir), tuning.penalty_grid(), audit)
 
 
@@ -109,7 +109,7 @@ def cross_validate(spark: SparkSession, data_dir: str, folder: str = "") -> Data
 def best_model_score(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The audited URLs as scored by the cross-validation winner, refitted on all labeled rows."""
     search = _search_penalties(spark, data_dir, folder)
-    return search.model.score(read_urls(spark, data_dir, "audit_urls")).select(
+    return search.model.score(read_table(spark, data_dir, "audit_urls")).select(
         "audit_id",
         "label",
         F.lit(search.best.reg_param).alias("reg_param"),
@@ -133,7 +133,7 @@ def training_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model's AUC on its training rows and on the audit. A gap means overfitting."""
     examples = _examples(spark, data_dir)
     model = LogisticRegression().fit(examples)
-    return training_and_audit_auc(model, examples, read_urls(spark, data_dir, "audit_urls"))
+    return training_and_audit_auc(model, examples, read_table(spark, data_dir, "audit_urls"))
 
 
 def logreg_training_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +147,6 @@ def tuned_threshold_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audited URLs, classified at the threshold with the best F1 on the training rows."""
     examples = _examples(spark, data_dir)
     model = tuning.tune_threshold(LogisticRegression().fit(examples), examples)
-    return model.score(read_urls(spark, data_dir, "audit_urls")).select(
+    return model.score(read_table(spark, data_dir, "audit_urls")).select(
         "audit_id", "label", "probability", F.lit(model.threshold).alias("threshold"), "prediction"
     )

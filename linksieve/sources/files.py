@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from linksieve.concurrency import map_concurrently, runs_locally
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
+# What Spark calls the partition of null or empty values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -50,12 +52,6 @@ def parent(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).getParent().toString()
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder has none."""
     file_system, location = _locate(spark, folder)

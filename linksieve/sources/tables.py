@@ -30,9 +30,7 @@ SCHEMAS = {
 }
 
 BYTES_PER_BATCH_SETTING = "spark.linksieve.bytesPerBatch"
-
-_MIN_BYTES_PER_TASK = 2**19
-_MAX_BYTES_TO_SPREAD = 2**24
+DEFAULT_BYTES_PER_BATCH = 32 * 2**30
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -44,11 +42,6 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
-def read_urls(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Like :func:`read_table`, for a table that is about to be tokenized."""
-    return _spread_if_small(read_table(spark, data_dir, table), table_path(data_dir, table))
-
-
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table as a stream, which picks up files as they are added to it."""
     path = table_path(data_dir, table)
@@ -58,34 +51,13 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return file_stream(spark).schema(SCHEMAS[table]).parquet(path)
 
 
-def stream_urls(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Like :func:`stream_table`, for a table that is about to be tokenized."""
-    stream, path = stream_table(spark, data_dir, table), table_path(data_dir, table)
-    can_grow = not files.is_file(spark, path)
-    return stream if can_grow else _spread_if_small(stream, path)
-
-
-def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Share a table of a few megabytes among the cores. Larger ones are not shuffled.
-
-    Spark scans such a table with very few tasks, and tokenizing costs far more than the shuffle.
-    """
-    spark = rows.sparkSession
-    n_bytes = files.size(spark, path)
-    n_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // _MIN_BYTES_PER_TASK)
-    if n_tasks < 2 or n_bytes > _MAX_BYTES_TO_SPREAD:
-        return rows
-    return rows.repartition(n_tasks)
-
-
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that works off a backlog in resumable steps, and takes files of any age.
 
-    A micro-batch is one full file split per core, unless ``spark.linksieve.bytesPerBatch`` says
+    A micro-batch is at most 32 GiB on any cluster, unless ``spark.linksieve.bytesPerBatch`` says
     otherwise. Left to itself, Spark would skip a file that is moved in with last week's date.
     """
-    one_split_per_core = 128 * 2**20 * spark.sparkContext.defaultParallelism
-    n_bytes = spark.conf.get(BYTES_PER_BATCH_SETTING, str(one_split_per_core))
+    n_bytes = spark.conf.get(BYTES_PER_BATCH_SETTING, str(DEFAULT_BYTES_PER_BATCH))
     return spark.readStream.options(maxBytesPerTrigger=n_bytes, maxFileAge="36500d")
 
 

@@ -7,10 +7,10 @@ import pytest
 from linksieve.queries import bayes, detectors, features, preparation, traffic, upkeep
 
 
-@pytest.fixture
-def plan_of(spark, small_data, capsys):
+@pytest.fixture(params=["small_data", "large_data"])
+def plan_of(spark, request, capsys):
     def explain(query):
-        query(spark, small_data).explain()
+        query(spark, request.getfixturevalue(request.param)).explain()
         return capsys.readouterr().out
 
     return explain
