@@ -1,26 +1,24 @@
-"""Read and check the two fields of a ``url,label`` line."""
+"""Read and check the fields of a CSV line.
+
+A field that opens with a double quote runs to the closing quote, or else to the end of the line.
+Inside it a backslash escapes a quote and nothing else; with ``escaped_backslashes`` it also escapes
+a backslash. There are no comment lines, and white space belongs to the field.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The dialect of delivered files. Inside double quotes a backslash escapes a quote and nothing
-# else. There are no comment lines, and white space belongs to the field.
-CSV_OPTIONS = {
-    "sep": ",",
-    "encoding": "UTF-8",
-    "quote": '"',
-    "escape": "\\",
-    "charToEscapeQuoteEscaping": "\0",
-    "mode": "PERMISSIVE",
-}
-
 # From narrowest to widest: each type can hold all values of the ones before it.
 FIELD_TYPES = ("int", "bigint", "double", "string")
 
 # The quantifiers are possessive, which keeps matching linear and off the stack on long lines.
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_FIELD = r'(?:"(?:[^"\\]++|\\"?+)*+"|(?!")[^,]*+)'
+_INSIDE_QUOTES = r'(?:[^"\\]++|\\"?+)*+'
+_INSIDE_QUOTES_WITH_BACKSLASHES = r'(?:[^"\\]++|\\["\\]?+)*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")[^,]*+)'
+_LOCAL_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+_ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -28,19 +26,34 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def has_content(line: Column) -> Column:
-    """Whether Spark's CSV reader would make a row of the line: it is more than white space."""
+    """Whether the line is more than white space and control characters."""
     return line.rlike(r"[^\x00-\x20]")
 
 
-def split_fields(line: Column) -> Column:
-    """The first two fields as a struct of ``_c0`` and ``_c1``; empty or missing ones are null."""
-    return F.from_csv(line, "_c0 string, _c1 string", CSV_OPTIONS)
+def raw_fields(line: Column, escaped_backslashes: bool = False) -> Column:
+    """All fields of the line, still in their quotes."""
+    inside = _INSIDE_QUOTES_WITH_BACKSLASHES if escaped_backslashes else _INSIDE_QUOTES
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f',((?:"{inside})?+[^,]*+)'), 1)
+
+
+def unquote(field: Column, escaped_backslashes: bool = False) -> Column:
+    """The value of one of the :func:`raw_fields`, or null if it is empty."""
+    inside = _INSIDE_QUOTES_WITH_BACKSLASHES if escaped_backslashes else _INSIDE_QUOTES
+    escape = r'\\(["\\])' if escaped_backslashes else r'\\(")'
+    bare = F.regexp_replace(F.regexp_replace(field, rf'\A"({inside})"?', "$1"), escape, "$1")
+    return F.nullif(F.when(field.startswith('"'), bare).otherwise(field), F.lit(""))
+
+
+def split_fields(line: Column, n_fields: int = 2) -> Column:
+    """The first fields as a struct of ``_c0, _c1, ...``; empty or missing ones are null."""
+    fields = raw_fields(line)
+    return F.struct(*(unquote(F.get(fields, n)).alias(f"_c{n}") for n in range(n_fields)))
 
 
 def is_well_formed(line: Column) -> Column:
     """Whether the line has exactly two fields, each unquoted or quoted from end to end.
 
-    The CSV reader quietly repairs other lines, which can move part of a URL into the label.
+    Splitting other lines can move part of a URL into the label.
     """
     return _matches(line, f"{_FIELD},{_FIELD}")
 
@@ -51,6 +64,12 @@ def parse_label(field: Column) -> Column:
     return F.when(_matches(trimmed, _INTEGER), trimmed.try_cast("int"))
 
 
+def parse_time(field: Column) -> Column:
+    """The field as an ISO 8601 instant, in UTC unless it names a zone, or null if it is not one."""
+    zoned = F.when(_matches(field, _LOCAL_TIME), F.concat(field, F.lit("Z"))).otherwise(field)
+    return F.when(_matches(zoned, _LOCAL_TIME + _ZONE), zoned.try_cast("timestamp"))
+
+
 def type_rank(field: Column) -> Column:
     """The place in ``FIELD_TYPES`` of the narrowest type that holds the field; null for null."""
     integer = _matches(field, _INTEGER)
@@ -65,3 +84,9 @@ def type_rank(field: Column) -> Column:
 def type_name(rank: Column) -> Column:
     """The type for a rank from :func:`type_rank`. Without any value to go by, it is text."""
     return F.coalesce(F.get(F.lit(list(FIELD_TYPES)), rank), F.lit("string"))
+
+
+def inferred_type(field: Column) -> Column:
+    """An aggregate: the narrowest of ``FIELD_TYPES`` and ``timestamp`` that holds all values."""
+    all_times = F.bool_and(F.when(field.isNotNull(), parse_time(field).isNotNull()))
+    return F.when(all_times, "timestamp").otherwise(type_name(F.max(type_rank(field))))

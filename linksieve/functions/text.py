@@ -7,12 +7,17 @@ TERM_PATTERN = "[a-z0-9_]+"
 ELLIPSIS = "..."
 
 
+def lower_case(text: Column | str) -> Column:
+    """Lower-case by Unicode's rules. Plain ``lower`` follows the locale that the JVM runs in."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def url_terms(url: Column | str = "url") -> Column:
     """The runs of ASCII letters, digits and underscores in the lower-cased URL, in order.
 
     The URL is opaque text: nothing is parsed or percent-decoded. A null URL has no terms.
     """
-    return F.coalesce(F.regexp_extract_all(F.lower(url), F.lit(TERM_PATTERN), 0), F.array())
+    return F.coalesce(F.regexp_extract_all(lower_case(url), F.lit(TERM_PATTERN), 0), F.array())
 
 
 def listed_terms(words: Column | str) -> Column:

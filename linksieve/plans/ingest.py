@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linksieve.operators.validation import after_header, check_lines, is_accepted
-from linksieve.sources.files import scratch_scope, stage
+from linksieve.sources.deliveries import read_all_columns
+from linksieve.sources.files import require_absent, scratch_scope, stage, write_table
 from linksieve.sources.stores import AppendTable
 
 _FILE = ["file_name", "part"]
@@ -17,6 +18,16 @@ _SCHEMA = (
 )
 
 
+@scratch_scope()
+def import_all_columns(
+    spark: SparkSession, input_folder: str, output: str, escaped_backslashes: bool = False
+) -> DataFrame:
+    """Write CSV files with differing headers as one table with inferred types, and return it."""
+    require_absent(spark, output)
+    write_table(read_all_columns(spark, input_folder, escaped_backslashes), output)
+    return spark.read.parquet(output)
+
+
 class DeliveryStore:
     """Every loaded line, in ``batch=<n>/status=<status>`` folders.
 

@@ -2,16 +2,24 @@
 
 A delivery is usually one file, and its ``file_name`` is its path inside the folder. It may also be
 a ``file_name=<name>`` subfolder of parts with a header each, as Spark writes a partitioned table.
+Lines end in LF or CRLF; a carriage return anywhere else is data.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linksieve.functions.csv_fields import CSV_OPTIONS, parse_label
+from linksieve.errors import UnusableDataError
+from linksieve.functions import csv_fields
+from linksieve.functions.text import lower_case
 from linksieve.sources import files
 from linksieve.sources.tables import file_stream
 
+REQUIRED_COLUMNS = ("url", "label")
+MAX_COLUMNS = 1000
+
+_FILE = ["file_name", "part"]
 _PARTITION_MARK = "/file_name="
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 def _relative_uri(spark: SparkSession, path: str) -> Column:
@@ -33,61 +41,33 @@ def _names(relative_uri: Column) -> dict[str, Column]:
     after_mark = F.substring_index(relative_uri, _PARTITION_MARK, -1)
     escaped_value = _percent_decoded(F.substring_index(after_mark, "/", 1))
     partition_value = F.coalesce(_percent_decoded(escaped_value), escaped_value)
+    name = F.when(partition_value == files.NULL_PARTITION, "").otherwise(partition_value)
     return {
-        "file_name": F.when(in_parts, partition_value).otherwise(path),
+        "file_name": F.when(in_parts, name).otherwise(path),
         "part": F.when(in_parts, path).otherwise(""),
     }
 
 
-def _read_fields(spark: SparkSession, path: str, names: list[str], header: bool) -> DataFrame:
-    reader = spark.read.options(**CSV_OPTIONS, header=header, recursiveFileLookup=True)
-    fields = reader.schema(", ".join(f"{name} string" for name in names)).csv(path)
-    located = fields.withColumn("uri", _relative_uri(spark, path))
-    return located.withColumns(_names(F.col("uri"))).select("file_name", *names)
-
-
-def _url_and_label_places(spark: SparkSession, path: str) -> tuple[int, int]:
-    """Where the header of one of the files puts the two columns. By default they come first."""
-    header = spark.read.text(path, recursiveFileLookup=True).first()
-    names = [name.strip(' "').lower() for name in header.value.split(",")] if header else []
-    if "url" in names and "label" in names:
-        return names.index("url"), names.index("label")
-    return 0, 1
-
-
-def read_raw(spark: SparkSession, path: str, n_fields: int = 2) -> DataFrame:
-    """``file_name, _c0, _c1, ...``: the first fields of every non-blank line, headers included."""
-    return _read_fields(spark, path, [f"_c{place}" for place in range(n_fields)], header=False)
-
-
-def read_labeled(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, url, label`` for every record. A label that is not an integer becomes null.
-
-    The files may have more columns or another order, as long as they all have the same header.
-    """
-    url, label = _url_and_label_places(spark, path)
-    names = [f"_c{place}" for place in range(max(url, label) + 1)]
-    names[url], names[label] = "url", "label"
-    records = _read_fields(spark, path, names, header=True)
-    return records.select("file_name", "url", parse_label(F.col("label")).alias("label"))
-
-
 def _with_origin(text: DataFrame, folder: str) -> DataFrame:
     return text.select(
         _relative_uri(text.sparkSession, folder).alias("uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    return _with_origin(spark.read.text(path, **_TEXT_OPTIONS), path)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file with its place, as :func:`number_lines` gives it."""
-    return number_lines(_with_origin(spark.read.text(folder, recursiveFileLookup=True), folder))
+    return number_lines(_scan(spark, path))
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of files as they arrive. Pass each micro-batch to :func:`number_lines`."""
-    return _with_origin(file_stream(spark).text(folder, recursiveFileLookup=True), folder)
+    return _with_origin(file_stream(spark).text(folder, **_TEXT_OPTIONS), folder)
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
@@ -95,14 +75,96 @@ def number_lines(scanned: DataFrame) -> DataFrame:
 
     ``line_no`` counts from 1 in each file. A task reads a split in order, also when it is retried,
     so the lines of a split get consecutive ids, and the sizes of the earlier splits turn these
-    into line numbers. No task has to see a whole file.
+    into line numbers. No task has to see a whole file. A second scan might cut the files elsewhere,
+    so sizes and lines both come from one stored copy.
     """
-    lines = scanned.withColumn("id", F.monotonically_increasing_id())
+    lines = files.stage(scanned.withColumn("id", F.monotonically_increasing_id()), "lines")
     splits = lines.groupBy("uri", "split_start").agg(
         F.max("id").alias("last_id"), F.count("*").alias("n_lines")
     )
     last_line_no = F.sum("n_lines").over(Window.partitionBy("uri").orderBy("split_start"))
     shifts = splits.withColumns(_names(F.col("uri")) | {"shift": last_line_no - F.col("last_id")})
+    lost = F.raise_error(F.concat(F.lit("a line has no number in "), "uri"))
     return lines.join(files.stage(shifts, "file-splits"), ["uri", "split_start"], "left").select(
-        "file_name", "part", (F.col("id") + F.col("shift")).alias("line_no"), "line"
+        *_FILE, F.coalesce(F.col("id") + F.col("shift"), lost).alias("line_no"), "line"
     )
+
+
+def read_raw(spark: SparkSession, path: str, n_fields: int = 2) -> DataFrame:
+    """``file_name, _c0, _c1, ...``: the first fields of every non-blank line, headers included."""
+    lines = _scan(spark, path).where(csv_fields.has_content(F.col("line")))
+    fields = csv_fields.split_fields(F.col("line"), n_fields)
+    split = lines.withColumns(_names(F.col("uri")) | {"fields": fields})
+    return split.select("file_name", "fields.*")
+
+
+class _Records:
+    """The records of files, each matched to the column names in its own file's first line."""
+
+    def __init__(self, spark: SparkSession, path: str, escaped_backslashes: bool):
+        self._escaped_backslashes = escaped_backslashes
+        fields = csv_fields.raw_fields(F.col("line"), escaped_backslashes)
+        lines = read_lines(spark, path).withColumn("fields", fields)
+        names = F.transform("fields", lambda field: lower_case(F.trim(self._unquote(field))))
+        headers = lines.where(F.col("line_no") == 1).select(*_FILE, names.alias("names"))
+        self._headers = files.stage(headers, "headers")
+        self._check_headers()
+        is_record = (F.col("line_no") > 1) & csv_fields.has_content(F.col("line"))
+        self.rows = lines.where(is_record).join(self._headers, _FILE, "left")
+
+    def _unquote(self, field: Column) -> Column:
+        return csv_fields.unquote(field, self._escaped_backslashes)
+
+    def _check_headers(self) -> None:
+        names = F.array_compact("names")
+        lacks_one = F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), names)) > 0
+        repeats_one = F.size(F.array_distinct(names)) < F.size(names)
+        if faulty := self._headers.where(lacks_one | repeats_one).orderBy(*_FILE).first():
+            raise UnusableDataError(
+                f"the header of {faulty.file_name} must name {' and '.join(REQUIRED_COLUMNS)}, "
+                f"and no column twice, but has {faulty.names}"
+            )
+
+    def column_names(self) -> list[str]:
+        """All names in any header: the required ones, then the others in alphabetical order."""
+        names = self._headers.select(F.explode("names")).dropna().distinct().take(MAX_COLUMNS + 1)
+        if len(names) > MAX_COLUMNS:
+            raise UnusableDataError(f"the headers name more than {MAX_COLUMNS} columns")
+        return [*REQUIRED_COLUMNS, *sorted({name for (name,) in names} - set(REQUIRED_COLUMNS))]
+
+    def value(self, name: str) -> Column:
+        """The named field, which is null if it is empty or if its line or file lacks it."""
+        place = F.array_position("names", name).cast("int") - 1
+        return self._unquote(F.get("fields", place))
+
+
+def read_labeled(spark: SparkSession, path: str, escaped_backslashes: bool = False) -> DataFrame:
+    """``file_name, url, label`` for every record. A label that is not an integer becomes null.
+
+    Each file's own header says where the two columns are, whatever their case. A header that lacks
+    one raises ``UnusableDataError`` with the file's name.
+    """
+    records = _Records(spark, path, escaped_backslashes)
+    texts = records.rows.withColumns({name: records.value(name) for name in REQUIRED_COLUMNS})
+    return texts.select("file_name", "url", csv_fields.parse_label(F.col("label")).alias("label"))
+
+
+def read_all_columns(
+    spark: SparkSession, path: str, escaped_backslashes: bool = False
+) -> DataFrame:
+    """Every column that any header names, in the narrowest type that holds all its values.
+
+    Headers are matched and checked as in :func:`read_labeled`. The type is ``int``, ``bigint``,
+    ``double``, ``timestamp`` or ``string``, and a column that a file lacks is null in its records.
+    """
+    records = _Records(spark, path, escaped_backslashes)
+    names = records.column_names()
+    places = [f"_c{place}" for place in range(len(names))]
+    texts = records.rows.select(*map(records.value, names)).toDF(*places)
+    fields = [F.col(place) for place in places]
+    kinds = texts.agg(*map(csv_fields.inferred_type, fields)).first()
+    typed = [
+        csv_fields.parse_time(field) if kind == "timestamp" else field.cast(kind)
+        for field, kind in zip(fields, kinds, strict=True)
+    ]
+    return texts.select(*typed).toDF(*names)

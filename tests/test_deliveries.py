@@ -2,13 +2,16 @@
 
 import gzip
 from collections import Counter
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
+from linksieve.errors import UnusableDataError
 from linksieve.operators.validation import check_lines
 from linksieve.plans.ingest import DeliveryStore
 from linksieve.sources import deliveries, files
 from linksieve.sources.tables import SCHEMAS, literal_table
+from linksieve.streaming.deliveries import DeliveryIntake
 
 DIRTY_FILE = """url,label
 http://a.example/x,0
@@ -61,7 +64,7 @@ def test_columns_are_found_by_their_header(spark, tmp_path):
 
 
 def test_parts_of_a_delivery_share_its_name(spark, tmp_path):
-    names = ["a b/c=50%+é.csv"] * 4 + ["007"]
+    names = ["a b/c=50%+é.csv"] * 3 + ["007", ""]
     schema = "file_name string, url string, label int"
     written = literal_table(spark, schema, names, list("vwxyz"), [1] * 5)
     folder = f"{tmp_path}/inbox"
@@ -149,3 +152,61 @@ def test_a_file_that_has_grown_adds_only_its_new_lines(spark, inbox, tmp_path):
         store.load(deliveries.read_lines(spark, str(inbox)))
     added = store.lines([1]).select("file_name", "line_no", "url")
     assert added.collect() == [("growing.csv", 3, "b.example")]
+
+
+def test_lines_keep_their_numbers_when_the_split_size_changes(spark, tmp_path, settings):
+    urls = [f"site{n}.example" for n in range(3000)]
+    (tmp_path / "urls.csv").write_text("url,label\n" + "".join(f"{url},1\n" for url in urls))
+    settings("spark.sql.files.openCostInBytes", "0")
+    settings("spark.sql.files.maxPartitionBytes", "5000")
+    lines = deliveries.read_lines(spark, f"{tmp_path}/urls.csv")
+    settings("spark.sql.files.maxPartitionBytes", "7000")
+    store = DeliveryStore(spark, f"{tmp_path}/store")
+    store.load(lines)
+    assert sorted(store.accepted().select("line_no", "url").collect()) == list(enumerate(urls, 2))
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("url,label\na.example,1\n")
+    (tmp_path / "b.csv").write_text("label,url\n0,b.example\n")
+    records = sorted(deliveries.read_labeled(spark, str(tmp_path)).collect())
+    assert records == [("a.csv", "a.example", 1), ("b.csv", "b.example", 0)]
+
+
+@pytest.mark.parametrize("header", ["address,label", "url,label,URL", ""])
+def test_an_unusable_header_is_refused_by_file_name(spark, inbox, header):
+    (inbox / "faulty.csv").write_text(f"{header}\na.example,1\n")
+    with pytest.raises(UnusableDataError, match="faulty.csv"):
+        deliveries.read_labeled(spark, str(inbox))
+
+
+def test_further_columns_keep_the_narrowest_type_that_fits_all_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("url,label,rank.n,seen,mixed\na,1,1,2025-01-06 01:00:00,7\n")
+    (tmp_path / "b.csv").write_text(
+        "seen,mixed,label,url,rank.n,id,none\n"
+        "2025-01-06T02:00:00.5+02:00,2025-01-06T02:00:00Z,0,b,0.5,3000000000\n"
+    )
+    table = deliveries.read_all_columns(spark, str(tmp_path))
+    midnight = datetime(2025, 1, 6, tzinfo=UTC)
+
+    assert ", ".join(map(" ".join, table.dtypes)) == (
+        "url string, label int, id bigint, mixed string, none string, rank.n double, seen timestamp"
+    )
+    assert [tuple(row.values()) for row in table.orderBy("url").toArrow().to_pylist()] == [
+        ("a", 1, None, "7", None, 1.0, midnight.replace(hour=1)),
+        ("b", 0, 3 * 10**9, "2025-01-06T02:00:00Z", None, 0.5, midnight + timedelta(seconds=0.5)),
+    ]
+
+
+def test_all_readers_agree_on_open_quotes_and_carriage_returns(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "edge.csv").write_bytes(b'url,label\r\n"abc\\\n"\na\rb,1\r\n')
+    folder = f"{tmp_path}/in"
+    raw = deliveries.read_raw(spark, folder).drop("file_name").collect()
+    labeled = deliveries.read_labeled(spark, folder).drop("file_name").collect()
+    job = DeliveryIntake(spark, f"{tmp_path}/job")
+
+    assert raw == [("url", "label"), ("abc\\", None), (None, None), ("a\rb", "1")]
+    assert labeled == [("abc\\", None), (None, None), ("a\rb", 1)]
+    assert job.catch_up(deliveries.stream_lines(spark, folder)).collect() == [("edge.csv", 1, 0, 2)]
+    assert [row.url for row in job.records.accepted().collect()] == ["a\rb"]

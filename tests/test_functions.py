@@ -41,6 +41,17 @@ def test_url_terms(spark):
     assert_maps(spark, url_terms("x"), cases)
 
 
+@pytest.mark.parametrize("language", ["tr", "lt"])
+def test_url_terms_ignore_the_locale(spark, language):
+    locales, urls = spark._jvm.java.util.Locale, ["LOGIN.example/é", "İÌx"]
+    before = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag(language))
+    try:
+        assert evaluate(spark, url_terms("x"), urls) == [["login", "example"], ["i", "x"]]
+    finally:
+        locales.setDefault(before)
+
+
 @few_examples
 @given(st.lists(st.text(), min_size=30))
 def test_url_terms_of_any_text(spark, texts):
@@ -88,14 +99,23 @@ def test_well_formed_lines(spark):
 
 
 def test_every_short_line_is_split_like_a_plain_parser_does(spark):
-    lines = ["".join(chars) for n in range(2, 7) for chars in product('a," \\', repeat=n)]
+    lines = ["".join(chars) for n in range(7) for chars in product('a," \\', repeat=n)]
     well_formed = evaluate(spark, csv_fields.is_well_formed(F.col("x")), lines)
     split = evaluate(spark, csv_fields.split_fields(F.col("x")), lines)
     for line, accepted, fields in zip(lines, well_formed, split, strict=True):
         expected, quoting = bruteforce.split_line(line)
         assert accepted == (quoting == "sound" and len(expected) == 2), line
-        if accepted:
-            assert [field or "" for field in fields.values()] == expected, line
+        if quoting != "trailing":
+            assert list(fields.values()) == [field or None for field in [*expected, ""][:2]], line
+
+
+def test_fields_with_escaped_backslashes_survive_a_round_trip(spark):
+    values = ["".join(chars) for n in range(1, 6) for chars in product('a,"\\', repeat=n)]
+    quoted = [value.replace("\\", "\\\\").replace('"', '\\"') for value in values]
+    fields = csv_fields.raw_fields(F.col("x"), escaped_backslashes=True)
+    parsed = F.transform(fields, lambda field: csv_fields.unquote(field, escaped_backslashes=True))
+    lines = [f'"{field}",,"{field}"' for field in quoted]
+    assert evaluate(spark, parsed, lines) == [[value, None, value] for value in values]
 
 
 def test_field_types(spark):
