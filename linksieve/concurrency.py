@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
+from contextvars import ContextVar, copy_context
+from threading import Semaphore
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,9 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS_SETTING = "spark.linksieve.concurrentJobs"
 
+# Inside a concurrent call: the turns, of which it holds one.
+_turns: ContextVar[Semaphore | None] = ContextVar("turns", default=None)
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
@@ -32,15 +36,28 @@ def map_concurrently(
 
     An iterative fit leaves executors idle between its steps, and another fit can use the gaps.
     Each running fit caches its own copy of the training rows, so lower the session setting
-    ``spark.linksieve.concurrentJobs`` (8 by default) where executor storage is tight. The first
-    failure cancels the calls that have not started.
+    ``spark.linksieve.concurrentJobs`` (8 by default) where executor storage is tight. Nested calls
+    share that limit. The first failure cancels the calls that have not started.
     """
-    pool = ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_JOBS_SETTING, "8")))
+    limit = int(spark.conf.get(CONCURRENT_JOBS_SETTING, "8"))
+    inherited = _turns.get()
+    turns = inherited or Semaphore(limit)
+
+    def take_turn(item: Item) -> Result:
+        with turns:
+            _turns.set(turns)
+            return action(item)
+
+    pool = ThreadPoolExecutor(limit)
+    if inherited:
+        inherited.release()
     try:
         calls = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(take_turn), item)
             for item in items
         ]
         return [call.result() for call in calls]
     finally:
         pool.shutdown(cancel_futures=True)
+        if inherited:
+            inherited.acquire()

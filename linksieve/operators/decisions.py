@@ -34,16 +34,18 @@ def latest_decisions(updates: DataFrame) -> DataFrame:
     Each task keeps only its own winner per URL, so a much disputed URL causes no skew. It works
     on streams too.
     """
-    decision = F.struct(
+    decided = updates.where(is_valid()).select(
+        "url_id",
         "update_id",
         "decided_at",
         is_removal().alias("removed"),
         F.when(sets_label(), F.col("url")).alias("url"),
         F.when(sets_label(), F.col("label")).alias("label"),
     )
-    return (
-        updates.where(is_valid())
-        .groupBy("url_id")
-        .agg(F.max_by(decision, precedence()).alias("decision"))
-        .select("url_id", "decision.*")
-    )
+    return winners(decided)
+
+
+def winners(decided: DataFrame) -> DataFrame:
+    """Of rows in ``DECISION_SCHEMA``, the one that takes precedence for each ``url_id``."""
+    decision = F.max_by(F.struct(*decided.drop("url_id").columns), precedence())
+    return decided.groupBy("url_id").agg(decision.alias("decision")).select("url_id", "decision.*")

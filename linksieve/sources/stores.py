@@ -1,10 +1,11 @@
 """Parquet tables that grow by numbered batches, for jobs that may be stopped and run again.
 
-A batch is one immutable ``batch=<n>`` folder. Writing a number that already exists does nothing,
-which turns a stream's replay of its last micro-batch into exactly-once output.
+A batch is one immutable folder. Writing a number that already exists does nothing, which
+turns a stream's replay of its last micro-batch into exactly-once output.
 """
 
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ class AppendTable:
         self._schema = schema
         self._partition_by = partition_by
 
-    def _path(self, batch: int) -> str:
+    def path(self, batch: int) -> str:
         return f"{self._folder}/batch={batch}"
 
     def batches(self) -> list[int]:
@@ -38,11 +39,11 @@ class AppendTable:
         return self.last_batch() + 1
 
     def has(self, batch: int) -> bool:
-        return files.exists(self._spark, self._path(batch))
+        return files.exists(self._spark, self.path(batch))
 
     def append(self, rows: DataFrame, batch: int) -> None:
         if not self.has(batch):
-            files.write_table(rows, self._path(batch), self._partition_by)
+            files.write_table(rows, self.path(batch), self._partition_by)
 
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its ``batch`` number."""
@@ -50,13 +51,113 @@ class AppendTable:
         if not batches:
             return empty_table(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", self._folder)
-        return reader.parquet(*map(self._path, batches))
+        return reader.parquet(*map(self.path, batches))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all that exist now."""
         return self.read_numbered(self.batches() if batches is None else batches).drop("batch")
 
 
+class TieredTable:
+    """What a stream has added in its batches 0, 1, 2, ..., kept in few runs of growing length.
+
+    Every ``fanout`` runs are merged into one of the next tier, so a row is rewritten a logarithmic
+    number of times. The runs to read follow from the batch number, and nothing is ever listed that
+    grows with the stream. Merged runs stay on disk but are no longer read.
+
+    ``combine`` reduces any rows, combined ones included, to their joint effect, such as a sum per
+    key. It is applied on merging and on reading. With ``partition_by``, a run has a folder for each
+    value of that column, whose values must be fit for folder names.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partition_by: str | None = None,
+        fanout: int = 8,
+    ):
+        self._spark = spark
+        self._folder = folder
+        self._schema = schema
+        self._combine = combine
+        self._partition_by = partition_by
+        self._fanout = fanout
+
+    def has(self, batch: int) -> bool:
+        return files.exists(self._spark, self._run(0, batch))
+
+    def last_batch(self) -> int:
+        """The number of the latest batch, or -1 before the first."""
+        bound = 0
+        while self.has(bound):
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, key=lambda batch: not self.has(batch)) - 1
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add the next batch. Earlier ones are merged first, so a stored batch proves they are."""
+        if self.has(batch):
+            return
+        if batch > 0 and not self.has(batch - 1):
+            raise FileNotFoundError(f"batch {batch - 1} is missing from {self._folder}")
+        tier, end = 0, batch
+        while end > 0 and end % self._fanout == 0:
+            parts = [self._run(tier, index) for index in range(end - self._fanout, end)]
+            tier, end = tier + 1, end // self._fanout
+            if not files.exists(self._spark, self._run(tier, end - 1)):
+                self._write(self._combine(self._read(parts)), self._run(tier, end - 1))
+        self._write(rows, self._run(0, batch))
+
+    def read(self) -> DataFrame:
+        """The combined rows of all batches."""
+        last = self.last_batch()
+        runs = [*self._runs_before(last), self._run(0, last)] if last >= 0 else []
+        return self._combine(self._read(runs))
+
+    def read_batch(self, batch: int) -> DataFrame:
+        return self._read([self._run(0, batch)])
+
+    def partitions_of(self, batch: int) -> list[str]:
+        return self._partitions(self._run(0, batch))
+
+    def read_before(self, batch: int, partitions: Collection[str]) -> DataFrame:
+        """What came before a stored batch in the given partitions. No other one is opened."""
+        return self._read(
+            [
+                f"{run}/partition={name}"
+                for run in self._runs_before(batch)
+                for name in self._partitions(run)
+                if name in partitions
+            ]
+        )
+
+    def _run(self, tier: int, index: int) -> str:
+        return f"{self._folder}/tier={tier}/run={index}"
+
+    def _runs_before(self, batch: int) -> Iterator[str]:
+        tier, end = 0, batch
+        while end > 0:
+            yield from (self._run(tier, index) for index in range(end - end % self._fanout, end))
+            tier, end = tier + 1, end // self._fanout
+
+    def _partitions(self, run: str) -> list[str]:
+        return [name.removeprefix("partition=") for name in files.children(self._spark, run)]
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, run: str) -> None:
+        if self._partition_by is None:
+            files.write_table(rows, run)
+            return
+        named = rows.withColumn("partition", F.col(self._partition_by))
+        files.write_table(named.hint("rebalance", "partition"), run, ["partition"])
+
+
 class KeyedTable:
     """A table with one current row per key, where a null key is a key like any other.
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linksieve.operators.decisions import DECISION_SCHEMA, latest_decisions
-from linksieve.sources.stores import KeyedTable
+from linksieve.operators.decisions import DECISION_SCHEMA, latest_decisions, winners
+from linksieve.sources.stores import TieredTable
 from linksieve.streaming.job import StreamJob
 
 
@@ -14,11 +14,11 @@ class LatestDecisions(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        table = KeyedTable(spark, f"{folder}/decisions", DECISION_SCHEMA, ["url_id"])
+        table = TieredTable(spark, f"{folder}/decisions", DECISION_SCHEMA, winners)
         super().__init__(spark, folder, table)
 
     def transform(self, updates: DataFrame) -> DataFrame:
         return latest_decisions(updates)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._table.upsert(rows, batch)
+        self._table.append(rows, batch)

@@ -7,12 +7,17 @@ from linksieve.functions.csv_fields import has_content
 from linksieve.operators.validation import counts_per_file
 from linksieve.plans.ingest import DeliveryStore
 from linksieve.sources.deliveries import number_lines
-from linksieve.sources.stores import KeyedTable
+from linksieve.sources.stores import TieredTable
 from linksieve.streaming.job import StreamJob
 
 _SCHEMA = "file_name string, n_malicious bigint, n_benign bigint, n_rejected bigint"
 
 
+def _add_up_files(increments: DataFrame) -> DataFrame:
+    counts = increments.drop("file_name").columns
+    return increments.groupBy("file_name").agg(*[F.sum(name).alias(name) for name in counts])
+
+
 class DeliveryIntake(StreamJob):
     """Takes ``deliveries.stream_lines``, and keeps each file's class and reject counts.
 
@@ -22,10 +27,10 @@ class DeliveryIntake(StreamJob):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
-        table = KeyedTable(spark, f"{folder}/file_counts", _SCHEMA, ["file_name"])
+        table = TieredTable(spark, f"{folder}/file_counts", _SCHEMA, _add_up_files)
         super().__init__(spark, folder, table)
         self.records = DeliveryStore(spark, f"{folder}/records")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.records.append(number_lines(rows).where(has_content(F.col("line"))), batch)
-        self._table.accumulate(counts_per_file(self.records.lines([batch])), batch)
+        self._table.append(counts_per_file(self.records.lines([batch])), batch)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linksieve.concurrency import runs_locally
 from linksieve.sources import files
-from linksieve.sources.stores import AppendTable, KeyedTable
+from linksieve.sources.stores import AppendTable, TieredTable
 
 # State can outgrow the heap, so it lives in RocksDB, and each batch uploads only its changes.
 STATE_SETTINGS = {
@@ -51,7 +51,7 @@ class StreamJob(ABC):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, table: AppendTable | KeyedTable):
+    def __init__(self, spark: SparkSession, folder: str, table: AppendTable | TieredTable):
         self._spark = spark
         self._checkpoint = f"{folder}/checkpoint"
         self._table = table

@@ -1,9 +1,11 @@
 """Keep training a logistic model as labeled URLs arrive, testing it on them first."""
 
 import math
-from itertools import pairwise
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from linksieve.functions.labels import OUTCOMES, is_class
 from linksieve.functions.times import SECONDS_PER_DAY, period_number
 from linksieve.operators.evaluation import RATES, with_metrics
 from linksieve.operators.online import OnlineModel
-from linksieve.sources.files import cached
+from linksieve.sources import files
 from linksieve.sources.stores import AppendTable
 from linksieve.sources.tables import literal_table
 from linksieve.streaming.job import StreamJob
@@ -33,38 +35,66 @@ def _moment() -> Column:
     return day + draw("order", "url_id")
 
 
-def _equal_spans(rows: DataFrame, n_spans: int) -> list[tuple[float, float]]:
-    """Consecutive ranges of ``moment`` that hold about as many rows each, from counts per day."""
+@dataclass(frozen=True)
+class StepSize:
+    """How many rows one update learns: ``growth`` times those learned so far, within bounds.
+
+    A young model gains most from many small steps, and a mature one from steps that fill a cluster.
+    """
+
+    min_rows: int = 250
+    max_rows: int = 20_000_000
+    growth: float = 0.25
+
+    def first_rows(self, n_trained: int, n_rows: int) -> Iterator[int]:
+        """Where the steps start among the next ``n_rows`` rows."""
+        first = 0
+        while first < n_rows:
+            yield first
+            first += min(max(int(self.growth * (n_trained + first)), self.min_rows), self.max_rows)
+
+
+def _step_starts(rows: DataFrame, step_size: StepSize, n_trained: int) -> list[float]:
+    """The ``moment`` at which each step starts, from counts per day."""
     counts = rows.groupBy(F.floor("moment").alias("day")).count().toArrow().sort_by("day")
-    if not len(counts):
-        return []
     days, sizes = counts["day"].to_numpy(), counts["count"].to_numpy()
     rows_before = sizes.cumsum() - sizes
-    first_rows = np.arange(n_spans) * sizes.sum() / n_spans
+    first_rows = np.fromiter(step_size.first_rows(n_trained, sizes.sum()), np.int64)
     on_day = np.searchsorted(rows_before, first_rows, side="right") - 1
-    starts = days[on_day] + (first_rows - rows_before[on_day]) / sizes[on_day]
-    return list(pairwise([*starts.tolist(), math.inf]))
+    return (days[on_day] + (first_rows - rows_before[on_day]) / sizes[on_day]).tolist()
+
+
+def _by_step(rows: DataFrame, starts: list[float]) -> Iterator[tuple[float, DataFrame]]:
+    """Write the rows once into a folder per step, and give each step's start and rows."""
+    spark = rows.sparkSession
+    steps = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol="moment", outputCol="step")
+    numbered = steps.transform(rows).withColumn("step", F.col("step").cast("int") - 1)
+    folder = f"{files.scratch_folder(spark, 'steps')}/rows"
+    numbered.hint("rebalance", "step").write.partitionBy("step").parquet(folder)
+    for step in files.numbered_children(spark, folder, "step"):
+        yield starts[step], spark.read.schema(rows.schema).parquet(f"{folder}/step={step}")
 
 
 class OnlineTraining(StreamJob):
     """Saves the model after each micro-batch, and logs how it did on rows it had not yet seen.
 
-    A micro-batch is learned in ``steps_per_batch`` steps of equal size, earlier days first.
+    A micro-batch is learned in steps of about ``step_size`` rows, earlier days first.
     """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, steps_per_batch: int = 8):
+    def __init__(self, spark: SparkSession, folder: str, step_size: StepSize = StepSize()):
         super().__init__(spark, folder, AppendTable(spark, f"{folder}/steps", _STEP_SCHEMA))
-        self._steps_per_batch = steps_per_batch
+        self._step_size = step_size
         self._models = AppendTable(spark, f"{folder}/models", _MODEL_SCHEMA)
 
-    def model(self, before: float = math.inf) -> OnlineModel:
+    def model(self, before: int | None = None) -> OnlineModel:
         """The last saved model, or the last one from before a given micro-batch."""
-        batches = [batch for batch in self._models.batches() if batch < before]
-        if not batches:
+        earlier = reversed(range(self._models.next_batch() if before is None else before))
+        saved = next(filter(self._models.has, earlier), None)
+        if saved is None:
             return OnlineModel.untrained()
-        weights, squared_gradients, n_trained = self._models.read(batches[-1:]).toArrow().columns
+        weights, squared_gradients, n_trained = self._models.read([saved]).toArrow().columns
         return OnlineModel(
             weights[0].values.to_numpy(),
             squared_gradients[0].values.to_numpy(),
@@ -76,15 +106,14 @@ class OnlineTraining(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         model, steps = self.model(before=batch), []
-        with cached(model.with_features(rows).drop("url")) as featurized:
-            for start, end in _equal_spans(featurized, self._steps_per_batch):
-                in_span = featurized.where((F.col("moment") >= start) & (F.col("moment") < end))
-                results, learned = model.test_then_learn(in_span)
-                if learned.n_trained > model.n_trained:
-                    steps.append((batch, len(steps), start, model.n_trained, *results.values()))
-                model = learned
-        if not steps:
+        rows = files.stage(rows, "micro-batch")
+        starts = _step_starts(rows, self._step_size, model.n_trained)
+        if not starts:
             return
+        for start, step_rows in _by_step(rows, starts):
+            results, learned = model.test_then_learn(model.with_features(step_rows))
+            steps.append((batch, len(steps), start, model.n_trained, *results.values()))
+            model = learned
         state = [model.weights], [model.squared_gradients], [model.n_trained]
         self._models.append(literal_table(self._spark, _MODEL_SCHEMA, *state), batch)
         log = literal_table(self._spark, _STEP_SCHEMA, *zip(*steps, strict=True))

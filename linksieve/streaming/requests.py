@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linksieve.functions.labels import is_malicious
 from linksieve.functions.times import utc_hour
 from linksieve.operators.model import LinearModel
-from linksieve.sources.stores import AppendTable, KeyedTable
+from linksieve.sources.stores import AppendTable, TieredTable
 from linksieve.streaming.job import StreamJob
 
 _VERDICT_SCHEMA = "request_id bigint, margin double, prediction int"
@@ -53,6 +53,21 @@ def _each_request_once(
     return first_arrivals(expiring, ["request_id", "received_at"], values).drop("received_at")
 
 
+def _add_up_hours(increments: DataFrame) -> DataFrame:
+    return increments.groupBy("hour_start").agg(
+        F.sum("n_requests").alias("n_requests"), F.sum("n_flagged").alias("n_flagged")
+    )
+
+
+def _add_up_sightings(increments: DataFrame) -> DataFrame:
+    return increments.groupBy("url").agg(
+        F.sum("n_requests").alias("n_requests"),
+        F.sum("n_clients").alias("n_clients"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
 class RequestVerdicts(StreamJob):
     """Appends ``request_id, margin, prediction`` for every request."""
 
@@ -77,7 +92,7 @@ class HourlyFlagRate(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, model: LinearModel, copies_within: str | None = None
     ):
-        table = KeyedTable(spark, f"{folder}/hours", _HOUR_SCHEMA, ["hour_start"])
+        table = TieredTable(spark, f"{folder}/hours", _HOUR_SCHEMA, _add_up_hours)
         super().__init__(spark, folder, table)
         self._model = model
         self._copies_within = copies_within
@@ -91,7 +106,7 @@ class HourlyFlagRate(StreamJob):
             F.count("*").alias("n_requests"),
             F.count_if(is_malicious("prediction")).alias("n_flagged"),
         )
-        self._table.accumulate(hours, batch)
+        self._table.append(hours, batch)
 
     def read(self) -> DataFrame:
         return self._table.read().withColumn("flag_rate", F.col("n_flagged") / F.col("n_requests"))
@@ -102,11 +117,12 @@ class Blocklist(StreamJob):
 
     A flagged request is two sightings of its URL, one by the request and one by the client. Each
     sighting is a state key of its own, so the clients of a popular URL are counted exactly and
-    never gathered in one place. Requests that are not flagged leave no state.
+    never gathered in one place. Requests that are not flagged leave no state. A micro-batch upserts
+    by appending what it adds to each URL, and does not read the stored list.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: LinearModel):
-        table = KeyedTable(spark, f"{folder}/blocklist", _BLOCKLIST_SCHEMA, ["url"])
+        table = TieredTable(spark, f"{folder}/blocklist", _BLOCKLIST_SCHEMA, _add_up_sightings)
         super().__init__(spark, folder, table)
         self._model = model
 
@@ -124,4 +140,4 @@ class Blocklist(StreamJob):
             F.min("requested_at").alias("first_seen"),
             F.max("requested_at").alias("last_seen"),
         )
-        self._table.accumulate(news, batch, first_seen=F.min, last_seen=F.max)
+        self._table.append(news, batch)

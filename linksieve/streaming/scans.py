@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linksieve.functions import metrics
-from linksieve.functions.labels import is_class
+from linksieve.functions.labels import OUTCOMES, is_class
 from linksieve.functions.times import SECONDS_PER_HOUR, period_number, utc_day
 from linksieve.operators.decisions import sets_label
 from linksieve.operators.evaluation import confusion_counts
 from linksieve.operators.skew import salted_join
-from linksieve.sources.stores import AppendTable, KeyedTable
+from linksieve.sources.files import stage
+from linksieve.sources.stores import AppendTable, TieredTable
 from linksieve.streaming.job import StreamJob
 
 _DAY_KEY = ("detector", "scan_day")
@@ -19,9 +20,26 @@ _VERDICT_SCHEMA = (
 )
 _HISTORY_SCHEMA = (
     "url_id bigint, at timestamp, scan_id bigint, detector string, prediction int, "
-    "update_id bigint, label int, side string, period bigint"
+    "update_id bigint, label int, side string, period bigint, shelf string"
 )
 
+# For a new row of each side: the sides and periods, counted from its own, that hold its partners
+# and, for a label, its earlier copies.
+_REACH = {
+    "scan": [("label", 0), ("label", 1)],
+    "label": [("scan", -1), ("scan", 0), ("label", 0)],
+}
+
+
+def _latest_totals(days: DataFrame) -> DataFrame:
+    """Counts only grow, so a day's largest ones are its latest."""
+    return days.groupBy(*_DAY_KEY).agg(*[F.max(name).alias(name) for name in OUTCOMES])
+
+
+def _side(events: DataFrame, side: str) -> DataFrame:
+    own = ("scan_id", "detector", "prediction") if side == "scan" else ("update_id", "label")
+    return events.where(F.col("side") == side).select("url_id", "period", "at", *own)
+
 
 class DailyConfusion(StreamJob):
     """Keeps each detector's confusion counts, precision and recall per UTC day of ``scored_at``.
@@ -30,14 +48,15 @@ class DailyConfusion(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/days", _DAY_SCHEMA, _DAY_KEY))
+        table = TieredTable(spark, f"{folder}/days", _DAY_SCHEMA, _latest_totals)
+        super().__init__(spark, folder, table)
 
     def transform(self, scans: DataFrame) -> DataFrame:
         timed = scans.where(F.col("scored_at").isNotNull())
         return confusion_counts(timed.withColumn("scan_day", utc_day("scored_at")), _DAY_KEY)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._table.upsert(rows, batch)
+        self._table.append(rows, batch)
 
     def read(self) -> DataFrame:
         rates = {"precision": metrics.precision(), "recall": metrics.recall()}
@@ -48,16 +67,18 @@ class DelayedVerdicts(StreamJob):
     """Pairs each scan with the labels set for its URL in the ``hours`` after it, ends included.
 
     Either side may be late by any amount, so a stream-stream join could never drop state. Instead
-    both sides go into a history table, partitioned into periods of ``hours``. A micro-batch reads
-    only the periods next to its own rows, and emits the pairs whose later half it brought.
-    That suits batches of an hour or a day better than very frequent ones.
+    both sides go into a history table with a shelf per side and period of ``hours``. A micro-batch
+    opens only the shelves next to its own rows, takes from them only its own URLs, and emits the
+    pairs whose later half it brought.
     """
 
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = 168):
         super().__init__(spark, folder, AppendTable(spark, f"{folder}/verdicts", _VERDICT_SCHEMA))
-        self._history = AppendTable(spark, f"{folder}/history", _HISTORY_SCHEMA, ["side", "period"])
+        self._history = TieredTable(
+            spark, f"{folder}/history", _HISTORY_SCHEMA, partition_by="shelf"
+        )
         self._seconds = hours * SECONDS_PER_HOUR
 
     def transform(self, scans: DataFrame, updates: DataFrame) -> DataFrame:
@@ -71,26 +92,32 @@ class DelayedVerdicts(StreamJob):
             predictions.unionByName(labels, allowMissingColumns=True)
             .dropna(subset=["url_id", "at"])
             .withColumn("period", period_number("at", self._seconds))
+            .withColumn("shelf", F.concat_ws("_", "side", "period"))
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self._history.append(rows, batch)
-        batches = self._history.batches()
-        history, is_new = self._history.read_numbered(batches), F.col("batch") == batch
-        touched = history.where(is_new).select("period").distinct().collect()
-        nearby = {row.period + offset for row in touched for offset in (-1, 0, 1)}
-        events = history.where(F.col("period").isin(nearby))
-
-        scans = events.where(F.col("side") == "scan").drop("side", "update_id", "label")
-        labels = (
-            events.where(F.col("side") == "label")
-            .groupBy("url_id", "period", "at", "update_id", "label")
-            .agg(F.min("batch").alias("batch"))
-        )
-        verdicts = self._pairs(scans.where(is_new), labels)
-        if len(batches) > 1:
-            verdicts = verdicts.union(self._pairs(scans.where(~is_new), labels.where(is_new)))
-        self._table.append(verdicts, batch)
+        new = self._history.read_batch(batch)
+        new_scans, new_labels = _side(new, "scan"), _side(new, "label").distinct()
+        if batch == 0:
+            self._table.append(self._pairs(new_scans, new_labels), batch)
+            return
+
+        old = stage(self._earlier_events(new, batch), "earlier-events")
+        old_labels = _side(old, "label").distinct()
+        new_labels = new_labels.subtract(old_labels)
+        of_new_scans = self._pairs(new_scans, new_labels.union(old_labels))
+        self._table.append(of_new_scans.union(self._pairs(_side(old, "scan"), new_labels)), batch)
+
+    def _earlier_events(self, new: DataFrame, batch: int) -> DataFrame:
+        touched = [shelf.split("_") for shelf in self._history.partitions_of(batch)]
+        nearby = {
+            f"{other}_{int(period) + step}"
+            for side, period in touched
+            for other, step in _REACH[side]
+        }
+        url_ids = new.select("url_id").distinct()
+        return self._history.read_before(batch, nearby).join(url_ids, "url_id", "left_semi")
 
     def _pairs(self, scans: DataFrame, labels: DataFrame) -> DataFrame:
         """A label can answer the scans of its own period and of the one before."""

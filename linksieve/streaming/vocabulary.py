@@ -35,14 +35,14 @@ class LiveVocabulary(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         contenders = (
             rows.where(self._rule.admits())
-            .unionByName(self._latest().select(*rows.columns))
+            .unionByName(self._as_of(batch - 1).select(*rows.columns))
             .groupBy("term")
             .agg(F.max("term_count").alias("term_count"), F.max("doc_freq").alias("doc_freq"))
         )
         self._table.append(choose_vocabulary(contenders, self._rule), batch)
 
     def read(self) -> DataFrame:
-        return without_totals(self._latest())
+        return without_totals(self._as_of(self._table.last_batch()))
 
-    def _latest(self) -> DataFrame:
-        return self._table.read(self._table.batches()[-1:])
+    def _as_of(self, batch: int) -> DataFrame:
+        return self._table.read([batch] if batch >= 0 else [])

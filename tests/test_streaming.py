@@ -7,6 +7,8 @@ from datetime import timedelta
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from linksieve.operators.naive_bayes import NaiveBayesModel
@@ -18,7 +20,7 @@ from linksieve.sources.tables import BYTES_PER_BATCH_SETTING, read_table, stream
 from linksieve.streaming.decisions import LatestDecisions
 from linksieve.streaming.deliveries import DeliveryIntake
 from linksieve.streaming.job import STATE_SETTINGS
-from linksieve.streaming.online import OnlineTraining
+from linksieve.streaming.online import OnlineTraining, StepSize
 from linksieve.streaming.requests import Blocklist, HourlyFlagRate, RequestVerdicts
 from linksieve.streaming.scans import DailyConfusion, DelayedVerdicts
 from linksieve.streaming.vocabulary import LiveVocabulary
@@ -219,15 +221,19 @@ def test_online_training_is_tested_before_it_learns(spark, small_data):
 def test_online_training_takes_full_steps_without_any_dates(spark, odd_data, tmp_path):
     labeled = stream_table(spark, odd_data, "labeled_urls")
     undated = labeled.withColumn("added_at", F.lit(None).cast("timestamp"))
-    steps = OnlineTraining(spark, str(tmp_path), 4).catch_up(undated).orderBy("step").toPandas()
+    quarter = len(bruteforce.with_class(load_rows(odd_data, "labeled_urls"))) // 4 + 1
+    job = OnlineTraining(spark, str(tmp_path), StepSize(quarter, quarter))
+    steps = job.catch_up(undated).orderBy("step").toPandas()
     assert list(steps.first_day) == [None] * 4
     assert list(steps.n_tested) == pytest.approx([steps.n_tested.mean()] * 4, rel=0.3)
     assert steps.accuracy.iloc[-1] > 0.7
 
 
 def test_online_training_resumes_from_its_saved_model(spark, odd_data, tmp_path, arrivals, crash):
+    eighth = len(load_rows(odd_data, "labeled_urls")) // 8 + 1
+
     def new_job(name="crashing"):
-        return OnlineTraining(spark, f"{tmp_path}/{name}", steps_per_batch=2)
+        return OnlineTraining(spark, f"{tmp_path}/{name}", StepSize(eighth, eighth))
 
     steps = run_with_crashes(new_job, odd_data, ["labeled_urls"], arrivals, crash)
     calm_arrivals = Arrivals(spark, tmp_path / "calm_data")
@@ -240,3 +246,71 @@ def test_online_training_resumes_from_its_saved_model(spark, odd_data, tmp_path,
     audit = read_table(spark, odd_data, "audit_urls").where("label IN (0, 1)")
     scored = new_job().model().score(audit).toPandas()
     assert (scored.label == scored.prediction).mean() > 0.75
+
+
+def test_steps_grow_with_the_model_up_to_their_bound():
+    size = StepSize(min_rows=10, max_rows=40, growth=1.0)
+    assert list(size.first_rows(n_trained=0, n_rows=150)) == [0, 10, 20, 40, 80, 120]
+    assert list(size.first_rows(n_trained=30, n_rows=71)) == [0, 30, 70]
+
+
+def test_online_training_does_not_depend_on_the_core_count(
+    spark, odd_data, tmp_path, arrivals, monkeypatch
+):
+    for quarter in range(4):
+        arrivals.add_quarter(odd_data, ["labeled_urls"], quarter)
+    jobs = {n_cores: OnlineTraining(spark, f"{tmp_path}/{n_cores}") for n_cores in (1, 1000)}
+    for n_cores, job in jobs.items():
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        (labeled,) = arrivals.streams("labeled_urls")
+        job.catch_up(labeled.repartition(min(n_cores, 7)))
+    assert_same_rows(jobs[1].read(), jobs[1000].read())
+    assert np.allclose(jobs[1].model().weights, jobs[1000].model().weights)
+
+
+@pytest.fixture
+def visited(monkeypatch):
+    """The folders that have been listed or opened for reading."""
+    folders, children, parquet = [], files.children, DataFrameReader.parquet
+
+    def listing(spark, folder):
+        folders.append(folder)
+        return children(spark, folder)
+
+    def opening(reader, *paths, **options):
+        folders.extend(paths)
+        return parquet(reader, *paths, **options)
+
+    monkeypatch.setattr(files, "children", listing)
+    monkeypatch.setattr(DataFrameReader, "parquet", opening)
+    return folders
+
+
+def test_the_blocklist_is_read_only_when_runs_are_merged(spark, tmp_path, model, visited):
+    job, n_visited = Blocklist(spark, str(tmp_path), model), []
+    sighting = spark.sql("SELECT 'a.example' AS url, 'request' AS kind, now() AS requested_at")
+    for batch in range(41):
+        visited.clear()
+        job.store(sighting, batch)
+        n_visited.append(len(visited))
+    assert n_visited == [0] + ([0] * 7 + [8]) * 5
+    assert job.read().select("url", "n_requests").collect() == [("a.example", 41)]
+
+
+def test_a_late_label_opens_only_nearby_history(spark, tmp_path, visited):
+    job = DelayedVerdicts(spark, str(tmp_path))
+
+    def events(scans=(), updates=()):
+        tables = odd_rows.table("detector_scores", scans), odd_rows.table("label_updates", updates)
+        return job.transform(*map(spark.createDataFrame, tables))
+
+    weeks = [odd_rows.START + timedelta(weeks=week) for week in range(41)]
+    for batch, at in enumerate(weeks):
+        job._history.append(events(scans=[(batch, 1, "alder", 1, 0.5, 1, at)]), batch)
+    visited.clear()
+    job.store(events(updates=[(7, 1, "set", "a.example", 1, weeks[4], weeks[40])]), 41)
+
+    history = [folder.partition("/history/")[2] for folder in visited if "/history/" in folder]
+    assert sum("partition=" in folder for folder in history) == 2
+    assert len(history) == 10
+    assert sorted(row.scan_id for row in job.read().collect()) == [3, 4]
