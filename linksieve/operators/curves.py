@@ -65,7 +65,8 @@ def confusion_by_threshold(
 ) -> DataFrame:
     """``tp, tn, fp, fn`` at each ``threshold``, and the ``n_at_threshold`` rows that score it.
 
-    ``point`` numbers a group's thresholds from 1, highest first.
+    ``n_malicious_at_threshold`` of those are malicious. ``point`` numbers a group's thresholds from
+    1, highest first.
     """
     # A struct compares nulls as equal, so joining on it keeps groups with a null key.
     counts = _score_counts(scored, by, score).withColumn("piece", F.struct(*by, "score_range"))
@@ -96,6 +97,7 @@ def confusion_by_threshold(
         (F.col("points_above") + F.col("points_within")).alias("point"),
         "threshold",
         (F.col("pos") + F.col("neg")).alias("n_at_threshold"),
+        F.col("pos").alias("n_malicious_at_threshold"),
         tp.alias("tp"),
         (F.col("negatives") - fp).alias("tn"),
         fp.alias("fp"),
@@ -130,6 +132,18 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = (), score: str = "score") ->
     )
 
 
+def area_under(thresholds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """What :func:`roc_auc` gives, read off a stored :func:`confusion_by_threshold`."""
+    pos = F.col("n_malicious_at_threshold")
+    neg = F.col("n_at_threshold") - pos
+    wins, pairs = F.sum(neg * (F.col("tp") - pos / 2)), F.sum(pos).cast("double") * F.sum(neg)
+    return thresholds.groupBy(*by).agg(
+        F.zeroifnull(F.sum(pos)).alias("n_positive"),
+        F.zeroifnull(F.sum(neg)).alias("n_negative"),
+        F.try_divide(wins, pairs).alias("auc"),
+    )
+
+
 def _curve_point(point: Column | int, threshold: Column | None, **rates: Column | float) -> Column:
     return F.struct(
         F.lit(point).cast("bigint").alias("point"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,8 @@ from linksieve.sources.tables import literal_table
 
 # Contributions that agree to this many decimals differ only by floating-point noise.
 _CONTRIBUTION_DECIMALS = 8
+# Margins are compared with a threshold at this many decimals, so that noise cannot split a tie.
+MARGIN_DECIMALS = 6
 
 
 def with_prediction(scored: DataFrame) -> DataFrame:
@@ -38,7 +40,8 @@ class LinearModel:
     ``objective_history`` holds the training objective at the start and after each iteration. It
     is empty for a model that was fitted in closed form. ``gives_log_odds`` is false for an SVM,
     whose margins rank URLs but stand for no probability. A URL is flagged if its margin is
-    positive or, where a ``threshold`` is set, if its probability is at least that.
+    positive or, where one is set, if it reaches the ``threshold`` for probabilities or the
+    ``margin_threshold``.
     """
 
     featurizer: Featurizer
@@ -47,6 +50,19 @@ class LinearModel:
     objective_history: Sequence[float] = ()
     gives_log_odds: bool = True
     threshold: float | None = None
+    margin_threshold: float | None = None
+
+    @classmethod
+    def pinned(
+        cls, spark: SparkSession, folder: str, obtain: Callable[[], LinearModel]
+    ) -> LinearModel:
+        """The model that a job first started with, so that a restart scores alike.
+
+        The first call obtains it and keeps a copy in the folder.
+        """
+        if not files.exists(spark, folder):
+            obtain().save(spark, folder)
+        return cls.load(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LinearModel:
@@ -62,6 +78,7 @@ class LinearModel:
             "objective_history": list(self.objective_history),
             "gives_log_odds": self.gives_log_odds,
             "threshold": self.threshold,
+            "margin_threshold": self.margin_threshold,
         }
         with files.publishing(spark, folder) as draft:
             self.table(spark).coalesce(1).write.parquet(f"{draft}/terms")
@@ -79,7 +96,12 @@ class LinearModel:
     def verdict(self, margin: str) -> dict[str, Column]:
         """The ``prediction`` and ``probability`` that follow from a column of margins."""
         probability = sigmoid(margin) if self.gives_log_odds else F.lit(None).cast("double")
-        flagged = F.col(margin) > 0 if self.threshold is None else probability >= self.threshold
+        if self.margin_threshold is not None:
+            flagged = F.round(margin, MARGIN_DECIMALS) >= self.margin_threshold
+        elif self.threshold is not None:
+            flagged = probability >= self.threshold
+        else:
+            flagged = F.col(margin) > 0
         return {"prediction": flagged.cast("int"), "probability": probability}
 
     def table(self, spark: SparkSession) -> DataFrame:

@@ -3,19 +3,20 @@
 import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import chain, product
 from statistics import fmean
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from linksieve.concurrency import map_concurrently
 from linksieve.functions.labels import is_benign, is_malicious
 from linksieve.operators import curves, sampling
 from linksieve.operators.learners import Examples, Learner, LogisticRegression
-from linksieve.operators.model import LinearModel, score_with_each
+from linksieve.operators.model import MARGIN_DECIMALS, LinearModel, score_with_each
 from linksieve.sources import files
 from linksieve.sources.tables import literal_table
 
@@ -27,10 +28,13 @@ _CHANCE_AUC = 0.5
 
 
 def penalty_grid(
-    reg_params: Sequence[float] = REG_PARAMS, elastic_nets: Sequence[float] = ELASTIC_NETS
+    reg_params: Sequence[float] = REG_PARAMS,
+    elastic_nets: Sequence[float] = ELASTIC_NETS,
+    max_iterations: int = LogisticRegression.max_iterations,
 ) -> tuple[LogisticRegression, ...]:
     """A logistic regression for every pair of penalty strength and L1 share."""
-    return tuple(LogisticRegression(*penalty) for penalty in product(reg_params, elastic_nets))
+    penalties = product(reg_params, elastic_nets)
+    return tuple(LogisticRegression(*penalty, max_iterations) for penalty in penalties)
 
 
 def _grid_table(
@@ -70,13 +74,27 @@ def compare_penalties(
 
 
 @files.scratch_scope()
+def _best_cut(model: LinearModel, examples: Examples, score: Column) -> float:
+    scored = model.score_features(examples.rows).select("label", score.alias("score"))
+    thresholds = curves.confusion_by_threshold(files.stage(scored, "scores"))
+    return curves.best_threshold(thresholds).first().threshold
+
+
 def tune_threshold(model: LinearModel, examples: Examples) -> LinearModel:
     """The model, set to flag from the probability that gives its best F1 on the examples."""
     if not model.gives_log_odds:
         raise ValueError("a model without probabilities has no threshold to tune")
-    scored = model.score_features(examples.rows).select("label", "probability")
-    thresholds = curves.confusion_by_threshold(files.stage(scored, "scores"), score="probability")
-    return replace(model, threshold=curves.best_threshold(thresholds).first().threshold)
+    threshold = _best_cut(model, examples, F.col("probability"))
+    return replace(model, threshold=threshold, margin_threshold=None)
+
+
+def tune_margin_threshold(model: LinearModel, examples: Examples) -> LinearModel:
+    """The model, set to flag from the margin that gives its best F1 on the examples.
+
+    This suits every model: an SVM has no probabilities, and those of naive Bayes saturate.
+    """
+    threshold = _best_cut(model, examples, F.round("margin", MARGIN_DECIMALS))
+    return replace(model, threshold=None, margin_threshold=threshold)
 
 
 @dataclass(frozen=True)
@@ -93,6 +111,13 @@ class Search:
         return self.candidates[self.best_index]
 
 
+class _Trial(NamedTuple):
+    """A candidate that is fitted without one fold and then tested on it."""
+
+    candidate: Learner
+    fold: int
+
+
 def _describe_folds(examples: Examples) -> list[Row]:
     """One row per fold, with its class sizes and an order-free checksum of its examples."""
     checksum = F.sum(F.xxhash64("label", "features").cast("decimal(38, 0)"))
@@ -108,9 +133,21 @@ def _hold_both_classes(folds: Sequence[Row]) -> bool:
     return any(fold.n_malicious for fold in folds) and any(fold.n_benign for fold in folds)
 
 
-def _exact_auc(model: LinearModel, held_out: DataFrame) -> float:
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="margin", numBins=0)
-    return evaluator.evaluate(model.score_features(held_out))
+@files.scratch_scope()
+def _held_out_aucs(
+    examples: Examples, models: Mapping[_Trial, LinearModel]
+) -> dict[_Trial, float]:
+    """The exact AUC of each trial. A fold is scanned once for all its models."""
+    trials = {str(number): trial for number, trial in enumerate(models)}
+
+    def score_fold(fold: int) -> DataFrame:
+        tested = {name: models[trial] for name, trial in trials.items() if trial.fold == fold}
+        held_out = examples.rows.where(F.col("fold") == fold).select("label", "features")
+        return score_with_each(tested, held_out).drop("prediction")
+
+    scored = reduce(DataFrame.union, map(score_fold, {trial.fold for trial in models}))
+    areas = curves.roc_auc(files.stage(scored, "fold-scores"), ["model"], "margin")
+    return {trials[row.model]: row.auc for row in areas.collect()}
 
 
 def mean_fold_aucs(
@@ -119,31 +156,36 @@ def mean_fold_aucs(
     """Each candidate's mean held-out AUC over the examples' ``fold`` column.
 
     A fold that lacks a class has no AUC and is left out of the mean. Each finished fit leaves its
-    AUC in ``folder`` under a name derived from the examples and the settings, so a repeated search
-    skips what is done and never takes over a result that belongs to other data.
+    coefficients in ``folder`` under a name derived from the examples and the settings, so a
+    repeated search skips what is done and never takes over a result that belongs to other data.
     """
     spark = examples.rows.sparkSession
     folds = _describe_folds(examples)
     testable = [row.fold for row in folds if _hold_both_classes([row])]
-    training = {fold: examples.where(F.col("fold") != fold) for fold in testable}
+    training = {
+        fold: examples.where(F.col("fold") != fold)
+        for fold in testable
+        if _hold_both_classes([row for row in folds if row.fold != fold])
+    }
 
-    def held_out_auc(trial: tuple[Learner, int]) -> float:
-        candidate, fold = trial
-        if not _hold_both_classes([row for row in folds if row.fold != fold]):
-            return _CHANCE_AUC
+    def fit(trial: _Trial) -> LinearModel:
         path = f"{folder}/{hashlib.sha256(repr((folds, trial)).encode()).hexdigest()}.json"
         if files.exists(spark, path):
-            return files.read_json(spark, path)["auc"]
-        auc = _exact_auc(candidate.fit(training[fold]), examples.rows.where(F.col("fold") == fold))
-        files.write_json(spark, {"candidate": repr(candidate), "fold": fold, "auc": auc}, path)
-        return auc
-
-    trials = list(product(candidates, testable))
-    aucs = dict(zip(trials, map_concurrently(spark, held_out_auc, trials), strict=True))
-    return {
-        candidate: fmean(aucs[candidate, fold] for fold in testable) if testable else None
-        for candidate in candidates
-    }
+            saved = files.read_json(spark, path)
+            return examples.model(np.array(saved["coefficients"]), saved["intercept"])
+        model = trial.candidate.fit(training[trial.fold])
+        fitted = {"coefficients": model.coefficients.tolist(), "intercept": model.intercept}
+        files.write_json(spark, {"trial": repr(trial), **fitted}, path)
+        return model
+
+    trials = [_Trial(*pair) for pair in product(candidates, training)]
+    models = dict(zip(trials, map_concurrently(spark, fit, trials), strict=True))
+    aucs = _held_out_aucs(examples, models) if models else {}
+
+    def mean_auc(candidate: Learner) -> float:
+        return fmean(aucs.get(_Trial(candidate, fold), _CHANCE_AUC) for fold in testable)
+
+    return {candidate: mean_auc(candidate) if testable else None for candidate in candidates}
 
 
 def _refit_best(
@@ -172,10 +214,21 @@ def cross_validate_each(
 
 
 @files.scratch_scope()
-def search_penalties(labeled: DataFrame, key: str, folder: str) -> Search:
-    """Cross-validate the default penalty grid on labeled URLs, with folds drawn from ``key``."""
-    with Examples.from_urls(sampling.with_fold(labeled, key), ["fold"]).cached() as examples:
-        return cross_validate(examples, penalty_grid(), folder)
+def search_penalties(
+    labeled: DataFrame,
+    key: str,
+    folder: str,
+    grid: Sequence[LogisticRegression] = penalty_grid(),
+    n_folds: int = sampling.N_FOLDS,
+    tuned_threshold: bool = False,
+) -> Search:
+    """Cross-validate a penalty grid on labeled URLs, with folds drawn from ``key``."""
+    folded = sampling.with_fold(labeled, key, n_folds)
+    with Examples.from_urls(folded, ["fold"]).cached() as examples:
+        search = cross_validate(examples, grid, folder)
+        if tuned_threshold:
+            return replace(search, model=tune_margin_threshold(search.model, examples))
+        return search
 
 
 def search_table(spark: SparkSession, search: Search) -> DataFrame:

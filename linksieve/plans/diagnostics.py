@@ -19,7 +19,7 @@ def diagnostics(model: LinearModel, data: TrainingSet) -> dict[str, DataFrame]:
     return {
         "coefficients": model.sorted_coefficients(spark),
         "loss_history": model.history(spark).coalesce(1),
-        "training_auc": curves.roc_auc(scored, score="probability"),
+        "training_auc": curves.area_under(thresholds),
         "roc_curve": curves.roc_curve(thresholds),
         "pr_curve": curves.pr_curve(thresholds),
         "f_measure_curve": curves.f_measure_curve(thresholds),

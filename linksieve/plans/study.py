@@ -80,7 +80,7 @@ def _fit_all(
         model = learner.fit(train)
         return _Fit(name, learner, model, diagnostics(model, data) if name == PLAIN_LOGREG else {})
 
-    fold = sampling.fold_of(preparation.key, seed=preparation.seed)
+    fold = sampling.fold_of(preparation.key, preparation.n_folds, preparation.seed)
     rows = data.train.rows.select("label", "features", fold.alias("fold"))
     with replace(data.train, rows=rows).cached() as train:
         return map_concurrently(rows.sparkSession, lambda name: fit(name, train), models)
@@ -142,16 +142,24 @@ def run_study(
 
 
 def four_model_study(
-    spark: SparkSession, input_folder: str, output_folder: str, preparation: Preparation = BY_URL
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    preparation: Preparation = BY_URL,
+    models: Mapping[str, Sequence[Learner]] = ALL_MODELS,
 ) -> DataFrame:
     """Compare plain and tuned logistic regression, naive Bayes and the linear SVM."""
-    report = run_study(spark, input_folder, output_folder, ALL_MODELS, preparation)
+    report = run_study(spark, input_folder, output_folder, models, preparation)
     return report.select("model", *_TEST_RESULTS, "rmse", "hard_auc", "auc")
 
 
 def logreg_tuning_study(
-    spark: SparkSession, input_folder: str, output_folder: str, preparation: Preparation = BY_URL
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    preparation: Preparation = BY_URL,
+    models: Mapping[str, Sequence[Learner]] = LOGREG_MODELS,
 ) -> DataFrame:
     """Compare plain logistic regression with the cross-validation winner, and show its penalty."""
-    report = run_study(spark, input_folder, output_folder, LOGREG_MODELS, preparation)
+    report = run_study(spark, input_folder, output_folder, models, preparation)
     return report.select("model", "sample_ratio", "reg_param", "elastic_net", *_TEST_RESULTS, "auc")

@@ -18,7 +18,7 @@ from linksieve.sources import files
 
 @dataclass(frozen=True)
 class Preparation:
-    """How rows are sampled, split and featurized.
+    """How rows are sampled, split, featurized and dealt into folds.
 
     ``key`` is the column that the random choices hash. Without a ``benign_rate``, benign rows are
     kept at the malicious share of all rows.
@@ -29,6 +29,7 @@ class Preparation:
     train_share: float = sampling.TRAIN_SHARE
     seed: int = DEFAULT_SEED
     vocabulary: VocabularyRule = DEFAULT_RULE
+    n_folds: int = sampling.N_FOLDS
 
     def __post_init__(self) -> None:
         if not 0 < self.train_share < 1:
@@ -71,15 +72,13 @@ class TrainingSet:
         kept = preparation.sample_and_split(labeled.select(*columns))
         featurizer = Featurizer.fit(kept, preparation.vocabulary)
         featurized = featurizer.with_features(kept)
-        files.write_tables(
-            spark,
-            folder,
-            examples=featurized.write.partitionBy("split"),
-            vocabulary=featurizer.table(spark).coalesce(1).write,
-            counts=profiling.split_sizes(kept).write,
-        )
-        rows = spark.read.schema(featurized.schema).parquet(f"{folder}/examples")
-        return cls(Examples(rows, featurizer))
+        reader = spark.read.schema(featurized.schema)
+        with files.publishing(spark, folder) as draft:
+            featurized.write.partitionBy("split").parquet(f"{draft}/examples")
+            featurizer.save(spark, f"{draft}/vocabulary")
+            counts = profiling.split_sizes(reader.parquet(f"{draft}/examples"))
+            counts.write.parquet(f"{draft}/counts")
+        return cls(Examples(reader.parquet(f"{folder}/examples"), featurizer))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TrainingSet:

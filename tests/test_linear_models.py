@@ -10,8 +10,6 @@ from linksieve.errors import UnusableDataError
 from linksieve.operators.learners import Examples, LinearSvm, LogisticRegression, NaiveBayes
 from linksieve.operators.model import LinearModel
 from linksieve.operators.naive_bayes import NaiveBayesModel
-from linksieve.plans.holdout import run_holdout
-from linksieve.plans.training_set import TrainingSet
 from linksieve.queries import linear, traffic
 from linksieve.sources.tables import read_table
 from tests import bruteforce
@@ -31,6 +29,8 @@ QUERIES = [
     linear.linear_svm_score,
     linear.linear_svm_holdout,
     linear.logreg_holdout,
+    linear.logreg_holdout_report,
+    linear.logreg_surest_benign,
     linear.repeated_holdout,
 ]
 
@@ -177,6 +177,11 @@ def test_ten_svm_iterations_come_close_to_the_minimum(result_of, data):
     assert scored.margin.to_numpy() == pytest.approx(model.margins(data.audit))
     assert all(scored.prediction == (scored.margin > 0))
 
+    judged = bruteforce.with_class(data.audit)
+    for measure in ("auc", "accuracy"):
+        best = bruteforce.report(exact, judged)[measure]
+        assert bruteforce.report(model, judged)[measure] >= best - 0.03
+
 
 def test_svm_holdout(result_of, data):
     train, test = bruteforce.split(data.kept, "url_id")
@@ -190,20 +195,17 @@ def test_svm_holdout(result_of, data):
     assert report.rmse**2 == pytest.approx(1 - report.accuracy)
 
 
-def test_logreg_holdout(spark, result_of, data, tmp_path):
+def test_logreg_holdout(result_of, data):
     train, test = bruteforce.split(data.kept, "url_id")
     exact = bruteforce.logistic_regression(bruteforce.TfIdf(data.kept), train)
     scored = result_of(linear.logreg_holdout).orderBy("url_id").toPandas()
     assert list(scored.url) == [row["url"] for row in test]
     assert_probabilities(scored, exact, test)
 
-    labeled = read_table(spark, data.folder, "labeled_urls")
-    prepared = TrainingSet.prepare(labeled, f"{tmp_path}/set")
-    run_holdout(prepared, LogisticRegression(), f"{tmp_path}/out")
     expected = bruteforce.report(exact, test)
-    (report,) = spark.read.parquet(f"{tmp_path}/out/report").select(*expected).collect()
+    (report,) = result_of(linear.logreg_holdout_report).select(*expected).collect()
     assert report.asDict() == pytest.approx(expected, abs=1e-4)
-    listed = spark.read.parquet(f"{tmp_path}/out/surest_benign").orderBy("row_no").collect()
+    listed = result_of(linear.logreg_surest_benign).orderBy("row_no").collect()
     predicted_benign = sorted(margin for margin in exact.margins(test) if margin <= 0)
     assert [row.margin for row in listed] == pytest.approx(predicted_benign[:10], abs=1e-4)
 
