@@ -1,26 +1,29 @@
 """Run the library's jobs from the command line: ``python -m linksieve <job> --help``."""
 
 import argparse
+import dataclasses
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from linksieve.errors import UnusableDataError
 from linksieve.operators import tuning
-from linksieve.operators.learners import LinearSvm, LogisticRegression, NaiveBayes
+from linksieve.operators.learners import Learner, LinearSvm, LogisticRegression, NaiveBayes
 from linksieve.operators.model import LinearModel
 from linksieve.operators.naive_bayes import NaiveBayesModel
 from linksieve.operators.vocabulary import DEFAULT_RULE, VocabularyRule
 from linksieve.plans import request_scoring, study
 from linksieve.plans.holdout import run_holdout
-from linksieve.plans.ingest import DeliveryStore
+from linksieve.plans.ingest import DeliveryStore, import_all_columns
 from linksieve.plans.label_store import LabelStore
 from linksieve.plans.refresh import NaiveBayesState
 from linksieve.plans.registry import ModelRegistry
-from linksieve.plans.retraining import Retraining
+from linksieve.plans.rescoring import Rescoring
+from linksieve.plans.retraining import Retraining, model_families
 from linksieve.plans.training_set import DEFAULT_PREPARATION, Preparation, TrainingSet
 from linksieve.queries import (
     bayes,
@@ -44,7 +47,7 @@ from linksieve.streaming.vocabulary import LiveVocabulary
 Arguments = argparse.Namespace
 Job = Callable[[SparkSession, Arguments], DataFrame | None]
 
-LEARNERS = {"logreg": LogisticRegression(), "naive_bayes": NaiveBayes(), "linear_svm": LinearSvm()}
+LEARNERS = {"logreg": LogisticRegression, "naive_bayes": NaiveBayes, "linear_svm": LinearSvm}
 
 # Each streaming job with the tables that it follows.
 TABLE_STREAMS = {
@@ -71,6 +74,16 @@ OPTIONS = {
     "--model": {"required": True, "help": "a saved model, or the models folder of retrain"},
     "--training-set": {"required": True, "help": "folder written by the prepare job"},
     "--learner": {"choices": LEARNERS, "default": "logreg"},
+    "--reg-param": {"type": float, "help": "penalty strength of logistic regression and the SVM"},
+    "--elastic-net": {"type": float, "help": "L1 share of logistic regression's penalty"},
+    "--max-iterations": {"type": int, "help": "by default 10,000, and 10 for the SVM"},
+    "--smoothing": {"type": float, "help": "what naive Bayes adds to every count"},
+    "--reg-params": {"type": float, "nargs": "+", "default": tuning.REG_PARAMS},
+    "--elastic-nets": {"type": float, "nargs": "+", "default": tuning.ELASTIC_NETS},
+    "--folds": {"type": int, "default": DEFAULT_PREPARATION.n_folds},
+    "--tune-threshold": {"action": "store_true", "help": "flag from the margin with the best F1"},
+    "--escaped-backslashes": {"action": "store_true", "help": "quoted fields double backslashes"},
+    "--models": {"required": True, "help": "the models folder of retrain"},
     "--logreg-only": {"action": "store_true", "help": "leave out naive Bayes and the SVM"},
     "--benign-rate": {
         "type": float,
@@ -93,10 +106,24 @@ def _preparation(args: Arguments, key: str) -> Preparation:
     return Preparation(key, args.benign_rate, args.train_share, args.seed, rule)
 
 
+def _learner(args: Arguments, name: str) -> Learner:
+    """The named learner, with those of its settings that the command line gives."""
+    given = {field.name: vars(args).get(field.name) for field in dataclasses.fields(LEARNERS[name])}
+    return LEARNERS[name](**{key: value for key, value in given.items() if value is not None})
+
+
+def _grid(args: Arguments) -> Sequence[LogisticRegression]:
+    max_iterations = _learner(args, "logreg").max_iterations
+    return tuning.penalty_grid(args.reg_params, args.elastic_nets, max_iterations)
+
+
 def _study(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compare classifiers on a folder of labeled CSV files."""
     run = study.logreg_tuning_study if args.logreg_only else study.four_model_study
-    return run(spark, args.input, args.output, _preparation(args, key="url"))
+    names = study.LOGREG_MODELS if args.logreg_only else study.ALL_MODELS
+    models = {name: [_learner(args, name)] if name in LEARNERS else _grid(args) for name in names}
+    prepared = dataclasses.replace(_preparation(args, key="url"), n_folds=args.folds)
+    return run(spark, args.input, args.output, prepared, models)
 
 
 def _prepare(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -108,7 +135,8 @@ def _prepare(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _holdout(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train and test one classifier on a prepared training set."""
-    run_holdout(TrainingSet.load(spark, args.training_set), LEARNERS[args.learner], args.output)
+    data = TrainingSet.load(spark, args.training_set)
+    run_holdout(data, _learner(args, args.learner), args.output)
     return spark.read.parquet(f"{args.output}/report")
 
 
@@ -116,7 +144,9 @@ def _tune(spark: SparkSession, args: Arguments) -> DataFrame:
     """Cross-validate logistic regression and save the winner to <output>/model."""
     labeled = read_table(spark, args.data, "labeled_urls")
     files.require_absent(spark, f"{args.output}/model")
-    search = tuning.search_penalties(labeled, "url_id", f"{args.output}/search")
+    search = tuning.search_penalties(
+        labeled, "url_id", f"{args.output}/search", _grid(args), args.folds, args.tune_threshold
+    )
     search.model.save(spark, f"{args.output}/model")
     return tuning.search_table(spark, search)
 
@@ -124,7 +154,8 @@ def _tune(spark: SparkSession, args: Arguments) -> DataFrame:
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Fit a classifier on all labeled URLs and save it."""
     labeled = read_table(spark, args.data, "labeled_urls")
-    request_scoring.train_model(labeled, LEARNERS[args.learner], args.output)
+    learner = _learner(args, args.learner)
+    request_scoring.train_model(labeled, learner, args.output, args.tune_threshold)
 
 
 def _model_folder(spark: SparkSession, args: Arguments) -> str:
@@ -137,6 +168,18 @@ def _score(spark: SparkSession, args: Arguments) -> None:
     request_scoring.score_requests(requests, _model_folder(spark, args), args.output)
 
 
+def _rescore(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Score the request log with the last two model versions, and list where they differ."""
+    job = Rescoring(spark, args.output, ModelRegistry(spark, args.models))
+    job.catch_up(read_table(spark, args.data, "url_requests"))
+    return job.changed_urls().orderBy("n_requests", ascending=False)
+
+
+def _import_csv(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write CSV files with differing headers as one table, with all columns in inferred types."""
+    return import_all_columns(spark, args.input, args.output, args.escaped_backslashes)
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the new lines of delivered CSV files, and quarantine the bad ones."""
     store = DeliveryStore(spark, args.store)
@@ -146,7 +189,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _merged_labels(spark: SparkSession, args: Arguments) -> LabelStore:
     labels = LabelStore(spark, f"{args.store}/labels")
-    labels.initialize(read_table(spark, args.data, "labeled_urls"))
+    labels.import_rows(read_table(spark, args.data, "labeled_urls"))
     labels.merge(read_table(spark, args.data, "label_updates"))
     return labels
 
@@ -168,7 +211,12 @@ def _retrain(spark: SparkSession, args: Arguments) -> DataFrame:
     job = Retraining(spark, args.store)
     tables = ("labeled_urls", "label_updates", "url_csv_lines")
     job.take_in(*[read_table(spark, args.data, table) for table in tables])
-    return job.retrain(read_table(spark, args.data, "audit_urls"))
+    return job.retrain(
+        read_table(spark, args.data, "audit_urls"),
+        model_families(_grid(args)),
+        n_folds=args.folds,
+        tuned_thresholds=args.tune_threshold,
+    )
 
 
 def _follow_files(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -179,8 +227,9 @@ def _follow_files(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _follow_requests(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Score requests with a saved model as they arrive."""
-    model = LinearModel.load(spark, _model_folder(spark, args))
+    """Score requests as they arrive, with the saved model that the job first started with."""
+    load = partial(LinearModel.load, spark, _model_folder(spark, args))
+    model = LinearModel.pinned(spark, f"{args.store}/model", load)
     job = REQUEST_STREAMS[args.request_stream](spark, args.store, model)
     job.start(stream_table(spark, args.data, "url_requests"), every=args.every).awaitTermination()
     return job.read()
@@ -215,16 +264,21 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(option, **OPTIONS[option])
 
     preparing = ("--benign-rate", "--train-share", "--seed", "--vocabulary-size", "--min-doc-freq")
-    add("study", _study, "--input", "--output", "--logreg-only", *preparing)
+    learning = ("--reg-param", "--elastic-net", "--smoothing", "--max-iterations")
+    searching = ("--reg-params", "--elastic-nets", "--folds")
+    tuned = (*searching, "--max-iterations", "--tune-threshold")
+    add("study", _study, "--input", "--output", "--logreg-only", *preparing, *learning, *searching)
     add("prepare", _prepare, "--data", "--output", *preparing)
-    add("holdout", _holdout, "--training-set", "--learner", "--output")
-    add("tune", _tune, "--data", "--output")
-    add("train", _train, "--data", "--learner", "--output")
+    add("holdout", _holdout, "--training-set", "--learner", "--output", *learning)
+    add("tune", _tune, "--data", "--output", *tuned)
+    add("train", _train, "--data", "--learner", "--output", *learning, "--tune-threshold")
     add("score", _score, "--data", "--model", "--output")
+    add("rescore", _rescore, "--data", "--models", "--output")
+    add("import-csv", _import_csv, "--input", "--output", "--escaped-backslashes")
     add("ingest", _ingest, "--input", "--store")
     add("merge-labels", _merge_labels, "--data", "--store")
     add("refresh", _refresh, "--data", "--store", "--output")
-    add("retrain", _retrain, "--data", "--store")
+    add("retrain", _retrain, "--data", "--store", *tuned)
     streaming = ("--store", "--every")
     add("follow-files", _follow_files, "--input", *streaming)
     add("follow-requests", _follow_requests, "request_stream", "--data", "--model", *streaming)

@@ -15,7 +15,7 @@ def _present(rows: DataFrame) -> DataFrame:
 
 
 class LabelStore:
-    """Labeled URLs by ``url_id``. The import is version 0; a merge that changes rows adds one.
+    """Labeled URLs by ``url_id``. The first import is version 0, and each change adds one.
 
     A row remembers the decision that wrote it, and a removed row stays as a tombstone. Updates can
     therefore be merged in any order, in any number of runs and any number of times.
@@ -30,8 +30,12 @@ class LabelStore:
         """The latest version, or -1 before the import."""
         return self._rows.last_batch()
 
-    def initialize(self, labeled: DataFrame) -> None:
-        """Import the labeled set, unless that has been done."""
+    @scratch_scope()
+    def import_rows(self, labeled: DataFrame) -> None:
+        """Take in the rows of a growing labeled set that are not stored yet.
+
+        A URL that was decided on before its row came stays as decided, and only gains its feed.
+        """
         undecided = labeled.select(
             "url_id",
             F.lit(None).cast("bigint").alias("update_id"),
@@ -41,20 +45,23 @@ class LabelStore:
             "label",
             "feed",
         )
-        self._rows.upsert(undecided, 0)
+        if self.version() < 0:
+            self._rows.upsert(undecided, 0)
+            return
+        stored = self._rows.read()
+        feedless = stored.where(F.col("update_id").isNotNull() & F.col("feed").isNull())
+        fed = feedless.drop("feed").join(labeled.select("url_id", "feed").dropna(), "url_id")
+        self._add_version(undecided.join(stored, "url_id", "left_anti").unionByName(fed))
 
     @scratch_scope()
     def merge(self, updates: DataFrame) -> None:
         """Apply the valid updates that beat the stored decision, and quarantine invalid ones."""
-        version = self.version()
-        if version < 0:
+        if self.version() < 0:
             raise FileNotFoundError("the labeled set must be imported before updates are merged")
         with cached(self._new_invalid(updates)) as invalid:
             if not invalid.isEmpty():
                 self._quarantine.append(invalid, self._quarantine.next_batch())
-        with cached(self._new_decisions(updates)) as changes:
-            if not changes.isEmpty():
-                self._rows.upsert(changes, version + 1)
+        self._add_version(self._new_decisions(updates))
 
     def read(self, version: int | None = None) -> DataFrame:
         """``url_id, url, label, feed, update_id``; the last is null for an untouched row."""
@@ -70,6 +77,11 @@ class LabelStore:
         before = self.read(old).join(changes, "url_id", "left_semi").withColumn("sign", F.lit(-1))
         return before.union(_present(changes).withColumn("sign", F.lit(1)))
 
+    def _add_version(self, changes: DataFrame) -> None:
+        with cached(changes):
+            if not changes.isEmpty():
+                self._rows.upsert(changes, self.version() + 1)
+
     def _new_invalid(self, updates: DataFrame) -> DataFrame:
         invalid = updates.where(~decisions.is_valid()).distinct()
         return invalid.join(self.quarantine(), "update_id", "left_anti")

@@ -65,5 +65,12 @@ class ModelRegistry:
         folder = self.served_folder()
         return LinearModel.load(self._spark, folder) if folder else None
 
-    def promote(self, model: LinearModel) -> None:
-        model.save(self._spark, self.folder_of(max(self.versions(), default=0) + 1))
+    def next_version(self) -> int:
+        return max(self.versions(), default=0) + 1
+
+    def load(self, version: int) -> LinearModel:
+        return LinearModel.load(self._spark, self.folder_of(version))
+
+    def promote(self, model: LinearModel, version: int | None = None) -> None:
+        """Save the model as the given version, by default the next."""
+        model.save(self._spark, self.folder_of(version or self.next_version()))

@@ -1,124 +1,52 @@
 """Train a model, and score the request log with its saved copy into one folder per day."""
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from linksieve.functions.times import utc_day
 from linksieve.operators.learners import Examples, Learner
 from linksieve.operators.model import LinearModel
+from linksieve.operators.tuning import tune_margin_threshold
+from linksieve.plans.daily_output import MAX_ROWS_PER_PASS, DailyOutput
 from linksieve.sources import files
-from linksieve.sources.tables import empty_table
 
-# A pass is the unit of work that a stop can lose. Each scans the files that overlap its days.
-MIN_ROWS_PER_PASS = 1_000_000_000
-MAX_PASSES = 16
-
-_SCHEMA = "request_id bigint, margin double, probability double, prediction int, request_day date"
-# What Spark calls the partition of null values.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-class _LoggedDay(NamedTuple):
-    """A day's rows in the log, and the first and last of their times in epoch microseconds."""
-
-    day: str | None
-    n_rows: int
-    first: int | None
-    last: int | None
-
-    @property
-    def partition(self) -> str:
-        return f"request_day={self.day or _NULL_PARTITION}"
-
-    @property
-    def receipt(self) -> str:
-        """The folder whose existence shows that the day was scored when it had ``n_rows`` rows."""
-        return f"{self.partition}/logged={self.n_rows}"
+_SCHEMA = "request_id bigint, margin double, probability double, prediction int"
 
 
 @files.scratch_scope()
-def train_model(labeled: DataFrame, learner: Learner, model_folder: str) -> None:
-    """Fit features and a model on all rows labeled 0 or 1, and save both."""
+def train_model(
+    labeled: DataFrame, learner: Learner, model_folder: str, tuned_threshold: bool = False
+) -> None:
+    """Fit features and a model on all rows labeled 0 or 1, and save both.
+
+    With ``tuned_threshold``, the model flags from the margin that gives its best F1 on those rows.
+    """
     files.require_absent(labeled.sparkSession, model_folder)
-    learner.fit(Examples.from_urls(labeled)).save(labeled.sparkSession, model_folder)
+    examples = Examples.from_urls(labeled)
+    model = learner.fit(examples)
+    if tuned_threshold:
+        model = tune_margin_threshold(model, examples)
+    model.save(labeled.sparkSession, model_folder)
 
 
 def read_scores(spark: SparkSession, output_folder: str) -> DataFrame:
     """``request_id, margin, probability, prediction, request_day`` of all scored requests."""
-    if not files.children(spark, output_folder):
-        return empty_table(spark, _SCHEMA)
-    return spark.read.schema(_SCHEMA).parquet(output_folder).drop("logged")
-
-
-def _logged_days(requests: DataFrame) -> list[_LoggedDay]:
-    """One entry per calendar day with requests, in order, after one for undated requests."""
-    micros = F.unix_micros("requested_at")
-    days = requests.groupBy(F.col("request_day").cast("string")).agg(
-        F.count("*"), F.min(micros), F.max(micros)
-    )
-    return sorted((_LoggedDay(*row) for row in days.collect()), key=lambda day: day.day or "")
-
-
-def _passes(days: Sequence[_LoggedDay], min_rows: int) -> Iterator[list[_LoggedDay]]:
-    """Group consecutive days until they hold enough rows. A day is never cut."""
-    enough = max(min_rows, sum(day.n_rows for day in days) / MAX_PASSES)
-    group, n_rows = [], 0
-    for day in days:
-        group.append(day)
-        n_rows += day.n_rows
-        if n_rows >= enough:
-            yield group
-            group, n_rows = [], 0
-    if group:
-        yield group
-
-
-def _on_days(days: Sequence[_LoggedDay]) -> Column:
-    listed = F.col("request_day").isin([F.lit(day.day).cast("date") for day in days if day.day])
-    return listed if all(day.day for day in days) else listed | F.col("request_day").isNull()
-
-
-def _within_span(days: Sequence[_LoggedDay]) -> Column:
-    """A looser test than :func:`_on_days`, but on a stored column, so the scan can skip files."""
-    times = [time for day in days if day.day for time in (day.first, day.last)] or [0]
-    start, end = (F.timestamp_micros(F.lit(time)) for time in (min(times), max(times)))
-    span = F.col("requested_at").between(start, end)
-    return span if all(day.day for day in days) else span | F.col("requested_at").isNull()
-
-
-def _score_days(
-    requests: DataFrame, days: Sequence[_LoggedDay], model: LinearModel, output_folder: str
-) -> None:
-    spark = requests.sparkSession
-    done = read_scores(spark, output_folder).where(_on_days(days))
-    due = requests.where(_within_span(days) & _on_days(days))
-    scored = model.score(due.join(done, "request_id", "left_anti"))
-    with files.draft_in(spark, output_folder) as draft:
-        # Copies are dropped after scoring, so that the shuffle moves numbers instead of URLs.
-        scored.select(*done.columns).distinct().write.partitionBy("request_day").parquet(draft)
-        for day in days:
-            files.make_folder(spark, f"{draft}/{day.partition}")
-            files.publish(spark, f"{draft}/{day.partition}", f"{output_folder}/{day.receipt}")
+    return DailyOutput(spark, output_folder, _SCHEMA).read()
 
 
 def score_requests(
     requests: DataFrame,
     model_folder: str,
     output_folder: str,
-    min_rows_per_pass: int = MIN_ROWS_PER_PASS,
+    max_rows_per_pass: int = MAX_ROWS_PER_PASS,
 ) -> None:
     """Score each request of an append-only log once, into ``request_day=<UTC date>`` folders.
 
-    A large log is published in several passes over consecutive days. Another run skips finished
-    days, and adds the missing requests of days that have grown since.
+    Another run skips what is finished and adds the requests that have come since. It scores them
+    with the first run's model, of which ``_model`` in the output keeps a copy. To score with a
+    newer model, use a new output folder.
     """
     spark = requests.sparkSession
-    model = LinearModel.load(spark, model_folder)
-    dated = requests.withColumn("request_day", utc_day("requested_at"))
-    days = _logged_days(dated)
-    pending = [day for day in days if not files.exists(spark, f"{output_folder}/{day.receipt}")]
-    for group in _passes(pending, min_rows_per_pass):
-        _score_days(dated, group, model, output_folder)
+    load = partial(LinearModel.load, spark, model_folder)
+    model = LinearModel.pinned(spark, f"{output_folder}/_model", load)
+    DailyOutput(spark, output_folder, _SCHEMA).catch_up(requests, model.score, max_rows_per_pass)

@@ -10,6 +10,7 @@ from linksieve.operators.learners import (
     Examples,
     Learner,
     LinearSvm,
+    LogisticRegression,
     NaiveBayes,
     require_both_classes,
 )
@@ -21,14 +22,6 @@ from linksieve.sources import files
 from linksieve.sources.stores import AppendTable
 from linksieve.sources.tables import literal_table
 
-# The candidates of each classifier. The slowest to fit come first, so that they do not run last.
-FAMILIES = {
-    "linear_svm": [LinearSvm(reg_param) for reg_param in tuning.REG_PARAMS],
-    "logreg": tuning.penalty_grid(),
-    "naive_bayes": [NaiveBayes(smoothing) for smoothing in (0.1, 1.0, 10.0)],
-}
-TUNING_FOLDS = 3
-
 _MEASURES = ("auc", *evaluation.RATES)
 _AUDIT_SCHEMA = (
     "model string, settings string, validation_auc double, n_train bigint, n_audit bigint, "
@@ -37,6 +30,21 @@ _AUDIT_SCHEMA = (
 )
 
 
+def model_families(
+    grid: Sequence[LogisticRegression] = tuning.penalty_grid(),
+) -> dict[str, Sequence[Learner]]:
+    """The candidates of each classifier. The slowest come first, so that they do not run last."""
+    reg_params = dict.fromkeys(candidate.reg_param for candidate in grid)
+    return {
+        "linear_svm": [LinearSvm(reg_param) for reg_param in reg_params],
+        "logreg": grid,
+        "naive_bayes": [NaiveBayes(smoothing) for smoothing in (0.1, 1.0, 10.0)],
+    }
+
+
+FAMILIES = model_families()
+
+
 class Retraining:
     """The deliveries, labels, models and audit history that retraining keeps between runs.
 
@@ -52,8 +60,8 @@ class Retraining:
         self.audits = AppendTable(spark, f"{folder}/audits", _AUDIT_SCHEMA)
 
     def take_in(self, labeled: DataFrame, updates: DataFrame, lines: DataFrame) -> None:
-        """Import the labeled set if it is the first run, then add new corrections and files."""
-        self.labels.initialize(labeled)
+        """Add the labeled rows, corrections and delivered lines that are new."""
+        self.labels.import_rows(labeled)
         self.labels.merge(updates)
         self.deliveries.load(lines)
 
@@ -63,35 +71,52 @@ class Retraining:
         audit: DataFrame,
         families: Mapping[str, Sequence[Learner]] = FAMILIES,
         promotion: PromotionRule = DEFAULT_PROMOTION,
+        n_folds: int = sampling.N_FOLDS,
+        tuned_thresholds: bool = False,
     ) -> DataFrame:
         """Tune each family, audit the winners beside the served model, and promote or keep.
 
-        If no model is served yet, the best challenger is promoted. The audit has no part in
+        If no model is served yet, the best challenger is promoted. With ``tuned_thresholds``, each
+        is audited and served at the threshold with its best training F1. The audit has no part in
         fitting or tuning. Returns this run's rows of the audit history, one per model.
         """
+        self._carry_out_last_decision()
         require_both_classes(profiling.class_balance(audit).first(), "the audit set")
-        examples = self._examples()
+        examples = self._examples(n_folds)
         with examples.cached() as cached:
             searches = tuning.cross_validate_each(cached, families, self._search_folder)
-        challengers = {name: search.model for name, search in searches.items()}
+            challengers = {name: search.model for name, search in searches.items()}
+            if tuned_thresholds:
+                for name, model in challengers.items():
+                    challengers[name] = tuning.tune_margin_threshold(model, cached)
 
         measured = self._audit(audit, examples, challengers)
         winner = promotion.choose(measured.collect())
-        promote = winner != INCUMBENT
-        if promote:
-            self.registry.promote(challengers[winner])
-
-        run = self.audits.next_batch()
+        promote, run = winner != INCUMBENT, self.audits.next_batch()
         served = F.col("model") == winner
         outcome = {"served": served, "promoted": served & promote, "run": F.lit(run).cast("bigint")}
         described = measured.join(self._describe(searches, examples), "model", "left")
-        self.audits.append(described.withColumns(outcome), run)
+        with files.publishing(self._spark, self.audits.path(run)) as record:
+            described.withColumns(outcome).write.parquet(record)
+            if promote:
+                self._winner_in(record).promote(challengers[winner], self.registry.next_version())
+        self._carry_out_last_decision()
         return self.audits.read([run])
 
-    def _examples(self) -> Examples:
+    def _winner_in(self, record: str) -> ModelRegistry:
+        """A run's winner is stored with its audit rows, under the version that it is to get."""
+        return ModelRegistry(self._spark, f"{record}/_winner")
+
+    def _carry_out_last_decision(self) -> None:
+        """Serve the last run's winner, if it has one and a stop has kept it from being served."""
+        decided = self._winner_in(self.audits.path(self.audits.last_batch()))
+        for version in set(decided.versions()) - set(self.registry.versions()):
+            self.registry.promote(decided.load(version), version)
+
+    def _examples(self, n_folds: int) -> Examples:
         """All labeled URLs. Folds go by URL, so that no model is validated on its own rows."""
         labeled = profiling.stack(self.labels.read(), self.deliveries.accepted())
-        return Examples.from_urls(sampling.with_fold(labeled, "url", TUNING_FOLDS), ["fold"])
+        return Examples.from_urls(sampling.with_fold(labeled, "url", n_folds), ["fold"])
 
     def _audit(
         self, audit: DataFrame, examples: Examples, challengers: Mapping[str, LinearModel]

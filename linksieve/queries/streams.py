@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linksieve.operators.model import LinearModel
 from linksieve.operators.naive_bayes import NaiveBayesModel
-from linksieve.sources.files import exists, scratch_folder
+from linksieve.sources.files import scratch_folder
 from linksieve.sources.tables import read_table, stream_table
 from linksieve.streaming.decisions import LatestDecisions
 from linksieve.streaming.online import OnlineTraining
@@ -18,11 +18,11 @@ from linksieve.streaming.vocabulary import LiveVocabulary
 
 def _frozen_model(spark: SparkSession, data_dir: str, folder: str) -> LinearModel:
     """Naive Bayes as it was fitted when the job first started, so that a restart scores alike."""
-    if exists(spark, f"{folder}/model"):
-        return LinearModel.load(spark, f"{folder}/model")
-    model = NaiveBayesModel.fit(read_table(spark, data_dir, "labeled_urls")).as_linear()
-    model.save(spark, f"{folder}/model")
-    return model
+
+    def fit() -> LinearModel:
+        return NaiveBayesModel.fit(read_table(spark, data_dir, "labeled_urls")).as_linear()
+
+    return LinearModel.pinned(spark, f"{folder}/model", fit)
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:

@@ -5,8 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from linksieve.functions.times import utc_day
 from linksieve.operators import sketches
 from linksieve.operators.features import Featurizer
-from linksieve.operators.learners import LogisticRegression
+from linksieve.operators.learners import LogisticRegression, NaiveBayes
 from linksieve.plans import request_scoring
+from linksieve.plans.label_store import LabelStore
+from linksieve.plans.registry import ModelRegistry
+from linksieve.plans.rescoring import Rescoring
 from linksieve.sources.files import exists, scratch_folder
 from linksieve.sources.tables import read_table
 
@@ -43,3 +46,23 @@ def score_request_log(spark: SparkSession, data_dir: str, folder: str = "") -> D
     request_scoring.score_requests(read_table(spark, data_dir, "url_requests"), model, scores)
     stored = request_scoring.read_scores(spark, scores)
     return stored.select("request_id", "request_day", "probability", "prediction")
+
+
+def rescore_after_retraining(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+    """The requested URLs whose verdict changes when naive Bayes learns the reviewers' corrections.
+
+    The model before and the one after are each saved with the threshold of their best training F1.
+    """
+    folder = folder or scratch_folder(spark, "rescoring")
+    labeled = read_table(spark, data_dir, "labeled_urls")
+    corrected = LabelStore(spark, f"{folder}/labels")
+    corrected.import_rows(labeled)
+    corrected.merge(read_table(spark, data_dir, "label_updates"))
+    registry = ModelRegistry(spark, f"{folder}/models")
+    for version, rows in enumerate([labeled, corrected.read()], start=1):
+        if version not in registry.versions():
+            model = registry.folder_of(version)
+            request_scoring.train_model(rows, NaiveBayes(), model, tuned_threshold=True)
+    job = Rescoring(spark, f"{folder}/rescored", registry)
+    job.catch_up(read_table(spark, data_dir, "url_requests"))
+    return job.changed_urls()

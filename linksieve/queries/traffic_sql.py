@@ -1,6 +1,15 @@
 """The results of :mod:`linksieve.queries.traffic` in DuckDB SQL."""
 
-from linksieve.queries.common_sql import LABELED, REQUESTS, TERMS, utc, with_features
+from linksieve.queries.common_sql import (
+    CLASSIFIED,
+    LABELED,
+    REQUESTS,
+    TERMS,
+    utc,
+    with_features,
+    with_naive_bayes,
+)
+from linksieve.queries.upkeep_sql import CORRECTED
 
 DAILY_COVERAGE = f"""{with_features(LABELED, REQUESTS)},
 known AS (SELECT id, sum(occurrences) AS known FROM features GROUP BY id)
@@ -13,3 +22,26 @@ FREQUENT_TERMS = f"""
 SELECT term, count(*) AS occurrences, (sum(count(*)) OVER ())::BIGINT AS total
 FROM (SELECT unnest({TERMS}) AS term FROM url_requests)
 GROUP BY term QUALIFY occurrences * 1000 >= total"""
+
+
+def _tuned_verdicts(fitted: str) -> str:
+    margin = "round(score_1 - score_0, 6)"
+    threshold = f"""{with_naive_bayes(fitted)},
+        cuts AS (
+            SELECT margin, 2 * sum(sum(label)) OVER above
+                / (sum(count(*)) OVER above + sum(sum(label)) OVER ()) AS f1
+            FROM (SELECT label, {margin} AS margin FROM scored) GROUP BY margin
+            WINDOW above AS (ORDER BY margin DESC))
+        SELECT margin FROM cuts ORDER BY f1 DESC, margin DESC LIMIT 1"""
+    scored = f"{with_naive_bayes(fitted, REQUESTS)} SELECT *, {margin} AS margin FROM scored"
+    return f"""SELECT *, margin >= threshold AS flagged
+        FROM (SELECT *, ({threshold}) AS threshold FROM ({scored}))"""
+
+
+CHANGED_VERDICTS = f"""
+SELECT later.url, later.flagged AS flagged_now, earlier.threshold AS old_threshold,
+    later.threshold AS new_threshold, count(*) AS n_requests,
+    count(DISTINCT later.client_id) AS n_clients
+FROM ({_tuned_verdicts(CLASSIFIED)}) AS earlier
+JOIN ({_tuned_verdicts(CORRECTED)}) AS later USING (id)
+WHERE earlier.flagged <> later.flagged GROUP BY ALL"""

@@ -27,7 +27,7 @@ def ingest_labeled_csv(spark: SparkSession, data_dir: str, folder: str = "") ->
 def merge_label_updates(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The stored labeled set after all corrections, additions and removals."""
     store = LabelStore(spark, folder or scratch_folder(spark, "labels"))
-    store.initialize(read_table(spark, data_dir, "labeled_urls"))
+    store.import_rows(read_table(spark, data_dir, "labeled_urls"))
     store.merge(read_table(spark, data_dir, "label_updates"))
     return store.read()
 
@@ -37,7 +37,7 @@ def refresh_naive_bayes(spark: SparkSession, data_dir: str, folder: str = "") ->
     folder = folder or scratch_folder(spark, "refresh")
     labels = LabelStore(spark, f"{folder}/labels")
     state = NaiveBayesState(spark, f"{folder}/naive_bayes")
-    labels.initialize(read_table(spark, data_dir, "labeled_urls"))
+    labels.import_rows(read_table(spark, data_dir, "labeled_urls"))
     state.catch_up(labels)
     labels.merge(read_table(spark, data_dir, "label_updates"))
     state.catch_up(labels)
@@ -55,4 +55,4 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, folder: str = "") ->
         read_table(spark, data_dir, "label_updates"),
         read_table(spark, data_dir, "url_csv_lines"),
     )
-    return job.retrain(read_table(spark, data_dir, "audit_urls"))
+    return job.retrain(read_table(spark, data_dir, "audit_urls"), tuned_thresholds=True)

@@ -40,6 +40,6 @@ SELECT url_id, CASE WHEN update_id IS NULL THEN base.url ELSE winner.url END AS
 FROM labeled_urls AS base FULL JOIN ({WINNING_UPDATES}) AS winner USING (url_id)
 WHERE change_type IS DISTINCT FROM 'remove'"""
 
-_CORRECTED = f"SELECT url_id AS id, url, label FROM ({MERGED_LABELS}) WHERE label IN (0, 1)"
+CORRECTED = f"SELECT url_id AS id, url, label FROM ({MERGED_LABELS}) WHERE label IN (0, 1)"
 
-REFRESHED_MODEL = f"{with_naive_bayes(_CORRECTED)} SELECT * FROM model"
+REFRESHED_MODEL = f"{with_naive_bayes(CORRECTED)} SELECT * FROM model"

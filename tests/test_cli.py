@@ -1,13 +1,17 @@
+from dataclasses import replace
+
 import pytest
 
 from linksieve import cli
 from linksieve.operators.model import LinearModel
 from linksieve.plans.label_store import LabelStore
+from linksieve.plans.registry import ModelRegistry
 from linksieve.plans.request_scoring import read_scores
 from linksieve.plans.training_set import TrainingSet
 from linksieve.queries import detectors_sql, streams_sql, upkeep_sql
+from linksieve.sources.tables import read_table
 from linksieve.streaming.requests import Blocklist
-from tests.bruteforce import with_class
+from tests.bruteforce import TfIdf, labels_of, logistic_regression, with_class
 from tests.compare import assert_same_rows, load_rows, run_sql
 
 
@@ -72,3 +76,60 @@ def test_a_query_is_saved_but_never_overwritten(spark, run, tiny_data, tmp_path,
     assert_same_rows(saved, run_sql(detectors_sql.ROC_AUC, tiny_data))
     assert cli.main(command.split()) == 1
     assert "already exists" in capsys.readouterr().err
+
+
+def test_a_promotion_does_not_change_the_model_of_a_started_job(spark, run, tiny_data, tmp_path):
+    registry = ModelRegistry(spark, f"{tmp_path}/models")
+    run(f"train --data {tiny_data} --learner naive_bayes --output {registry.folder_of(1)}")
+    requests = read_table(spark, tiny_data, "url_requests")
+    inputs = f"--data {tmp_path} --model {tmp_path}/models"
+    for half in (0, 1):
+        arrived = requests.where(f"request_id % 2 = {half}")
+        arrived.write.mode("append").parquet(f"{tmp_path}/url_requests.parquet")
+        run(f"score {inputs} --output {tmp_path}/scores")
+        run(f"follow-requests verdicts {inputs} --store {tmp_path}/live")
+        registry.promote(replace(registry.served(), intercept=1e9))
+
+    expected = run_sql(streams_sql.REQUEST_VERDICTS, tiny_data)
+    for scores in ("scores", "live/verdicts"):
+        stored = spark.read.parquet(f"{tmp_path}/{scores}")
+        assert_same_rows(stored.select(expected.column_names), expected)
+    rescore = f"rescore --data {tmp_path} --models {tmp_path}/models --output {tmp_path}/rescored"
+    assert "flagged_now" in run(rescore)
+
+
+def test_train_with_a_penalty_and_a_tuned_threshold(spark, run, tiny_data, tmp_path):
+    options = "--reg-param 0.05 --elastic-net 0.5 --tune-threshold"
+    run(f"train --data {tiny_data} --output {tmp_path}/model {options}")
+    model = LinearModel.load(spark, f"{tmp_path}/model")
+    rows = with_class(load_rows(tiny_data, "labeled_urls"))
+    exact, labels = logistic_regression(TfIdf(rows), rows, 0.05, 0.5), labels_of(rows)
+    assert model.coefficients == pytest.approx(exact.coefficients, abs=1e-3)
+
+    fitted = replace(exact, coefficients=model.coefficients, intercept=model.intercept)
+    margins = fitted.margins(rows).round(6)
+
+    def f1(cut):
+        return 2 * labels[margins >= cut].sum() / ((margins >= cut).sum() + labels.sum())
+
+    assert model.margin_threshold == pytest.approx(max(margins, key=lambda cut: (f1(cut), cut)))
+
+
+def test_tune_over_a_chosen_grid(spark, run, tiny_data, tmp_path):
+    options = "--reg-params 0.07 0.9 --elastic-nets 0 --folds 2 --max-iterations 3 --tune-threshold"
+    assert "0.07" in run(f"tune --data {tiny_data} --output {tmp_path} {options}")
+    model = LinearModel.load(spark, f"{tmp_path}/model")
+    assert len(list(tmp_path.glob("search/*.json"))) == 4
+    assert len(model.objective_history) == 4 and model.margin_threshold is not None
+
+
+def test_study_and_import_files_with_a_further_column(spark, run, tiny_data, tmp_path):
+    labeled = read_table(spark, tiny_data, "labeled_urls").where("url NOT RLIKE '[^!-~]'")
+    labeled.select("url_id", "label", "url").write.csv(f"{tmp_path}/in", header=True)
+    options = "--logreg-only --reg-param 0.02 --reg-params 0.77 --elastic-nets 0 0.1 --folds 2"
+    printed = run(f"study --input {tmp_path}/in --output {tmp_path}/study {options}")
+    assert " 0.02|" in printed and " 0.77|" in printed
+
+    run(f"import-csv --input {tmp_path}/in --output {tmp_path}/table")
+    imported = spark.read.parquet(f"{tmp_path}/table")
+    assert_same_rows(imported.select("url_id", "label"), labeled.select("url_id", "label"))

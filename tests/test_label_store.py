@@ -20,7 +20,7 @@ def updates(spark, odd_data):
 @pytest.fixture
 def store(spark, odd_data, tmp_path):
     store = LabelStore(spark, f"{tmp_path}/labels")
-    store.initialize(read_table(spark, odd_data, "labeled_urls"))
+    store.import_rows(read_table(spark, odd_data, "labeled_urls"))
     return store
 
 
@@ -85,3 +85,16 @@ def test_refreshed_counts_equal_a_fresh_fit(spark, store, updates, odd_data, tmp
         state.catch_up(store)
         assert state.version() == 3
     assert_same_rows(by_label(state.estimates()), run_sql(upkeep_sql.REFRESHED_MODEL, odd_data))
+
+
+def test_a_labeled_set_that_grows_between_runs_ends_like_a_fresh_one(
+    spark, updates, odd_data, tmp_path
+):
+    store, state = LabelStore(spark, f"{tmp_path}/labels"), NaiveBayesState(spark, f"{tmp_path}/nb")
+    labeled = read_table(spark, odd_data, "labeled_urls")
+    for so_far in (labeled.where("url_id % 2 = 0"), labeled):
+        store.import_rows(so_far)
+        store.merge(updates)
+        state.catch_up(store)
+    assert_same_rows(store.read(), run_sql(upkeep_sql.MERGED_LABELS, odd_data))
+    assert_same_rows(by_label(state.estimates()), run_sql(upkeep_sql.REFRESHED_MODEL, odd_data))

@@ -155,3 +155,9 @@ def test_running_a_query_again_in_its_folder_writes_nothing(spark, query, odd_da
 )
 def test_query_matches_sql_where_its_size_limit_binds(spark, query, large_data):
     assert_matches_sql(spark, query, large_data)
+
+
+@pytest.mark.parametrize("data_dir", ["small_data", "odd_data"], indirect=True)
+def test_rescoring_matches_sql(spark, data_dir):
+    changed = traffic.rescore_after_retraining(spark, data_dir)
+    assert_same_rows(changed, run_sql(traffic_sql.CHANGED_VERDICTS, data_dir))

@@ -1,9 +1,14 @@
-import os
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from linksieve.operators.learners import LogisticRegression
+from linksieve.operators.model import LinearModel
+from linksieve.plans.daily_output import DailyOutput
+from linksieve.plans.registry import ModelRegistry
 from linksieve.plans.request_scoring import read_scores, score_requests, train_model
+from linksieve.plans.rescoring import Rescoring
 from linksieve.sources import files
 from linksieve.sources.tables import read_table
 from tests.compare import assert_same_rows
@@ -31,15 +36,15 @@ def expected(spark, model, requests, tmp_path_factory):
 def test_a_stopped_run_keeps_its_days_and_adds_the_rest(
     spark, model, requests, expected, tmp_path, crash
 ):
-    with crash(files, "publish", after=2):
-        score_requests(requests, model, str(tmp_path), min_rows_per_pass=1)
+    with crash(DailyOutput, "_publish", after=2):
+        score_requests(requests, model, str(tmp_path), max_rows_per_pass=50)
     finished = set(tmp_path.rglob("*.parquet"))
-    assert len(os.listdir(tmp_path)) == 2
+    assert 0 < read_scores(spark, str(tmp_path)).count() <= 100
 
     score_requests(requests, model, str(tmp_path))
     everything = set(tmp_path.rglob("*.parquet"))
     assert finished < everything
-    assert len(os.listdir(tmp_path)) == len(expected["request_day"].unique())
+    assert len(files.children(spark, str(tmp_path))) == len(expected["request_day"].unique())
     assert (tmp_path / "request_day=2025-01-07").is_dir()
     assert_same_rows(read_scores(spark, str(tmp_path)), expected)
 
@@ -58,3 +63,34 @@ def test_late_requests_and_late_copies_join_a_finished_day(
 def test_an_empty_log_has_no_scores(spark, model, requests, tmp_path):
     score_requests(requests.where("false"), model, f"{tmp_path}/scores")
     assert read_scores(spark, f"{tmp_path}/scores").isEmpty()
+
+
+def test_an_hour_that_exceeds_a_pass_is_scored_in_slices(
+    spark, model, requests, expected, tmp_path
+):
+    at_once = requests.withColumn("requested_at", F.timestamp_seconds(F.lit(0)))
+    score_requests(at_once, model, str(tmp_path), max_rows_per_pass=requests.count() // 3 + 1)
+    assert len(files.children(spark, f"{tmp_path}/request_day=1970-01-01")) == 3
+    scores = read_scores(spark, str(tmp_path))
+    assert_same_rows(scores.drop("request_day"), expected.drop("request_day"))
+
+
+def test_rescoring_resumes_with_the_same_two_versions(
+    spark, model, requests, expected, tmp_path, crash
+):
+    registry, fitted = ModelRegistry(spark, f"{tmp_path}/models"), LinearModel.load(spark, model)
+    registry.promote(replace(fitted, margin_threshold=1e9))
+    with pytest.raises(FileNotFoundError, match="two model versions"):
+        Rescoring(spark, f"{tmp_path}/job", registry)
+    registry.promote(fitted)
+    with crash(DailyOutput, "_publish", after=1):
+        Rescoring(spark, f"{tmp_path}/job", registry).catch_up(requests, max_rows_per_pass=100)
+    registry.promote(replace(fitted, margin_threshold=-1e9))
+    job = Rescoring(spark, f"{tmp_path}/job", registry)
+    job.catch_up(requests)
+
+    verdicts = job.verdicts().where("old_version = 1 AND old_prediction = 0 AND new_version = 2")
+    predictions = verdicts.selectExpr("request_id", "new_prediction AS prediction")
+    assert_same_rows(predictions, expected.select(["request_id", "prediction"]))
+    n_changed = sum(row.n_requests for row in job.changed_urls().where("flagged_now").collect())
+    assert n_changed == sum(expected["prediction"].to_pylist())

@@ -7,7 +7,7 @@ from pyspark.sql import Row
 from linksieve.errors import UnusableDataError
 from linksieve.operators.learners import NaiveBayes
 from linksieve.operators.naive_bayes import NaiveBayesModel
-from linksieve.plans.registry import INCUMBENT, PromotionRule
+from linksieve.plans.registry import INCUMBENT, ModelRegistry, PromotionRule
 from linksieve.plans.retraining import Retraining
 from linksieve.queries import upkeep, upkeep_sql
 from linksieve.sources.tables import read_table
@@ -34,8 +34,11 @@ def outcomes(report):
     return {row.model: (row.served, row.promoted) for row in report.collect()}
 
 
-def test_the_first_model_learns_from_corrected_labels_and_accepted_lines(job, audit, odd_data):
+def test_the_first_model_learns_from_corrected_labels_and_accepted_lines(
+    job, audit, odd_data, tmp_path
+):
     (row,) = job.retrain(audit, ONE_FAMILY).collect()
+    assert len(list(tmp_path.glob("search/*.json"))) == 5
     sources = (upkeep_sql.MERGED_LABELS, upkeep_sql.LINE_STATUSES)
     train = bruteforce.with_class(r for sql in sources for r in run_sql(sql, odd_data).to_pylist())
     exact = bruteforce.naive_bayes(bruteforce.TfIdf(train), train)
@@ -57,6 +60,16 @@ def test_only_a_better_model_replaces_the_served_one(spark, job, audit, odd_data
     assert sorted(row.run for row in job.audits.read().collect()) == [0, 0, 1, 1]
 
 
+@pytest.mark.parametrize("n_saved", [0, 1], ids=["before the record", "after the record"])
+def test_a_stop_never_serves_a_model_that_the_history_lacks(job, audit, crash, n_saved):
+    with crash(ModelRegistry, "promote", after=n_saved):
+        job.retrain(audit, ONE_FAMILY)
+    assert job.registry.served() is None
+    job.retrain(audit, ONE_FAMILY)
+    assert job.registry.versions() == [1]
+    assert [row.run for row in job.audits.read().where("promoted").collect()] == [0]
+
+
 def test_an_audit_with_one_class_promotes_nothing(job, audit):
     with pytest.raises(UnusableDataError, match="audit set"):
         job.retrain(audit.where("label = 0"), ONE_FAMILY)
