@@ -60,7 +60,8 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     Joining on the key's complement keeps the aggregate from reusing its own.
     """
     same_key = F.bitwise_not(key) == F.bitwise_not("summary_key")
-    return rows.join(summary.withColumnRenamed(key, "summary_key"), same_key, how).drop("summary_key")
+    summary = summary.withColumnRenamed(key, "summary_key")
+    return rows.join(summary, same_key, how).drop("summary_key")
 
 
 def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:

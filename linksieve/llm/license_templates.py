@@ -50,7 +50,7 @@ _GRANTS = (
         "{Permission to use, copy, modify}, and/or distribute this software for any purpose "
         "{with or without fee} is hereby granted",
     ),
-    Template("unlicense", "This is {free and unencumbered software} released into the public domain"),
+    Template("unlicense", "{free and unencumbered software} released into the public domain"),
     Template("cc0-1.0", "{CC0 1.0} Universal"),
     Template("all-rights-reserved", "{All rights reserved}"),
 )
@@ -73,7 +73,7 @@ _CREATIVE_COMMONS = tuple(
 
 _SPDX_TAGS = tuple(
     Template(label, f"{{SPDX-License-Identifier: {label}}}")
-    for label in ("mit", "apache-2.0", "gpl-2.0", "gpl-3.0", "lgpl", "agpl", "mpl-2.0", "bsd", "isc")
+    for label in "mit apache-2.0 gpl-2.0 gpl-3.0 lgpl agpl mpl-2.0 bsd isc".split()
 )
 
 NOTICES = _GRANTS + _CREATIVE_COMMONS + _SPDX_TAGS

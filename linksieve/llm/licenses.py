@@ -45,8 +45,8 @@ def scan_licenses(
     """One row per document, with the licences that it names or grants.
 
     A template matches where all its mandatory phrases stand word for word and at least
-    ``min_score`` of its indexed IDF weight is found. Words added or left out between the phrases may
-    shift the rest by ``max_drift`` places.
+    ``min_score`` of its indexed IDF weight is found. Words added or left out between the phrases
+    may shift the rest by ``max_drift`` places.
 
     ``n_mentions``, ``first_word``, ``last_word`` and ``mention_labels`` describe the places of the
     ``mentions``, in words from 0. ``labels`` adds those of the ``notices``, and ``score`` is the

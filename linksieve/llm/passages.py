@@ -71,8 +71,8 @@ def repeated_spans(
         places = stage(paragraphs.unionByName(windows), "places")
 
         place = F.struct(F.isnull("doc_id").alias("lacks_id"), *ROW_KEY, "start", "end")
-        groups = places.groupBy("group").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        firsts = groups.where(F.col("first") != F.col("last")).drop("last")
+        ends = places.groupBy("group").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        firsts = ends.where(F.col("first") != F.col("last")).drop("last")
         repeats = salted_lookup(places, firsts, ["group"], spread_by="row_hash")
         return keep(_merge_spans(repeats.where(F.isnotnull("first"))))
 

@@ -100,7 +100,9 @@ def fit_fences(sketches: DataFrame, spreads: float = 8.0, min_docs: int = 50) ->
     return chosen.select(*levels["own"], "fence.*")
 
 
-def apply_fences(measures: DataFrame, fences: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def apply_fences(
+    measures: DataFrame, fences: DataFrame, rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """The measures with ``base_failed``, ``kept`` and the comma-joined ``broken_rules``.
 
     The base rules are fixed: they reject texts that are too short or mostly repeat themselves.

@@ -45,7 +45,8 @@ def classifier(spark):
 
 def test_held_out_accuracy(spark, classifier):
     rows, labels = zip(*made_up_documents(range(5_000, 5_600)))
-    found = {row.doc_id for row in credentials.scan_secrets(table(spark, rows), classifier).collect()}
+    findings = credentials.scan_secrets(table(spark, rows), classifier)
+    found = {row.doc_id for row in findings.collect()}
     secrets = {row[0] for row, is_secret in zip(rows, labels) if is_secret}
     assert len(secrets) > 150 and len(found ^ secrets) <= 6
 

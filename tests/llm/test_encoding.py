@@ -9,7 +9,8 @@ from tokenizers import Tokenizer
 from linksieve.llm import encoding, queries
 
 parts = st.sampled_from(["'s", "<|endoftext|>", " ", "\n", ".", ",", "İ", "é", "Σ", "word"])
-texts = st.lists(parts | st.text(st.characters(max_codepoint=0x500), max_size=6) | st.text(max_size=2))
+alphabetic = st.text(st.characters(max_codepoint=0x500), max_size=6)
+texts = st.lists(parts | alphabetic | st.text(max_size=2))
 
 
 @pytest.fixture(scope="module", params=[queries.PACKING_TOKENIZER, "byte_bpe_50k.json"])

@@ -119,4 +119,5 @@ def test_connected_components_of_a_long_path_and_a_star(spark):
     edges = [*zip(path, path[1:]), *((2000, leaf) for leaf in range(1000, 1100)), (5000, 5000)]
     roots = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
 
-    assert roots == dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(1001, 1100), 2000], 1000)
+    star = dict.fromkeys([*range(1001, 1100), 2000], 1000)
+    assert roots == dict.fromkeys(range(1, 200), 0) | star

@@ -37,7 +37,8 @@ def test_mentions_among_jumbled_licence_words(spark):
 
 
 def test_notices_need_all_their_phrases_in_place(spark):
-    grant = "under the terms of the GNU General Public License as {} by the Free Software Foundation"
+    grant = "under the terms of the GNU General Public License as {} by "
+    grant += "the Free Software Foundation"
     cases = {
         "Licensed under the Apache License, Version 2.0.": "apache,apache-2.0",
         "Licensed under CC BY-NC 4.0.": "cc-by-nc-4.0",

@@ -31,7 +31,9 @@ def histogram(items):
 
 def contents(patterns):
     return [
-        [size for size, n in runs for _ in range(n)] for runs, n_bins in patterns for _ in range(n_bins)
+        [size for size, n in runs for _ in range(n)]
+        for runs, n_bins in patterns
+        for _ in range(n_bins)
     ]
 
 

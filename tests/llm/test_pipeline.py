@@ -1,5 +1,3 @@
-from collections import Counter
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,7 +40,7 @@ def test_each_decision_takes_effect(results):
 
 
 def test_run_equals_the_stages(spark, data_folder, results):
-    assert Counter(corpus_pipeline.run(spark, data_folder).collect()) == Counter(results[-1].collect())
+    assert bag(corpus_pipeline.run(spark, data_folder), "*") == bag(results[-1], "*")
 
 
 def test_empty_table(spark, no_docs, tmp_path):
