@@ -79,7 +79,7 @@ def common_words(docs: DataFrame, size: int = 20_000) -> list[str]:
         raise ValueError(f"the dictionary goes to every task and takes {MAX_DICTIONARY_SIZE} words")
     words = F.regexp_extract_all("text", F.lit(r"(?<!\S)[a-z]{4,15}+(?![^\s.,])"), 0)
     counts = docs.select(F.explode(words).alias("word")).groupBy("word").count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").take(size)]
+    return counts.orderBy(F.desc("count"), "word").limit(size).toArrow()["word"].to_pylist()
 
 
 @dataclass(frozen=True)

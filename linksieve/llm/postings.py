@@ -47,7 +47,7 @@ def _lanes(keys: np.ndarray, witnessed: np.ndarray) -> np.ndarray:
     bounds = run_bounds(keys[order])
     counts = np.diff(bounds)
     known = witnessed[keys & (_REMEMBERED_KEYS - 1)] == keys
-    witnesses = order[bounds[:-1][counts > 1]]
+    witnesses = np.minimum.reduceat(order, bounds[:-1])[counts > 1]
     witnesses = witnesses[~known[witnesses]]
     witnessed[keys[witnesses] & (_REMEMBERED_KEYS - 1)] = keys[witnesses]
 
