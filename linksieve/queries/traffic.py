@@ -49,7 +49,7 @@ def score_request_log(spark: SparkSession, data_dir: str, folder: str = "") -> D
 
 
 def rescore_after_retraining(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
-    """The requested URLs whose verdict changes when naive Bayes learns the reviewers' corrections.
+    """The requested URLs whose verdict changes when naive Bayes learns the analysts' corrections.
 
     The model before and the one after are each saved with the threshold of their best training F1.
     """
