@@ -68,7 +68,8 @@ def fit_ranks(docs: DataFrame) -> list[int]:
 def digest(text: Column, ranks: Sequence[int]) -> Column:
     """The text's chain of filters, in base64. Equal texts have equal digests.
 
-    A text of at most 64 bytes is a single feature, and a null text equals the empty one.
+    A text of at most 64 bytes is a single feature and so resembles only itself. A null text equals
+    the empty one.
     """
     rank_of = np.array([*ranks, _NO_CLASS], np.uint32)
 

@@ -40,6 +40,7 @@ RULES = (
     Rule("capitals", "n_capitals", "word_chars", 0.3),
     Rule("non_letters", "n_non_letters", "word_chars", 0.35),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", 0.5),
+    Rule("stutters", "n_stutters", "n_words", 0.25),
 )
 
 
@@ -47,7 +48,8 @@ def measure(docs: DataFrame) -> DataFrame:
     """``ROW_KEY, lang, source`` and the counts that the rules read, all 0 for a null text.
 
     ``n_lines`` counts lines with a word, and ``n_dup_lines`` those of them that equal an earlier
-    one. ``n_repeat_words`` counts words inside a five-word window that the text has more than once.
+    one. ``n_repeat_words`` counts words inside a five-word window that the text has more than once,
+    and ``n_stutters`` words that equal the one before them.
     """
     lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD))
     words = F.regexp_extract_all(whole_text(), F.lit(WORD), 0)
@@ -63,6 +65,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_symbols": count_chars("[#*$%&|<>]"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": bind(bind(F.col("words"), _window_hashes), _words_in_repeats),
+        "n_stutters": bind(F.col("words"), _stutters),
         "n_lines": F.size("lines"),
         "n_capitals": count_chars(r"\p{Lu}"),
         "n_non_letters": count_chars(r"[^\p{L}\p{M}]"),
@@ -154,6 +157,10 @@ def _ratio(rule: Rule) -> Column:
     return F.try_divide(rule.numerator, rule.denominator)
 
 
+def _stutters(words: Column) -> Column:
+    return F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1)))
+
+
 def _window_hashes(words: Column) -> Column:
     firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
     return F.transform(

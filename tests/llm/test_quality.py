@@ -53,6 +53,21 @@ def test_fences_follow_the_source_and_small_groups_borrow_them(spark):
     assert set(bag(rejected, "doc_id", "broken_rules")) == {(i, "symbols") for i in (300, 301, 302)}
 
 
+def test_each_kind_of_junk_breaks_its_own_rule(spark):
+    # These texts are corrupted on purpose for the test.
+    words = prose("junk", 60).split()
+    junk = {
+        "word_length": " ".join(word * 3 for word in words),
+        "capitals": " ".join(words).upper(),
+        "non_letters": " ".join(f"{word[:2]}{100 + i}" for i, word in enumerate(words)),
+        "duplicate_lines": "\n".join(f"{word}\nhome\nnext" for word in words),
+        "stutters": " ".join(f"{word} {word}" for word in words),
+    }
+    rows = list(enumerate([*junk.values(), *(prose(i, 60) for i in range(60))]))
+    rejected = quality.judge(table(spark, rows)).where("NOT kept")
+    assert set(bag(rejected, "doc_id", "broken_rules")) == set(enumerate(junk))
+
+
 def test_verdicts_agree_with_the_labels(spark, large_data):
     labels = spark.read.parquet(f"{large_data}/labels.parquet")
     judged = queries.quality_verdicts(spark, large_data).join(labels, "doc_id")
