@@ -4,7 +4,6 @@ A batch is one immutable folder. Writing a number that already exists does nothi
 turns a stream's replay of its last micro-batch into exactly-once output.
 """
 
-from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,7 +62,7 @@ class TieredTable:
 
     Every ``fanout`` runs are merged into one of the next tier, so a row is rewritten a logarithmic
     number of times. The runs to read follow from the batch number, and nothing is ever listed that
-    grows with the stream. Merged runs stay on disk but are no longer read.
+    grows with the stream. Merged runs are no longer read, and stay on disk until you delete them.
 
     ``combine`` reduces any rows, combined ones included, to their joint effect, such as a sum per
     key. It is applied on merging and on reading. With ``partition_by``, a run has a folder for each
@@ -87,21 +86,29 @@ class TieredTable:
         self._fanout = fanout
 
     def has(self, batch: int) -> bool:
-        return files.exists(self._spark, self._run(0, batch))
+        return batch <= self.last_batch()
 
     def last_batch(self) -> int:
         """The number of the latest batch, or -1 before the first."""
-        bound = 0
-        while self.has(bound):
-            bound = 2 * bound + 1
-        return bisect_left(range(bound), True, key=lambda batch: not self.has(batch)) - 1
+        return sum(self._fanout**tier for tier, _ in self._live_runs()) - 1
+
+    def merged_runs(self) -> list[str]:
+        """The folders that no new read or write needs, for a retention job to delete."""
+        last_batch = self.last_batch()
+        return [
+            self._run(tier, index)
+            for tier in files.numbered_children(self._spark, self._folder, "tier")
+            for index in files.numbered_children(self._spark, self._tier(tier), "run")
+            if index // self._fanout < last_batch // self._fanout ** (tier + 1)
+        ]
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the next batch. Earlier ones are merged first, so a stored batch proves they are."""
-        if self.has(batch):
+        last_batch = self.last_batch()
+        if batch <= last_batch:
             return
-        if batch > 0 and not self.has(batch - 1):
-            raise FileNotFoundError(f"batch {batch - 1} is missing from {self._folder}")
+        if batch > last_batch + 1:
+            raise FileNotFoundError(f"batch {last_batch + 1} is missing from {self._folder}")
         tier, end = 0, batch
         while end > 0 and end % self._fanout == 0:
             parts = [self._run(tier, index) for index in range(end - self._fanout, end)]
@@ -112,9 +119,7 @@ class TieredTable:
 
     def read(self) -> DataFrame:
         """The combined rows of all batches."""
-        last = self.last_batch()
-        runs = [*self._runs_before(last), self._run(0, last)] if last >= 0 else []
-        return self._combine(self._read(runs))
+        return self._combine(self._read([self._run(*run) for run in self._live_runs()]))
 
     def read_batch(self, batch: int) -> DataFrame:
         return self._read([self._run(0, batch)])
@@ -133,8 +138,22 @@ class TieredTable:
             ]
         )
 
+    def _tier(self, tier: int) -> str:
+        return f"{self._folder}/tier={tier}"
+
     def _run(self, tier: int, index: int) -> str:
-        return f"{self._folder}/tier={tier}/run={index}"
+        return f"{self._tier(tier)}/run={index}"
+
+    def _live_runs(self) -> Iterator[tuple[int, int]]:
+        """The tier and index of the runs that hold all batches once, from the oldest on."""
+        n_tiers = index = 0
+        while files.exists(self._spark, self._tier(n_tiers)):
+            n_tiers += 1
+        for tier in reversed(range(n_tiers)):
+            index *= self._fanout
+            while files.exists(self._spark, self._run(tier, index)):
+                yield tier, index
+                index += 1
 
     def _runs_before(self, batch: int) -> Iterator[str]:
         tier, end = 0, batch
