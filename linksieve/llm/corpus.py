@@ -91,10 +91,11 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame
         rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    was_on = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true"
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         with scratch_scope():
             yield keep
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        if not was_on:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
