@@ -44,20 +44,21 @@ def plan_mix(
     max_epochs: int = 3,
     whole_documents: bool = False,
     seed: int = 0,
+    carry: Sequence[str] = ("*",),
 ) -> DataFrame:
     """One row per document: ``doc, size, source_size, target, taken, positions``.
 
-    ``doc`` is the input row, ``size`` its words, ``taken`` the words that the mix takes from it and
-    ``positions`` where its copies lie in the stream, in words. The sources share ``budget`` times
-    the corpus by their mean weights. None gives more than ``max_epochs`` times its size, and what
-    it cannot give is shared among the others.
+    ``doc`` holds the columns to ``carry`` along, ``size`` is the number of words, ``taken`` the
+    words that the mix takes and ``positions`` where the copies lie in the stream, in words. The
+    sources share ``budget`` times the corpus by their mean weights. None gives more than
+    ``max_epochs`` times its size, and what it cannot give is shared among the others.
 
     A source's last copy is counted up to the word at which its target is met. With
     ``whole_documents`` that copy is taken or left, whichever comes nearer. Documents without words
     are never taken, a null source is a source, and each repeated row is a document.
     """
     sized = docs.select(
-        F.struct("*").alias("doc"),
+        F.struct(*carry).alias("doc"),
         "source",
         F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("turn"),

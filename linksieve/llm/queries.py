@@ -111,7 +111,8 @@ FROM judged GROUP BY doc_id
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the curriculum takes from each document, in the order in which training meets them."""
-    plan = mixing.plan_mix(read_documents(spark, data_dir), mixing.schedule_in_turn(*CURRICULUM))
+    schedule = mixing.schedule_in_turn(*CURRICULUM)
+    plan = mixing.plan_mix(read_documents(spark, data_dir), schedule, carry=["doc_id"])
     return plan.select(
         "doc.doc_id",
         "size",
