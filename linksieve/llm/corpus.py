@@ -4,6 +4,7 @@ import string
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,21 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def stored_position(docs: DataFrame) -> Column | None:
+    """A number that grows along a sorted table which Spark wrote as Parquet and read again.
+
+    A scan visits files in any order, so this goes by the number in a file's name and the row's
+    place in that file. Rows that do not come from Parquet files have no such order, and give None.
+    """
+    try:
+        origin = docs.metadataColumn("_metadata")
+        docs.select(origin["row_index"])
+    except AnalysisException:
+        return None
+    file_no = F.regexp_extract(origin["file_name"], r"^part-(\d+)", 1).try_cast("long")
+    return F.shiftleft(F.coalesce(file_no, F.lit(0)), 32) + origin["row_index"]
+
+
 def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 

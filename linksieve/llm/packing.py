@@ -3,21 +3,23 @@
 Pieces of equal length are interchangeable. So the packing is planned on the histogram of lengths,
 which has one entry per possible length however large the corpus is, and each piece then finds its
 place from its rank among the pieces of its length. The result is that of one global best fit.
+
+The plan leaves open which piece of a length gets which of its places. That freedom is used to
+follow a training order, so a curriculum costs no extra sequence.
 """
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linksieve.llm.batches import Columns, map_batches, ramps, text_slices
 from linksieve.llm.bins import Pattern, plan_bins
-from linksieve.llm.corpus import keyed_texts
+from linksieve.llm.corpus import whole_text
 from linksieve.llm.encoding import text_encoder
 from linksieve.llm.running import RunningTotals
 from linksieve.sources.files import stage
@@ -29,14 +31,24 @@ _BYTES_PER_ID = 4
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_LENGTH, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = SEQUENCE_LENGTH,
+    end_id: int = 0,
+    position: Column | None = None,
 ) -> DataFrame:
     """``doc_id, piece, start, length, ids``: each document's tokens in pieces of ``capacity``.
 
     ``ids`` holds little-endian unsigned 32-bit numbers. Every document ends with ``end_id``, so a
     null or empty text is one piece of length 1. A repeated row gives its pieces again. The file is
-    read once by the calling process and travels with the job.
+    read once by the calling process and travels with the job. If the documents' ``position`` in
+    training is given, their pieces carry it as a long column of that name.
     """
+    texts = docs.select(
+        F.col("doc_id").cast("long"),
+        F.lit(position).cast("long").alias("position"),
+        whole_text().alias("text"),
+    )
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -47,40 +59,53 @@ def cut_pieces(
             encoded = [all_ids[start:stop].tobytes() + end for start, stop in pairwise(offsets)]
             pieces = [ids[at : at + step] for ids in encoded for at in range(0, len(ids), step)]
             n_pieces = np.array([(len(ids) + step - 1) // step for ids in encoded])
+            owners = np.repeat(np.arange(len(batch)), n_pieces)
             yield {
-                "doc_id": batch["doc_id"].take(np.repeat(np.arange(len(batch)), n_pieces)),
+                "doc_id": batch["doc_id"].take(owners),
                 "piece": ramps(n_pieces),
                 "start": ramps(n_pieces) * capacity,
                 "length": [len(ids) // _BYTES_PER_ID for ids in pieces],
                 "ids": pieces,
+                "position": batch["position"].take(owners),
             }
 
-    schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_batches(keyed_texts(docs).drop("row_hash"), cut, schema)
+    schema = "doc_id long, piece int, start long, length long, ids binary, position long"
+    cut_up = map_batches(texts, cut, schema)
+    return cut_up.drop("position") if position is None else cut_up
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
-    """The pieces with a ``sequence_id`` and their ``offset`` in it, gapless from 0.
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, order: str | None = None) -> DataFrame:
+    """The pieces with a ``sequence_id`` and their ``offset`` in it, both gapless from 0.
 
     Any table with a ``length`` from 1 to ``capacity`` will do, and its other columns are carried
     along. Pieces of equal length take their places in the order of a hash, so reruns agree.
+
+    ``order`` may name a column of training positions, which are cut to whole numbers (null is 0).
+    A sequence then gets pieces that come equally early among those of their lengths, and sequences
+    are numbered by the position of their longest piece. The more pieces each length has, the closer
+    the result keeps to the order.
     """
     pieces = stage(pieces, "pieces")
-    ranks = RunningTotals(pieces, "length", F.xxhash64("*"), F.lit(1))
+    position = F.coalesce(F.col(order).cast("long"), F.lit(0)) if order else None
+    ranks = RunningTotals(pieces, "length", F.xxhash64("*"), F.lit(1), position)
     counts = np.zeros(capacity + 1, np.int64)
     for length, n_pieces in ranks.totals("n_pieces").take(capacity + 1):
         if length is None or not 1 <= length <= capacity:
             raise ValueError(f"a piece of length {length} has no place in sequences of {capacity}")
         counts[length] = n_pieces
 
-    slots = _slots(pieces.sparkSession, plan_bins(counts))
-    turn = F.col("rank") - F.col("first_rank")
-    is_slot = (F.col("row.length") == F.col("size")) & turn.between(0, F.col("n_slots") - 1)
     # The plan has a few patterns per possible length, whatever the number of pieces.
-    placed = ranks.rows("rank").join(F.broadcast(slots), is_slot).withColumn("turn", turn)
-    row = F.col("row").withField("sequence_id", F.expr("first_sequence + turn div per_sequence"))
-    row = row.withField("offset", F.expr("first_offset + turn % per_sequence * size"))
-    return placed.select(row.alias("row")).select("row.*")
+    slots = F.broadcast(_slots(pieces.sparkSession, plan_bins(counts)))
+    ranked = ranks.rows("rank").join(slots, F.col("row.length") == F.col("size"))
+    dealt = _deal(F.col("rank"), F.col("n_pieces"), F.col("slots"))
+    placed = ranked.select("row", "size", F.inline(F.array(dealt))).selectExpr(
+        "row",
+        "slot.first_sequence + turn div slot.per_sequence AS sequence_id",
+        "slot.first_offset + turn % slot.per_sequence * size AS offset",
+    )
+    row = F.col("row").withField("sequence_id", F.col("sequence_id"))
+    packed = placed.select(row.withField("offset", F.col("offset")).alias("row")).select("row.*")
+    return _number_by_position(packed, position) if order else packed
 
 
 def assemble(packed: DataFrame) -> DataFrame:
@@ -95,15 +120,55 @@ def assemble(packed: DataFrame) -> DataFrame:
 
 
 def _slots(spark: SparkSession, patterns: Sequence[Pattern]) -> DataFrame:
-    """A row for each run of each pattern, with the ranks of the pieces that fill it."""
-    rows, n_placed, n_sequences = [], Counter(), 0
+    """``size, n_pieces, slots``. A slot is one run of one pattern, and the largest comes first."""
+    rows, n_sequences = [], 0
     for runs, n_bins in patterns:
         offset = 0
         for size, per_bin in runs:
-            rows.append((size, n_placed[size], per_bin * n_bins, per_bin, n_sequences, offset))
-            n_placed[size] += per_bin * n_bins
+            rows.append((size, per_bin * n_bins, per_bin, n_sequences, offset))
             offset += size * per_bin
         n_sequences += n_bins
-    names = ["size", "first_rank", "n_slots", "per_sequence", "first_sequence", "first_offset"]
-    columns = np.array(rows, np.int64).reshape(-1, len(names)).T
-    return literal_table(spark, ", ".join(f"{name} long" for name in names), *columns)
+    fields = ["n_places", "per_sequence", "first_sequence", "first_offset"]
+    columns = np.array(rows, np.int64).reshape(-1, 1 + len(fields)).T
+    table = literal_table(spark, ", ".join(f"{name} long" for name in ["size", *fields]), *columns)
+    slots = F.sort_array(F.collect_list(F.struct(*fields)), asc=False)
+    return table.groupBy("size").agg(F.sum("n_places").alias("n_pieces"), slots.alias("slots"))
+
+
+def _deal(rank: Column, n_pieces: Column, slots: Column) -> Column:
+    """The ``slot`` that takes the piece of this rank, and its ``turn`` among that slot's pieces.
+
+    Each slot takes evenly spaced pieces from those that the slots before it have left, so that
+    every pattern is filled from the start of the order to its end.
+    """
+
+    def state(turn: Column, n_left: Column, slot: Column) -> Column:
+        return F.struct(turn.alias("turn"), n_left.alias("n_left"), slot.alias("slot"))
+
+    def offer(piece: Column, slot: Column) -> Column:
+        turn, n_left, n_places = piece["turn"], piece["n_left"], slot["n_places"]
+
+        def taken_of(n_first: Column) -> Column:
+            # The product outgrows a long once a length has three billion pieces.
+            return F.call_function("div", n_first.cast("decimal(18)") * n_places, n_left)
+
+        n_before = taken_of(turn)
+        return (
+            F.when(piece["slot"].isNotNull(), piece)
+            .when(taken_of(turn + 1) > n_before, state(n_before, n_left, slot))
+            .otherwise(state(turn - n_before, n_left - n_places, piece["slot"]))
+        )
+
+    no_slot = F.get(slots, -1)
+    return F.aggregate(slots, state(rank, n_pieces, no_slot), offer)
+
+
+def _number_by_position(packed: DataFrame, position: Column) -> DataFrame:
+    packed = stage(packed, "packed")
+    due = F.max_by(position, F.struct("length", position)).alias("due")
+    sequences = stage(packed.groupBy("sequence_id").agg(due, F.lit(0).alias("corpus")), "sequences")
+    ranks = RunningTotals(sequences, "corpus", F.xxhash64("sequence_id"), F.lit(1), F.col("due"))
+    numbers = ranks.rows("number").select("row.sequence_id", "number")
+    numbered = packed.select("sequence_id", F.struct("*").alias("row")).join(numbers, "sequence_id")
+    row = F.col("row").withField("sequence_id", F.col("number"))
+    return numbered.select(row.alias("row")).select("row.*")

@@ -5,7 +5,7 @@ The constants state the same results in DuckDB SQL, as far as SQL can, for the t
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linksieve.llm import jaccard, licenses, lines, mixing, packing, passages, quality, wordpiece
@@ -24,10 +24,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece lies in sequences of 2048 tokens, with a checksum in place of its ids."""
-    pieces = packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def packing_manifest(
+    docs: DataFrame, tokenizer_dir: str | None = None, position: Column | None = None
+) -> DataFrame:
+    """Where each piece lies in sequences of 2048 tokens, with a checksum in place of its ids.
+
+    If the documents' ``position`` in training is given, the sequences are numbered to follow it.
+    """
+    vocabulary = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = packing.cut_pieces(docs, vocabulary, position=position)
+    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(digests, order=None if position is None else "position")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,18 +10,30 @@ from linksieve.sources.files import stage
 class RunningTotals:
     """Sums of ``amount`` per ``group``, with a group's rows in the order of a 64-bit hash.
 
-    The top bits of the hash cut each group into about as many ranges as there are tasks. Only the
-    ranges' totals are summed per group, and the result does not depend on their number.
+    If rows have an integer ``position``, they go by that and the hash only breaks ties. The order
+    is cut into about as many equally wide ranges as there are tasks, so positions should be spread
+    evenly. Only the ranges' totals are summed per group, and no result depends on their number.
     """
 
-    def __init__(self, rows: DataFrame, group: str, order_hash: Column, amount: Column):
-        n_bits = shuffle_width(rows.sparkSession).bit_length()
-        hash_range = F.shiftright(order_hash, 64 - n_bits)
+    def __init__(
+        self,
+        rows: DataFrame,
+        group: str,
+        order_hash: Column,
+        amount: Column,
+        position: Column | None = None,
+    ):
+        turn, share = order_hash, order_hash / 2.0**64 + 0.5
+        if position is not None:
+            turn, place = F.struct(position, order_hash), position.cast("double")
+            low, high = rows.agg(F.min(place), F.max(place)).first()
+            share = (place - low + share) / (F.lit(high) - low + 1)
+        turn_range = F.floor(share * 2 ** shuffle_width(rows.sparkSession).bit_length())
         self._group = group
         self._rows = rows.select(
             F.struct("*").alias("row"),
-            F.struct(F.col(group).alias("group"), hash_range.alias("range")).alias("cell"),
-            order_hash.alias("hash"),
+            F.struct(F.col(group).alias("group"), turn_range.alias("range")).alias("cell"),
+            turn.alias("turn"),
             amount.alias("amount"),
         )
         self._cells = stage(self._rows.groupBy("cell").agg(F.sum("amount").alias("amount")), "sums")
@@ -35,7 +47,7 @@ class RunningTotals:
         """Each row as the struct ``row``, with the sum over the rows before it in its group."""
         earlier_cells = _sum_before("cell.group", "cell.range").alias("in_earlier_cells")
         joined = self._rows.join(self._cells.select("cell", earlier_cells), "cell")
-        before = F.col("in_earlier_cells") + _sum_before("cell", "hash")
+        before = F.col("in_earlier_cells") + _sum_before("cell", "turn")
         return joined.select("row", before.alias(name))
 
 

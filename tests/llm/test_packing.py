@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from linksieve.llm import bins, packing, queries
+from linksieve.llm.corpus import stored_position
 from tests.llm.samples import bag
 
 CAPACITY = 30
@@ -101,6 +103,50 @@ def test_one_hot_length_is_spread_without_gaps(spark):
     assert max(ends.values()) <= 50
 
 
+def test_an_order_is_followed_without_an_extra_sequence(spark):
+    n_pieces = 30_000
+    pieces = spark.range(n_pieces).selectExpr("id AS due", "pmod(xxhash64(id), 30) + 1 AS length")
+    packed = packing.pack(pieces, CAPACITY, order="due").toPandas().sort_values("offset")
+    sequences = packed.groupby("sequence_id")
+    starts, ends = sequences.due.min(), sequences.due.max()
+    n_planned = sum(n_bins for _, n_bins in bins.plan_bins(histogram(packed.length)))
+
+    assert sorted(packed.due) == list(range(n_pieces))
+    assert (packed.offset == sequences.length.cumsum() - packed.length).all()
+    assert sequences.length.sum().max() <= CAPACITY
+    assert starts.index.tolist() == list(range(n_planned))
+    assert (ends - starts).quantile(0.99) < 0.1 * n_pieces
+    assert packed.due.corr(packed.sequence_id) > 0.99
+
+
+def test_null_and_tied_positions_come_in_order(spark):
+    rows = [(None, 5), (7.5, 5), (7.5, 5), (-3.0, 5), (1e15, 5)]
+    packed = packing.pack(spark.createDataFrame(rows, "row double, length long"), 5, order="row")
+    in_order = [(0, -3.0), (1, None), (2, 7.5), (3, 7.5), (4, 1e15)]
+    assert bag(packed, "sequence_id", "row") == Counter(in_order)
+
+
+def test_places_are_dealt_exactly_among_trillions_of_pieces(spark):
+    third = 10**12
+    slots = F.array(*(F.struct(F.lit(n * third).alias("n_places")) for n in (2, 1)))
+    dealt = packing._deal(F.col("id"), F.lit(3 * third), slots)
+    last = spark.range(3 * third - 3, 3 * third)
+    places = [(2 * third, 2 * third - 1), (2 * third, 2 * third - 2), (third, third - 1)]
+    assert bag(last, dealt["slot"]["n_places"], dealt["turn"]) == Counter(places)
+
+
+def test_the_stored_order_is_recovered_however_files_are_scanned(spark, tmp_path):
+    rows = spark.range(0, 600, 1, 12).withColumn("_metadata", F.repeat(F.lit("x"), F.col("id")))
+    rows.write.parquet(f"{tmp_path}/sorted")
+    rows.write.json(f"{tmp_path}/lines")
+    stored = spark.read.parquet(f"{tmp_path}/sorted")
+    positions = dict(stored.select("id", stored_position(stored)).collect())
+
+    assert sorted(positions, key=positions.get) == list(range(600))
+    assert stored_position(rows) is None
+    assert stored_position(spark.read.json(f"{tmp_path}/lines")) is None
+
+
 def test_pieces_that_cannot_fit_are_refused(spark):
     with pytest.raises(ValueError, match="length 11"):
         packing.pack(spark.range(9, 12).toDF("length"), capacity=10)

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +40,19 @@ def test_each_decision_takes_effect(results):
     assert bag(results[-1].where("piece = 0"), "doc_id") == mixed
 
 
+def test_sequences_follow_the_curriculum(results):
+    *_, mixed, packed = results
+    files = [pq.read_table(path) for path in sorted(mixed.inputFiles())]
+    first_pieces = packed.where("piece = 0").orderBy("position").collect()
+    longest = packed.groupBy("sequence_id").agg(F.max(F.struct("length", "position")))
+    due = [piece.position for _, piece in sorted(longest.collect())]
+
+    assert [row.doc_id for row in first_pieces] == [
+        doc_id for file in files for doc_id in file["doc_id"].to_pylist()
+    ]
+    assert due == sorted(due)
+
+
 def test_run_equals_the_stages(spark, data_folder, results):
     assert bag(corpus_pipeline.run(spark, data_folder), "*") == bag(results[-1], "*")
 
