@@ -8,7 +8,7 @@ stages but the last return the columns they were given, and an empty table stays
 from pyspark.sql import DataFrame, SparkSession
 
 from linksieve.llm import jaccard, lines, mixing, quality
-from linksieve.llm.corpus import read_documents, workspace
+from linksieve.llm.corpus import read_documents, stored_position, workspace
 from linksieve.llm.queries import CURRICULUM, packing_manifest
 from linksieve.sources.files import stage
 
@@ -34,8 +34,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeats included, in sequences of 2048 tokens."""
-    return packing_manifest(docs)
+    """Place the pieces of every row, repeats included, in sequences of 2048 tokens.
+
+    Sequence ids follow the order in which the rows were stored, and thus the curriculum. Rows that
+    were never stored are packed in no particular order. A null or empty text is one token.
+    """
+    return packing_manifest(docs, position=stored_position(docs))
 
 
 STAGES = [
