@@ -168,7 +168,7 @@ def _number_by_position(packed: DataFrame, position: Column) -> DataFrame:
     due = F.max_by(position, F.struct("length", position)).alias("due")
     sequences = stage(packed.groupBy("sequence_id").agg(due, F.lit(0).alias("corpus")), "sequences")
     ranks = RunningTotals(sequences, "corpus", F.xxhash64("sequence_id"), F.lit(1), F.col("due"))
-    numbers = ranks.rows("number").select("row.sequence_id", "number")
+    numbers = ranks.rows("number").select("row.sequence_id", "number").hint("merge")
     numbered = packed.select("sequence_id", F.struct("*").alias("row")).join(numbers, "sequence_id")
     row = F.col("row").withField("sequence_id", F.col("number"))
     return numbered.select(row.alias("row")).select("row.*")

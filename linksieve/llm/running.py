@@ -46,7 +46,9 @@ class RunningTotals:
     def rows(self, name: str) -> DataFrame:
         """Each row as the struct ``row``, with the sum over the rows before it in its group."""
         earlier_cells = _sum_before("cell.group", "cell.range").alias("in_earlier_cells")
-        joined = self._rows.join(self._cells.select("cell", earlier_cells), "cell")
+        # The window shuffles the rows by cell in any case, so a broadcast would save nothing.
+        cells = self._cells.select("cell", earlier_cells).hint("shuffle_hash")
+        joined = self._rows.join(cells, "cell")
         before = F.col("in_earlier_cells") + _sum_before("cell", "turn")
         return joined.select("row", before.alias(name))
 
