@@ -40,6 +40,13 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def split_words(text: Column) -> Column:
+    """The matches of ``WORD``. Splitting at one plain character avoids the slower regex engine."""
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else, in any locale."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linksieve.llm import quantiles
-from linksieve.llm.corpus import ROW_KEY, WORD, attach, bind, row_key, whole_text
+from linksieve.llm.corpus import ROW_KEY, WORD, attach, bind, row_key, split_words, whole_text
 from linksieve.operators.skew import salted_lookup
 from linksieve.sources.files import stage
 
@@ -52,12 +52,14 @@ def measure(docs: DataFrame) -> DataFrame:
     and ``n_stutters`` words that equal the one before them.
     """
     lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD))
-    words = F.regexp_extract_all(whole_text(), F.lit(WORD), 0)
+    words = split_words(whole_text())
     parts = docs.select(*row_key(), "lang", "source", words.alias("words"), lines.alias("lines"))
     parts = parts.withColumn("chars", F.concat_ws("", "words"))
+    # No rule counts small letters, so one pass that drops them leaves little for the others.
+    parts = parts.withColumn("marks", F.regexp_replace("chars", r"\p{Ll}+", ""))
 
     def count_chars(char_class: str) -> Column:
-        return F.length("chars") - F.length(F.regexp_replace("chars", char_class, ""))
+        return F.length("marks") - F.length(F.regexp_replace("marks", char_class, ""))
 
     counts = {
         "n_words": F.size("words"),

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from unicodedata import category
 
 import numpy as np
 import pytest
@@ -33,6 +34,15 @@ def test_base_measures_of_odd_rows(docs, rows):
     assert verdicts.where("base_failed AND kept").isEmpty()
 
 
+def test_characters_are_counted_by_their_unicode_category(docs, rows):
+    def counts(text):
+        kinds = [category(char) for char in "".join(words_of(text))]
+        return kinds.count("Lu"), sum(kind[0] not in "LM" for kind in kinds)
+
+    found = bag(quality.measure(docs), "doc_id", "n_capitals", "n_non_letters")
+    assert found == Counter((row[0], *counts(row[1])) for row in rows)
+
+
 def test_overlapping_repeats(spark):
     draw = random.Random(0)
     rows = [(i, " ".join(draw.choices(["a", "b", "c\n"], k=i % 60))) for i in range(300)]
