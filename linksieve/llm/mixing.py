@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linksieve.llm.corpus import WORD, bind, whole_text
+from linksieve.llm.corpus import bind, split_words, whole_text
 from linksieve.llm.running import RunningTotals
 from linksieve.sources.files import stage
 
@@ -60,7 +60,7 @@ def plan_mix(
     sized = docs.select(
         F.struct(*carry).alias("doc"),
         "source",
-        F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
+        F.size(split_words(whole_text())).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("turn"),
     )
     queues = RunningTotals(sized, "source", F.col("turn"), F.col("size"))
