@@ -48,8 +48,9 @@ def split_words(text: Column) -> Column:
 
 
 def lower_ascii(text: Column) -> Column:
-    """Lower-case A to Z and nothing else, in any locale."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """Lower-case A to Z and nothing else, in any locale. Spark has a fast way for pure ASCII."""
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
