@@ -1,13 +1,14 @@
 """Remove repeated passages from documents, keeping the first occurrence of each.
 
-Paragraphs (lines) are matched by MinHash banding, verified by their exact Jaccard index and
-grouped into components. A passage that was pasted into the middle of a paragraph, or that runs
-over several short ones, leaves no two paragraphs alike. Such passages are found by exact word
-windows at content-defined places, which feed the same choice of first occurrences.
+Paragraphs (lines) of any length are matched by MinHash banding, verified by their exact Jaccard
+index and grouped into components. A long one is a passage by itself. Short ones count together with
+their neighbours, so a lone line of boilerplate stays. A passage that was pasted into the middle of
+a paragraph, or whose lines break elsewhere, leaves no two paragraphs alike. Such passages are found
+by exact word windows at content-defined places, which feed the same choice of first occurrences.
 """
 
 import math
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,10 +20,12 @@ from linksieve.llm.batches import Columns, map_texts, mix, ramps, run_bounds, sl
 from linksieve.llm.corpus import ROW_KEY, attach, bind, join_rows, keyed_texts, with_text, workspace
 from linksieve.llm.linking import link_buckets
 from linksieve.llm.postings import shared_postings
-from linksieve.llm.shingles import Similarity, Words
+from linksieve.llm.shingles import Similarity, Words, text_shingles
 from linksieve.operators.skew import salted_lookup
 from linksieve.sources.files import stage
 
+_REPEAT = (*ROW_KEY, "start", "end", "is_later")
+
 
 class Banding(NamedTuple):
     """Two paragraphs collide if all ``rows`` MinHash values agree in one of the ``bands``."""
@@ -55,26 +58,28 @@ def repeated_spans(
     is empty where a document holds only first occurrences. First is the smallest id (null last)
     and then the smallest offset; repeated rows are one document.
 
-    Paragraphs count from ``min_words`` words. A pair on the threshold is found with the chance
-    ``recall``, and closer ones almost surely. An exact run of ``min_words`` words in two documents
-    is always found. Up to a fifth of that many words may stay at each of its ends, and runs of less
-    than four fifths of that length are never touched.
+    A passage has ``min_words`` words or more. It is one matched paragraph, a stretch of matched
+    ones that bridges short unmatched lines, or a block of neighbours that is alike as a whole. A
+    pair of paragraphs on the threshold is found with the chance ``recall``, and closer ones almost
+    surely. An exact run of ``min_words`` words in two documents is always found. Up to a fifth of
+    that many words may stay at each of its ends, and a run of less than four fifths of that length
+    goes only as part of a passage.
     """
     texts = keyed_texts(docs)
     with workspace(docs.sparkSession, "repeated-spans") as keep:
         paragraphs = _paragraph_groups(texts, min_words, similarity, recall)
+        matched = stage(_repeats(paragraphs).distinct(), "matched")
         windows = shared_postings(
             texts,
             partial(_window_postings, min_words=min_words),
             "key long, owner long, doc_id long, start int, end int",
         ).withColumnsRenamed({"key": "group", "owner": "row_hash"})
-        places = stage(paragraphs.unionByName(windows), "places")
-
-        place = F.struct(F.isnull("doc_id").alias("lacks_id"), *ROW_KEY, "start", "end")
-        ends = places.groupBy("group").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        firsts = ends.where(F.col("first") != F.col("last")).drop("last")
-        repeats = salted_lookup(places, firsts, ["group"], spread_by="row_hash")
-        return keep(_merge_spans(repeats.where(F.isnotnull("first"))))
+        found = [
+            _repeats(windows).select(*_REPEAT),
+            _and_firsts(matched.where(F.col("n_words") >= min_words)),
+            _joint_passages(texts, matched, min_words, similarity),
+        ]
+        return keep(_merge_spans(reduce(DataFrame.unionByName, found)))
 
 
 def cut_spans(text: Column, spans: Column) -> Column:
@@ -96,43 +101,189 @@ def drop_repeated_passages(docs: DataFrame, **settings) -> DataFrame:
     return with_text(attached, cut_spans(F.col("doc.text"), F.col("spans")))
 
 
+def _repeats(places: DataFrame, *carried: str) -> DataFrame:
+    """The places whose ``group`` has several, with its ``first`` one and ``is_later``."""
+    places = stage(places, "places")
+    place = F.struct(F.isnull("doc_id").alias("lacks_id"), *ROW_KEY, "start", "end", *carried)
+    ends = places.groupBy("group").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    firsts = ends.where(F.col("first") != F.col("last")).drop("last")
+    repeats = salted_lookup(places, firsts, ["group"], spread_by="row_hash")
+    elsewhere = F.col("row_hash") != F.col("first.row_hash")
+    is_later = elsewhere | (F.col("start") >= F.col("first.end"))
+    return repeats.where(F.isnotnull("first")).withColumn("is_later", is_later)
+
+
+def _and_firsts(repeats: DataFrame) -> DataFrame:
+    """``_REPEAT`` for the places and for the first occurrences that they repeat."""
+    firsts = repeats.select("first.*", F.lit(False).alias("is_later")).select(*_REPEAT)
+    return repeats.select(*_REPEAT).unionByName(firsts.distinct())
+
+
+def _with_excerpts(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The places, each with the ``text`` from its ``start`` to its ``end``."""
+    fields = F.struct(*places.drop(*ROW_KEY).columns)
+    by_row = places.groupBy(*ROW_KEY).agg(F.collect_list(fields).alias("spans"))
+
+    def excerpts(encoded: Column) -> Column:
+        def excerpt(span: Column) -> Column:
+            text = encoded.substr(span["start"] + 1, span["end"] - span["start"])
+            return span.withField("text", text.cast("string"))
+
+        return F.transform("spans", excerpt)
+
+    found = join_rows(texts, by_row, "inner")
+    return found.select(*ROW_KEY, F.inline(bind(F.col("text").cast("binary"), excerpts)))
+
+
 def _paragraph_groups(
     texts: DataFrame, min_words: int, similarity: Similarity, recall: float
 ) -> DataFrame:
-    """``ROW_KEY, start, end, group`` for every long paragraph."""
-    shape = {"min_words": min_words, "width": similarity.width}
-    schema = "doc_id long, row_hash long, start int, end int, set_id long"
-    paragraphs = stage(map_texts(texts, partial(_list_paragraphs, **shape), schema), "paragraphs")
+    """Every paragraph as :func:`_list_paragraphs` gives it, with a ``group`` for its ``set_id``."""
+    listing = partial(_list_paragraphs, min_words=min_words, width=similarity.width)
+    schema = (
+        "doc_id long, row_hash long, start int, end int, set_id long, "
+        "word_no int, n_words int, block_start int, block_end int, gap_start int, gap_end int"
+    )
+    paragraphs = stage(map_texts(texts, listing, schema), "paragraphs")
 
     def texts_of(wanted: DataFrame) -> DataFrame:
         place = F.min(F.struct(*ROW_KEY, "start", "end")).alias("place")
         holders = paragraphs.groupBy("set_id").agg(place).join(wanted, "set_id")
-        by_row = holders.select("set_id", "place.*").groupBy(*ROW_KEY)
-        by_row = by_row.agg(F.collect_list(F.struct("set_id", "start", "end")).alias("spans"))
-
-        def excerpts(encoded: Column) -> Column:
-            def excerpt(span: Column) -> Column:
-                text = encoded.substr(span["start"] + 1, span["end"] - span["start"])
-                return F.struct(span["set_id"].alias("set_id"), text.cast("string").alias("text"))
-
-            return F.transform("spans", excerpt)
-
-        found = join_rows(texts, by_row, "inner")
-        return found.select(F.inline(bind(F.col("text").cast("binary"), excerpts)))
+        return _with_excerpts(texts, holders.select("set_id", "place.*")).select("set_id", "text")
 
-    post = partial(_band_postings, banding=tune_banding(similarity.threshold, recall), **shape)
+    banding = tune_banding(similarity.threshold, recall)
+    post = partial(_band_postings, similarity=similarity, banding=banding)
     collisions = shared_postings(texts, post, "key long, owner long, size int")
     buckets = collisions.groupBy(F.col("owner").alias("set_id"), "size")
     labels = link_buckets(buckets.agg(F.collect_set("key").alias("keys")), texts_of, similarity)
     labeled = salted_lookup(paragraphs, labels, ["set_id"], spread_by="row_hash")
-    group = F.coalesce("component", "set_id").alias("group")
-    return labeled.select(*ROW_KEY, "start", "end", group)
+    group = F.coalesce("component", "set_id")
+    return labeled.withColumn("group", group).drop("component", "set_id")
 
 
-def _long_lines(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+def _joint_passages(
+    texts: DataFrame, matched: DataFrame, min_words: int, similarity: Similarity
+) -> DataFrame:
+    """``_REPEAT`` for the passages that are made of several paragraphs.
+
+    One edit spoils most shingles of a short line, which then matches nothing by itself. It goes if
+    its block is like the first one, or if it is a gap in a stretch or at its edge, and its single
+    words are like those that the first occurrence has there. A line that says something else stays.
+    """
+    pairs = stage(_repeats(_neighbour_pairs(matched, min_words)).drop("first"), "pairs")
+    gaps = pairs.where(F.col("n_bridged") > 0).select(
+        *ROW_KEY, "group", F.col("head.end").alias("start"), F.col("tail.start").alias("end")
+    )
+    places = _surroundings(matched, min_words).unionByName(gaps.withColumn("is_gap", F.lit(True)))
+    later = _repeats(_with_excerpts(texts, places), "text").where("is_later")
+    schema = (
+        "doc_id long, row_hash long, start int, end int, is_later boolean, is_gap boolean, "
+        "first struct<doc_id: long, row_hash: long, start: int, end: int>"
+    )
+    alike = stage(map_texts(later, partial(_keep_alike, similarity=similarity), schema), "alike")
+    stretches = _stretches(pairs, alike.where("is_gap"), min_words)
+    return stretches.unionByName(_and_firsts(alike.where(~F.col("is_gap"))))
+
+
+def _neighbour_pairs(matched: DataFrame, min_words: int) -> DataFrame:
+    """Places from one matched paragraph, ``head``, to a close one, ``tail``, grouped by the two.
+
+    The ``n_bridged`` words between them are fewer than a passage and no more than the two have.
+    """
+    in_order = Window.partitionBy(*ROW_KEY).orderBy("word_no")
+    paragraph = F.struct("start", "end", "group", "word_no", "n_words")
+    close = matched.select(
+        *ROW_KEY,
+        F.lag(paragraph).over(in_order).alias("head"),
+        F.collect_list(paragraph).over(in_order.rangeBetween(0, min_words)).alias("tails"),
+    )
+    pairs = close.withColumn("tail", F.explode("tails")).select(
+        *ROW_KEY,
+        "head",
+        "tail",
+        "head.start",
+        "tail.end",
+        F.xxhash64("head.group", "tail.group").alias("group"),
+        (F.col("tail.word_no") - F.col("head.word_no") - F.col("head.n_words")).alias("n_bridged"),
+    )
+    widest = F.least(F.col("head.n_words") + F.col("tail.n_words"), F.lit(min_words - 1))
+    return pairs.where(F.col("n_bridged") <= widest)
+
+
+def _surroundings(matched: DataFrame, min_words: int) -> DataFrame:
+    """The block and the short line on each side of a matched paragraph, grouped by it and side."""
+    # A long paragraph that goes by itself would make any block alike, whatever else that says.
+    goes = F.col("is_later") & (F.col("n_words") >= min_words)
+    in_row = Window.partitionBy(*ROW_KEY)
+    gone_before = F.max(F.when(goes, F.col("start"))).over(in_row.orderBy("start"))
+    gone_after = F.min(F.when(goes, F.col("end"))).over(in_row.orderBy(F.desc("start")))
+    for name, gone in (("block_start", gone_before), ("block_end", gone_after)):
+        matched = matched.withColumn(name, F.when(~gone.eqNullSafe(F.col(name)), F.col(name)))
+    sides = [
+        ("block_start", "end", False),
+        ("start", "block_end", False),
+        ("gap_start", "start", True),
+        ("end", "gap_end", True),
+    ]
+    places = [
+        F.struct(
+            F.xxhash64("group", F.lit(start)).alias("group"),
+            F.col(start).alias("start"),
+            F.col(end).alias("end"),
+            F.lit(is_gap).alias("is_gap"),
+        )
+        for start, end, is_gap in sides
+    ]
+    return matched.select(*ROW_KEY, F.inline(F.array(*places))).dropna(subset=["start", "end"])
+
+
+def _stretches(pairs: DataFrame, alike_gaps: DataFrame, min_words: int) -> DataFrame:
+    """``_REPEAT`` for the parts of each chain of repeated pairs that matches ``min_words`` words.
+
+    A pair repeats only if its paragraphs are neighbours elsewhere too, so lines that are merely
+    common do not add up to a passage.
+    """
+    head_end = F.when(F.col("n_bridged") == 0, F.col("end")).otherwise(F.col("head.end"))
+    head = F.struct("start", head_end.alias("end"), "head.n_words")
+    tail = F.struct("tail.start", "end", "tail.n_words")
+    # All pairs tell whether a document shares a stretch, and the later ones what it loses.
+    roles = F.array_distinct(F.array(F.lit(False), "is_later"))
+    parts = pairs.withColumn("is_later", F.explode(roles)).select(
+        *ROW_KEY, "is_later", F.col("end").alias("reach"), F.inline(F.array(head, tail))
+    )
+    gaps = alike_gaps.select(*_REPEAT, F.col("end").alias("reach"), F.lit(0).alias("n_words"))
+    parts = parts.unionByName(gaps).repartition(*ROW_KEY).groupBy(*ROW_KEY, "is_later", "start")
+    parts = parts.agg(*(F.max(name).alias(name) for name in ("end", "reach", "n_words")))
+
+    in_order = Window.partitionBy(*ROW_KEY, "is_later").orderBy("start")
+    reached = F.max("reach").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.withColumn("opens", F.col("start") > F.coalesce(reached, F.lit(-1)))
+    parts = parts.withColumn("stretch", F.count_if("opens").over(in_order))
+    n_matched = F.sum("n_words").over(Window.partitionBy(*ROW_KEY, "is_later", "stretch"))
+    return parts.withColumn("is_long", n_matched >= min_words).where("is_long").select(*_REPEAT)
+
+
+def _keep_alike(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
+    """The places whose text is like their first one's: blocks by shingles, and gaps by words."""
+    top, bottom = similarity.ratio()
+    is_gap = batch["is_gap"].to_numpy(zero_copy_only=False)
+    is_alike = np.zeros(len(batch), bool)
+    for chosen, width in ((is_gap, 1), (~is_gap, similarity.width)):
+        if not chosen.any():
+            continue
+        own = text_shingles(batch["text"].filter(chosen), width)
+        first = text_shingles(batch["first"].field("text").filter(chosen), width)
+        both = zip(*(np.split(sets.values, sets.offsets[1:-1]) for sets in (own, first)))
+        n_common = np.array([len(np.intersect1d(*two, assume_unique=True)) for two in both])
+        is_alike[chosen] = n_common * bottom >= (own.sizes + first.sizes - n_common) * top
+    kept = batch.filter(is_alike)
+    return dict(zip(kept.column_names, kept.columns, strict=True))
+
+
+def _lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     offsets = words.line_offsets()
-    is_long = np.diff(offsets) >= min_words
-    return offsets[:-1][is_long], offsets[1:][is_long]
+    has_words = np.diff(offsets) > 0
+    return offsets[:-1][has_words], offsets[1:][has_words]
 
 
 def _places(batch: pa.RecordBatch, words: Words, firsts: np.ndarray, ends: np.ndarray) -> Columns:
@@ -141,24 +292,54 @@ def _places(batch: pa.RecordBatch, words: Words, firsts: np.ndarray, ends: np.nd
 
 
 def _list_paragraphs(batch: pa.RecordBatch, min_words: int, width: int) -> Columns:
+    """Each paragraph's place and set, and the far ends of the block and the gap on either side.
+
+    A block is the fewest paragraphs from a short one on that have ``min_words`` words together.
+    A gap is the next paragraph alone, if that is short.
+    """
     words = Words(batch["text"])
-    lines = _long_lines(words, min_words)
-    return _places(batch, words, *lines) | {"set_id": words.shingles(*lines, width).ids}
+    firsts, ends = _lines(words)
+    rows, start, end = words.locate(firsts, ends)
+    is_long = ends - firsts >= min_words
+
+    def is_no_block(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+        return is_long | (rows[head] != rows[tail]) | (ends[tail] - firsts[head] < min_words)
+
+    def is_no_gap(other: np.ndarray) -> np.ndarray:
+        return is_long[other] | (rows[other] != rows) | (other == own)
+
+    own = np.arange(len(firsts))
+    before, after = np.maximum(own - 1, 0), np.minimum(own + 1, len(own) - 1)
+    heads = np.maximum(np.searchsorted(firsts, ends - min_words, "right") - 1, 0)
+    tails = np.minimum(np.searchsorted(ends, firsts + min_words), len(ends) - 1)
+    return _places(batch, words, firsts, ends) | {
+        "set_id": words.shingles(firsts, ends, width).ids,
+        "word_no": firsts - words.offsets[rows],
+        "n_words": ends - firsts,
+        "block_start": pa.array(start[heads], mask=is_no_block(heads, own)),
+        "block_end": pa.array(end[tails], mask=is_no_block(own, tails)),
+        "gap_start": pa.array(start[before], mask=is_no_gap(before)),
+        "gap_end": pa.array(end[after], mask=is_no_gap(after)),
+    }
 
 
-def _band_postings(batch: pa.RecordBatch, min_words: int, width: int, banding: Banding) -> Columns:
+def _band_postings(batch: pa.RecordBatch, similarity: Similarity, banding: Banding) -> Columns:
     words = Words(batch["text"])
-    sets = words.shingles(*_long_lines(words, min_words), width)
+    sets = words.shingles(*_lines(words), similarity.width)
     values = sets.values.astype(np.uint32)
     multipliers = mix(np.arange(1, math.prod(banding) + 1, dtype=np.uint64)).astype(np.uint32) | 1
     minima = np.stack([np.minimum.reduceat(values * m, sets.offsets[:-1]) for m in multipliers])
     keys = np.arange(banding.bands, dtype=np.uint64)[:, None] << 32
     for row in minima.reshape(banding.rows, banding.bands, len(sets.sizes)):
         keys = mix(keys + row)
+    # A set that one more shingle takes below the threshold is only like its equals, which share
+    # its id anyway.
+    top, bottom = similarity.ratio()
+    may_differ = sets.sizes * bottom >= (sets.sizes + 1) * top
     return {
-        "key": keys.T.ravel().view(np.int64),
-        "owner": np.repeat(sets.ids, banding.bands),
-        "size": np.repeat(sets.sizes, banding.bands),
+        "key": keys.T[may_differ].ravel().view(np.int64),
+        "owner": np.repeat(sets.ids[may_differ], banding.bands),
+        "size": np.repeat(sets.sizes[may_differ], banding.bands),
     }
 
 
@@ -180,12 +361,8 @@ def _window_postings(batch: pa.RecordBatch, min_words: int) -> Columns:
     return places | {"key": hashes[chosen].view(np.int64), "owner": places["row_hash"].to_numpy()}
 
 
-def _merge_spans(repeats: DataFrame) -> DataFrame:
+def _merge_spans(places: DataFrame) -> DataFrame:
     """Join the overlapping places of a document that come after their group's first."""
-    elsewhere = F.col("row_hash") != F.col("first.row_hash")
-    is_later = elsewhere | (F.col("start") >= F.col("first.end"))
-    places = repeats.select(*ROW_KEY, is_later.alias("is_later"), "start", "end")
-
     in_order = Window.partitionBy(*ROW_KEY).orderBy("start", "end", "is_later")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     reached = F.max(F.when(F.col("is_later"), F.col("end"))).over(earlier)

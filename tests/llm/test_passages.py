@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import islice
 
 import pytest
 
@@ -15,6 +16,13 @@ def runs(text, length):
     return {" ".join(words[i : i + length]) for i in range(len(words) - length + 1)}
 
 
+def lines_of(seed, lengths, changed=()):
+    """Made-up lines with these numbers of words. The words at the ``changed`` places differ."""
+    words = prose(seed, sum(lengths)).split()
+    words = iter("changed" if place in changed else word for place, word in enumerate(words))
+    return "\n".join(" ".join(islice(words, length)) for length in lengths)
+
+
 def test_banding_reaches_the_recall_and_shuns_unrelated_pairs():
     banding = passages.tune_banding(0.75, 0.995)
     assert banding.collision_chance(0.75) >= 0.995 > 0.01 > banding.collision_chance(0.2)
@@ -47,6 +55,39 @@ def test_pasted_passages_are_found_inside_and_across_paragraphs(spark):
     assert all(40 <= len(before[i].split()) - len(after[i].split()) <= 52 for i in range(1, 31))
 
 
+def test_edited_copies_of_short_paragraphs_go(spark):
+    shapes = [
+        ((47, 13, 49, 3, 8), (37, 51, 86)),
+        ((20, 20, 20), (30,)),
+        ((30, 30), (35,)),
+        ((30, 30), (24,)),
+        ((10,) * 12, (25, 55, 85, 115)),
+        ((4,) * 20, (21, 58)),
+        ((10, 22, 93), (37, 65, 95)),
+    ]
+    rows = [(i, lines_of(i, lengths)) for i, (lengths, _) in enumerate(shapes)]
+    rows += [(100 + i, lines_of(i, *shape)) for i, shape in enumerate(shapes)]
+    rows += [(50, rows[0][1]), rows[-1]]
+    found = passages.repeated_spans(table(spark, rows)).collect()
+
+    expected = {i: [(0, len(text))] if i >= 50 else [] for i, text in rows}
+    assert {row.doc_id: list(map(tuple, row.spans)) for row in found} == expected
+
+
+def test_boilerplate_and_new_lines_stay_beside_repeats(spark):
+    common = [prose(f"common {i}", 15) for i in range(4)]
+    head, tail, long, new = lines_of("parts", (30, 30, 60, 20)).splitlines()
+    rows = [(i, f"{prose(i, 30)}\n{line}\n{prose(i + 0.5, 30)}") for i, line in enumerate(common)]
+    rows += [(10, "\n".join(common))]
+    rows += [(i, f"{common[0]}\n{prose(i, 25)}\n{common[1]}") for i in (11, 12)]
+    rows += [(20, f"{head}\n{prose('old', 20)}\n{tail}"), (21, f"{head}\n{new}\n{tail}")]
+    rows += [(30, long), (31, f"{long}\n{common[2]}")]
+    rows += [(i, f"A heading\nnews{i}\n{prose('body', 200)}") for i in (40, 41)]
+
+    cut = {21: f"\n{new}\n", 31: f"\n{common[2]}", 41: "\nnews41\n"}
+    assert cleaned(table(spark, rows)) == dict(rows) | cut
+
+
 def test_a_paragraph_repeated_in_one_document_stays_once(spark):
     paragraph = prose("twice", 60)
     text = f"{paragraph}\nbetween\n{edited(paragraph, 1, 0)}"
