@@ -24,11 +24,12 @@ MAX_DICTIONARY_SIZE = 200_000
 
 _CONTEXT_CHARS = 40
 _HASHED_FEATURES = 16
-_CANDIDATE = re.compile(
-    r"""\b(?i:password|passwd|pwd|secret|token|api_?key)["']?[ ]{0,3}[:=][ ]{0,3}["']?([^\s"']{6,})
-    | (?<![A-Za-z0-9_+/-])([A-Za-z0-9_+/-]{16,}+(?:={1,2}(?![^\s"',;]))?)""",
+_ASSIGNMENT = re.compile(
+    r"""(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)
+    ["']?[ ]{0,3}[:=][ ]{0,3}["']?([^\s"']{6,})""",
     re.VERBOSE,
 )
+_LONG_RUN = re.compile(r"""(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+(?:={1,2}(?![^\s"',;]))?""")
 _CHARACTER_KINDS = ("[a-z]", "[A-Z]", "[0-9]", "[^a-zA-Z0-9]")
 
 # Families of words whose presence is a feature. The forest learns what each one implies.
@@ -47,15 +48,15 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """``doc_id, path, start, value, before, after`` for everything that might be a secret.
 
     That is every run of 16 or more characters of the base64 alphabets, and every value of six or
-    more that is assigned to a name such as ``password``. ``start`` counts code points from 0.
+    more that is assigned to a name that ends in a word such as ``password``, like ``DB_PASSWORD``
+    or ``accessToken``. ``start`` counts code points from 0.
     ``path`` names the column that says where a document came from. A null text has no candidates.
     """
 
     def find(batch: pa.RecordBatch) -> Columns:
         found = {name: [] for name in ("row", "start", "value", "before", "after")}
         for row, text in enumerate(batch["text"].to_pylist()):
-            for match in _CANDIDATE.finditer(text):
-                start, end = match.span(match.lastindex)
+            for start, end in _candidate_spans(text):
                 found["row"].append(row)
                 found["start"].append(start)
                 found["value"].append(text[start:end])
@@ -151,6 +152,16 @@ def scan_secrets(docs: DataFrame, classifier: SecretClassifier, path: str = "sou
     )
 
 
+def _candidate_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Assigned values, and the long runs between them. A long name must not hide its value."""
+    done = 0
+    for assignment in _ASSIGNMENT.finditer(text):
+        yield from (run.span() for run in _LONG_RUN.finditer(text, done, assignment.start(1)))
+        yield assignment.span(1)
+        done = assignment.end()
+    yield from (run.span() for run in _LONG_RUN.finditer(text, done))
+
+
 def _with_features(candidates: DataFrame, dictionary: Sequence[str]) -> DataFrame:
     """Add the vector ``features``, and the row as it was in the struct ``candidate``."""
 

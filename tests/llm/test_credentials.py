@@ -69,6 +69,16 @@ def test_candidates(spark):
     assert bag(found, "doc_id", "start", "value") == expected
 
 
+def test_short_values_of_prefixed_names_are_candidates(spark):
+    leads = ["DB_PASSWORD=", "client_secret: ", "access_token=", "ACCESS_KEY=", "dbPassword = "]
+    leads += ["PGPASSWORD=", "X-Api-Key: ", "AWS_SECRET_ACCESS_KEY=", "MYSQL_ROOT_PASSWORD='"]
+    # This password is made up for the test.
+    rows = [(i, f"{lead}p@ss-w0rd") for i, lead in enumerate([*leads, "tokenizer="])]
+    found = credentials.find_candidates(table(spark, rows)).where("start > 0")
+    expected = {(i, len(lead), "p@ss-w0rd"): 1 for i, lead in enumerate(leads)}
+    assert bag(found, "doc_id", "start", "value") == expected
+
+
 def test_dictionary_holds_the_commonest_plain_words(spark):
     docs = table(spark, [(1, "beta beta. alpha, alpha alpha gamma a1bcdefg of of of"), (2, None)])
     assert credentials.common_words(docs, size=2) == ["alpha", "beta"]
