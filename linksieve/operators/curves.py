@@ -119,6 +119,14 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = (), score: str = "score") ->
         .groupBy(*by, "score_range")
         .agg(*[F.sum(name).alias(name) for name in ("pos", "neg", "wins")])
     )
+    return area_over_ranges(ranges, by)
+
+
+def area_over_ranges(ranges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """What :func:`roc_auc` gives, from a row per ``score_range``, numbered from the lowest.
+
+    Each has its ``pos`` and ``neg`` rows, and the ``wins`` among the pairs that lie inside it.
+    """
     pos_above = _sum_above("pos", _from_the_top(by, "score_range")).cast("double")
     pairs = F.sum("pos").cast("double") * F.sum("neg")
     return (

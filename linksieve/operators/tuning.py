@@ -3,7 +3,6 @@
 import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 from itertools import chain, product
 from statistics import fmean
 from typing import NamedTuple
@@ -14,7 +13,8 @@ from pyspark.sql import functions as F
 
 from linksieve.concurrency import map_concurrently
 from linksieve.functions.labels import is_benign, is_malicious
-from linksieve.operators import curves, sampling
+from linksieve.operators import curves, joint_fits, sampling
+from linksieve.operators.blocks import Blocks
 from linksieve.operators.learners import Examples, Learner, LogisticRegression
 from linksieve.operators.model import MARGIN_DECIMALS, LinearModel, score_with_each
 from linksieve.sources import files
@@ -133,20 +133,40 @@ def _hold_both_classes(folds: Sequence[Row]) -> bool:
     return any(fold.n_malicious for fold in folds) and any(fold.n_benign for fold in folds)
 
 
-@files.scratch_scope()
-def _held_out_aucs(
-    examples: Examples, models: Mapping[_Trial, LinearModel]
-) -> dict[_Trial, float]:
-    """The exact AUC of each trial. A fold is scanned once for all its models."""
-    trials = {str(number): trial for number, trial in enumerate(models)}
-
-    def score_fold(fold: int) -> DataFrame:
-        tested = {name: models[trial] for name, trial in trials.items() if trial.fold == fold}
-        held_out = examples.rows.where(F.col("fold") == fold).select("label", "features")
-        return score_with_each(tested, held_out).drop("prediction")
-
-    scored = reduce(DataFrame.union, map(score_fold, {trial.fold for trial in models}))
-    areas = curves.roc_auc(files.stage(scored, "fold-scores"), ["model"], "margin")
+def _fit_trials(
+    examples: Examples, blocks: Blocks, paths: Mapping[_Trial, str]
+) -> dict[_Trial, LinearModel]:
+    """Each trial's model. It is read from its path, or fitted and stored there once it is done."""
+    spark = examples.rows.sparkSession
+    training = {fold: examples.where(F.col("fold") != fold) for fold in blocks.fold_sizes}
+    models = {}
+
+    def keep(trial: _Trial, model: LinearModel) -> None:
+        fitted = {"coefficients": model.coefficients.tolist(), "intercept": model.intercept}
+        files.write_json(spark, {"trial": repr(trial), **fitted}, paths[trial])
+        models[trial] = model
+
+    def fit_alone(trial: _Trial) -> None:
+        keep(trial, trial.candidate.fit(training[trial.fold]))
+
+    together, alone = [], []
+    for trial, path in paths.items():
+        if files.exists(spark, path):
+            saved = files.read_json(spark, path)
+            models[trial] = examples.model(np.array(saved["coefficients"]), saved["intercept"])
+        else:
+            (together if joint_fits.can_fit(trial.candidate) else alone).append(trial)
+    for place, fitted in joint_fits.fit_together(blocks, together):
+        keep(together[place], examples.model(fitted[:-1], fitted[-1]))
+    map_concurrently(spark, fit_alone, alone)
+    return models
+
+
+def _held_out_aucs(blocks: Blocks, models: Mapping[_Trial, LinearModel]) -> dict[_Trial, float]:
+    """The exact AUC of each trial. A fold is scored by all its models at once."""
+    trials = list(models)
+    ranges = blocks.margin_ranges([(models[trial], trial.fold) for trial in trials])
+    areas = curves.area_over_ranges(ranges, ["model"])
     return {trials[row.model]: row.auc for row in areas.collect()}
 
 
@@ -159,28 +179,20 @@ def mean_fold_aucs(
     coefficients in ``folder`` under a name derived from the examples and the settings, so a
     repeated search skips what is done and never takes over a result that belongs to other data.
     """
-    spark = examples.rows.sparkSession
     folds = _describe_folds(examples)
     testable = [row.fold for row in folds if _hold_both_classes([row])]
-    training = {
-        fold: examples.where(F.col("fold") != fold)
-        for fold in testable
-        if _hold_both_classes([row for row in folds if row.fold != fold])
+    trainable = [
+        fold for fold in testable if _hold_both_classes([row for row in folds if row.fold != fold])
+    ]
+    paths = {
+        trial: f"{folder}/{hashlib.sha256(repr((folds, trial)).encode()).hexdigest()}.json"
+        for trial in map(_Trial._make, product(candidates, trainable))
     }
-
-    def fit(trial: _Trial) -> LinearModel:
-        path = f"{folder}/{hashlib.sha256(repr((folds, trial)).encode()).hexdigest()}.json"
-        if files.exists(spark, path):
-            saved = files.read_json(spark, path)
-            return examples.model(np.array(saved["coefficients"]), saved["intercept"])
-        model = trial.candidate.fit(training[trial.fold])
-        fitted = {"coefficients": model.coefficients.tolist(), "intercept": model.intercept}
-        files.write_json(spark, {"trial": repr(trial), **fitted}, path)
-        return model
-
-    trials = [_Trial(*pair) for pair in product(candidates, training)]
-    models = dict(zip(trials, map_concurrently(spark, fit, trials), strict=True))
-    aucs = _held_out_aucs(examples, models) if models else {}
+    aucs = {}
+    if paths:
+        sizes = {row.fold: row.n_malicious + row.n_benign for row in folds}
+        with Blocks.cached(examples, sizes) as blocks:
+            aucs = _held_out_aucs(blocks, _fit_trials(examples, blocks, paths))
 
     def mean_auc(candidate: Learner) -> float:
         return fmean(aucs.get(_Trial(candidate, fold), _CHANCE_AUC) for fold in testable)
