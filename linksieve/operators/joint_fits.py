@@ -22,6 +22,10 @@ from linksieve.operators.learners import Learner, LinearSvm, LogisticRegression,
 _COEFFICIENTS_AT_ONCE = 2**20
 # A variance below this share of the mean square is rounding noise: the term is constant.
 _NOISE = 1e-11
+# A fit ends where its slope is this share of its objective. Any earlier, close margins still swap.
+_FLAT_SLOPE = 1e-7
+# So near the minimum, objectives differ by rounding, and only its slope can judge a step.
+_ROUNDING = 1e-13
 
 # MLlib's settings of L-BFGS and of its search for a step.
 _TOLERANCE = 1e-6
@@ -117,7 +121,7 @@ def _descend(
     for iteration in range(max_iterations):
         steepness = math.sqrt(_dot(point.slope, point.slope))
         gain = values[-_PATIENCE] - point.value if iteration >= _PATIENCE else math.inf
-        if steepness <= _TOLERANCE * point.value or gain <= _TOLERANCE * values[0]:
+        if steepness <= _FLAT_SLOPE * point.value or gain <= _TOLERANCE * values[0]:
             break
         direction = _direction(point.slope, history)
         direction[(cautious | sparse & (point.place == 0)) & (direction * point.slope >= 0)] = 0
@@ -131,7 +135,7 @@ def _descend(
             place[(cautious | sparse) & (place * point.place < 0)] = 0
             reached = yield from objective.at(place)
             slope = _dot(direction, reached.slope)
-            too_high = reached.value > point.value + _LEAST_GAIN * length * descent
+            too_high = reached.value > point.value + _LEAST_GAIN * length * descent + _ROUNDING
             if too_high or slope > -_MOST_SLOPE * descent:
                 length *= shrinking
             elif slope < _MOST_SLOPE * descent:
