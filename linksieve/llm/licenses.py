Tokenize each text once in the licence scan

Symptom: license_labels took 140 CPU seconds a GB, nearly all of it to cut texts into words.
Evidence: On 0.51 GB, the IDF pass and the look-up pass each lower-cased and tokenized every text (35 s each, of 72 task seconds), with a class of character ranges that Java matches slowly.
Fix: One pass, with the separators listed one by one, stores each text's word count, the template words it has and, if it has all mandatory words of a template, their positions. IDF and alignment read that small table.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1263 -> 259 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.62 GB, longest task 53 -> 12 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 10916 -> 1156 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 12.23 -> 6.19 GB, longest task 124 -> 32 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 495 -> 234 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.19 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -22,7 +22,9 @@ from linksieve.sources.tables import literal_table
 MAX_TEMPLATES = 10_000
 MAX_INDEXED_WORDS = 63
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java looks listed characters up in a table, but tries ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 
 
 class _Entry(NamedTuple):
@@ -32,7 +34,6 @@ class _Entry(NamedTuple):
     places: list[int]
     weights: list[float]
     phrase_masks: list[int]
-    rarest_mandatory: str
 
 
 def scan_licenses(
@@ -56,21 +57,20 @@ def scan_licenses(
     templates = [*mentions, *notices]
     if not 1 <= len(templates) <= MAX_TEMPLATES:
         raise ValueError(f"the index is broadcast and takes 1 to {MAX_TEMPLATES} templates")
-    words = F.regexp_extract_all(lower_ascii(whole_text()), F.lit(_WORD), 0)
-    texts = docs.select(*row_key(), words.alias("words"))
-    idf = _idf(texts, sorted({word for each in templates for word, _ in _template_words(each)}))
+    vocabulary = sorted({word for each in templates for word, _ in _template_words(each)})
+    texts = stage(_reduce_texts(docs, templates, vocabulary), "licence-words")
+    idf = _idf(texts, vocabulary)
     entries = [_index(template, idf) for template in templates]
     index = literal_table(
         docs.sparkSession,
         "template int, label string, words array<string>, places array<int>, "
-        "weights array<double>, phrase_masks array<long>, rarest_mandatory string",
+        "weights array<double>, phrase_masks array<long>",
         range(len(templates)),
         [template.label for template in templates],
         *zip(*entries, strict=True),
     )
 
-    hits = stage(_look_up(texts, entries), "licence-words")
-    matches = _align(hits, index, max_drift).where(F.col("score") >= min_score)
+    matches = _align(_look_up(texts, entries), index, max_drift).where(F.col("score") >= min_score)
     is_mention = F.col("template") < len(mentions)
     found = matches.groupBy(*ROW_KEY).agg(
         F.count_if(is_mention).alias("n_mentions"),
@@ -80,7 +80,7 @@ def scan_licenses(
         _joined(F.col("label")).alias("labels"),
         F.max("score").alias("score"),
     )
-    rows = hits.where(F.coalesce("position", F.lit(0)) == 0).select(*ROW_KEY, "n_words")
+    rows = texts.select(*ROW_KEY, "n_words")
     nothing = {"n_mentions": 0, "mention_labels": "", "labels": "", "score": 0.0}
     return join_rows(rows, found).drop("row_hash").fillna(nothing)
 
@@ -91,9 +91,38 @@ def _template_words(template: Template) -> Iterator[tuple[str, int | None]]:
         yield from ((word, i // 2 if i % 2 else None) for word in re.findall(_WORD, part))
 
 
+def _reduce_texts(
+    docs: DataFrame, templates: Sequence[Template], vocabulary: list[str]
+) -> DataFrame:
+    """All that the scan needs of each text: ``ROW_KEY, n_words, present, outline``.
+
+    ``present`` lists the vocabulary's words that occur. Only a text with all mandatory words of
+    some template can match. It gets an ``outline``: its words joined by spaces, with those outside
+    the vocabulary left empty, so that the others keep their positions.
+    """
+    mandatory = [
+        [word for word, phrase in _template_words(template) if phrase is not None]
+        for template in templates
+    ]
+    words = F.regexp_extract_all(lower_ascii(whole_text()), F.lit(_WORD), 0)
+    texts = docs.select(*row_key(), words.alias("words"))
+    texts = texts.withColumn("present", F.array_intersect("words", F.lit(vocabulary)))
+    may_match = F.exists(
+        F.lit(mandatory).cast("array<array<string>>"),
+        lambda needed: F.forall(needed, lambda word: F.array_contains("present", word)),
+    )
+    known = F.transform("words", lambda word: F.when(word.isin(vocabulary), word).otherwise(""))
+    return texts.select(
+        *ROW_KEY,
+        F.size("words").cast("long").alias("n_words"),
+        "present",
+        F.when(may_match, F.array_join(known, " ")).alias("outline"),
+    )
+
+
 def _idf(texts: DataFrame, vocabulary: list[str]) -> dict[str, float]:
     """The smoothed IDF of the templates' words. The empty word stands for the document itself."""
-    present = F.array_append(F.array_intersect("words", F.lit(vocabulary)), "")
+    present = F.array_append("present", "")
     counts = dict(texts.select(F.explode(present).alias("word")).groupBy("word").count().collect())
     n_docs = counts.get("", 0)
     return {word: 1 + math.log((n_docs + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
@@ -112,24 +141,14 @@ def _index(template: Template, idf: Mapping[str, float]) -> _Entry:
         for phrase in sorted(set(phrases) - {None})
     ]
     indexed = [words[place] for place in places]
-    return _Entry(indexed, places, [idf[word] for word in indexed], masks, indexed[0])
+    return _Entry(indexed, places, [idf[word] for word in indexed], masks)
 
 
 def _look_up(texts: DataFrame, entries: Sequence[_Entry]) -> DataFrame:
-    """The indexed words of each text by ``position``, and one row at position 0 or null for all.
-
-    A text that lacks every template's rarest mandatory word cannot match and is not taken apart.
-    """
-    rarest = sorted({entry.rarest_mandatory for entry in entries})
+    """The indexed words of each text that may match, by ``position``."""
     indexed = sorted({word for entry in entries for word in entry.words})
-    candidates = texts.select(
-        *ROW_KEY,
-        F.size("words").cast("long").alias("n_words"),
-        F.when(F.arrays_overlap("words", F.lit(rarest)), F.col("words")).alias("words"),
-    )
-    placed = F.posexplode_outer("words").alias("position", "word")
-    words = candidates.select(*ROW_KEY, "n_words", placed)
-    return words.where((F.coalesce("position", F.lit(0)) == 0) | F.col("word").isin(indexed))
+    placed = F.posexplode(F.split("outline", " ")).alias("position", "word")
+    return texts.select(*ROW_KEY, placed).where(F.col("word").isin(indexed))
 
 
 def _align(hits: DataFrame, index: DataFrame, max_drift: int) -> DataFrame:

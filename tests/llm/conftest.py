@@ -39,3 +39,16 @@ def no_docs(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("no-corpus") / "documents.parquet")
     pq.write_table(samples.SCHEMA.empty_table(), path)
     return spark.read.parquet(path)
+
+
+@pytest.fixture
+def counted_docs(spark, docs):
+    """``docs``, and an accumulator of how many texts have been read from them."""
+    n_read = spark.sparkContext.accumulator(0)
+
+    def note(text):
+        n_read.add(1)
+        return text
+
+    noted = F.udf(note, "string").asNondeterministic()
+    return docs.withColumn("text", noted("text")), n_read

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import Counter
@@ -66,6 +67,33 @@ def test_score_is_the_weight_of_the_rare_words_found(spark):
     assert (found[2].labels, found[2].score) == ("", 0)
 
 
+def test_each_text_is_read_once(counted_docs, rows):
+    docs, n_read = counted_docs
+    scan_licenses(docs).collect()
+    assert n_read.value == len(rows)
+
+
+def test_null_repeated_and_unmatched_texts_all_weigh_on_the_score(spark):
+    own = [Template("own", "{Éigen terms} rare common")]
+    match = "x_y, ÉIGEN  terms"
+    rows = [(1, match), (1, match), (1, "terms common terms"), (None, match), (None, None)]
+    rows += [(2, ""), (3, "éigen terms"), (4, "terms Éigen")]
+    found = scan_licenses(table(spark, rows), mentions=own, notices=[], min_score=0.1)
+
+    assert bag(found, *MENTION) == {
+        (1, 4, 1, 2, 2, "own"): 2,
+        (1, 3, 0, None, None, ""): 1,
+        (None, 4, 1, 2, 2, "own"): 1,
+        (None, 0, 0, None, None, ""): 1,
+        (2, 0, 0, None, None, ""): 1,
+        (3, 2, 0, None, None, ""): 1,
+        (4, 2, 0, None, None, ""): 1,
+    }
+    weights = [1 + math.log((len(rows) + 1) / (n_texts + 1)) for n_texts in (4, 6, 0)]
+    scores = sorted(row.score for row in found.collect())
+    assert scores == pytest.approx([0] * 5 + [sum(weights[:2]) / sum(weights)] * 3)
+
+
 def test_a_template_needs_a_mandatory_phrase(no_docs):
     with pytest.raises(ValueError, match="mandatory"):
         scan_licenses(no_docs, notices=[Template("loose", "any words")])
