Work out sizes and demands only once in source mixing

Symptom: curriculum_mix took 40 CPU seconds a GB for a plan that needs only a word count and a hash of each text.
Evidence: On 0.51 GB, the totals and the queue each read and split every text (8 s each, of 21 task seconds). Two more stages (3 s each) rounded the source's target and integrated its schedule again for every copy.
Fix: Keep what is needed more than once. Unless the text is carried along, plan_mix stores each document's size and turn. The rounded target and the integrals are stored with the source, and a copy's phase is looked up once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 330 -> 190 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.62 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1283 -> 750 s, shuffle 0.23 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 6.15 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 0.6 GB of input CPU 212 -> 172 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -63,13 +63,16 @@ def plan_mix(
         F.size(split_words(whole_text())).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("turn"),
     )
+    # The totals and the queue both read these rows. Without the text they are cheap to store.
+    if carry and "text" not in docs.select(*carry).columns:
+        sized = stage(sized, "sizes")
     queues = RunningTotals(sized, "source", F.col("turn"), F.col("size"))
     sources = queues.totals("source_size").withColumn("weights", schedule(F.col("source")))
     sources = stage(_demands(sources, budget, max_epochs), "sources")
 
     queued = queues.rows("queued").select("row.doc", "row.source", "row.size", "queued")
     rows = queued.join(sources, F.col("source").eqNullSafe(F.col("name")))
-    size, needed = F.col("size"), F.round("target").cast("long")
+    size, needed = F.col("size"), F.col("needed")
     starts = F.array(*(F.col("queued") + n * F.col("source_size") for n in range(max_epochs)))
 
     def words_taken(start: Column) -> Column:
@@ -80,7 +83,7 @@ def plan_mix(
     total_rates = _total_rates(sources)
 
     def position(start: Column) -> Column:
-        moment = _moment_of(start + words_taken(start) / 2, F.col("rates"))
+        moment = _moment_of(start + words_taken(start) / 2, F.col("rates"), F.col("integrals"))
         return bind(moment, lambda bound: _demand_at(bound, total_rates))
 
     taken_starts = F.filter(starts, lambda start: words_taken(start) > 0)
@@ -110,8 +113,9 @@ def _weight_arrays(schedules: Sequence[Sequence[float]]) -> Column:
 
 
 def _demands(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
-    """``name, source_size, target, rates``, where rates are weights scaled to words per phase.
+    """``name, source_size, target, needed, rates, integrals`` for each source.
 
+    ``needed`` is the target in whole words, and rates are weights scaled to words per phase.
     Sources run dry in the order of their cap per weight. Supposing that all before a given one do
     gives a level of words per weight for the rest, and the highest such level is the true one.
     """
@@ -128,11 +132,14 @@ def _demands(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     levels = sources.withColumn("level", F.try_divide(words_left, weight_left))
     target = F.least(F.col("cap").cast("double"), F.max("level").over(everyone) * F.col("weight"))
     scale = F.coalesce(F.try_divide(F.round("target"), "weight"), F.lit(0.0))
+    rates = F.transform("weights", lambda each: each * scale)
     return levels.withColumn("target", target).select(
         F.col("source").alias("name"),
         "source_size",
         "target",
-        F.transform("weights", lambda each: each * scale).alias("rates"),
+        F.round("target").cast("long").alias("needed"),
+        rates.alias("rates"),
+        _integrals(rates).alias("integrals"),
     )
 
 
@@ -153,16 +160,15 @@ def _integrals(rates: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.size(rates) - 1), F.array(F.lit(0.0)), extend)
 
 
-def _moment_of(demand: Column, rates: Column) -> Column:
+def _moment_of(demand: Column, rates: Column, integrals: Column) -> Column:
     """The ``phase`` in which the demand is reached, and the ``share`` of it that has passed."""
 
-    def solve(integrals: Column) -> Column:
-        phase = F.size(F.filter(integrals, lambda reached: reached < demand)) - 1
+    def solve(phase: Column) -> Column:
         rest, first, last = demand - integrals[phase], rates[phase], rates[phase + 1]
         root = F.sqrt(F.greatest(first * first + 2 * (last - first) * rest, F.lit(0.0)))
         return F.struct(phase.alias("phase"), (2 * rest / (first + root)).alias("share"))
 
-    return bind(_integrals(rates), solve)
+    return bind(F.size(F.filter(integrals, lambda reached: reached < demand)) - 1, solve)
 
 
 def _demand_at(moment: Column, rates: Column) -> Column:

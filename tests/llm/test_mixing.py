@@ -72,6 +72,23 @@ def test_partitioning_does_not_change_the_mix(docs, settings):
     assert stream(docs.repartition(5)) == expected
 
 
+def test_a_plan_that_carries_no_text_reads_each_text_once(counted_docs, rows):
+    docs, n_read = counted_docs
+    mixing.plan_mix(docs, mixing.schedule_in_turn(*IN_TURN), carry=["doc_id"]).collect()
+    assert n_read.value == len(rows)
+
+
+@pytest.mark.parametrize("carry", [["doc_id"], []])
+def test_odd_rows_get_the_same_plan_whatever_is_carried(docs, no_docs, carry):
+    def plan(rows, carried):
+        planned = mixing.plan_mix(rows, mixing.schedule_in_turn(*IN_TURN), carry=carried)
+        numbers = "size", "source_size", "target", "taken", planned.positions.cast("string")
+        return bag(planned, *(f"doc.{name}" for name in carry), *numbers)
+
+    assert plan(docs, carry) == plan(docs, ["*"])
+    assert not plan(no_docs, carry)
+
+
 def test_tables_without_words(spark, no_docs):
     schedule = mixing.schedule_in_turn(*IN_TURN)
     blank = mixing.plan_mix(table(spark, [(1, None), (2, " ")]), schedule)
