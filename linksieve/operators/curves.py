@@ -7,7 +7,7 @@ Every distinct score is a threshold, which flags the rows that score at least as
 Running totals over a whole group would pull it into one task. Instead, equal scores are counted
 first, the score axis is cut into ranges of about equal weight, and totals run inside each range,
 starting from the sums of the ranges above it. The input is read twice, once to place the cuts, so
-store it first if it is costly to compute.
+store it first if it is costly to compute. Ranges of a given width need no cuts and only one read.
 """
 
 import math
@@ -28,24 +28,37 @@ PLOT_POINTS = 1000
 _RANGES_PER_TASK = 4
 
 
-def rankable(scored: DataFrame, by: Sequence[str], score: str) -> DataFrame:
-    """``by``, ``label`` and ``score`` of the rows that have a class and a finite score."""
-    usable = scored.where(is_class() & is_finite(score))
-    return usable.select(*by, "label", F.col(score).cast("double").alias("score"))
+def rankable(scored: DataFrame, by: Sequence[str], score: str, blank: bool = False) -> DataFrame:
+    """``by``, ``label`` and ``score`` of the rows that have a class and a finite score.
+
+    With ``blank``, the other rows stay and lose their label. That suits scores that are not
+    stored, which a filter would compute twice.
+    """
+    usable = is_class() & is_finite(score)
+    if blank:
+        rows = scored.withColumn("label", F.when(usable, F.col("label")))
+    else:
+        rows = scored.where(usable)
+    return rows.select(*by, "label", F.col(score).cast("double").alias("score"))
 
 
-def _score_counts(scored: DataFrame, by: Sequence[str], score: str) -> DataFrame:
+def _score_counts(
+    scored: DataFrame, by: Sequence[str], score: str, range_width: float | None = None
+) -> DataFrame:
     """``pos`` and ``neg`` rows per group and ``threshold``, and the ``score_range`` it lies in.
 
     The cuts are approximate quantiles. They decide how the work is shared, never the result.
     """
-    rows = rankable(scored, by, score)
-    n_ranges = _RANGES_PER_TASK * shuffle_width(rows.sparkSession)
-    shares = [step / n_ranges for step in range(1, n_ranges)]
-    cuts = sorted(set(rows.approxQuantile("score", shares, 0.5 / n_ranges))) or [0.0]
+    rows = rankable(scored, by, score, blank=range_width is not None)
     counts = rows.groupBy(*by, F.col("score").alias("threshold")).agg(
         F.count_if(is_malicious()).alias("pos"), F.count_if(is_benign()).alias("neg")
     )
+    if range_width is not None:
+        counts = counts.where(F.col("pos") + F.col("neg") > 0)
+        return counts.withColumn("score_range", F.floor(F.col("threshold") / range_width))
+    n_ranges = _RANGES_PER_TASK * shuffle_width(rows.sparkSession)
+    shares = [step / n_ranges for step in range(1, n_ranges)]
+    cuts = sorted(set(rows.approxQuantile("score", shares, 0.5 / n_ranges))) or [0.0]
     splits = [-math.inf, *cuts, math.inf]
     ranges = Bucketizer(splits=splits, inputCol="threshold", outputCol="score_range")
     return ranges.transform(counts).withColumn("score_range", F.col("score_range").cast("int"))
@@ -61,15 +74,22 @@ def _sum_above(column: str, window: WindowSpec) -> Column:
 
 
 def confusion_by_threshold(
-    scored: DataFrame, by: Sequence[str] = (), score: str = "score"
+    scored: DataFrame,
+    by: Sequence[str] = (),
+    score: str = "score",
+    range_width: float | None = None,
 ) -> DataFrame:
     """``tp, tn, fp, fn`` at each ``threshold``, and the ``n_at_threshold`` rows that score it.
 
     ``n_malicious_at_threshold`` of those are malicious. ``point`` numbers a group's thresholds from
     1, highest first.
+
+    Rounded scores may come with a positive ``range_width``, and are then read only once. Rounding
+    limits the thresholds in a range of that width, however many rows there are.
     """
+    counts = _score_counts(scored, by, score, range_width)
     # A struct compares nulls as equal, so joining on it keeps groups with a null key.
-    counts = _score_counts(scored, by, score).withColumn("piece", F.struct(*by, "score_range"))
+    counts = counts.withColumn("piece", F.struct(*by, "score_range"))
     pieces = counts.groupBy(*by, "score_range", "piece").agg(
         F.count("*").alias("points"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
     )

@@ -25,6 +25,8 @@ REG_PARAMS = (0.1, 0.3, 0.5)
 ELASTIC_NETS = (0.0, 0.1, 0.2)
 
 _CHANCE_AUC = 0.5
+# A range of this width holds at most 100,000 different rounded margins.
+_MARGIN_RANGE_WIDTH = 100_000 / 10**MARGIN_DECIMALS
 
 
 def penalty_grid(
@@ -74,9 +76,13 @@ def compare_penalties(
 
 
 @files.scratch_scope()
-def _best_cut(model: LinearModel, examples: Examples, score: Column) -> float:
+def _best_cut(
+    model: LinearModel, examples: Examples, score: Column, range_width: float | None = None
+) -> float:
     scored = model.score_features(examples.rows).select("label", score.alias("score"))
-    thresholds = curves.confusion_by_threshold(files.stage(scored, "scores"))
+    if range_width is None:
+        scored = files.stage(scored, "scores")
+    thresholds = curves.confusion_by_threshold(scored, range_width=range_width)
     return curves.best_threshold(thresholds).first().threshold
 
 
@@ -93,7 +99,7 @@ def tune_margin_threshold(model: LinearModel, examples: Examples) -> LinearModel
 
     This suits every model: an SVM has no probabilities, and those of naive Bayes saturate.
     """
-    threshold = _best_cut(model, examples, F.round("margin", MARGIN_DECIMALS))
+    threshold = _best_cut(model, examples, F.round("margin", MARGIN_DECIMALS), _MARGIN_RANGE_WIDTH)
     return replace(model, threshold=None, margin_threshold=threshold)
 
 

@@ -10,7 +10,7 @@ from linksieve.plans import request_scoring
 from linksieve.plans.label_store import LabelStore
 from linksieve.plans.registry import ModelRegistry
 from linksieve.plans.rescoring import Rescoring
-from linksieve.sources.files import exists, scratch_folder
+from linksieve.sources.files import exists, scratch_folder, scratch_scope, stage
 from linksieve.sources.tables import read_table
 
 
@@ -62,7 +62,10 @@ def rescore_after_retraining(spark: SparkSession, data_dir: str, folder: str = "
     for version, rows in enumerate([labeled, corrected.read()], start=1):
         if version not in registry.versions():
             model = registry.folder_of(version)
-            request_scoring.train_model(rows, NaiveBayes(), model, tuned_threshold=True)
+            with scratch_scope():
+                # Training reads its rows twice, and each read of the corrected ones is a join.
+                stored = rows if rows is labeled else stage(rows.select("url", "label"), "labels")
+                request_scoring.train_model(stored, NaiveBayes(), model, tuned_threshold=True)
     job = Rescoring(spark, f"{folder}/rescored", registry)
     job.catch_up(read_table(spark, data_dir, "url_requests"))
     return job.changed_urls()

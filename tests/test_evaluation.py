@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from linksieve.operators import curves, evaluation
 from linksieve.operators.learners import Examples
 from linksieve.plans.holdout import holdout_report
+from linksieve.sources.files import stage
 from linksieve.sources.tables import literal_table, read_table
 from tests import bruteforce
 from tests.compare import assert_same_rows
@@ -114,3 +115,34 @@ def test_curves_do_not_depend_on_the_number_of_score_ranges(spark, odd_data, set
     few = curves.confusion_by_threshold(scans, ["detector"]).toArrow()
     settings("spark.sql.shuffle.partitions", "97")
     assert_same_rows(curves.confusion_by_threshold(scans.repartition(5), ["detector"]), few)
+
+
+@pytest.mark.parametrize("data_dir", ["odd_data", "empty_data"], indirect=True)
+def test_ranges_of_a_given_width_give_the_same_curves(spark, data_dir):
+    scans = read_table(spark, data_dir, "detector_scores")
+    twice = scans.union(scans)
+    by_width = curves.confusion_by_threshold(twice, ["detector"], range_width=0.1)
+    assert_same_rows(by_width, curves.confusion_by_threshold(twice, ["detector"]).toArrow())
+
+
+def test_ranges_of_a_given_width_compute_each_score_once(spark):
+    scores = [1e308, 1e300, 0.0, -0.0, -0.1, -1e308, math.nan, math.inf, None, 0.3, 0.4]
+    labels = [1, 0, 1, 0, 1, 0, 1, 1, 1, None, 2]
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def compute(place):
+        n_computed.add(1)
+        return scores[place]
+
+    rows = stage(literal_table(spark, "place int, label int", range(len(labels)), labels), "rows")
+    rows = rows.withColumn("score", F.udf(compute, "double")("place"))
+    thresholds = sorted(curves.confusion_by_threshold(rows, range_width=0.1).collect())
+
+    assert [(row.threshold, row.tp, row.fp) for row in thresholds] == [
+        (1e308, 1, 0),
+        (1e300, 1, 1),
+        (0.0, 2, 2),
+        (-0.1, 3, 2),
+        (-1e308, 3, 3),
+    ]
+    assert n_computed.value == len(scores)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from linksieve.plans import request_scoring
 from linksieve.queries import bayes, detectors, features, preparation, traffic, upkeep
 
 
@@ -98,3 +99,16 @@ def test_running_totals_over_scores_stay_within_score_ranges(plan_of, query):
 )
 def test_no_cross_joins_and_no_python_in_tasks(plan_of, query):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow", plan_of(query))
+
+
+def test_rescoring_joins_the_corrections_before_it_trains(spark, odd_data, monkeypatch, capsys):
+    train_model, plans = request_scoring.train_model, []
+
+    def explained(rows, *args, **kwargs):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        train_model(rows, *args, **kwargs)
+
+    monkeypatch.setattr(request_scoring, "train_model", explained)
+    traffic.rescore_after_retraining(spark, odd_data)
+    assert [(plan.count("FileScan"), shuffles(plan)) for plan in plans] == [(1, []), (1, [])]

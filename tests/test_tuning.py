@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from linksieve.concurrency import CONCURRENT_JOBS_SETTING
-from linksieve.operators import sampling, tuning
-from linksieve.operators.learners import Examples, LogisticRegression
+from linksieve.operators import curves, sampling, tuning
+from linksieve.operators.learners import Examples, LogisticRegression, NaiveBayes
 from linksieve.operators.model import LinearModel
 from linksieve.queries import linear
+from linksieve.sources import files
 from linksieve.sources.tables import read_table
 from tests import bruteforce
 from tests.compare import load_rows
@@ -94,3 +95,16 @@ def test_a_search_without_a_testable_fold_has_no_auc(examples, tmp_path):
     by_class = Examples(examples.rows.withColumn("fold", F.col("label")), examples.featurizer)
     search = tuning.cross_validate(by_class, [FlagsTerm("wiki"), FlagsTerm("prize")], str(tmp_path))
     assert (search.mean_aucs, search.best_index) == ([None, None], 0)
+
+
+def test_a_margin_threshold_is_tuned_in_one_pass(examples, monkeypatch):
+    model = NaiveBayes().fit(examples)
+    scored = model.score_features(examples.rows).withColumn("score", F.round("margin", 6))
+    expected = curves.best_threshold(curves.confusion_by_threshold(scored)).first().threshold
+
+    def another_pass(*_):
+        pytest.fail("the scores take another pass")
+
+    monkeypatch.setattr(files, "stage", another_pass)
+    monkeypatch.setattr(type(scored), "approxQuantile", another_pass)
+    assert tuning.tune_margin_threshold(model, examples).margin_threshold == expected
